@@ -5,15 +5,22 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Jobs never read the clock themselves, so that a restart writes what the first attempt would have.
+# Batch jobs never read the clock themselves, so that a restart writes what the first attempt would have.
 DEFAULT_RUN_TIME = datetime(2025, 1, 1)
 
 
+def as_utc(moment: datetime) -> datetime:
+    """A moment as it is stored. One without a zone is taken to be in UTC already."""
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def now() -> datetime:
+    return as_utc(datetime.now(timezone.utc))
+
+
 def timestamp_text(moment: datetime) -> str:
-    """A moment in UTC, to the microsecond, such as ``2025-01-01 00:00:00.000000``."""
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return moment.isoformat(" ", "microseconds")
+    """A moment to the microsecond, such as ``2025-01-01 00:00:00.000000``."""
+    return as_utc(moment).isoformat(" ", "microseconds")
 
 
 def timestamp(moment: datetime) -> Column:

@@ -28,6 +28,15 @@ def lookup(
     return joined.withColumn(found, F.col(found).isNotNull())
 
 
+def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``table`` that equal a row of ``keys`` in all of its columns.
+
+    Narrowing a large table like this comes first wherever few of its rows are needed: if the keys are few
+    enough to broadcast, the table is only scanned and never shuffled.
+    """
+    return lookup(table, keys.dropna().distinct(), keys.columns, "left_semi")
+
+
 def keyed(table: DataFrame, key: str, *columns: str) -> DataFrame:
     """Some columns of a stored table, with its ``id`` under the name that other tables know it by."""
     return table.select(F.col("id").alias(key), *columns)

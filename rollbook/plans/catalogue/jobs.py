@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.plans.catalogue import demand, prerequisites
-from rollbook.plans.registration.gate import unmet_requests
+from rollbook.plans.registration.gate import passed_prerequisites, unmet_requests
 from rollbook.plans.results import passed_courses
 from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import open_tables
@@ -40,8 +40,8 @@ def remaining_prerequisites(spark: SparkSession, input_dir: str) -> DataFrame:
 def blocking_prerequisites(spark: SparkSession, input_dir: str, top: int = 20) -> DataFrame:
     """Name the prerequisites that cause the most refused requests to register."""
     tables = open_tables(spark, input_dir)
-    passed = passed_courses(tables["registration"], tables["exam_results"])
-    return demand.worst_blockers(unmet_requests(tables["register_changes"], tables["course"], passed), top)
+    unmet = unmet_requests(tables["register_changes"], tables["course"], passed_prerequisites(tables))
+    return demand.worst_blockers(unmet, top)
 
 
 def unlocked_course_demand(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ MOVE_CHANCE = 0.7
 
 # Exams that are equal in these were entered twice. They are one paper and move together.
 PAPER = ["course_id", "exam_date", "exam_type"]
+OFFERING = ["course_id", "period"]
 DIARY = ["student_id", "period"]
 
 
@@ -40,13 +41,14 @@ def plan_timetable(exam: DataFrame, registration: DataFrame, course: DataFrame,
         .agg(F.min("id").alias("paper_id"))
         .join(calendar, F.col("exam_date").cast("date") == F.col("day"))
     )
-    sittings = materialize(enrolments(registration).join(papers, "course_id").select(*DIARY, "paper_id"))
+    sittings = materialize(enrolments(registration).join(papers.select(OFFERING).distinct(), "course_id"))
 
-    plan, plans = papers.select("paper_id", "period", "slot", "slot_count"), []
-    for sweep in range(sweeps + 1):
+    plan, plans = papers.select("paper_id", *OFFERING, "slot", "slot_count", F.lit(0).alias("sweep")), []
+    move = {"slot": _next_slot(), "sweep": F.col("sweep") + 1}
+    for _ in range(sweeps + 1):
         rated = materialize(_with_clashes(plan, sittings, day_count))
-        plans.append(rated.selectExpr("paper_id", "period", "slot", f"{sweep} AS sweep", "clashes[slot] AS clashing"))
-        plan = rated.withColumn("slot", _next_slot(sweep)).drop("clashes")
+        plans.append(rated.selectExpr("paper_id", "period", "slot", "sweep", "clashes[slot] AS clashing"))
+        plan = rated.withColumns(move).drop("clashes")
 
     best_sweeps = (
         union_all(plans)
@@ -100,31 +102,37 @@ def _calendar(exam: DataFrame) -> tuple[DataFrame, int]:
 def _with_clashes(plan: DataFrame, sittings: DataFrame, day_count: int) -> DataFrame:
     """Add ``clashes``: for each slot, how many of the paper's students have another paper in it.
 
-    A student's period is summed up in two bit masks, so the work is linear in the sittings and no two
-    papers are ever paired.
+    The slots of a course or a student are two bit masks: those that are ``busy``, and those that are busy
+    more than once. The work is thus linear in the enrolments, and no two papers are ever paired.
     """
-    slots = range(day_count)
-    seated = sittings.join(plan.select("paper_id", "slot"), "paper_id")
 
-    def slots_with(papers: int) -> Column:
-        return F.expr(" + ".join(f"if(count_if(slot = {slot}) >= {papers}, {1 << slot}, 0)" for slot in slots))
+    def slot_counts(mask: str) -> list[str]:
+        return [f"sum(getbit({mask}, {slot}))" for slot in range(day_count)]
 
-    diaries = seated.groupBy(DIARY).agg(slots_with(1).alias("busy"), slots_with(2).alias("doubled"))
-    clashes = (
+    def overlay(rows: DataFrame, by: list[str], mask: str, prefix: str) -> DataFrame:
+        doubled = " + ".join(f"if({count} > 1, {1 << slot}, 0)" for slot, count in enumerate(slot_counts(mask)))
+        return rows.groupBy(by).agg(F.expr(f"bit_or({mask}) AS {prefix}_busy"), F.expr(f"{doubled} AS {prefix}_doubled"))
+
+    offerings = overlay(plan, OFFERING, "shiftleft(1, slot)", "course")
+    seated = lookup(sittings, offerings, OFFERING, "inner")
+    diaries = overlay(seated, DIARY, "course_busy", "student")
+    elsewhere = slot_counts("student_busy & ~course_busy | student_doubled")
+    rated = (
         lookup(seated, diaries, DIARY, "inner")
-        .selectExpr("paper_id", "busy & ~shiftleft(1, slot) | doubled AS others")
-        .groupBy("paper_id")
-        .agg(F.expr(f"array({', '.join(f'sum(getbit(others, {slot}))' for slot in slots)})").alias("clashes"))
+        .groupBy(offerings.columns)
+        .agg(F.count("*").alias("students"), F.expr(f"array({', '.join(elsewhere)}) AS elsewhere"))
     )
-    without_students = F.array_repeat(F.lit(0).cast("bigint"), day_count)
-    return plan.join(clashes, "paper_id", "left").withColumn("clashes", F.coalesce("clashes", without_students))
+    # Another paper of the same course clashes for all of its students.
+    siblings = "course_busy & ~shiftleft(1, slot) | course_doubled"
+    clashes = (f"coalesce(if(getbit({siblings}, {slot}) = 1, students, elsewhere[{slot}]), 0)" for slot in range(day_count))
+    return lookup(plan, rated, OFFERING).selectExpr(*plan.columns, f"array({', '.join(clashes)}) AS clashes")
 
 
-def _next_slot(sweep: int) -> Column:
+def _next_slot() -> Column:
     """Where a paper goes next: perhaps to a better slot, most likely the best, and otherwise nowhere."""
 
     def chance(draw: Column) -> Column:
-        return F.pmod(F.xxhash64("paper_id", F.lit(sweep), draw), F.lit(1 << 24)) / (1 << 24)
+        return F.pmod(F.xxhash64("paper_id", "sweep", draw), F.lit(1 << 24)) / (1 << 24)
 
     now = F.get("clashes", "slot")
 

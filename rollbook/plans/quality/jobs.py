@@ -31,6 +31,11 @@ def check_foreign_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     return stored.orphans(open_tables(spark, input_dir))
 
 
+def constraint_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count the stored rows that break each declared key, required column and length limit."""
+    return stored.constraint_summary(open_tables(spark, input_dir))
+
+
 def duplicate_registrations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find students registered more than once for a course, and how many of the extra rows could go."""
     tables = open_tables(spark, input_dir)

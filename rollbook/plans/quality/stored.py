@@ -1,16 +1,19 @@
 """Checks of the stored tables. They are exported one after another and edited by hand, so they can disagree."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.grades import PASS_MARK, is_fail, is_pass, letter_grade
 from rollbook.functions.labels import each_label, first_label
 from rollbook.functions.text import empty_as_null
 from rollbook.operators.changes import union_all
-from rollbook.operators.constraints import check_foreign_key
+from rollbook.operators.constraints import any_too_long, check_foreign_key, is_missing
 from rollbook.operators.joins import keyed, lookup
+from rollbook.plans.registration.gate import prerequisite_attempts
 from rollbook.plans.results import ENROLMENT, complete, with_result_summary
-from rollbook.sources.schemas import STORED_TABLES
+from rollbook.sources.schemas import STORED_TABLES, TableSpec
 from rollbook.sources.tables import TableMap
 
 
@@ -29,6 +32,11 @@ def orphans(tables: TableMap) -> DataFrame:
     )
 
 
+def constraint_summary(tables: TableMap) -> DataFrame:
+    """Every declared constraint of the stored tables, with the number of rows that break it."""
+    return union_all(count for spec in STORED_TABLES for count in _violation_counts(tables, spec))
+
+
 def duplicate_registrations(registration: DataFrame, exam_results: DataFrame) -> DataFrame:
     """Each repeated pair of student and course. A row after the first is removable if it has no results."""
     unused = F.col("result_count") == 0
@@ -48,7 +56,7 @@ def duplicate_registrations(registration: DataFrame, exam_results: DataFrame) ->
 def prerequisite_violations(registration: DataFrame, course: DataFrame, exam_results: DataFrame) -> DataFrame:
     """Each registration whose student has not passed the prerequisite, and how far they got with it."""
     attempts = (
-        with_result_summary(complete(registration), exam_results)
+        with_result_summary(prerequisite_attempts(registration, course, registration), exam_results)
         .groupBy("student_id", F.col("course_id").alias("prerequisite_course_id"))
         .agg(F.sum("result_count").alias("result_count"), F.bool_or("passed").alias("passed"))
     )
@@ -77,3 +85,25 @@ def result_conflicts(exam_results: DataFrame) -> DataFrame:
         }
     )
     return exam_results.select(F.col("id").alias("result_id"), finding.alias("finding"))
+
+
+def _violation_counts(tables: TableMap, spec: TableSpec) -> Iterator[DataFrame]:
+    def line(constraint: str, column: str, count: Column) -> Column:
+        names = {"table_name": spec.name, "constraint_type": constraint, "column_name": column}
+        return F.struct(*(F.lit(text).alias(name) for name, text in names.items()), count.alias("violation_count"))
+
+    def counted(rows: DataFrame, *lines: Column) -> DataFrame:
+        return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+
+    table = tables[spec.name]
+    yield counted(
+        table,
+        line("PRIMARY_KEY", "id", F.count("*") - F.count_distinct("id")),
+        *(line("NOT_NULL", column, F.count_if(is_missing(column))) for column in spec.required),
+        *(
+            line("MAX_LENGTH", column, F.count_if(any_too_long({column: limit})))
+            for column, limit in spec.byte_limits.items()
+        ),
+    )
+    for column, parent in spec.foreign_keys.items():
+        yield counted(check_foreign_key(table, column, tables[parent]), line("FOREIGN_KEY", column, F.count("*")))

@@ -13,7 +13,7 @@ from rollbook.operators.joins import keyed, lookup, mark_stored
 from rollbook.operators.ordering import assign_ids, next_id
 from rollbook.plans.registration import gate
 from rollbook.plans.registration.audit import audit_columns, payload
-from rollbook.plans.results import ENROLMENT, passed_courses
+from rollbook.plans.results import ENROLMENT
 from rollbook.sources.publishing import Append, Outputs
 from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import TableMap
@@ -135,22 +135,25 @@ def _judge_feed(tables: TableMap) -> DataFrame:
 
 def _judge_inserts(tables: TableMap) -> DataFrame:
     requests = gate.submitted(tables["register_changes"], "INSERT")
-    passed = passed_courses(tables["registration"], tables["exam_results"])
-    return gate.with_outcome(requests, tables["student"], tables["course"], passed)
+    return gate.with_outcome(requests, tables["student"], tables["course"], gate.passed_prerequisites(tables))
 
 
 def _judge_deletes(tables: TableMap) -> DataFrame:
     """Each delete with its ``outcome``, and the stored student and course in place of the client's."""
     requests = gate.submitted(tables["register_changes"], "DELETE").drop(*ENROLMENT)
-    examined = tables["exam_results"].select("registration_id", F.lit(True).alias("has_results")).distinct()
-    targets = (
+    named = (
         tables["register_changes"]
-        .where("op = 'DELETE'")
+        .where("op = 'DELETE' AND registration_id IS NOT NULL")
         .groupBy("registration_id")
         .agg(F.min("change_id").alias("first_change_id"))
-        .join(keyed(tables["registration"], "registration_id", *ENROLMENT), "registration_id")
-        .join(examined, "registration_id", "left")
     )
+    examined = (
+        lookup(tables["exam_results"], named, "registration_id", "left_semi")
+        .groupBy("registration_id")
+        .agg(F.lit(True).alias("has_results"))
+    )
+    targets = named.join(keyed(tables["registration"], "registration_id", *ENROLMENT), "registration_id")
+    targets = targets.join(examined, "registration_id", "left")
     outcome = first_label(
         {HAS_RESULTS: F.col("has_results"), DELETED: F.col("change_id") == F.col("first_change_id")},
         otherwise=NOT_FOUND,

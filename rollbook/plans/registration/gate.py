@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.labels import first_label
 from rollbook.operators.constraints import is_dangling, with_error
-from rollbook.operators.joins import keyed, lookup, mark_stored
+from rollbook.operators.joins import keyed, lookup, mark_stored, matching
+from rollbook.plans.results import passed_courses
+from rollbook.sources.tables import TableMap
 
 ELIGIBLE = "ELIGIBLE"
 ACCEPTED = "ACCEPTED"
@@ -26,6 +28,19 @@ def submitted(changes: DataFrame, *ops: str) -> DataFrame:
     return changes.where(F.col("op").isin(*ops)).dropDuplicates(["change_id", "op"])
 
 
+def prerequisite_attempts(wanted: DataFrame, course: DataFrame, registration: DataFrame) -> DataFrame:
+    """The registrations of each student of ``wanted`` in the prerequisite of the course that they want."""
+    gated = wanted.join(keyed(course, "course_id", "prerequisite_course_id").dropna(), "course_id")
+    return matching(registration, gated.selectExpr("student_id", "prerequisite_course_id AS course_id"))
+
+
+def passed_prerequisites(tables: TableMap) -> DataFrame:
+    """The passes that the requests in the feed depend on, which are few among all passes."""
+    requests = tables["register_changes"].where("op = 'INSERT'")
+    attempts = prerequisite_attempts(requests, tables["course"], tables["registration"])
+    return passed_courses(attempts, tables["exam_results"])
+
+
 def with_verdict(requests: DataFrame, course: DataFrame, passed: DataFrame) -> DataFrame:
     """Add the course's ``prerequisite_course_id`` and the ``verdict`` on it. Only the direct one counts."""
     requests = lookup(requests, keyed(course, "course_id", "prerequisite_course_id"), "course_id", found="offered")

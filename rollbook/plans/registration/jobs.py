@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.clock import DEFAULT_RUN_TIME
 from rollbook.plans.registration import audit, changes, feed, gate
-from rollbook.plans.results import passed_courses
 from rollbook.sources.publishing import Run
 from rollbook.sources.tables import open_tables
 
@@ -18,8 +17,7 @@ def eligibility_check(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, input_dir)
     requests = gate.submitted(tables["register_changes"], "INSERT")
-    passed = passed_courses(tables["registration"], tables["exam_results"])
-    verdicts = gate.with_verdict(requests, tables["course"], passed)
+    verdicts = gate.with_verdict(requests, tables["course"], gate.passed_prerequisites(tables))
     return verdicts.select("change_id", "student_id", "course_id", "verdict")
 
 

@@ -27,6 +27,21 @@ def bootstrap_tables(spark: SparkSession, input_dir: str, output_dir: str | None
     return upkeep.profile(created)
 
 
+def compact_tables(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Copy every stored or published table into one folder of its own, changing no row.
+
+    Versions share files with the exports and with each other, and each append adds a folder. After this
+    job the newest version needs none of them but the feeds. Returns each table's rows and former folders.
+    """
+    run = Run(spark, "compact_tables", input_dir, output_dir, run_time)
+    if not run.finished:
+        names = sorted({spec.name for spec in STORED_TABLES} | run.inputs.published.keys() - {"compacted_tables"})
+        run.publish({**{name: run.inputs[name] for name in names}, "compacted_tables": upkeep.sizes(run.inputs, names)})
+    return run.outputs["compacted_tables"]
+
+
 def renumber_registrations(
     spark: SparkSession,
     input_dir: str,

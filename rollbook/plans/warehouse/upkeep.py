@@ -1,5 +1,7 @@
 """Profiling the stored tables and restarting an identity."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from rollbook.operators.joins import count_by
 from rollbook.operators.ordering import assign_ids
 from rollbook.sources.publishing import Outputs
 from rollbook.sources.schemas import STORED_TABLES, TableSpec
-from rollbook.sources.tables import TableMap
+from rollbook.sources.tables import TableMap, Tables
 
 
 def profile(tables: TableMap) -> DataFrame:
@@ -17,6 +19,18 @@ def profile(tables: TableMap) -> DataFrame:
     return union_all(_profile_table(tables[spec.name], spec) for spec in STORED_TABLES)
 
 
+def sizes(tables: Tables, names: Iterable[str]) -> DataFrame:
+    """The rows of each named table, and the number of folders that they lie in."""
+    return union_all(
+        tables[name].agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.lit(len(tables.paths(name))).alias("folder_count"),
+        )
+        for name in names
+    )
+
+
 def renumber_registrations(registration: DataFrame, exam_results: DataFrame, start: int, step: int) -> Outputs:
     """Give the registrations new ids in their present order; the new table keeps each ``old_id``.
 

@@ -10,7 +10,6 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skip the sorts of a join when every measured partition of one side fits in a hash table.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
@@ -20,7 +19,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         SparkSession.builder.appName("rollbook")
         .config("spark.ui.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()

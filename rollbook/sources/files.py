@@ -20,11 +20,12 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted entries of this folder; none if it does not exist."""
+    def names(self, pattern: str) -> list[str]:
+        """The sorted entries of this folder that match a glob; none if the folder does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        wanted = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path, wanted))
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

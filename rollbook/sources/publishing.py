@@ -19,6 +19,7 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from rollbook.functions.clock import as_utc
 from rollbook.operators.changes import insert_rows
 from rollbook.sources.files import SharedPath
 from rollbook.sources.scratch import scratch_path
@@ -29,6 +30,7 @@ from rollbook.sources.tables import (
     load_version,
     open_tables,
     save_version,
+    version_name,
     version_names,
     version_number,
 )
@@ -68,11 +70,10 @@ class OutputFolder:
         self.path = scratch_path(spark, job) if path is None else str(SharedPath(spark, path))
         self.versions = version_names(spark, self.path)
 
-    def published_by(self, run: Mapping[str, str]) -> Tables | None:
-        """The version that ``run`` published, if it got that far."""
-        suffix = self._suffix(run)
-        name = next((name for name in self.versions if name.endswith(suffix)), None)
-        return load_version(self.spark, self.path, name) if name else None
+    def version_of(self, run: Mapping[str, str]) -> str | None:
+        """The name of the version that ``run`` published, if it got that far."""
+        label = self._label(run)
+        return next((name for name in self.versions if name == version_name(version_number(name), label)), None)
 
     def publish(self, run: Mapping[str, str], base: Tables, outputs: Outputs) -> Tables:
         """Write ``outputs`` side by side and add the version in which they have changed ``base``."""
@@ -85,17 +86,17 @@ class OutputFolder:
             writes = {name: pool.submit(inheritable_thread_target(self.spark)(write), name) for name in outputs}
         version = base.with_files({name: done.result() for name, done in writes.items()})
 
-        if version_names(self.spark, self.path) != self.versions:
-            raise ConcurrentPublish(f"{self.path} gained a version during this run; start the run again.")
         number = version_number(self.versions[-1]) + 1 if self.versions else 1
-        name = f"{number:09d}{self._suffix(run)}"
+        if version_names(self.spark, self.path, number):
+            raise ConcurrentPublish(f"{self.path} gained a version during this run; start the run again.")
+        name = version_name(number, self._label(run))
         save_version(version, self.path, name, {"job": self.job, **run})
         self.versions.append(name)
         return version
 
-    def _suffix(self, run: Mapping[str, str]) -> str:
+    def _label(self, run: Mapping[str, str]) -> str:
         digest = hashlib.sha256(json.dumps(run, sort_keys=True).encode()).hexdigest()
-        return f"-{self.job}-{digest[:16]}.json"
+        return f"{self.job}-{digest[:16]}"
 
 
 class Run:
@@ -116,9 +117,10 @@ class Run:
         **options: object,
     ):
         self.folder = OutputFolder(spark, job, output_dir)
-        identity = {"input": SharedPath(spark, input_dir), "run_time": run_time, **options}
+        identity = {"input": SharedPath(spark, input_dir), "run_time": as_utc(run_time), **options}
         self._identity = {name: str(value) for name, value in identity.items()}
-        self.outputs = self.folder.published_by(self._identity)
+        version = self.folder.version_of(self._identity)
+        self.outputs = load_version(spark, self.folder.path, version) if version else None
 
     @property
     def finished(self) -> bool:

@@ -104,11 +104,9 @@ class Tables(TableMap):
 
 def open_tables(spark: SparkSession, folder: str, version: int | None = None) -> Tables:
     """The tables in ``folder``: its exports, or its newest version, or the one numbered ``version``."""
-    names = version_names(spark, folder)
-    if version is not None:
-        names = [name for name in names if version_number(name) == version]
-        if not names:
-            raise FileNotFoundError(f"{folder} has no version {version}")
+    names = version_names(spark, folder, version)
+    if version is not None and not names:
+        raise FileNotFoundError(f"{folder} has no version {version}")
     return load_version(spark, folder, names[-1]) if names else Tables(spark, str(SharedPath(spark, folder)), {})
 
 
@@ -122,9 +120,13 @@ def literal_rows(spark: SparkSession, name: str, rows: Iterable[Sequence[Any] |
     return spark.createDataFrame(list(rows), DECLARED[name].schema)
 
 
-def version_names(spark: SparkSession, folder: str) -> list[str]:
-    """The file names of a folder's versions, oldest first."""
-    return [name for name in SharedPath(spark, f"{folder}/{VERSIONS}").names() if name.endswith(".json")]
+def version_names(spark: SparkSession, folder: str, number: int | None = None) -> list[str]:
+    """The file names of a folder's versions, oldest first, or of the one with this ``number``."""
+    return SharedPath(spark, f"{folder}/{VERSIONS}").names("*.json" if number is None else version_name(number, "*"))
+
+
+def version_name(number: int, label: str) -> str:
+    return f"{number:09d}-{label}.json"
 
 
 def version_number(name: str) -> int:

@@ -8,13 +8,14 @@ batches fails.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, matching
 from rollbook.plans.grading import corrections
 from rollbook.sources.publishing import Append, Outputs
 from rollbook.sources.schemas import BIGINT, INT, struct
 from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import Tables
 from rollbook.streaming.keyed import KeyedTable
+from rollbook.streaming.runner import MicroBatch
 
 # A null applied_seq marks a result whose corrections have all been taken back.
 CORRECTED_SCORES = KeyedTable(
@@ -27,22 +28,21 @@ CORRECTION_TABLES = {
 }
 
 
-def correct_scores(exam_results: DataFrame, updates: DataFrame, tables: Tables) -> Outputs:
-    """Take in a micro-batch of ``updates``. One that is delivered again only repeats what is known."""
-    kept, failed_before = tables["candidate_updates"], tables["failed_batches"]
-    checked = corrections.check_updates(updates, exam_results, "score AS old_score")
+def correct_scores(exam_results: DataFrame, batch: MicroBatch) -> Outputs:
+    """Take in a micro-batch of updates. One that is delivered again only repeats what is known."""
+    kept, failed_before = batch.tables["candidate_updates"], batch.tables["failed_batches"]
+    named = matching(exam_results, batch.rows.selectExpr("result_id AS id"))
+    checked = corrections.check_updates(batch.rows, named, "score AS old_score")
     checked = materialize(checked.join(failed_before, "batch_id", "left_anti"))
     failed_now = corrections.failed_batches(checked)
     arrived = corrections.committed_updates(checked).select(kept.columns)
 
-    undone = lookup(kept, failed_now, "batch_id", "left_semi")
-    touched = arrived.select("result_id").union(undone.select("result_id")).distinct()
-    rivals = lookup(kept, touched, "result_id", "left_semi")
-    rivals = lookup(rivals, failed_before.union(failed_now), "batch_id", "left_anti")
+    touched = arrived.select("result_id").union(matching(kept, failed_now).select("result_id")).distinct()
+    rivals = lookup(matching(kept, touched), failed_before.union(failed_now), "batch_id", "left_anti")
     winners = corrections.latest_updates(arrived.unionByName(rivals), "old_score")
     scores = touched.join(winners, "result_id", "left").withColumnRenamed("score", "new_score")
     return {
-        **CORRECTED_SCORES.upsert(tables, scores),
+        **CORRECTED_SCORES.upsert(batch, scores),
         "candidate_updates": Append(arrived),
         "failed_batches": Append(failed_now),
     }

@@ -4,12 +4,10 @@ Each reads the files that have arrived in its export folder, publishes to ``outp
 table as it then stands. Started again with the same folders, it goes on where it stopped.
 """
 
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.functions.clock import DEFAULT_RUN_TIME
 from rollbook.plans.monitoring import sessions
 from rollbook.plans.registration.audit import feed_entries
 from rollbook.plans.standing.sanctions import failing_students
@@ -33,11 +31,7 @@ def stream_eligibility(
 
 
 def stream_register_students(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
-    pace: Pace = Pace(),
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Run registration continuously: gate each request, and store and audit it or set it aside.
 
@@ -46,7 +40,7 @@ def stream_register_students(
     """
     run = StreamRun(spark, "stream_register_students", input_dir, output_dir, pace)
     requests = registration.requests(run.read("register_changes"))
-    registrar = registration.Registrar(run.inputs, run.tables, run_time)
+    registrar = registration.Registrar(run.inputs, run.tables)
     return run.publish(requests, "append", registrar, registration.ADMISSION_TABLES)["admitted_requests"]
 
 
@@ -83,11 +77,7 @@ def stream_failing_students(
 
 
 def stream_suspensions(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
-    pace: Pace = Pace(),
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Suspend a student as soon as their third warning arrives.
 
@@ -95,7 +85,7 @@ def stream_suspensions(
     """
     run = StreamRun(spark, "stream_suspensions", input_dir, output_dir, pace)
     warnings = run.read("student_warning").select("student_id", "warning_date").dropna()
-    suspender = standing.Suspender(run.inputs, run.tables, run_time)
+    suspender = standing.Suspender(run.inputs, run.tables)
     new_tables = standing.WARNING_TALLIES.declaration | standing.SUSPENDED_STUDENTS.declaration
     return standing.SUSPENDED_STUDENTS.read(run.publish(warnings, "append", suspender, new_tables))
 
@@ -127,8 +117,8 @@ def stream_mutual_waits(
 
 
 def _append(run: StreamRun, stream: DataFrame, mode: str, name: str) -> DataFrame:
-    return run.publish(stream, mode, lambda rows, _: {name: Append(rows)}, {name: stream.schema})[name]
+    return run.publish(stream, mode, lambda batch: {name: Append(batch.rows)}, {name: stream.schema})[name]
 
 
 def _keep_current(run: StreamRun, counts: DataFrame, table: KeyedTable) -> DataFrame:
-    return table.read(run.publish(counts, "update", lambda rows, tables: table.upsert(tables, rows), table.declaration))
+    return table.read(run.publish(counts, "update", lambda batch: table.upsert(batch, batch.rows), table.declaration))

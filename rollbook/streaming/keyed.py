@@ -5,10 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rollbook.sources.publishing import Append, Outputs
-from rollbook.sources.tables import Tables
+from rollbook.sources.tables import TableMap
+from rollbook.streaming.runner import MicroBatch
 
 
 @dataclass(frozen=True)
@@ -26,22 +27,22 @@ class KeyedTable:
 
     @property
     def declaration(self) -> dict[str, StructType]:
-        return {self.name: StructType([*self.schema, StructField("revision", IntegerType())])}
+        return {self.name: StructType([*self.schema, StructField("revision", LongType())])}
 
-    def read(self, tables: Tables) -> DataFrame:
+    def read(self, tables: TableMap) -> DataFrame:
         """The current row of each key."""
-        rows = tables[self.name]
-        return self._newest(rows) if len(tables.paths(self.name)) > 1 else rows.drop("revision")
+        return self.newest(tables[self.name])
 
-    def upsert(self, tables: Tables, rows: DataFrame) -> Outputs:
-        """Put ``rows``, one for each key, in place of the current ones."""
-        revision = len(tables.paths(self.name))
-        rows = rows.select(*self.schema.fieldNames(), F.lit(revision).alias("revision"))
-        if revision < self.max_revisions:
-            return {self.name: Append(rows)}
-        return {self.name: self._newest(rows.unionByName(tables[self.name])).withColumn("revision", F.lit(0))}
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def newest(self, revisions: DataFrame) -> DataFrame:
+        """The current row of each key among some of the table's stored rows."""
         values = [name for name in self.schema.fieldNames() if name not in self.key]
-        newest = rows.groupBy(*self.key).agg(*(F.max_by(name, "revision").alias(name) for name in values))
+        newest = revisions.groupBy(*self.key).agg(*(F.max_by(name, "revision").alias(name) for name in values))
         return newest.select(self.schema.fieldNames())
+
+    def upsert(self, batch: MicroBatch, rows: DataFrame) -> Outputs:
+        """Put ``rows``, one for each key, in place of the current ones."""
+        revision = F.lit(batch.id).cast("bigint").alias("revision")
+        rows = rows.select(*self.schema.fieldNames(), revision)
+        if len(batch.tables.paths(self.name)) < self.max_revisions:
+            return {self.name: Append(rows)}
+        return {self.name: self.newest(rows.unionByName(batch.tables[self.name])).select("*", revision)}

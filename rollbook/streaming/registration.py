@@ -1,11 +1,10 @@
 """Streams of registration changes."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.clock import hour_start
+from rollbook.functions.clock import hour_start, now
+from rollbook.operators.joins import matching
 from rollbook.operators.ordering import next_id
 from rollbook.plans.registration import changes, gate
 from rollbook.plans.results import ENROLMENT, passed_courses
@@ -14,6 +13,7 @@ from rollbook.sources.schemas import BIGINT, INT, TEXT, TIMESTAMP, struct
 from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import Tables
 from rollbook.streaming.keyed import KeyedTable
+from rollbook.streaming.runner import MicroBatch
 
 HOURLY_CHANGES = KeyedTable(
     "hourly_changes",
@@ -48,34 +48,41 @@ class Judge:
 
     def __init__(self, inputs: Tables):
         self._course = inputs["course"]
-        self._passed = materialize(passed_courses(inputs["registration"], inputs["exam_results"]))
+        attempts = matching(inputs["registration"], self._course.selectExpr("prerequisite_course_id AS course_id"))
+        self._passed = materialize(passed_courses(attempts, inputs["exam_results"]))
 
-    def __call__(self, batch: DataFrame, tables: Tables) -> Outputs:
-        verdicts = gate.with_verdict(materialize(batch), self._course, self._passed)
+    def __call__(self, batch: MicroBatch) -> Outputs:
+        arrived = materialize(batch.rows)
+        verdicts = gate.with_verdict(arrived, *self.evidence(arrived))
         return {"eligibility_verdicts": Append(verdicts.select(*_REQUEST, "verdict"))}
 
+    def evidence(self, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The courses and the passes that bear on these requests, so that a small batch shuffles no whole table."""
+        courses = matching(self._course, arrived.selectExpr("course_id AS id"))
+        return courses, matching(self._passed, arrived.select("student_id"))
+
 
 class Registrar:
     """Stores, audits or refuses each micro-batch of requests, counting ids on from those already published."""
 
-    def __init__(self, inputs: Tables, published: Tables, run_time: datetime):
-        self._inputs = inputs
-        self._run_time = run_time
-        self._passed = materialize(passed_courses(inputs["registration"], inputs["exam_results"]))
+    def __init__(self, inputs: Tables, published: Tables):
+        self._student = inputs["student"]
+        self._judge = Judge(inputs)
         self._next_id = next_id(published["registration"])
         self._next_audit_id = next_id(published["audit_trail"])
 
-    def __call__(self, batch: DataFrame, tables: Tables) -> Outputs:
+    def __call__(self, batch: MicroBatch) -> Outputs:
+        arrived = materialize(batch.rows)
+        students = matching(self._student, arrived.selectExpr("student_id AS id"))
         accepted = F.col("outcome") == gate.ACCEPTED
-        judged = gate.with_outcome(materialize(batch), self._inputs["student"], self._inputs["course"], self._passed)
-        judged = changes.number_accepted(judged, accepted)
-        admitted = judged.where(accepted).select(*_REQUEST, (F.col("position") + self._next_id).alias("registration_id"))
+        judged = changes.number_accepted(gate.with_outcome(arrived, students, *self._judge.evidence(arrived)), accepted)
+        new_id = (F.col("position") + self._next_id).alias("registration_id")
         outputs = {
-            **changes.store_accepted(judged, self._next_id, self._next_audit_id, self._run_time),
-            "admitted_requests": Append(admitted),
+            **changes.store_accepted(judged, self._next_id, self._next_audit_id, now()),
+            "admitted_requests": Append(judged.where(accepted).select(*_REQUEST, new_id)),
             "refused_requests": Append(gate.with_gate_error(judged.where(~accepted).drop("position"))),
         }
-        count = admitted.count()
-        self._next_id += count
-        self._next_audit_id += count
+        stored = judged.where(accepted).count()
+        self._next_id += stored
+        self._next_audit_id += stored
         return outputs

@@ -24,8 +24,14 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# From the rows of a micro-batch and the tables as they stand, what to publish.
-Step = Callable[[DataFrame, Tables], Outputs]
+
+@dataclass(frozen=True)
+class MicroBatch:
+    """The rows that have just arrived, and the tables as the batch before left them."""
+
+    id: int
+    rows: DataFrame
+    tables: Tables
 
 
 @dataclass(frozen=True)
@@ -56,26 +62,27 @@ class StreamRun:
         # The file source refuses the path of a single file, but accepts a pattern that matches it.
         return reader.parquet(f"{self.inputs.exports}/{{{name}.parquet}}")
 
-    def publish(self, stream: DataFrame, mode: str, step: Step, new_tables: Mapping[str, StructType]) -> Tables:
-        """Run ``step`` on each micro-batch, and return the last version. ``new_tables`` start empty."""
-        self.tables = self.tables.with_files(
-            {name: TableFiles((), schema) for name, schema in new_tables.items() if not self.folder.versions}
-        )
+    def publish(
+        self, stream: DataFrame, mode: str, step: Callable[[MicroBatch], Outputs], new_tables: Mapping[str, StructType]
+    ) -> Tables:
+        """Publish what ``step`` makes of each micro-batch, and return the last version. ``new_tables`` start empty."""
+        if not self.folder.version_of({"batch": "0"}):
+            self.tables = self.tables.with_files({name: TableFiles((), schema) for name, schema in new_tables.items()})
 
         def publish_batch(rows: DataFrame, batch_id: int) -> None:
             run = {"batch": str(batch_id)}
-            if self.folder.published_by(run) is not None:
+            if self.folder.version_of(run):
                 # Stateful operators commit a batch only once all of its rows have been read.
                 rows.write.format("noop").mode("append").save()
                 return
             with _adaptive(rows.sparkSession):
-                self.tables = self.folder.publish(run, self.tables, step(rows, self.tables))
+                self.tables = self.folder.publish(run, self.tables, step(MicroBatch(batch_id, rows, self.tables)))
 
         follow = self.pace.follow_seconds
         writer = (
             stream.writeStream.outputMode(mode)
             .foreachBatch(publish_batch)
-            .option("checkpointLocation", f"{self.folder.path}/_checkpoint")
+            .option("checkpointLocation", f"{self.folder.path}/_checkpoints/{self.folder.job}")
             .trigger(**({"processingTime": f"{follow} seconds"} if follow else {"availableNow": True}))
         )
         # A query keeps the settings that it starts with, so the caller's session can have its own back.

@@ -1,12 +1,11 @@
 """Streams of results and warnings."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from rollbook.operators.joins import keyed
+from rollbook.functions.clock import now
+from rollbook.operators.joins import keyed, matching
 from rollbook.operators.ordering import assign_ids
 from rollbook.plans.standing import sanctions
 from rollbook.plans.standing.sanctions import WARNINGS_TO_SUSPEND
@@ -14,6 +13,7 @@ from rollbook.sources.publishing import Append, Outputs
 from rollbook.sources.schemas import BIGINT, TEXT, TIMESTAMP, struct
 from rollbook.sources.tables import Tables
 from rollbook.streaming.keyed import KeyedTable
+from rollbook.streaming.runner import MicroBatch
 
 FAILING_STUDENTS = KeyedTable("failing_students", ["student_id"], struct(student_id=BIGINT, fail_count=BIGINT))
 
@@ -40,15 +40,17 @@ SUSPENDED_STUDENTS = KeyedTable(
 class Suspender:
     """Adds each micro-batch of warnings to the tallies. A student is audited by the batch that suspends them."""
 
-    def __init__(self, inputs: Tables, published: Tables, run_time: datetime):
+    def __init__(self, inputs: Tables, published: Tables):
         self._statuses = keyed(inputs["student"], "student_id", "academic_status")
-        self._run_time = run_time
         self._next_audit_id = sanctions.next_suspension_audit_id(published["audit_trail"])
 
-    def __call__(self, batch: DataFrame, tables: Tables) -> Outputs:
+    def __call__(self, batch: MicroBatch) -> Outputs:
+        warned = batch.rows.select("student_id")
+        earlier = WARNING_TALLIES.newest(matching(batch.tables[WARNING_TALLIES.name], warned))
+        tallies = _add_warnings(earlier, batch.rows).join(matching(self._statuses, warned), "student_id")
+
         suspended = F.col("warning_count") >= WARNINGS_TO_SUSPEND
         newly = suspended & (F.col("earlier_count") < WARNINGS_TO_SUSPEND)
-        tallies = _add_warnings(WARNING_TALLIES.read(tables), batch).join(self._statuses, "student_id")
         tallies = assign_ids(tallies, ["student_id"], self._next_audit_id, only=newly)
         suspensions = tallies.where(suspended).withColumns(
             {
@@ -58,12 +60,12 @@ class Suspender:
             }
         )
         audit = tallies.where(newly).select(
-            "student_id", "id", *sanctions.suspension_audit_columns(F.col("last_warning_date"), self._run_time)
+            "student_id", "id", *sanctions.suspension_audit_columns(F.col("last_warning_date"), now())
         )
         self._next_audit_id += audit.count()
         return {
-            **WARNING_TALLIES.upsert(tables, tallies),
-            **SUSPENDED_STUDENTS.upsert(tables, suspensions),
+            **WARNING_TALLIES.upsert(batch, tallies),
+            **SUSPENDED_STUDENTS.upsert(batch, suspensions),
             "audit_trail": Append(audit),
         }
 
