@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from rollbook import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_records import OddRecords
+from tests.support import write_exports
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +38,25 @@ def sample(data_dir) -> str:
 @pytest.fixture(scope="session")
 def small_sample(data_dir) -> str:
     return str(data_dir / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_tables() -> dict[str, list]:
+    return OddRecords(seed=7).tables()
+
+
+@pytest.fixture(scope="session")
+def odd(odd_tables, tmp_path_factory) -> str:
+    """A folder of exports with nulls, copies, hot keys, circles and values at every limit."""
+    return write_exports(tmp_path_factory.mktemp("odd"), **odd_tables)
+
+
+@pytest.fixture
+def exports(tmp_path):
+    """Writes the given rows as a folder of exports, and returns its path."""
+    return lambda **tables: write_exports(tmp_path / "exports", **tables)
+
+
+@pytest.fixture
+def out(tmp_path) -> str:
+    return str(tmp_path / "out")

@@ -4,15 +4,18 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 import rollbook
 from rollbook.sources.schemas import DECLARED
+from rollbook.sources.tables import Tables
 
 # The DuckDB statement of each job's result, by job name.
 STATEMENTS = {path.stem: path.read_text(encoding="utf-8") for path in Path(rollbook.__file__).parent.rglob("*.sql")}
@@ -34,6 +37,18 @@ def write_exports(folder: Path, **tables: Iterable) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
+    """A small DataFrame, sent by Arrow so that reading it needs no Python worker."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
+def printed(tables: Tables, name: str) -> list[str]:
+    """The lines of a published report's text files, taken in order of name."""
+    folder = Path(urlparse(tables.published[name].text_path).path)
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text("utf-8").split("\n")[:-1]]
+
+
 def duck(folder: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over a folder of exports."""
     with duckdb.connect() as connection:
@@ -45,14 +60,14 @@ def duck(folder: str, statement: str) -> pa.Table:
 
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
+    table = _arrow(table)
     rows = zip(*(table[column].to_pylist() for column in columns or table.column_names))
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal in column names, order and types, and in rows as a multiset. Floats agree to nine decimals."""
-    actual = actual.toArrow()
+    actual = _arrow(actual)
     assert [(column.name, column.type) for column in actual.schema] == [
         (column.name, column.type) for column in expected.schema
     ]
@@ -76,6 +91,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def _arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _multiset(table: pa.Table) -> Counter:
     rows = zip(*(column.to_pylist() for column in table.columns))
     return Counter(tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in rows)
