@@ -15,17 +15,19 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows for each key; ``found`` names a flag for a match.
 
-    Adaptive execution splits the partition of a hot key over many tasks, but only if both sides of
-    the join come straight out of a shuffle. A table that was just grouped by the key would be joined
-    where it lies, and the hot key would go to one task. Restating its keys as expressions makes
-    Spark shuffle the grouped rows, which are few, once more.
+    Adaptive execution splits the partition of a hot key over many tasks, but only if both sides of the
+    join come straight out of a shuffle and no later step relies on how the result is partitioned. Grouping
+    by the same key just before or after the join would thus send the hot key to one task. Restating the
+    keys as expressions hides their partitioning from Spark, which leaves it free to split them.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    table = table.withColumns({key: F.greatest(key, key) for key in keys})
-    if found is None:
-        return rows.join(table, keys, how)
-    joined = rows.join(table.withColumn(found, F.lit(True)), keys, how)
-    return joined.withColumn(found, F.col(found).isNotNull())
+
+    def restated(columns: Sequence[str]) -> list[str]:
+        return [f"greatest(`{name}`, `{name}`) AS `{name}`" if name in keys else f"`{name}`" for name in columns]
+
+    marker, flag = ([f"true AS `{found}`"], [f"`{found}` IS NOT NULL AS `{found}`"]) if found else ([], [])
+    joined = rows.join(table.selectExpr(*restated(table.columns), *marker), keys, how)
+    return joined.selectExpr(*restated([name for name in joined.columns if name != found]), *flag)
 
 
 def matching(table: DataFrame, keys: DataFrame) -> DataFrame:

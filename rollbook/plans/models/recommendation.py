@@ -61,8 +61,7 @@ def recommend(registration: DataFrame, course: DataFrame, count: int, hold_out:
 def _history(registration: DataFrame, course: DataFrame, hold_out: bool) -> DataFrame:
     """The enrolments to learn from, each with its ``first_id`` and whether its student is to be ``advised``."""
     enrolled = (
-        complete(registration)
-        .join(keyed(course, "course_id"), "course_id", "left_semi")
+        lookup(complete(registration), keyed(course, "course_id"), "course_id", "left_semi")
         .groupBy(ENROLMENT)
         .agg(F.min("id").alias("first_id"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.clock import timestamp
 from rollbook.functions.text import date_text
-from rollbook.operators.joins import keyed, lookup
+from rollbook.operators.joins import keyed, lookup, matching
 from rollbook.plans.reports import layout
 from rollbook.plans.results import enrolments
 
@@ -31,8 +31,7 @@ def student_schedule_lines(
     """``schedule_lines`` for each student, of the exams of their courses from ``start`` on."""
     students = keyed(student, "student_id")
     coming = schedule(exam.where(F.col("exam_date") >= timestamp(start)), course)
-    examined = lookup(registration, coming.select("course_id").distinct(), "course_id", "left_semi")
-    taken = enrolments(examined.join(students, "student_id", "left_semi"))
+    taken = enrolments(lookup(matching(registration, coming.select("course_id")), students, "student_id", "left_semi"))
     details = taken.join(coming.select("course_id", *_detail(), "exam_date", "exam_id"), "course_id")
     headings = students.join(taken.groupBy("student_id").count(), "student_id", "left").select(
         "student_id", *_heading(F.col("count").isNotNull())

@@ -4,10 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these; they decide how well a job copes with large or skewed input.
+# Results never depend on these; they decide only how fast a job runs.
 TUNING = {
-    # Split the partition of a hot join key even where that costs another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skip the sorts of a join when every measured partition of one side fits in a hash table.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }

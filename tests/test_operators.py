@@ -16,6 +16,7 @@ from rollbook.operators.graphs import circle_members, follow_chains, transitive_
 from rollbook.operators.joins import lookup, matching
 from rollbook.operators.ordering import Running, assign_ids, even_spans, next_id, with_running
 from rollbook.operators.overlap import overlapping_sets
+from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import literal_rows
 from tests.support import frame, rows_of, settings
 
@@ -153,7 +154,8 @@ def test_a_member_of_every_set_pairs_none_of_them(spark):
 
 
 def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark):
-    rows = spark.range(0, 60_000, numPartitions=6).selectExpr("CASE WHEN id % 3 > 0 THEN 7 ELSE id END AS key", "hash(id)")
+    rows = spark.range(0, 60_000, numPartitions=6).selectExpr("if(id % 3 > 0, 7, id) AS key", "hash(id) AS noise")
+    rows = materialize(rows)
     table = spark.range(60_000).groupBy((F.col("id") % 50_000).alias("key")).count()
     small_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -163,8 +165,9 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark):
     }
 
     def is_split(joined) -> bool:
-        assert joined.toArrow().num_rows == 60_000
-        return "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+        totals = joined.groupBy("key").agg(F.count("*").alias("rows"), F.sum("noise"), F.sum("count"))
+        assert sum(totals.toArrow()["rows"].to_pylist()) == 60_000
+        return "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
 
     with settings(spark, small_cluster):
         assert is_split(lookup(rows, table, "key"))
