@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 def name_words(name: Column) -> Column:
     """A name's words in lower case, without accents or punctuation and one space apart, in any script."""
-    letters = F.regexp_replace(F.lower(F.translate(name, *_letter_forms())), r"[\p{Mn}\p{Cf}'’]", "")
+    letters = F.regexp_replace(F.translate(name, *_letter_forms()), r"[\p{Mn}\p{Cf}'’]", "")
     return F.trim(F.regexp_replace(letters, r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
@@ -18,33 +18,28 @@ def sorted_words(words: Column) -> Column:
     return F.array_join(F.sort_array(F.split(words, " ")), " ")
 
 
-def typo_keys(words: Column) -> Column:
-    """Hashes of a name, whole and with each letter left out. Names that are one typo apart share one."""
-
-    def without(place: Column) -> Column:
-        return F.xxhash64(F.concat(F.left(words, place), F.substr(words, place + 2)))
-
-    return F.array_distinct(F.transform(F.sequence(F.lit(0), F.length(words)), without))
+def typo_key(words: Column, place: Column) -> Column:
+    """A hash of a name without the letter at ``place``, from 0. Names one typo apart share one at some places."""
+    return F.xxhash64(F.concat(F.left(words, place), F.substr(words, place + 2)))
 
 
 def is_one_typo(left: Column, right: Column) -> Column:
-    """Whether two different names differ by one letter added, lost, changed or swapped with its neighbour."""
+    """Whether two names differ by one letter added, lost, changed or swapped with its neighbour."""
 
     def swapped_at(place: Column) -> Column:
         return F.overlay(left, F.reverse(F.substr(left, place, F.lit(2))), place) == right
 
-    return (F.levenshtein(left, right, 1) == 1) | (
-        (left != right) & F.exists(F.sequence(F.lit(1), F.length(left)), swapped_at)
-    )
+    swapped = F.exists(F.sequence(F.lit(1), F.length(left)), swapped_at)
+    return (left != right) & ((F.levenshtein(left, right, 1) == 1) | swapped)
 
 
 @cache
 def _letter_forms() -> tuple[str, str]:
-    """Every character that Unicode spells as one other letter, with or without accents, and that letter."""
+    """Every letter that Unicode knows as a capital, accented or variant form of one other letter, and that letter."""
     forms = {}
-    for character in map(chr, range(0xA0, 0x10000)):
-        if character.isalpha() and unicodedata.decomposition(character):
-            base = [part for part in unicodedata.normalize("NFKD", character) if unicodedata.category(part) != "Mn"]
-            if len(base) == 1 and ord(base[0]) < 0x10000:
-                forms[character] = base[0]
+    for letter in filter(str.isalpha, map(chr, range(0x10000))):
+        parts = unicodedata.normalize("NFKD", letter).casefold()
+        base = "".join(part for part in parts if unicodedata.category(part) != "Mn")
+        if len(base) == 1 and base != letter and ord(base) < 0x10000:
+            forms[letter] = base
     return "".join(forms), "".join(forms.values())

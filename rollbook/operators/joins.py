@@ -4,11 +4,15 @@ None of them carries a broadcast hint: every table grows with the university, so
 join from the sizes that it finds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The lowest value of each common key type. A key restated against it is known not to be null, so the join adds no
+# filter of its own below it, and a shuffle that both sides derive from is still computed only once.
+_LOWEST = {"bigint": f"{-(2**63)}L", "int": f"{-(2**31)}", "string": "''"}
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", found: str | None = None
@@ -21,13 +25,15 @@ def lookup(
     keys as expressions hides their partitioning from Spark, which leaves it free to split them.
     """
     keys = [on] if isinstance(on, str) else list(on)
-
-    def restated(columns: Sequence[str]) -> list[str]:
-        return [f"greatest(`{name}`, `{name}`) AS `{name}`" if name in keys else f"`{name}`" for name in columns]
-
-    marker, flag = ([f"true AS `{found}`"], [f"`{found}` IS NOT NULL AS `{found}`"]) if found else ([], [])
-    joined = rows.join(table.selectExpr(*restated(table.columns), *marker), keys, how)
-    return joined.selectExpr(*restated([name for name in joined.columns if name != found]), *flag)
+    floors = {name: _LOWEST.get(kind, f"`{name}`") for name, kind in table.dtypes if name in keys}
+    table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys)).selectExpr(
+        *_restated(table.columns, floors), *([f"true AS `{found}`"] if found else [])
+    )
+    joined = rows.join(table, keys, how)
+    return joined.selectExpr(
+        *_restated([name for name in joined.columns if name != found], {key: f"`{key}`" for key in keys}),
+        *([f"`{found}` IS NOT NULL AS `{found}`"] if found else []),
+    )
 
 
 def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -52,3 +58,8 @@ def mark_stored(rows: DataFrame, column: str, table: DataFrame, flag: str) -> Da
 def count_by(rows: DataFrame, key: str, name: str) -> DataFrame:
     """The number of rows for each value of ``key`` other than null."""
     return rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(name))
+
+
+def _restated(columns: Sequence[str], floors: Mapping[str, str]) -> list[str]:
+    """SQL that selects ``columns`` unchanged, some as the greater of themselves and a value that is no greater."""
+    return [f"greatest(`{name}`, {floors[name]}) AS `{name}`" if name in floors else f"`{name}`" for name in columns]

@@ -4,9 +4,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.session import shuffle_partitions
 from rollbook.sources.scratch import materialize
 
 # monotonically_increasing_id() keeps a row's place in its partition in this many low bits.
@@ -49,30 +50,72 @@ def assign_ids(
     return placed.withColumn(name, F.when(numbered, position * step + start)).drop("_skipped", "_place")
 
 
+def nearest(value: Column) -> Column:
+    """As a ``Running`` aggregate: the closest value that is not null."""
+    return F.last(value, ignorenulls=True)
+
+
 @dataclass(frozen=True)
 class Running:
-    """``F.min``, ``F.max`` or ``F.sum`` of a value over the rows before a row, or over those after it."""
+    """``F.min``, ``F.max``, ``F.sum`` or ``nearest`` of a value over the rows before a row, or those ``after`` it."""
 
     aggregate: Callable[[Column], Column]
     value: Column
     after: bool = False
 
-    def over(self, window: WindowSpec, value: Column) -> Column:
+    def over(self, part: Sequence[str], order: str, value: Column) -> Column:
+        # Spark extends a frame that grows at its end, but would recompute one that shrinks for every row.
+        window = Window.partitionBy(*part).orderBy(F.desc(order) if self.after else F.asc(order))
         return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    def direction(self, column: str) -> Column:
-        # Spark extends a frame that grows at its end, but recomputes one that shrinks for every row.
-        return F.desc(column) if self.after else F.asc(column)
+    def summary(self, order: str) -> Column:
+        """What a whole span hands on to the spans beyond it."""
+        if self.aggregate is nearest:
+            return (F.min_by if self.after else F.max_by)(self.value, F.when(self.value.isNotNull(), F.col(order)))
+        return self.aggregate(self.value)
 
     def merge(self, near: Column, far: Column) -> Column:
         if self.aggregate is F.sum:
             return F.coalesce(near + far, near, far)
-        return {F.min: F.least, F.max: F.greatest}[self.aggregate](near, far)
+        return {F.min: F.least, F.max: F.greatest, nearest: F.coalesce}[self.aggregate](near, far)
+
+
+class OrderedGroups:
+    """Groups of rows by the non-null columns ``by``, each in the order of a whole-number column without ties.
+
+    A plain window sorts a whole group in one task, so it is used only if no group of ``rows`` is larger than a
+    task's fair share. Otherwise a window covers just one span of a group, and a second one, over a summary row
+    for each span, adds the other spans.
+    """
+
+    def __init__(self, rows: DataFrame, by: Sequence[str], order: str):
+        self._by, self._order = list(by), order
+        self._span = even_spans(rows, order) if not by or _has_hot_group(rows, by) else None
+
+    def with_running(self, rows: DataFrame, **columns: Running) -> DataFrame:
+        """Add running aggregates to the measured rows, or to some that derive from them; null where no row counts."""
+        by, order = self._by, self._order
+        if self._span is None:
+            return rows.withColumns({name: each.over(by, order, each.value) for name, each in columns.items()})
+
+        rows, part = rows.withColumn("_span", self._span), [*by, "_span"]
+        far = {name: f"_far_{name}" for name in columns}
+        other_spans = (
+            rows.groupBy(part)
+            .agg(*(each.summary(order).alias(name) for name, each in columns.items()))
+            .select(*part, *(each.over(by, "_span", F.col(name)).alias(far[name]) for name, each in columns.items()))
+        )
+        return (
+            rows.withColumns({name: each.over(part, order, each.value) for name, each in columns.items()})
+            .join(other_spans, part, "left")
+            .withColumns({name: each.merge(F.col(name), F.col(far[name])) for name, each in columns.items()})
+            .drop("_span", *far.values())
+        )
 
 
 def even_spans(rows: DataFrame, order: str) -> Column:
     """An expression that cuts the whole-number column ``order`` into ranges of about equally many ``rows``."""
-    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = shuffle_partitions(rows.sparkSession)
     shares = [index / count for index in range(1, count)]
     bounds = sorted({min(int(bound), 2**63 - 1) for bound in rows.approxQuantile(order, shares, 0.1 / count)})
     bound_at = _bigint_array(bounds)
@@ -85,22 +128,9 @@ def even_spans(rows: DataFrame, order: str) -> Column:
     return F.aggregate(F.lit(strides), F.lit(0), advance)
 
 
-def with_running(rows: DataFrame, by: Sequence[str], order: str, span: Column, **columns: Running) -> DataFrame:
-    """Add running aggregates within each group of the non-null columns ``by``; null where no row counts.
-
-    A plain window would sort a whole group in one task. Here it covers only one ``span`` of a group
-    (see ``even_spans``), and a second window over one summary row per span adds the other spans.
-    """
-    rows = rows.withColumn("_span", span)
-    part = [*by, "_span"]
-    summaries = rows.groupBy(part).agg(*(each.aggregate(each.value).alias(name) for name, each in columns.items()))
-    near, far, merged = {}, [], {}
-    for name, each in columns.items():
-        near[name] = each.over(Window.partitionBy(part).orderBy(each.direction(order)), each.value)
-        far.append(each.over(Window.partitionBy(*by).orderBy(each.direction("_span")), F.col(name)).alias(name))
-        merged[name] = each.merge(F.col(name), F.col("_far")[name])
-    other_spans = summaries.select(*part, F.struct(*far).alias("_far"))
-    return rows.withColumns(near).join(other_spans, part, "left").withColumns(merged).drop("_span", "_far")
+def _has_hot_group(rows: DataFrame, by: Sequence[str]) -> bool:
+    largest, total = rows.groupBy(*by).count().agg(F.max("count"), F.sum("count")).first()
+    return total is not None and largest * shuffle_partitions(rows.sparkSession) > total
 
 
 def _bigint_array(values: Sequence[int]) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup
+from rollbook.session import shuffle_partitions
 from rollbook.sources.scratch import materialize, materialize_measured
 
 
@@ -51,7 +52,7 @@ def _count_pairs(memberships: DataFrame, tile_size: int) -> DataFrame:
     right = tiled.toDF("member", "set_b", "strip_b", "strip_a")
     # The join multiplies rows, so it must not be packed into few tasks for the small size of its input.
     tile = ["member", "strip_a", "strip_b"]
-    tasks = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(memberships.sparkSession)
     return (
         left.repartition(tasks, *tile)
         .join(right.repartition(tasks, *tile).hint("merge"), tile)

@@ -7,7 +7,7 @@ from rollbook.functions.grades import PASS_MARK, letter_grade
 from rollbook.operators.changes import update_rows
 from rollbook.operators.constraints import with_error
 from rollbook.operators.joins import lookup
-from rollbook.operators.ordering import Running, even_spans, with_running
+from rollbook.operators.ordering import OrderedGroups, Running
 from rollbook.plans.results import registered_results
 from rollbook.sources.publishing import Outputs
 from rollbook.sources.scratch import materialize
@@ -84,11 +84,8 @@ def impact_by_course(exam_results: DataFrame, score_updates: DataFrame, registra
 def history(exam_results: DataFrame, score_updates: DataFrame) -> DataFrame:
     """Every version of each corrected score, valid from one ``seq`` up to the next. Version 0 is the stored one."""
     checked = materialize(check_updates(score_updates, exam_results, "score AS old_score"))
-    updates = with_running(
+    updates = OrderedGroups(checked, ["result_id"], "seq").with_running(
         committed_updates(checked),
-        ["result_id"],
-        "seq",
-        even_spans(checked, "seq"),
         earlier=Running(F.sum, F.lit(1)),
         next_seq=Running(F.min, F.col("seq"), after=True),
     )

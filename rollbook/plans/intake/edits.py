@@ -7,7 +7,7 @@ from rollbook.functions.labels import any_of, first_label
 from rollbook.operators.changes import delete_rows, insert_rows, update_rows
 from rollbook.operators.constraints import any_too_long, check_delete_restrict, is_dangling, is_missing
 from rollbook.operators.joins import keyed, lookup, mark_stored
-from rollbook.operators.ordering import Running, even_spans, with_running
+from rollbook.operators.ordering import OrderedGroups, Running
 from rollbook.plans.intake import lines
 from rollbook.plans.intake.lines import is_accepted, targets, uploaded
 from rollbook.sources.publishing import Outputs
@@ -87,10 +87,9 @@ def _judge_student_lines(tables: TableMap) -> DataFrame:
     Whatever came before, a student is present after a sound insert and absent after an allowed delete.
     The latest of those two before a line therefore tells whether that line finds the student.
     """
-    intake_rows = tables["intake_rows"].where(targets(STUDENT, "INSERT", "UPDATE", "DELETE"))
-    edits = uploaded(
-        intake_rows, F.col("student_id").isNotNull(), ["op", "student_id", *STUDENT.required, "set_columns"]
-    )
+    wanted = targets(STUDENT, "INSERT", "UPDATE", "DELETE") & F.col("student_id").isNotNull()
+    intake_rows = tables["intake_rows"].where(wanted)
+    edits = uploaded(intake_rows, wanted, ["op", "student_id", *STUDENT.required, "set_columns"])
     inserts, deletes = F.col("op") == "INSERT", F.col("op") == "DELETE"
     children = {name: tables[name].select("student_id") for name in ("registration", "student_warning")}
     in_use = check_delete_restrict(intake_rows.where(deletes).select("student_id").distinct(), "student_id", children)
@@ -98,11 +97,8 @@ def _judge_student_lines(tables: TableMap) -> DataFrame:
     judged = lookup(edits, in_use.where("restricted").select("student_id"), "student_id", found="in_use")
     judged = mark_stored(judged, "student_id", tables["student"], "stored")
     flaws = _value_flaws(STUDENT)
-    judged = with_running(
-        materialize(judged),
-        ["student_id"],
-        "line_id",
-        even_spans(intake_rows, "line_id"),
+    judged = OrderedGroups(intake_rows, ["student_id"], "line_id").with_running(
+        judged,
         last_insert=Running(F.max, F.when(inserts & first_label(flaws).isNull(), F.col("line_id"))),
         last_delete=Running(F.max, F.when(deletes & ~F.col("in_use"), F.col("line_id"))),
     )

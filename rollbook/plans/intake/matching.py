@@ -1,10 +1,10 @@
 """Looking for uploaded students among the stored ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.names import is_one_typo, name_words, sorted_words, typo_keys
-from rollbook.operators.joins import keyed, lookup
+from rollbook.functions.names import is_one_typo, name_words, sorted_words, typo_key
+from rollbook.operators.joins import lookup
 from rollbook.plans.intake.lines import targets, uploaded
 from rollbook.sources.schemas import STUDENT
 from rollbook.sources.scratch import materialize
@@ -46,50 +46,33 @@ def probable_duplicates(intake_rows: DataFrame, student: DataFrame) -> DataFrame
         .agg(F.count("*").alias("students"), F.min("id").alias("student_id"))
         .withColumn("words", name_words(F.col("name")))
     )
-    best = F.min(F.struct("rank", "student_id"))
+    names = new.select("name", "words").distinct()
+    groups = spellings.groupBy(F.col("words").alias("stored_words")).agg(F.sum("students").alias("students"))
+    alike = _alike(new.select("words").distinct(), groups)
+    # If a group's first spelling is the uploaded one itself, its second is the best other one.
+    place = F.row_number().over(Window.partitionBy("words").orderBy("student_id"))
+    leaders = (
+        spellings.withColumn("place", place)
+        .where("place <= 2")
+        .selectExpr("words AS stored_words", "name AS stored_name", "student_id", "place")
+    )
+    other = F.when(F.col("stored_name") != F.col("name"), F.struct("rank", "student_id", "stored_name"))
     matches = (
-        _other_spellings(new.select("name", "words").distinct(), spellings)
+        lookup(names, alike.join(leaders, "stored_words"), "words", "inner")
         .groupBy("name")
-        .agg(best["rank"].alias("rank"), best["student_id"].alias("student_id"), F.sum("students").alias("students"))
-        .join(keyed(student.withColumnRenamed("name", "stored_name"), "student_id", "stored_name"), "student_id")
+        .agg(F.min(other).alias("best"), F.expr("sum(students) FILTER (WHERE place = 1) AS students"))
+        .where("best IS NOT NULL")
+        .join(spellings.selectExpr("name", "students AS same_spelling_count"), "name", "left")
+        .fillna({"same_spelling_count": 0})
     )
-    matched = lookup(new, matches, "name", "inner")
-    return lookup(matched, spellings.selectExpr("name", "students AS namesakes"), "name").select(
+    return lookup(new, matches, "name", "inner").select(
         "line_id",
         "name",
-        "student_id",
-        "stored_name",
-        F.get(F.lit(list(DIFFERENCES)), "rank").alias("difference"),
-        F.col("students").alias("candidate_count"),
-        F.zeroifnull("namesakes").alias("same_spelling_count"),
-    )
-
-
-def _other_spellings(names: DataFrame, spellings: DataFrame) -> DataFrame:
-    """For each name and each group of stored spellings like it: their ``rank``, ``students`` and lowest id."""
-    groups = spellings.groupBy(F.col("words").alias("stored_words")).agg(
-        F.sum("students").alias("students"), F.min("student_id").alias("student_id")
-    )
-    # A group may include the uploaded spelling itself, which is no other spelling. Its students are
-    # subtracted, and if it holds the group's lowest id, the lowest of another spelling takes over.
-    runners_up = (
-        spellings.join(groups, "student_id", "left_anti")
-        .groupBy(F.col("words").alias("stored_words"))
-        .agg(F.min("student_id").alias("runner_up"))
-    )
-    own = spellings.selectExpr("name", "words AS stored_words", "students AS own_students", "student_id AS own_id")
-    alike = _alike(names.select("words").distinct(), groups.select("stored_words"))
-    candidates = lookup(names, alike, "words", "inner")
-    candidates = lookup(candidates, groups.join(runners_up, "stored_words", "left"), "stored_words", "inner")
-    return (
-        candidates.join(own, ["name", "stored_words"], "left")
-        .selectExpr(
-            "name",
-            "rank",
-            "students - coalesce(own_students, 0) AS students",
-            "CASE WHEN student_id = own_id THEN runner_up ELSE student_id END AS student_id",
-        )
-        .where("students > 0")
+        "best.student_id",
+        "best.stored_name",
+        F.get(F.lit(list(DIFFERENCES)), "best.rank").alias("difference"),
+        (F.col("students") - F.col("same_spelling_count")).alias("candidate_count"),
+        "same_spelling_count",
     )
 
 
@@ -101,15 +84,20 @@ def _alike(new: DataFrame, stored: DataFrame) -> DataFrame:
     )
     # The names under one key are at most one for each letter of the alphabet and place in the name.
     typos = (
-        new.where(F.length(words) >= MIN_LENGTH_FOR_TYPO)
-        .withColumn("key", F.explode(typo_keys(words)))
-        .join(stored.withColumn("key", F.explode(typo_keys(stored_words))), "key")
+        _with_typo_keys(new.where(F.length(words) >= MIN_LENGTH_FOR_TYPO), words)
+        .join(_with_typo_keys(stored, stored_words), "key")
         .where(is_one_typo(words, stored_words) & (sorted_words(words) != sorted_words(stored_words)))
-        .select(words, stored_words, F.lit(DIFFERENCES.index("TYPO")).alias("rank"))
+        .select(*new.columns, *stored.columns, F.lit(DIFFERENCES.index("TYPO")).alias("rank"))
         .distinct()
     )
     return same_words.unionByName(typos)
 
 
+def _with_typo_keys(names: DataFrame, words: Column) -> DataFrame:
+    """Each name with a ``key`` for each letter left out, and one for the whole name."""
+    places = names.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(words))))
+    return places.select(*names.columns, typo_key(words, F.col("place")).alias("key"))
+
+
 def _uploaded_names(intake_rows: DataFrame) -> DataFrame:
     return uploaded(intake_rows, targets(STUDENT, "INSERT"), ["name"])

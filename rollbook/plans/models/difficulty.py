@@ -19,7 +19,9 @@ def course_difficulty(exam_results: DataFrame, registration: DataFrame, penalty:
     cells, overall = materialize_measured(
         registered_results(exam_results.where("score IS NOT NULL"), complete(registration))
         .groupBy(ENROLMENT)
-        .agg(F.count("*").alias("n"), F.sum("score").alias("points")),
+        .agg(F.count("*").alias("n"), F.sum("score").alias("points"))
+        # With each student's cells side by side, every pass sums them up before it shuffles.
+        .repartitionByRange(*ENROLMENT),
         mean=F.zeroifnull(F.try_divide(F.sum("points"), F.sum("n"))),
     )
     mean, n = overall["mean"], F.col("n")

@@ -1,101 +1,128 @@
 """Suggesting a student's next course from what others took after the same courses."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import count_by, keyed, lookup
-from rollbook.operators.ordering import assign_ids
+from rollbook.operators.joins import keyed, lookup
+from rollbook.operators.ordering import OrderedGroups, Running, assign_ids, nearest
 from rollbook.plans.results import ENROLMENT, complete
+from rollbook.sources.scratch import materialize
 
-# How much it counts that a course was taken one, two or three courses after another.
-FOLLOWER_WEIGHTS = (1.0, 0.3, 0.1)
+# Against 1 for a course that directly follows another: one that follows after one more course.
+SKIP_WEIGHT = 0.25
 
-# How much a student's last course counts, and the one before it.
-RECENCY_WEIGHTS = (1.0, 0.4)
+# Against 1 for the followers of a student's last course: those of the course before it.
+PREVIOUS_WEIGHT = 0.4
 
 # Makes the followers of a course that few have taken count for less.
 SMOOTHING = 2.0
 
+# The longest array in any row. Longer lists and histories take more rows and give the same result.
+PAGE = 32
+
+# A ranked list of courses: the followers of a course, or all courses by popularity.
+LIST = ["popular", "leader_id"]
+
 
 def recommend(registration: DataFrame, course: DataFrame, count: int, hold_out: bool) -> DataFrame:
     """Up to ``count`` courses for each student that they have not taken, by ``place``.
 
-    A course is worth its best share among the followers of the student's recent courses; the most popular
+    A course is worth its best share among the followers of the student's last two courses; the most popular
     courses fill what is left. With ``hold_out``, only students with three or more courses get suggestions,
     and their newest course is hidden from all learning so that it can serve as the test.
     """
-    history = assign_ids(_history(registration, course, hold_out), ["student_id", "first_id"], name="position")
-    students = (
-        history.where("advised")
-        .groupBy("student_id")
-        .agg(F.max("position").alias("last_position"), F.count("*").alias("taken"))
-    )
-    # A student's own courses can knock out only so many of any list, so nothing below this depth can win.
-    ranks = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("taken") + count)).alias("rank")
-    followed = (
-        students.select("*", F.posexplode(F.lit(list(RECENCY_WEIGHTS))).alias("age", "weight"))
-        .withColumn("position", F.col("last_position") - F.col("age"))
-        .join(history.selectExpr("student_id", "position", "course_id AS leader_id"), ["student_id", "position"])
-        .select("student_id", "leader_id", "weight", ranks)
-        .join(_followers(history), ["leader_id", "rank"])
-        .selectExpr(*ENROLMENT, "weight * share AS worth")
-    )
-    popular = (
-        students.select("student_id", ranks)
-        .join(_popularity(history, course), "rank")
-        .selectExpr(*ENROLMENT, "double(-rank) AS worth")
-    )
+    history = materialize(_history(registration, course, hold_out))
+    advised = history.where("advised")
+    offers = _offers(advised, _pages(history, course), count)
     best_first = Window.partitionBy("student_id").orderBy(F.desc("worth"), "course_id")
-    taken = history.selectExpr(*ENROLMENT, "double('Infinity') AS worth")
     return (
-        followed.union(popular)
-        .union(taken)
-        .groupBy(ENROLMENT)
+        offers.groupBy(ENROLMENT)
         .agg(F.max("worth").alias("worth"))
-        .where("worth < double('Infinity')")
+        .join(advised.where(F.col("age") >= PAGE), ENROLMENT, "left_anti")
         .select("student_id", F.row_number().over(best_first).alias("place"), "course_id")
         .where(F.col("place") <= count)
     )
 
 
 def _history(registration: DataFrame, course: DataFrame, hold_out: bool) -> DataFrame:
-    """The enrolments to learn from, each with its ``first_id`` and whether its student is to be ``advised``."""
-    enrolled = (
+    """The enrolments to learn from, each with the student's two courses before it.
+
+    ``taken`` counts the student's courses up to this one, and ``age`` those after it.
+    """
+    enrolled = materialize(
         lookup(complete(registration), keyed(course, "course_id"), "course_id", "left_semi")
         .groupBy(ENROLMENT)
         .agg(F.min("id").alias("first_id"))
     )
-    if not hold_out:
-        return enrolled.withColumn("advised", F.lit(True))
-    newest = (
-        enrolled.groupBy("student_id")
-        .agg(F.max("first_id").alias("newest_id"), F.count("*").alias("courses"))
-        .where("courses >= 3")
-        .drop("courses")
+    careers = OrderedGroups(enrolled, ["student_id"], "first_id")
+    placed = careers.with_running(
+        enrolled,
+        later=Running(F.sum, F.lit(1), after=True),
+        earlier=Running(F.sum, F.lit(1)),
+        one_back=Running(nearest, F.col("course_id")),
+    )
+    placed = careers.with_running(placed, two_back=Running(nearest, F.col("one_back")))
+    taken, later = F.zeroifnull("earlier") + 1, F.zeroifnull("later")
+    tested = F.lit(hold_out) & (taken + later >= 3)
+    return placed.select(
+        *ENROLMENT,
+        "one_back",
+        "two_back",
+        taken.alias("taken"),
+        (later - tested.cast("int")).alias("age"),
+        (tested | F.lit(not hold_out)).alias("advised"),
+    ).where("age >= 0")
+
+
+def _pages(history: DataFrame, course: DataFrame) -> DataFrame:
+    """Each list, best first, cut into pages of ``courses`` with their ``shares`` of the list."""
+    votes = history.select("course_id", _lists(F.col("one_back"), F.col("two_back"), SKIP_WEIGHT)).dropna()
+    untaken = course.selectExpr("id AS course_id", "true AS popular", "0L AS leader_id", "0D AS weight")
+    weights = votes.unionByName(untaken).groupBy(*LIST, "course_id").agg(F.sum("weight").alias("weight"))
+    weights = assign_ids(weights, [*LIST, F.desc("weight"), "course_id"], name="position")
+    lists = weights.groupBy(LIST).agg(F.min("position").alias("first"), F.sum("weight").alias("total"))
+    entry = F.struct("position", "course_id", (F.col("weight") / (F.col("total") + SMOOTHING)).alias("share"))
+    return (
+        lookup(weights, lists, LIST)
+        .groupBy(*LIST, F.expr(f"(position - first) DIV {PAGE}").alias("page"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .selectExpr(*LIST, "page", "entries.course_id AS courses", "entries.share AS shares")
     )
-    return lookup(enrolled, newest, "student_id", found="advised").where("NOT first_id <=> newest_id").drop("newest_id")
 
 
-def _followers(history: DataFrame) -> DataFrame:
-    """For each ``leader_id``, the courses taken soon after it, with their ``share`` and its ``rank``."""
-    weights = (
-        history.select("*", F.posexplode(F.lit(list(FOLLOWER_WEIGHTS))).alias("skipped", "weight"))
-        .selectExpr("student_id", "course_id AS leader_id", "position + skipped + 1 AS position", "weight")
-        .join(history, ["student_id", "position"])
-        .groupBy("leader_id", "course_id")
-        .agg(F.sum(F.col("weight").cast("decimal(4,2)")).alias("weight"))
+def _offers(history: DataFrame, pages: DataFrame, count: int) -> DataFrame:
+    """Every course that could be among a student's best, with its ``worth``; some may be old courses of theirs.
+
+    A student's own courses can knock out only that many entries of a list, so no deeper entry can win.
+    """
+    students = (
+        history.where(F.col("age") < PAGE)
+        .groupBy("student_id")
+        .agg(
+            F.collect_list("course_id").alias("recent"),
+            F.max("taken").alias("taken"),
+            F.min_by("course_id", "age").alias("last"),
+            F.min_by("one_back", "age").alias("before_last"),
+        )
+    )
+    depth = F.col("taken") + count
+    readers = (
+        students.select("student_id", "recent", "taken", _lists(F.col("last"), F.col("before_last"), PREVIOUS_WEIGHT))
+        .dropna()
+        .withColumn("page", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((depth - 1) / PAGE))))
     )
-    weights = assign_ids(weights, ["leader_id", F.desc("weight"), "course_id"], name="position")
-    leaders = weights.groupBy("leader_id").agg(F.min("position").alias("first"), F.sum("weight").alias("total"))
-    return lookup(weights, leaders, "leader_id", "inner").select(
-        "leader_id",
-        "course_id",
-        (F.col("weight") / (F.col("total") + SMOOTHING)).alias("share"),
-        (F.col("position") - F.col("first") + 1).alias("rank"),
+    needed = F.least(depth - F.size("recent"), F.lit(PAGE)).cast("int")
+    return (
+        lookup(readers, pages, [*LIST, "page"], "inner")
+        .withColumn("course_id", F.explode(F.slice(F.array_except("courses", "recent"), 1, needed)))
+        .selectExpr(*ENROLMENT, "weight * shares[array_position(courses, course_id) - 1] - int(popular) AS worth")
     )
 
 
-def _popularity(history: DataFrame, course: DataFrame) -> DataFrame:
-    """Every course, with its ``rank`` by number of students."""
-    sizes = keyed(course, "course_id").join(count_by(history, "course_id", "students"), "course_id", "left")
-    return assign_ids(sizes, [F.desc_nulls_last("students"), "course_id"], name="rank")
+def _lists(near: Column, far: Column, far_weight: float) -> Column:
+    """Three rows that name lists, each with a ``weight``: the followers of two courses, and the popular courses."""
+
+    def named(popular: bool, leader: Column, weight: float) -> Column:
+        return F.struct(F.lit(popular).alias("popular"), leader.alias("leader_id"), F.lit(weight).alias("weight"))
+
+    return F.inline(F.array(named(False, near, 1.0), named(False, far, far_weight), named(True, F.lit(0), 1.0)))

@@ -41,7 +41,9 @@ def plan_timetable(exam: DataFrame, registration: DataFrame, course: DataFrame,
         .agg(F.min("id").alias("paper_id"))
         .join(calendar, F.col("exam_date").cast("date") == F.col("day"))
     )
-    sittings = materialize(enrolments(registration).join(papers.select(OFFERING).distinct(), "course_id"))
+    sittings = enrolments(registration).join(papers.select(OFFERING).distinct(), "course_id")
+    # With each student's sittings side by side, every sweep sums them up before it shuffles.
+    sittings = materialize(sittings.repartitionByRange(*DIARY, "course_id"))
 
     plan, plans = papers.select("paper_id", *OFFERING, "slot", "slot_count", F.lit(0).alias("sweep")), []
     move = {"slot": _next_slot(), "sweep": F.col("sweep") + 1}

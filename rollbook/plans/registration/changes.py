@@ -25,6 +25,8 @@ NOT_FOUND = "NOT_FOUND"
 HAS_RESULTS = "HAS_RESULTS"
 UNKNOWN_OP = "UNKNOWN_OP"
 
+_JUDGED = ["change_id", "txn_id", "op", "registration_id", *ENROLMENT, "outcome"]
+
 
 def register_students(tables: TableMap, run_time: datetime, strict: bool = False) -> Outputs:
     """Store and audit the requests that pass, and set the others aside. With ``strict``, any refusal is an error."""
@@ -65,7 +67,7 @@ def register_transactions(tables: TableMap, run_time: datetime) -> Outputs:
 def drop_registrations(tables: TableMap, run_time: datetime) -> Outputs:
     """Delete and audit the requested registrations, apart from those that have results."""
     deleted = F.col("outcome") == DELETED
-    requests = number_accepted(_judge_deletes(tables), deleted)
+    requests = number_accepted(_judge_edits(tables, "DELETE").drop("txn_id", "op"), deleted)
     audit_id = (F.col("position") + next_id(tables["audit_trail"])).alias("id")
     outcomes = requests.select("change_id", "registration_id", "outcome", F.when(deleted, payload()).alias("old_data"))
     return {
@@ -119,18 +121,24 @@ def store_accepted(requests: DataFrame, first_id: int, first_audit_id: int, run_
 
 def _judge_feed(tables: TableMap) -> DataFrame:
     """Every change once, with its ``outcome``."""
-    deletes = materialize(_judge_deletes(tables))
-    updates = _judge_updates(tables, deletes.where(F.col("outcome") == DELETED).select("registration_id"))
+    edits = _judge_edits(tables, "DELETE", "UPDATE")
+    edits = mark_stored(edits, "student_id", tables["student"], "student_known")
+    edits = mark_stored(edits, "course_id", tables["course"], "course_known")
+    # An update must keep the keys whole, but does not pass the gate.
+    checked = (
+        F.when(F.col("outcome") != gate.ACCEPTED, F.col("outcome"))
+        .when(is_dangling("student_id", "student_known"), gate.STUDENT_NOT_FOUND)
+        .when(is_dangling("course_id", "course_known"), gate.COURSE_NOT_FOUND)
+        .otherwise(gate.ACCEPTED)
+    )
     unknown = (
         tables["register_changes"]
         .where(F.col("op").isNull() | ~F.col("op").isin(*OPS))
         .distinct()
         .withColumn("outcome", F.lit(UNKNOWN_OP))
     )
-    return union_all(
-        part.select("change_id", "txn_id", "op", "registration_id", *ENROLMENT, "outcome")
-        for part in (_judge_inserts(tables), deletes, updates, unknown)
-    )
+    parts = (_judge_inserts(tables), edits.withColumn("outcome", checked), unknown)
+    return union_all(part.select(_JUDGED) for part in parts)
 
 
 def _judge_inserts(tables: TableMap) -> DataFrame:
@@ -138,42 +146,36 @@ def _judge_inserts(tables: TableMap) -> DataFrame:
     return gate.with_outcome(requests, tables["student"], tables["course"], gate.passed_prerequisites(tables))
 
 
-def _judge_deletes(tables: TableMap) -> DataFrame:
-    """Each delete with its ``outcome``, and the stored student and course in place of the client's."""
-    requests = gate.submitted(tables["register_changes"], "DELETE").drop(*ENROLMENT)
+def _judge_edits(tables: TableMap, *ops: str) -> DataFrame:
+    """Each delete or update, with the ``outcome`` of looking for its row.
+
+    A delete gets the stored student and course in place of what the client believed. Only the first
+    delete of a row finds it, and no update does if it is deleted.
+    """
+    is_delete = F.col("op") == "DELETE"
     named = (
         tables["register_changes"]
-        .where("op = 'DELETE' AND registration_id IS NOT NULL")
+        .where(F.col("op").isin(*ops) & F.col("registration_id").isNotNull())
         .groupBy("registration_id")
-        .agg(F.min("change_id").alias("first_change_id"))
+        .agg(F.min(F.when(is_delete, F.col("change_id"))).alias("first_delete"))
     )
     examined = (
-        lookup(tables["exam_results"], named, "registration_id", "left_semi")
+        lookup(tables["exam_results"], named.where("first_delete IS NOT NULL"), "registration_id", "left_semi")
         .groupBy("registration_id")
         .agg(F.lit(True).alias("has_results"))
     )
-    targets = named.join(keyed(tables["registration"], "registration_id", *ENROLMENT), "registration_id")
-    targets = targets.join(examined, "registration_id", "left")
-    outcome = first_label(
-        {HAS_RESULTS: F.col("has_results"), DELETED: F.col("change_id") == F.col("first_change_id")},
-        otherwise=NOT_FOUND,
-    )
-    return lookup(requests, targets, "registration_id").select(*requests.columns, *ENROLMENT, outcome.alias("outcome"))
+    stored = tables["registration"].select(F.col("id").alias("registration_id"), F.struct(*ENROLMENT).alias("stored"))
+    targets = named.join(stored, "registration_id").join(examined, "registration_id", "left")
 
-
-def _judge_updates(tables: TableMap, deleted_ids: DataFrame) -> DataFrame:
-    """Each update with its ``outcome``. Updates must keep the keys whole, but do not pass the gate."""
-    updates = gate.submitted(tables["register_changes"], "UPDATE")
-    updates = mark_stored(updates, "registration_id", tables["registration"], "stored")
-    updates = lookup(updates, deleted_ids, "registration_id", found="deleted")
-    updates = mark_stored(updates, "student_id", tables["student"], "student_known")
-    updates = mark_stored(updates, "course_id", tables["course"], "course_known")
+    survives = F.col("stored").isNotNull() & (F.col("first_delete").isNull() | F.col("has_results"))
     outcome = first_label(
         {
-            NOT_FOUND: ~F.col("stored") | F.col("deleted"),
-            gate.STUDENT_NOT_FOUND: is_dangling("student_id", "student_known"),
-            gate.COURSE_NOT_FOUND: is_dangling("course_id", "course_known"),
+            gate.ACCEPTED: ~is_delete & survives,
+            HAS_RESULTS: F.col("has_results"),
+            DELETED: F.col("change_id") == F.col("first_delete"),
         },
-        otherwise=gate.ACCEPTED,
+        otherwise=NOT_FOUND,
     )
-    return updates.withColumn("outcome", outcome)
+    values = {column: F.when(is_delete, F.col("stored")[column]).otherwise(F.col(column)) for column in ENROLMENT}
+    edits = lookup(gate.submitted(tables["register_changes"], *ops), targets, "registration_id")
+    return edits.withColumns({**values, "outcome": outcome}).select(_JUDGED)

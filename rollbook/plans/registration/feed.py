@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.clock import seconds_between
 from rollbook.operators.joins import count_by
-from rollbook.operators.ordering import Running, even_spans, with_running
+from rollbook.operators.ordering import OrderedGroups, Running
 from rollbook.plans.registration.gate import submitted
 
 
@@ -28,8 +28,7 @@ def daily_enrolment(changes: DataFrame, registration: DataFrame) -> DataFrame:
 def delivery_report(changes: DataFrame) -> DataFrame:
     """How often each change came, and how far its time lies behind the latest of those before it."""
     deliveries = changes.groupBy("change_id", "change_ts").agg(F.count("*").alias("delivery_count"))
-    deliveries = with_running(
-        deliveries, [], "change_id", even_spans(changes, "change_id"), latest_ts=Running(F.max, F.col("change_ts"))
-    )
+    arrivals = OrderedGroups(changes, [], "change_id")
+    deliveries = arrivals.with_running(deliveries, latest_ts=Running(F.max, F.col("change_ts")))
     lag = seconds_between(F.col("change_ts"), F.greatest("latest_ts", "change_ts"))
     return deliveries.select("change_id", "delivery_count", lag.alias("lag_seconds"))

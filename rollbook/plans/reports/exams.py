@@ -10,6 +10,7 @@ from rollbook.functions.text import date_text
 from rollbook.operators.joins import keyed, lookup, matching
 from rollbook.plans.reports import layout
 from rollbook.plans.results import enrolments
+from rollbook.sources.scratch import materialize_measured
 
 
 def schedule(exam: DataFrame, course: DataFrame) -> DataFrame:
@@ -40,27 +41,45 @@ def student_schedule_lines(
 
 
 def clashes(registration: DataFrame, exam: DataFrame) -> DataFrame:
-    """The days on which a student has exams of several courses, found by counting and not by pairing exams."""
-    day = F.col("exam_date").cast("date").alias("exam_day")
-    # Marking each course's first time of a day lets a plain sum count the different courses of that day.
-    first_time = F.min("exam_date").over(Window.partitionBy("course_id", day))
-    times = (
-        exam.groupBy("course_id", "exam_date")
-        .agg(F.count("*").alias("exams"))
-        .withColumn("opens_day", F.col("exam_date") == first_time)
-    )
-    return (
+    """The days on which a student has exams of several courses, found by counting and not by pairing exams.
+
+    Each time at which exams begin on a day is one bit. A student has two courses at the same time if they have
+    more sittings that day than bits.
+    """
+    times, last = materialize_measured(_course_times(exam), word=F.max("word"))
+    days = (
         enrolments(registration)
         .join(times, "course_id")
-        .groupBy("student_id", "exam_date")
-        .agg(F.count("*").alias("courses"), F.count_if("opens_day").alias("new_courses"), F.sum("exams").alias("exams"))
-        .groupBy("student_id", day)
+        .groupBy("student_id", "exam_day", "word")
         .agg(
-            F.sum("new_courses").alias("course_count"),
+            F.count_if("opens_day").alias("course_count"),
             F.sum("exams").alias("exam_count"),
-            (F.max("courses") > 1).alias("same_time"),
+            (F.count("*") > F.bit_count(F.bit_or("bit"))).alias("same_time"),
+        )
+        .drop("word")
+    )
+    if last["word"]:
+        # Some day has more than 64 times, and so a row for each 64 of them.
+        days = days.groupBy("student_id", "exam_day").agg(
+            F.sum("course_count").alias("course_count"),
+            F.sum("exam_count").alias("exam_count"),
+            F.bool_or("same_time").alias("same_time"),
         )
-        .where("course_count > 1")
+    return days.where("course_count > 1")
+
+
+def _course_times(exam: DataFrame) -> DataFrame:
+    """Each time at which a course has ``exams``, as a ``bit`` of a ``word``. Its first of a day ``opens_day``."""
+    day = F.col("exam_date").cast("date")
+    index = F.row_number().over(Window.partitionBy(day).orderBy("exam_date")) - 1
+    indexes = exam.select("exam_date").distinct().withColumn("index", index)
+    return lookup(exam.groupBy("course_id", "exam_date").count(), indexes, "exam_date").select(
+        "course_id",
+        day.alias("exam_day"),
+        F.col("count").alias("exams"),
+        (F.col("index") == F.min("index").over(Window.partitionBy("course_id", day))).alias("opens_day"),
+        F.expr("int(index DIV 64) AS word"),
+        F.expr("shiftleft(1L, index % 64) AS bit"),
     )
 
 

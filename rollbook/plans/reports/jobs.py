@@ -10,6 +10,7 @@ from rollbook.functions.text import concat_text
 from rollbook.operators.joins import keyed
 from rollbook.plans.reports import courses, exams, students
 from rollbook.sources.publishing import Report, Run
+from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import open_tables
 
 # The course that every student takes, and so the one to report on unless another is named.
@@ -49,7 +50,7 @@ def course_report_lines(
     """
     run = Run(spark, "course_report_lines", input_dir, output_dir, run_time, course_id=course_id)
     if not run.finished:
-        report = courses.course_report(run.inputs["exam_results"], run.inputs["registration"], course_id)
+        report = materialize(courses.course_report(run.inputs["exam_results"], run.inputs["registration"], course_id))
         only_course = spark.sql("SELECT bigint(:course_id) AS course_id", args={"course_id": course_id})
         run.publish({"course_report": Report(courses.report_lines(only_course, report), ["section", "result_id"])})
     return run.outputs["course_report"].select("section", "line")

@@ -31,3 +31,8 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     for name in unset:
         spark.conf.set(name, settings[name])
     return unset
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the cluster has been sized to spread a large table over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

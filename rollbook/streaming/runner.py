@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rollbook.session import set_defaults
+from rollbook.session import set_defaults, shuffle_partitions
 from rollbook.sources.publishing import OutputFolder, Outputs
 from rollbook.sources.schemas import DECLARED
 from rollbook.sources.tables import TableFiles, Tables, open_tables
@@ -22,8 +22,12 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A backlog is worked off in micro-batches of this much input for each shuffle partition.
+BYTES_PER_PARTITION = 32 << 20
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -58,7 +62,7 @@ class StreamRun:
         if self.pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
         else:
-            reader = reader.option("maxBytesPerTrigger", self._bytes_per_batch())
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_PARTITION * shuffle_partitions(self.spark))
         # The file source refuses the path of a single file, but accepts a pattern that matches it.
         return reader.parquet(f"{self.inputs.exports}/{{{name}.parquet}}")
 
@@ -98,10 +102,6 @@ class StreamRun:
             query.stop()
         return self.tables
 
-    def _bytes_per_batch(self) -> int:
-        """A backlog is worked off in steps that the state partitions can take, each of which survives a stop."""
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions")) * (32 << 20)
-
 
 @contextmanager
 def _adaptive(spark: SparkSession) -> Iterator[None]:

@@ -7,7 +7,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from rollbook.plans.models import jobs
+from rollbook.plans.models import jobs, recommendation
 from tests.support import duck, rows_of, write_exports
 
 LABELLED = """
@@ -131,6 +131,27 @@ def test_suggestions_beat_the_most_popular_courses(spark, sample):
     assert hits >= 1.5 * popular_hits
 
 
+@pytest.mark.parametrize("page", [3, recommendation.PAGE])
+def test_suggestions_equal_a_scoring_of_all_courses(spark, odd, odd_tables, monkeypatch, page):
+    monkeypatch.setattr(recommendation, "PAGE", page)
+    taken = histories(odd)
+    sizes, followers = Counter(), defaultdict(Counter)
+    for courses in taken.values():
+        sizes.update(courses)
+        for gap, weight in ((1, 1), (2, recommendation.SKIP_WEIGHT)):
+            for leader, follower in zip(courses, courses[gap:]):
+                followers[leader][follower] += weight
+
+    def best(courses: list[int]) -> list[int]:
+        worth = {id: sizes[id] / (sizes.total() + 1) - 1 for id, *_ in odd_tables["course"]}
+        for leader, weight in zip(reversed(courses), (1, recommendation.PREVIOUS_WEIGHT)):
+            for id, votes in followers[leader].items():
+                worth[id] = max(worth[id], weight * (votes / (followers[leader].total() + recommendation.SMOOTHING)))
+        return sorted(worth.keys() - set(courses), key=lambda id: (-worth[id], id))[:5]
+
+    assert suggestions(spark, odd, hold_out=False) == {student: best(courses) for student, courses in taken.items()}
+
+
 def test_held_out_courses_do_not_move_any_suggestion(spark, odd, odd_tables, tmp_path):
     held_out = {(student, courses[-1]) for student, courses in histories(odd).items() if len(courses) >= 3}
     never_taken = odd_tables["course"][-1][0]

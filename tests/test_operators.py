@@ -14,7 +14,7 @@ from rollbook.operators import constraints
 from rollbook.operators.changes import delete_rows, insert_rows, rows_affected, update_rows
 from rollbook.operators.graphs import circle_members, follow_chains, transitive_closure
 from rollbook.operators.joins import lookup, matching
-from rollbook.operators.ordering import Running, assign_ids, even_spans, next_id, with_running
+from rollbook.operators.ordering import OrderedGroups, Running, assign_ids, even_spans, nearest, next_id
 from rollbook.operators.overlap import overlapping_sets
 from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import literal_rows
@@ -50,18 +50,27 @@ def test_next_id(spark):
 @few_examples
 @given(st.dictionaries(bigints, st.tuples(st.sampled_from([1, 1, 1, 2]), st.none() | st.integers(-9, 9)), min_size=30))
 @example({})
+@example({seq: (seq % 20, seq % 7 or None) for seq in range(60)})
 @example({2**63 - 1: (1, 1), 2**63 - 2: (1, 2), -(2**63): (1, 3)})
 def test_running_aggregates_cross_the_spans_of_a_group(spark, events):
     rows = frame(spark, [(order, *event) for order, event in events.items()], "seq bigint, key int, value int")
     value = F.col("value")
-    columns = {"total": Running(F.sum, value), "peak": Running(F.max, value), "low": Running(F.min, value, after=True)}
+    columns = {
+        "total": Running(F.sum, value),
+        "peak": Running(F.max, value),
+        "low": Running(F.min, value, after=True),
+        "previous": Running(nearest, value),
+        "next": Running(nearest, value, after=True),
+    }
+    known = [(order, key, value) for order, (key, value) in sorted(events.items()) if value is not None]
     expected = []
     for order, (key, _) in sorted(events.items()):
-        values = [(other, value) for other, (other_key, value) in events.items() if other_key == key and value is not None]
-        before = [value for other, value in values if other < order]
-        after = [value for other, value in values if other > order]
-        expected.append((order, sum(before) if before else None, max(before, default=None), min(after, default=None)))
-    assert rows_of(with_running(rows, ["key"], "seq", even_spans(rows, "seq"), **columns), "seq", *columns) == expected
+        before = [value for other, other_key, value in known if other_key == key and other < order]
+        after = [value for other, other_key, value in known if other_key == key and other > order]
+        total, peak, previous = (sum(before), max(before), before[-1]) if before else [None] * 3
+        low, following = (min(after), after[0]) if after else [None] * 2
+        expected.append((order, total, peak, low, previous, following))
+    assert rows_of(OrderedGroups(rows, ["key"], "seq").with_running(rows, **columns), "seq", *columns) == expected
 
 
 def test_spans_are_even_although_the_values_are_not(spark):

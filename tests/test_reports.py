@@ -1,11 +1,11 @@
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import groupby
 
 import pytest
 
 from rollbook import open_tables
 from rollbook.plans.reports import jobs
-from tests.support import printed, rows_of, settings
+from tests.support import STATEMENTS, assert_same_table, duck, printed, rows_of, settings
 
 COURSES = [(1, "db1", 3, None, None), (2, "db2 ", 3, 1, None)]
 RECORDS = {
@@ -87,3 +87,11 @@ def test_each_student_gets_their_coming_exams_or_a_notice(spark, exports, out):
         "2\tdb1         2025-01-01    Final",
         "2\tdb2          2025-01-20    Final",
     ]
+
+
+def test_clashes_are_found_on_a_day_with_hundreds_of_exam_times(spark, exports):
+    exams = [(id, id % 150, datetime(2025, 1, 13) + timedelta(minutes=id % 200), "Oral") for id in range(300)]
+    source = exports(exam=exams, registration=[(id, id // 3, id * id * 7 % 150) for id in range(600)] + [(600, 0, 50)])
+    expected = duck(source, STATEMENTS["exam_clashes"])
+    assert set(expected["same_time"].to_pylist()) == {True, False}
+    assert_same_table(jobs.exam_clashes(spark, source), expected)
