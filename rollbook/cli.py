@@ -38,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(show, truncate=False)
 
 
-def parse_run_time(text: str) -> datetime:
+def parse_time(text: str) -> datetime:
     """An ISO time, taken as UTC unless it names a zone, or ``now``."""
     return now() if text == "now" else as_utc(datetime.fromisoformat(text))
 
@@ -49,7 +49,15 @@ def parse_bands(text: str) -> Bands:
     return tuple((int(limit) if limit else None, letter) for letter, _, limit in bands)
 
 
-_VALUE_PARSERS = {int: int, int | None: int, float: float, str: str, str | None: str, Bands: parse_bands}
+_VALUE_PARSERS = {
+    int: int,
+    int | None: int,
+    float: float,
+    str: str,
+    str | None: str,
+    datetime | None: parse_time,
+    Bands: parse_bands,
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -74,11 +82,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif name == "output_dir":
         command.add_argument("--output", dest=name, required=True, help="the folder to publish to")
     elif name == "run_time":
-        command.add_argument(flag, type=parse_run_time, required=True, help="an ISO time or 'now'; it names the run")
+        command.add_argument(flag, type=parse_time, required=True, help="an ISO time or 'now'; it names the run")
     elif name == "pace":
         command.add_argument("--files-per-batch", type=int, help="the most files to take in one micro-batch")
         command.add_argument("--follow-seconds", type=int, help="keep running, and look for new files this often")
     elif parameter.annotation is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     else:
-        command.add_argument(flag, type=_VALUE_PARSERS[parameter.annotation], default=default, help=f"default: {default}")
+        parse = _VALUE_PARSERS[parameter.annotation]
+        command.add_argument(flag, type=parse, default=default, help=f"default: {default}")

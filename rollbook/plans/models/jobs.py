@@ -1,7 +1,11 @@
 """Jobs that fit a model or search for a plan."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rollbook.functions.clock import timestamp
 from rollbook.plans.models import difficulty, prediction, recommendation, timetable
 from rollbook.sources.tables import open_tables
 
@@ -34,11 +38,15 @@ def recommend_courses(spark: SparkSession, input_dir: str, count: int = 5, hold_
     return recommendation.recommend(tables["registration"], tables["course"], count, hold_out)
 
 
-def plan_exam_timetable(spark: SparkSession, input_dir: str, sweeps: int = 7) -> DataFrame:
+def plan_exam_timetable(
+    spark: SparkSession, input_dir: str, sweeps: int = 7, not_before: datetime | None = None
+) -> DataFrame:
     """Propose exam dates under which few students have two exams on one day.
 
     Returns every exam with a proposed date in its own exam period, and the number of its students who
-    have another exam on the same day before and after. More ``sweeps`` give a better plan.
+    have another exam on the same day before and after. More ``sweeps`` give a better plan, and
+    ``not_before`` leaves out the exams that have been held by then.
     """
     tables = open_tables(spark, input_dir)
-    return timetable.plan_timetable(tables["exam"], tables["registration"], tables["course"], sweeps)
+    exam = tables["exam"].where(F.col("exam_date") >= timestamp(not_before)) if not_before else tables["exam"]
+    return timetable.plan_timetable(exam, tables["registration"], tables["course"], sweeps)

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 # Results never depend on these; they decide only how fast a job runs.
 TUNING = {
+    # Rows of a few ids compress so well that the default would merge a second's work into one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Skip the sorts of a join when every measured partition of one side fits in a hash table.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }

@@ -45,9 +45,15 @@ class SharedPath:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(str(self))
 
-    def new_temporary_folder(self) -> str:
-        """Make a uniquely named folder in this one, which lasts until the application ends."""
-        folder = self._path.suffix(f"/rollbook-{uuid4().hex}")
-        self._fs.mkdirs(folder)
-        self._fs.deleteOnExit(folder)
-        return folder.toString()
+
+class TemporaryFolder(SharedPath):
+    """A new, uniquely named folder in ``parent``, which lasts until it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/rollbook-{uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

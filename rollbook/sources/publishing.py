@@ -128,7 +128,8 @@ class Run:
 
     @cached_property
     def inputs(self) -> Tables:
-        return open_tables(self.folder.spark, self._identity["input"])
+        tables = open_tables(self.folder.spark, self._identity["input"])
+        return Tables(tables.spark, tables.exports, tables.published, guarded=True)
 
     def publish(self, outputs: Outputs) -> None:
         self.outputs = self.folder.publish(self._identity, self.inputs, outputs)

@@ -4,18 +4,35 @@ Nothing here lives on an executor, so losing one costs only the tasks that it wa
 """
 
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from rollbook.sources.files import SharedPath
+from rollbook.sources.files import TemporaryFolder
+
+_application_folders: dict[str, TemporaryFolder] = {}
+_scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that every executor can reach and that lasts until the application ends."""
-    return f"{_application_folder(spark, _checkpoint_dir(spark))}/{label}-{uuid4().hex}"
+    """An unused path that every executor can reach. It lasts until the application or ``scratch_scope`` ends."""
+    return f"{_scoped_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard the intermediate data of a block of work at its end, for applications that run for long."""
+    folder = TemporaryFolder(spark, _checkpoint_dir(spark))
+    outer = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(outer)
+        folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,6 +65,8 @@ def _checkpoint_dir(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _application_folder(spark: SparkSession, checkpoint_dir: str) -> str:
-    return SharedPath(spark, checkpoint_dir).new_temporary_folder()
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        _application_folders[application] = TemporaryFolder(spark, _checkpoint_dir(spark))
+    return _application_folders[application]

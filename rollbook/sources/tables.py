@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,16 +38,26 @@ class TableFiles:
 
 
 class Tables(TableMap):
-    """The tables of one version, as DataFrames by name."""
+    """The tables of one version, as DataFrames by name.
 
-    def __init__(self, spark: SparkSession, exports: str, published: Mapping[str, TableFiles]):
+    A table's files are listed once, so all steps of a job see the same rows even of a feed that is growing.
+    A scan fails on a mistyped column but fills a missing one with nulls; ``guarded`` makes that an error too.
+    """
+
+    def __init__(self, spark: SparkSession, exports: str, published: Mapping[str, TableFiles], guarded: bool = False):
         self.spark = spark
         self.exports = exports
         self.published = published
+        self._guarded = guarded
+        self._scans: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        schema = DECLARED[name].schema if name in DECLARED else self.published[name].schema
-        return self._scan(self.paths(name), schema)
+        if name not in self._scans:
+            schema = DECLARED[name].schema if name in DECLARED else self.published[name].schema
+            if self._guarded and name not in self.published:
+                self.verify(name, exact_types=False)
+            self._scans[name] = self._scan(self.paths(name), schema)
+        return self._scans[name]
 
     def __contains__(self, name: object) -> bool:
         return name in DECLARED or name in self.published
@@ -57,14 +68,11 @@ class Tables(TableMap):
     def __len__(self) -> int:
         return len({**DECLARED, **self.published})
 
-    def export_path(self, name: str) -> str:
-        return f"{self.exports}/{name}.parquet"
-
     def paths(self, name: str) -> tuple[str, ...]:
         """Where a table's rows are. The audit trail needs no export, since it starts empty."""
         if name in self.published:
             return self.published[name].paths
-        path = self.export_path(name)
+        path = f"{self.exports}/{name}.parquet"
         if name not in DECLARED or (name == AUDIT_TRAIL.name and not SharedPath(self.spark, path).exists()):
             return ()
         return (path,)
@@ -78,17 +86,19 @@ class Tables(TableMap):
         """The rows that a declared table held when ``last_written`` was appended to it."""
         return self._scan(self.published[name].paths[:-1], DECLARED[name].schema)
 
-    def verify(self, name: str) -> None:
-        """Fail on a missing or mistyped column, since a scan would fill a missing one with nulls."""
+    def verify(self, name: str, exact_types: bool = True) -> None:
+        """Fail unless a table's files have all its declared columns. A folder without files is an empty table."""
         for path in self.paths(name):
-            found = dict(self.spark.read.parquet(path).dtypes)
-            wrong = [
-                f"{column.name} should be {column.dataType.simpleString()} but is {found.get(column.name, 'missing')}"
-                for column in DECLARED[name].schema
-                if found.get(column.name) != column.dataType.simpleString()
-            ]
-            if wrong:
-                raise SchemaMismatch(f"{path}: {'; '.join(wrong)}")
+            try:
+                found = dict(self.spark.read.parquet(path).dtypes)
+            except AnalysisException as error:
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+                continue
+            for column in DECLARED[name].schema:
+                declared, actual = column.dataType.simpleString(), found.get(column.name)
+                if actual is None or (exact_types and actual != declared):
+                    raise SchemaMismatch(f"{path}: {column.name} should be {declared} but is {actual or 'missing'}")
 
     def create_views(self, *names: str) -> None:
         """Make tables available to SQL under their own names."""

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from rollbook.session import set_defaults, shuffle_partitions
 from rollbook.sources.publishing import OutputFolder, Outputs
 from rollbook.sources.schemas import DECLARED
+from rollbook.sources.scratch import scratch_scope
 from rollbook.sources.tables import TableFiles, Tables, open_tables
 
 # Rows may come any time late, so no watermark ever expires state. It has to live on disk, not on the heap.
@@ -79,7 +80,7 @@ class StreamRun:
                 # Stateful operators commit a batch only once all of its rows have been read.
                 rows.write.format("noop").mode("append").save()
                 return
-            with _adaptive(rows.sparkSession):
+            with _adaptive(rows.sparkSession), scratch_scope(self.spark):
                 self.tables = self.folder.publish(run, self.tables, step(MicroBatch(batch_id, rows, self.tables)))
 
         follow = self.pace.follow_seconds

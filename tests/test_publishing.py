@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from rollbook import open_tables
 from rollbook.plans.standing.jobs import issue_warnings
 from rollbook.plans.warehouse.jobs import bootstrap_tables, compact_tables, renumber_registrations
+from rollbook.sources.files import SharedPath
 from rollbook.sources.publishing import Append, ConcurrentPublish, Run
 from rollbook.sources.schemas import STORED_TABLES
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize, scratch_scope
 from rollbook.sources.tables import SchemaMismatch, version_names
 from tests.support import frame, rows_of
 
@@ -80,6 +81,21 @@ def test_intermediate_data_goes_to_the_shared_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_discards_only_its_own_intermediate_data(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        files = materialize(spark.range(3)).inputFiles()
+    assert not any(SharedPath(spark, file).exists() for file in files)
+    assert kept.count() == 3
+
+
+def test_a_job_that_writes_does_not_take_a_missing_column_for_nulls(spark, exports, out):
+    source = exports()
+    pq.write_table(pa.table({"id": [1], "student_id": [1]}), f"{source}/registration.parquet/part-0.parquet")
+    with pytest.raises(SchemaMismatch, match="course_id should be bigint but is missing"):
+        issue_warnings(spark, source, out)
+
+
 def test_bootstrap_creates_views_and_resets_the_tables(spark, exports, out):
     source = exports(registration=[(1, 1, 1)], exam_results=[(1, 1, 10, None, "FAIL"), (2, 1, 10, None, "FAIL")])
     first = rows_of(bootstrap_tables(spark, source, out))
