@@ -13,6 +13,8 @@ from rollbook.sources.scratch import materialize
 # monotonically_increasing_id() keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 
+_SAMPLES_PER_SPAN = 100
+
 
 def next_id(table: DataFrame) -> int:
     """One above the highest ``id`` of a table, or 1 if it is empty."""
@@ -114,10 +116,14 @@ class OrderedGroups:
 
 
 def even_spans(rows: DataFrame, order: str) -> Column:
-    """An expression that cuts the whole-number column ``order`` into ranges of about equally many ``rows``."""
+    """An expression that cuts the whole-number column ``order`` into ranges of about equally many ``rows``.
+
+    The bounds come from a sample of fixed size per range. They decide only how even the ranges are.
+    """
     count = shuffle_partitions(rows.sparkSession)
-    shares = [index / count for index in range(1, count)]
-    bounds = sorted({min(int(bound), 2**63 - 1) for bound in rows.approxQuantile(order, shares, 0.1 / count)})
+    share = min(1.0, _SAMPLES_PER_SPAN * count / max(rows.count(), 1))
+    sample = sorted(value for (value,) in rows.select(order).sample(share, seed=0).collect())
+    bounds = sorted({sample[len(sample) * index // count] for index in range(1, count) if sample})
     bound_at = _bigint_array(bounds)
 
     def advance(span: Column, stride: Column) -> Column:

@@ -25,11 +25,9 @@ def overlapping_sets(memberships: DataFrame, min_shared: int, tile_size: int = 2
     if not counts["wide"]:
         return _count_pairs(memberships, tile_size).where(F.col("shared") >= min_shared)
 
-    widest_first = Window.partitionBy("set").orderBy(F.desc("width"), "member")
+    place = F.row_number().over(Window.partitionBy("set").orderBy(F.desc("width"), "member"))
     wide = memberships.where(is_wide)
-    held_back = materialize(
-        wide.select("set", "member", F.row_number().over(widest_first).alias("place")).where(F.col("place") < min_shared)
-    )
+    held_back = materialize(wide.select("set", "member", place.alias("place")).where(F.col("place") < min_shared))
     pairs = materialize(_count_pairs(memberships.join(held_back, ["set", "member"], "left_anti"), tile_size))
     return (
         pairs.unionByName(_count_held_back(pairs, held_back, wide))

@@ -69,11 +69,11 @@ def load_courses(tables: TableMap) -> Outputs:
     judged = materialize(judged.select(*new.columns, defect.alias("defect")))
 
     failed_loads = judged.where("defect IS NOT NULL").select("load_id").distinct()
-    judged = lookup(judged, failed_loads, "load_id", found="failed")
+    judged = lookup(judged, failed_loads, "load_id", found="failed").withColumn("committed", ~F.col("failed"))
     return {
-        "course": Append(judged.where("NOT failed").withColumnRenamed("course_id", "id").select(COURSE.columns)),
+        "course": Append(judged.where("committed").withColumnRenamed("course_id", "id").select(COURSE.columns)),
         "refused_courses": judged.where("failed").select(*new.columns, "defect"),
-        "course_load_outcomes": judged.selectExpr("line_id", "load_id", "course_id", "defect", "NOT failed AS committed"),
+        "course_load_outcomes": judged.select("line_id", "load_id", "course_id", "defect", "committed"),
     }
 
 

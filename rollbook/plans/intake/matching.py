@@ -79,9 +79,8 @@ def probable_duplicates(intake_rows: DataFrame, student: DataFrame) -> DataFrame
 def _alike(new: DataFrame, stored: DataFrame) -> DataFrame:
     """Pairs of ``words`` and ``stored_words``, with the ``rank`` of their difference in ``DIFFERENCES``."""
     words, stored_words = F.col("words"), F.col("stored_words")
-    same_words = new.join(stored, sorted_words(words) == sorted_words(stored_words)).withColumn(
-        "rank", F.when(words == stored_words, DIFFERENCES.index("FORMATTING")).otherwise(DIFFERENCES.index("WORD_ORDER"))
-    )
+    rank = F.when(words == stored_words, DIFFERENCES.index("FORMATTING")).otherwise(DIFFERENCES.index("WORD_ORDER"))
+    same_words = new.join(stored, sorted_words(words) == sorted_words(stored_words)).withColumn("rank", rank)
     # The names under one key are at most one for each letter of the alphabet and place in the name.
     typos = (
         _with_typo_keys(new.where(F.length(words) >= MIN_LENGTH_FOR_TYPO), words)

@@ -27,7 +27,11 @@ def predict_failure(registration: DataFrame, exam_results: DataFrame) -> DataFra
     """The ``risk`` that each held-out registration with a pass or a fail has ``failed``, which is to have no pass."""
     outcomes = (
         exam_results.groupBy("registration_id")
-        .agg(F.bool_or(is_pass()).alias("passed"), F.bool_or(is_fail()).alias("any_fail"), F.avg("score").alias("score"))
+        .agg(
+            F.bool_or(is_pass()).alias("passed"),
+            F.bool_or(is_fail()).alias("any_fail"),
+            F.avg("score").alias("score"),
+        )
         .where("passed OR any_fail")
         .selectExpr("registration_id", "score", "double(NOT passed) AS failure")
     )

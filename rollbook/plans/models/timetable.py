@@ -107,18 +107,11 @@ def _with_clashes(plan: DataFrame, sittings: DataFrame, day_count: int) -> DataF
     The slots of a course or a student are two bit masks: those that are ``busy``, and those that are busy
     more than once. The work is thus linear in the enrolments, and no two papers are ever paired.
     """
-
-    def slot_counts(mask: str) -> list[str]:
-        return [f"sum(getbit({mask}, {slot}))" for slot in range(day_count)]
-
-    def overlay(rows: DataFrame, by: list[str], mask: str, prefix: str) -> DataFrame:
-        doubled = " + ".join(f"if({count} > 1, {1 << slot}, 0)" for slot, count in enumerate(slot_counts(mask)))
-        return rows.groupBy(by).agg(F.expr(f"bit_or({mask}) AS {prefix}_busy"), F.expr(f"{doubled} AS {prefix}_doubled"))
-
-    offerings = overlay(plan, OFFERING, "shiftleft(1, slot)", "course")
+    slots = range(day_count)
+    offerings = plan.groupBy(OFFERING).agg(*_overlay("shiftleft(1, slot)", slots, "course"))
     seated = lookup(sittings, offerings, OFFERING, "inner")
-    diaries = overlay(seated, DIARY, "course_busy", "student")
-    elsewhere = slot_counts("student_busy & ~course_busy | student_doubled")
+    diaries = seated.groupBy(DIARY).agg(*_overlay("course_busy", slots, "student"))
+    elsewhere = (f"sum(getbit(student_busy & ~course_busy | student_doubled, {slot}))" for slot in slots)
     rated = (
         lookup(seated, diaries, DIARY, "inner")
         .groupBy(offerings.columns)
@@ -126,10 +119,16 @@ def _with_clashes(plan: DataFrame, sittings: DataFrame, day_count: int) -> DataF
     )
     # Another paper of the same course clashes for all of its students.
     siblings = "course_busy & ~shiftleft(1, slot) | course_doubled"
-    clashes = (f"coalesce(if(getbit({siblings}, {slot}) = 1, students, elsewhere[{slot}]), 0)" for slot in range(day_count))
+    clashes = (f"coalesce(if(getbit({siblings}, {slot}) = 1, students, elsewhere[{slot}]), 0)" for slot in slots)
     return lookup(plan, rated, OFFERING).selectExpr(*plan.columns, f"array({', '.join(clashes)}) AS clashes")
 
 
+def _overlay(mask: str, slots: range, owner: str) -> list[Column]:
+    """Aggregates of a group's masks: the slots that are set in any of them, and those set in several."""
+    doubled = " + ".join(f"if(sum(getbit({mask}, {slot})) > 1, {1 << slot}, 0)" for slot in slots)
+    return [F.expr(f"bit_or({mask}) AS {owner}_busy"), F.expr(f"{doubled} AS {owner}_doubled")]
+
+
 def _next_slot() -> Column:
     """Where a paper goes next: perhaps to a better slot, most likely the best, and otherwise nowhere."""
 

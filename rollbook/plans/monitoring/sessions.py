@@ -2,11 +2,12 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.clock import seconds_between, timestamp
 from rollbook.operators.graphs import circle_members, follow_chains
+from rollbook.operators.joins import lookup
 
 SNAPSHOT = ["server_id", "snapshot_ts"]
 
@@ -24,15 +25,18 @@ def blockers(snapshots: DataFrame) -> DataFrame:
     waiters = _waits(snapshots).groupBy(*SNAPSHOT, F.col("target").alias("sid")).agg(F.count("*").alias("waiter_count"))
     # Few sessions block, so their rows are picked out before the copies among them are dropped.
     details = (
-        snapshots.join(waiters, [*SNAPSHOT, "sid"], "left_semi")
+        lookup(snapshots, waiters, [*SNAPSHOT, "sid"], "left_semi")
         .distinct()
         .selectExpr(*SNAPSHOT, "sid", "serial_no", "status", "username", "blocking_session IS NOT NULL AS is_waiting")
     )
     return waiters.join(details, [*SNAPSHOT, "sid"], "left")
 
 
-def mutual_waits(snapshots: DataFrame) -> DataFrame:
-    """Pairs of sessions that wait for each other, with their usernames. ``snapshots`` may be a stream."""
+def mutual_waits(snapshots: DataFrame, *details: Column) -> DataFrame:
+    """Pairs of sessions that wait for each other, with their usernames and any aggregate ``details``.
+
+    Both rows of a pair fall into one group, so this needs no join, and ``snapshots`` may be a stream.
+    """
     lower, higher = F.least("sid", "blocking_session"), F.greatest("sid", "blocking_session")
     is_lower = F.col("sid") < F.col("blocking_session")
     return (
@@ -42,6 +46,7 @@ def mutual_waits(snapshots: DataFrame) -> DataFrame:
             F.max(F.when(is_lower, F.col("username"))).alias("username_a"),
             F.max(F.when(~is_lower, F.col("username"))).alias("username_b"),
             (F.min("sid") < F.max("sid")).alias("both_wait"),
+            *details,
         )
         .where("both_wait")
         .drop("both_wait")

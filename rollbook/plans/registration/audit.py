@@ -10,6 +10,8 @@ from rollbook.sources.publishing import Append, Outputs
 from rollbook.sources.schemas import AUDIT_TRAIL
 from rollbook.sources.tables import TableMap
 
+AUDITED_OPS = ("INSERT", "DELETE")
+
 # The wording of audit rows. Readers of the existing trail match on it, spelling included.
 AUDITED_TABLE = "Register"
 INSERTING, DELETING = "INSERTING", "DELETING"
@@ -32,19 +34,17 @@ def audit_columns(is_insert: Column, audit_ts: Column) -> list[Column]:
     ]
 
 
-def feed_entries(changes: DataFrame) -> DataFrame:
-    """An audit row, by ``change_id``, for each insert and delete in a feed or stream, at the client's time."""
-    return submitted(changes, "INSERT", "DELETE").select(
-        "change_id", *audit_columns(F.col("op") == "INSERT", F.col("change_ts"))
-    )
+def change_entries(changes: DataFrame) -> DataFrame:
+    """An audit row, by ``change_id``, for each of these inserts and deletes, at the client's time."""
+    return changes.select("change_id", *audit_columns(F.col("op") == "INSERT", F.col("change_ts")))
 
 
 def audit_feed(tables: TableMap) -> Outputs:
     """Append the changes that no earlier run has audited, and remember them in ``audited_changes``."""
-    changes = tables["register_changes"]
+    changes = submitted(tables["register_changes"], *AUDITED_OPS)
     if "audited_changes" in tables:
         changes = changes.join(tables["audited_changes"], "change_id", "left_anti")
-    entries = assign_ids(feed_entries(changes), ["change_id"], start=next_id(tables["audit_trail"]))
+    entries = assign_ids(change_entries(changes), ["change_id"], start=next_id(tables["audit_trail"]))
     return {
         "audit_trail": Append(entries.select(AUDIT_TRAIL.columns)),
         "audited_changes": Append(entries.select("change_id", *AUDIT_TRAIL.columns)),

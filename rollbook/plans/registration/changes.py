@@ -9,7 +9,7 @@ from rollbook.functions.clock import timestamp
 from rollbook.functions.labels import first_label
 from rollbook.operators.changes import delete_rows, insert_rows, union_all, update_rows
 from rollbook.operators.constraints import is_dangling, require_none
-from rollbook.operators.joins import keyed, lookup, mark_stored
+from rollbook.operators.joins import lookup, mark_stored
 from rollbook.operators.ordering import assign_ids, next_id
 from rollbook.plans.registration import gate
 from rollbook.plans.registration.audit import audit_columns, payload

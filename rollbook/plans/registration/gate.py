@@ -24,7 +24,7 @@ PREREQUISITE_MESSAGE = "Prerequisite not met for the course."
 
 
 def submitted(changes: DataFrame, *ops: str) -> DataFrame:
-    """The changes of the given kinds in a feed or stream, once however often they were delivered."""
+    """The changes of the given kinds in a feed, once however often they were delivered."""
     return changes.where(F.col("op").isin(*ops)).dropDuplicates(["change_id", "op"])
 
 

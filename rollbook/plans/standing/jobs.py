@@ -106,9 +106,11 @@ def repeated_standing_runs(
         moment = run_time + timedelta(days=day)
         run = Run(spark, "standing_run", input_dir, output_dir, moment, first_day=run_time)
         if not run.finished:
+            tables = run.inputs
+            # No day changes the results, so who is failing is worked out once.
             if failing is None:
-                failing = materialize(sanctions.failing_students(run.inputs["exam_results"], run.inputs["registration"]))
-            run.publish(term.warn_and_suspend(run.inputs, failing, moment))
+                failing = materialize(sanctions.failing_students(tables["exam_results"], tables["registration"]))
+            run.publish(term.warn_and_suspend(tables, failing, moment))
         audits.append(run.outputs.last_written("audit_trail"))
         input_dir = output_dir = run.folder.path
     return term.runs_summary(run.outputs, audits)

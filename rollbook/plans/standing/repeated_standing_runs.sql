@@ -7,7 +7,8 @@ WITH failing AS (
     SELECT id, academic_status, run,
         stored + CASE WHEN id IN (SELECT student_id FROM failing) THEN run ELSE 0 END AS warnings
     FROM (
-        SELECT *, unnest([1, 2, 3]) AS run, (SELECT count(*) FROM student_warning WHERE student_id = student.id) AS stored
+        SELECT *, unnest([1, 2, 3]) AS run,
+            (SELECT count(*) FROM student_warning WHERE student_id = student.id) AS stored
         FROM student
     )
 )

@@ -21,6 +21,8 @@ WITH layout (table_name, names) AS (
 )
 SELECT table_name, column_name, column_position, count(cells) AS row_count,
     count(cells) FILTER (coalesce(cells[column_position], '') = '') AS missing_count
-FROM (SELECT table_name, unnest(names) AS column_name, generate_subscripts(names, 1)::INT AS column_position FROM layout)
+FROM (
+    SELECT table_name, unnest(names) AS column_name, generate_subscripts(names, 1)::INT AS column_position FROM layout
+)
 LEFT JOIN texts USING (table_name)
 GROUP BY table_name, column_name, column_position

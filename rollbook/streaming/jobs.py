@@ -8,25 +8,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.plans.monitoring import sessions
-from rollbook.plans.registration.audit import feed_entries
 from rollbook.plans.standing.sanctions import failing_students
 from rollbook.sources.publishing import Append
 from rollbook.streaming import corrections, registration, standing
-from rollbook.streaming.keyed import KeyedTable
+from rollbook.streaming.arrivals import new_mutual_waits
 from rollbook.streaming.runner import Pace, StreamRun
 
 
 def stream_eligibility(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Judge requests to register against their prerequisites as they arrive.
+    """Check requests to register against their prerequisites as they arrive.
 
     Appends to ``eligibility_verdicts``.
     """
     run = StreamRun(spark, "stream_eligibility", input_dir, output_dir, pace)
     requests = registration.requests(run.read("register_changes"))
-    tables = run.publish(requests, "append", registration.Judge(run.inputs), registration.VERDICT_TABLES)
+    tables = run.publish(requests, registration.Gatekeeper(run.inputs), registration.VERDICT_TABLES)
     return tables["eligibility_verdicts"]
 
 
@@ -41,7 +39,7 @@ def stream_register_students(
     run = StreamRun(spark, "stream_register_students", input_dir, output_dir, pace)
     requests = registration.requests(run.read("register_changes"))
     registrar = registration.Registrar(run.inputs, run.tables)
-    return run.publish(requests, "append", registrar, registration.ADMISSION_TABLES)["admitted_requests"]
+    return run.publish(requests, registrar, registration.ADMISSION_TABLES)["admitted_requests"]
 
 
 def stream_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
@@ -50,7 +48,7 @@ def stream_audit(spark: SparkSession, input_dir: str, output_dir: str | None = N
     Appends to ``change_audit``.
     """
     run = StreamRun(spark, "stream_audit", input_dir, output_dir, pace)
-    return _append(run, feed_entries(run.read("register_changes")), "append", "change_audit")
+    return _append(run, registration.audit_entries(run.read("register_changes")), "change_audit")
 
 
 def stream_hourly_changes(
@@ -61,7 +59,8 @@ def stream_hourly_changes(
     Keeps ``hourly_changes`` up to date. A late change counts in its own hour, however late it is.
     """
     run = StreamRun(spark, "stream_hourly_changes", input_dir, output_dir, pace)
-    return _keep_current(run, registration.hourly_counts(run.read("register_changes")), registration.HOURLY_CHANGES)
+    changes, table = registration.timed_changes(run.read("register_changes")), registration.HOURLY_CHANGES
+    return table.read(run.publish(changes, registration.count_hourly, table.declaration))
 
 
 def stream_failing_students(
@@ -73,7 +72,8 @@ def stream_failing_students(
     """
     run = StreamRun(spark, "stream_failing_students", input_dir, output_dir, pace)
     failing = failing_students(run.read("exam_results"), run.inputs["registration"])
-    return _keep_current(run, failing, standing.FAILING_STUDENTS)
+    table = standing.FAILING_STUDENTS
+    return table.read(run.publish(failing, lambda batch: table.upsert(batch, batch.rows), table.declaration))
 
 
 def stream_suspensions(
@@ -87,7 +87,7 @@ def stream_suspensions(
     warnings = run.read("student_warning").select("student_id", "warning_date").dropna()
     suspender = standing.Suspender(run.inputs, run.tables)
     new_tables = standing.WARNING_TALLIES.declaration | standing.SUSPENDED_STUDENTS.declaration
-    return standing.SUSPENDED_STUDENTS.read(run.publish(warnings, "append", suspender, new_tables))
+    return standing.SUSPENDED_STUDENTS.read(run.publish(warnings, suspender, new_tables))
 
 
 def stream_score_updates(
@@ -99,7 +99,7 @@ def stream_score_updates(
     """
     run = StreamRun(spark, "stream_score_updates", input_dir, output_dir, pace)
     correct = partial(corrections.correct_scores, run.inputs["exam_results"])
-    tables = run.publish(run.read("score_updates"), "append", correct, corrections.CORRECTION_TABLES)
+    tables = run.publish(run.read("score_updates"), correct, corrections.CORRECTION_TABLES)
     return corrections.current_scores(tables)
 
 
@@ -111,14 +111,8 @@ def stream_mutual_waits(
     Appends to ``mutual_wait_alerts``.
     """
     run = StreamRun(spark, "stream_mutual_waits", input_dir, output_dir, pace)
-    # Without copies a pair has just two rows, so it is updated to an alert exactly once.
-    waits = run.read("session_snapshots").where("blocking_session <> sid").dropDuplicates([*sessions.SNAPSHOT, "sid"])
-    return _append(run, sessions.mutual_waits(waits), "update", "mutual_wait_alerts")
+    return _append(run, new_mutual_waits(run.read("session_snapshots")), "mutual_wait_alerts")
 
 
-def _append(run: StreamRun, stream: DataFrame, mode: str, name: str) -> DataFrame:
-    return run.publish(stream, mode, lambda batch: {name: Append(batch.rows)}, {name: stream.schema})[name]
-
-
-def _keep_current(run: StreamRun, counts: DataFrame, table: KeyedTable) -> DataFrame:
-    return table.read(run.publish(counts, "update", lambda batch: table.upsert(batch, batch.rows), table.declaration))
+def _append(run: StreamRun, stream: DataFrame, name: str) -> DataFrame:
+    return run.publish(stream, lambda batch: {name: Append(batch.rows)}, {name: stream.schema})[name]

@@ -16,13 +16,14 @@ from rollbook.streaming.runner import MicroBatch
 class KeyedTable:
     """A micro-batch appends only the rows that changed, and for each key the highest ``revision`` counts.
 
-    That keeps the cost of a batch to its own size. After ``max_revisions`` of them the table is written
-    afresh, so that readers never merge more.
+    In an ``additive`` table the revisions of a key add up instead. Either way, a batch costs only its own
+    size. After ``max_revisions`` of them the table is written afresh, so that readers never merge more.
     """
 
     name: str
     key: Sequence[str]
     schema: StructType
+    additive: bool = False
     max_revisions: int = 32
 
     @property
@@ -31,18 +32,18 @@ class KeyedTable:
 
     def read(self, tables: TableMap) -> DataFrame:
         """The current row of each key."""
-        return self.newest(tables[self.name])
+        return self.merged(tables[self.name])
 
-    def newest(self, revisions: DataFrame) -> DataFrame:
+    def merged(self, revisions: DataFrame) -> DataFrame:
         """The current row of each key among some of the table's stored rows."""
         values = [name for name in self.schema.fieldNames() if name not in self.key]
-        newest = revisions.groupBy(*self.key).agg(*(F.max_by(name, "revision").alias(name) for name in values))
-        return newest.select(self.schema.fieldNames())
+        current = ((F.sum(name) if self.additive else F.max_by(name, "revision")).alias(name) for name in values)
+        return revisions.groupBy(*self.key).agg(*current).select(self.schema.fieldNames())
 
     def upsert(self, batch: MicroBatch, rows: DataFrame) -> Outputs:
-        """Put ``rows``, one for each key, in place of the current ones."""
+        """Put ``rows``, one for each key, in place of the current ones, or add them to those."""
         revision = F.lit(batch.id).cast("bigint").alias("revision")
         rows = rows.select(*self.schema.fieldNames(), revision)
         if len(batch.tables.paths(self.name)) < self.max_revisions:
             return {self.name: Append(rows)}
-        return {self.name: self.newest(rows.unionByName(batch.tables[self.name])).select("*", revision)}
+        return {self.name: self.merged(rows.unionByName(batch.tables[self.name])).select("*", revision)}

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from rollbook.functions.clock import hour_start, now
 from rollbook.operators.joins import matching
 from rollbook.operators.ordering import next_id
-from rollbook.plans.registration import changes, gate
-from rollbook.plans.results import ENROLMENT, passed_courses
+from rollbook.plans.registration import audit, changes, gate
+from rollbook.plans.results import passed_courses
 from rollbook.sources.publishing import Append, Outputs
 from rollbook.sources.schemas import BIGINT, INT, TEXT, TIMESTAMP, struct
 from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import Tables
+from rollbook.streaming.arrivals import first_deliveries
 from rollbook.streaming.keyed import KeyedTable
 from rollbook.streaming.runner import MicroBatch
 
@@ -19,6 +20,7 @@ HOURLY_CHANGES = KeyedTable(
     "hourly_changes",
     ["course_id", "hour_start"],
     struct(course_id=BIGINT, hour_start=TIMESTAMP, insert_count=BIGINT, delete_count=BIGINT, update_count=BIGINT),
+    additive=True,
 )
 
 _REQUEST = {"change_id": BIGINT, "student_id": BIGINT, "course_id": BIGINT}
@@ -31,19 +33,30 @@ ADMISSION_TABLES = {
 
 def requests(feed: DataFrame) -> DataFrame:
     """Each request to register, the first time that it arrives."""
-    return gate.submitted(feed, "INSERT").select(*_REQUEST)
+    return first_deliveries(feed.where("op = 'INSERT'").select(*_REQUEST))
 
 
-def hourly_counts(feed: DataFrame) -> DataFrame:
-    """The changes of each kind, by course and by the hour of the client's clock."""
-    return (
-        gate.submitted(feed.where("change_ts IS NOT NULL"), *changes.OPS)
-        .groupBy("course_id", hour_start(F.col("change_ts")).alias("hour_start"))
-        .agg(*(F.count_if(F.col("op") == op).alias(f"{op.lower()}_count") for op in changes.OPS))
+def audit_entries(feed: DataFrame) -> DataFrame:
+    """The audit row of each insert and delete, the first time that it arrives."""
+    audited = feed.where(F.col("op").isin(*audit.AUDITED_OPS)).select(*_REQUEST, "op", "change_ts")
+    return audit.change_entries(first_deliveries(audited))
+
+
+def timed_changes(feed: DataFrame) -> DataFrame:
+    """Each insert, delete and update that has a time, the first time that it arrives."""
+    timed = feed.where(F.col("op").isin(*changes.OPS) & F.col("change_ts").isNotNull())
+    return first_deliveries(timed.select("change_id", "op", "course_id", "change_ts"))
+
+
+def count_hourly(batch: MicroBatch) -> Outputs:
+    """Add a micro-batch of changes to the counts of their courses, by the hour of the client's clock."""
+    counts = batch.rows.groupBy("course_id", hour_start(F.col("change_ts")).alias("hour_start")).agg(
+        *(F.count_if(F.col("op") == op).alias(f"{op.lower()}_count") for op in changes.OPS)
     )
+    return HOURLY_CHANGES.upsert(batch, counts)
 
 
-class Judge:
+class Gatekeeper:
     """Gives each micro-batch of requests its verdicts. Who has passed what is worked out once, at the start."""
 
     def __init__(self, inputs: Tables):
@@ -67,7 +80,7 @@ class Registrar:
 
     def __init__(self, inputs: Tables, published: Tables):
         self._student = inputs["student"]
-        self._judge = Judge(inputs)
+        self._gatekeeper = Gatekeeper(inputs)
         self._next_id = next_id(published["registration"])
         self._next_audit_id = next_id(published["audit_trail"])
 
@@ -75,7 +88,8 @@ class Registrar:
         arrived = materialize(batch.rows)
         students = matching(self._student, arrived.selectExpr("student_id AS id"))
         accepted = F.col("outcome") == gate.ACCEPTED
-        judged = changes.number_accepted(gate.with_outcome(arrived, students, *self._judge.evidence(arrived)), accepted)
+        judged = gate.with_outcome(arrived, students, *self._gatekeeper.evidence(arrived))
+        judged = changes.number_accepted(judged, accepted)
         new_id = (F.col("position") + self._next_id).alias("registration_id")
         outputs = {
             **changes.store_accepted(judged, self._next_id, self._next_audit_id, now()),

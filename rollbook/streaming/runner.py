@@ -68,9 +68,12 @@ class StreamRun:
         return reader.parquet(f"{self.inputs.exports}/{{{name}.parquet}}")
 
     def publish(
-        self, stream: DataFrame, mode: str, step: Callable[[MicroBatch], Outputs], new_tables: Mapping[str, StructType]
+        self, stream: DataFrame, step: Callable[[MicroBatch], Outputs], new_tables: Mapping[str, StructType]
     ) -> Tables:
-        """Publish what ``step`` makes of each micro-batch, and return the last version. ``new_tables`` start empty."""
+        """Publish what ``step`` makes of the new and changed rows of each micro-batch, and return the last version.
+
+        ``new_tables`` are those that only this job writes; they start empty.
+        """
         if not self.folder.version_of({"batch": "0"}):
             self.tables = self.tables.with_files({name: TableFiles((), schema) for name, schema in new_tables.items()})
 
@@ -85,7 +88,7 @@ class StreamRun:
 
         follow = self.pace.follow_seconds
         writer = (
-            stream.writeStream.outputMode(mode)
+            stream.writeStream.outputMode("update")
             .foreachBatch(publish_batch)
             .option("checkpointLocation", f"{self.folder.path}/_checkpoints/{self.folder.job}")
             .trigger(**({"processingTime": f"{follow} seconds"} if follow else {"availableNow": True}))

@@ -46,7 +46,7 @@ class Suspender:
 
     def __call__(self, batch: MicroBatch) -> Outputs:
         warned = batch.rows.select("student_id")
-        earlier = WARNING_TALLIES.newest(matching(batch.tables[WARNING_TALLIES.name], warned))
+        earlier = WARNING_TALLIES.merged(matching(batch.tables[WARNING_TALLIES.name], warned))
         tallies = _add_warnings(earlier, batch.rows).join(matching(self._statuses, warned), "student_id")
 
         suspended = F.col("warning_count") >= WARNINGS_TO_SUSPEND

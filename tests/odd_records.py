@@ -128,7 +128,7 @@ class OddRecords:
                     yield server, moment, sid, self.pick([1, 1, 1, 2]), self.pick(["ACTIVE", "KILLED"]), who, blocker
 
     def accounts(self):
-        grants = [{"privilege": name, "admin_option": pass_on} for name in PRIVILEGES for pass_on in ("YES", "NO", "yes")]
+        grants = [{"privilege": name, "admin_option": admin} for name in PRIVILEGES for admin in ("YES", "NO", "yes")]
         for server in range(1, 9):
             for name in self.random.sample(USERS + ROLES, 9):
                 kind = "ROLE" if name in ROLES else self.pick(["USER"] * 4 + ["ROLE", "user"])

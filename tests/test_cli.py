@@ -24,7 +24,8 @@ def test_a_job_takes_its_folders_and_run_time(spark, exports, out):
 
 
 def test_a_scale_can_be_given_and_the_result_saved(spark, exports, out):
-    cli.main(["regrade_with_bands", "--input", exports(**RECORDS), "--bands", "N<60,Y", "--null-grade", "?", "--save", out])
+    scale = ["--bands", "N<60,Y", "--null-grade", "?"]
+    cli.main(["regrade_with_bands", "--input", exports(**RECORDS), *scale, "--save", out])
     assert rows_of(spark.read.parquet(out), "id", "grade") == [(1, "N"), (2, "?"), (3, "Y")]
 
 

@@ -22,7 +22,8 @@ def near(true_count):
 def test_students_per_course(spark, folder):
     exact = duck(
         folder,
-        "SELECT course_id, count(*), count(DISTINCT student_id) FROM registration WHERE course_id IS NOT NULL GROUP BY 1",
+        """SELECT course_id, count(*), count(DISTINCT student_id) FROM registration
+        WHERE course_id IS NOT NULL GROUP BY 1""",
     )
     assert rows_of(jobs.approx_students_per_course(spark, folder)) == [
         (course_id, rows, near(students)) for course_id, rows, students in rows_of(exact)
@@ -39,9 +40,8 @@ def test_a_large_course_gets_the_same_estimate_in_any_order_and_with_repeats(spa
 
 
 def test_active_students(spark, folder):
-    seen = rows_of(
-        duck(folder, "SELECT change_ts::DATE, student_id FROM register_changes WHERE change_ts NOTNULL AND student_id NOTNULL")
-    )
+    changes = duck(folder, "SELECT change_ts::DATE, student_id FROM register_changes")
+    seen = rows_of(changes.drop_null())
 
     def students(last_day, days):
         return near(len({student for day, student in seen if timedelta(0) <= last_day - day < timedelta(days)}))
@@ -54,10 +54,12 @@ def test_active_students(spark, folder):
 def test_score_quantiles(spark, folder):
     exact = duck(
         folder,
-        """SELECT course_id, list(score ORDER BY score) FROM exam_results JOIN registration ON registration.id = registration_id
+        """SELECT course_id, list(score ORDER BY score)
+        FROM exam_results JOIN registration ON registration.id = registration_id
         WHERE score IS NOT NULL AND course_id IS NOT NULL GROUP BY 1""",
     )
-    for (course_id, scores), found in zip(rows_of(exact), rows_of(jobs.approx_score_quantiles(spark, folder)), strict=True):
+    estimates = rows_of(jobs.approx_score_quantiles(spark, folder))
+    for (course_id, scores), found in zip(rows_of(exact), estimates, strict=True):
         assert found[:2] == (course_id, len(scores))
         for share, estimate in zip((0.1, 0.5, 0.9), found[2:], strict=True):
             below, up_to = bisect_left(scores, estimate), bisect_right(scores, estimate)
@@ -75,7 +77,8 @@ def assert_busiest(found, counts):
 def test_busiest_courses(spark, folder):
     exact = duck(
         folder,
-        "SELECT course_id, count(DISTINCT change_id) FROM register_changes WHERE op = 'INSERT' AND course_id NOTNULL GROUP BY 1",
+        """SELECT course_id, count(DISTINCT change_id) FROM register_changes
+        WHERE op = 'INSERT' AND course_id IS NOT NULL GROUP BY 1""",
     )
     assert_busiest(rows_of(jobs.approx_busiest_courses(spark, folder)), dict(rows_of(exact)))
 

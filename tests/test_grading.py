@@ -40,7 +40,8 @@ def test_a_batch_with_an_unknown_result_changes_nothing(spark, exports, out):
 def test_the_last_committed_update_wins_and_applying_again_changes_nothing(spark, exports, out):
     updates = [(5, 1, 1, None), (1, 1, 1, 99), (2, 2, 2, 98), (8, 3, 2, 0), (9, 3, None, 0)]
     corrected = [(1, 1, None, None, "PASS", 5), (2, 2, 98, "W", "PASS", 2)]
-    assert rows_of(jobs.batch_update_scores(spark, exports(exam_results=RESULTS, score_updates=updates), out)) == corrected
+    source = exports(exam_results=RESULTS, score_updates=updates)
+    assert rows_of(jobs.batch_update_scores(spark, source, out)) == corrected
     assert rows_of(jobs.batch_update_scores(spark, out, out)) == corrected
     assert rows_of(open_tables(spark, out)["batch_outcomes"], "batch_id", "message") == [
         (1, "committed successfully"),

@@ -28,7 +28,11 @@ def test_generated_student_ids_lie_above_the_given_ones(spark, exports, out):
     )
     jobs.load_students(spark, exports(student=[(1, "S1", "Graduate", 9)], intake_rows=lines), out)
     tables = open_tables(spark, out)
-    assert rows_of(tables["student"]) == [(1, "S1", "Graduate", 9), (20, "S20", "Enrolled", 0), (21, "S5 ", "Enrolled", 0)]
+    assert rows_of(tables["student"]) == [
+        (1, "S1", "Graduate", 9),
+        (20, "S20", "Enrolled", 0),
+        (21, "S5 ", "Enrolled", 0),
+    ]
     assert rows_of(tables["refused_students"], "line_id", "name", "outcome") == [
         (2, "", "MISSING_VALUE"),
         (4, "Late", "DUPLICATE_KEY"),
@@ -65,7 +69,11 @@ def test_marks_are_paired_by_place_and_stored_ungraded(spark, exports, out):
     )
     jobs.load_exam_results(spark, source, out)
     tables = open_tables(spark, out)
-    assert rows_of(tables["exam_results"]) == [(7, 1, 1, "F", "FAIL"), (8, 1, 100, None, "PASS"), (9, 1, 80, None, None)]
+    assert rows_of(tables["exam_results"]) == [
+        (7, 1, 1, "F", "FAIL"),
+        (8, 1, 100, None, "PASS"),
+        (9, 1, 80, None, None),
+    ]
     assert rows_of(tables["refused_marks"], "list_position", "score_text", "outcome") == [(2, "absent", "BAD_NUMBER")]
 
 

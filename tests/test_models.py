@@ -27,29 +27,22 @@ def newest(rows: str, comparison: str = "=") -> str:
 
 
 def test_difficulty_equals_the_direct_least_squares_solution(spark, small_sample):
-    results = rows_of(
-        duck(
-            small_sample,
-            """SELECT student_id, course_id, score FROM exam_results JOIN registration ON registration.id = registration_id
-            WHERE student_id IS NOT NULL AND course_id IS NOT NULL AND score IS NOT NULL""",
-        )
-    )
-    students, courses, scores = map(np.array, zip(*results))
+    results = "SELECT student_id, course_id, score FROM exam_results JOIN registration AS r ON r.id = registration_id"
+    students, courses, scores = (column.to_numpy() for column in duck(small_sample, results).drop_null().columns)
     course_ids = np.unique(courses)
     design = np.hstack([courses[:, None] == course_ids, students[:, None] == np.unique(students)]).astype(float)
     effects = np.linalg.solve(design.T @ design + 10 * np.eye(design.shape[1]), design.T @ (scores - scores.mean()))
     assert rows_of(jobs.course_difficulty(spark, small_sample)) == [
-        (id, sum(courses == id), pytest.approx(scores[courses == id].mean()), pytest.approx(scores.mean() + effect, abs=1e-6))
-        for id, effect in zip(course_ids, effects)
+        (id, sum(courses == id), pytest.approx(scores[courses == id].mean()), pytest.approx(adjusted, abs=1e-6))
+        for id, adjusted in zip(course_ids, scores.mean() + effects)
     ]
 
 
 def test_difficulty_ignores_incomplete_rows_and_needs_no_spread(spark, exports):
+    scores = [(1, 70), (1, 70), (2, 0), (3, 0), (4, None), (None, 0), (9, 0)]
     source = exports(
         registration=[(1, 1, 1), (2, None, 1), (3, 1, None), (4, 2, 2)],
-        exam_results=[{"id": id, "registration_id": key, "score": score} for id, (key, score) in enumerate(
-            [(1, 70), (1, 70), (2, 0), (3, 0), (4, None), (None, 0), (9, 0)]
-        )],
+        exam_results=[(id, registration_id, score, None, None) for id, (registration_id, score) in enumerate(scores)],
     )
     assert rows_of(jobs.course_difficulty(spark, source)) == [(1, 2, 70.0, 70.0)]
 
@@ -73,12 +66,16 @@ def test_predicted_scores_beat_the_mean(spark, sample):
     assert np.linalg.norm(actual - predicted) <= 0.85 * np.linalg.norm(actual - mean)
 
 
-@pytest.mark.parametrize(("job", "rows"), [(jobs.predict_failure, LABELLED), (jobs.predict_score, SCORED)], ids=["risk", "score"])
+@pytest.mark.parametrize(
+    ("job", "rows"), [(jobs.predict_failure, LABELLED), (jobs.predict_score, SCORED)], ids=["risk", "score"]
+)
 def test_held_out_results_do_not_move_any_prediction(spark, odd, odd_tables, tmp_path, job, rows):
     held_out = set(duck(odd, newest(rows))["id"].to_pylist())
     opposite = {"PASS": "FAIL", "FAIL": "PASS"}
     altered = [
-        (id, key, score and 7, grade, opposite.get(status, status)) if key in held_out else (id, key, score, grade, status)
+        (id, key, score and 7, grade, opposite.get(status, status))
+        if key in held_out
+        else (id, key, score, grade, status)
         for id, key, score, grade, status in odd_tables["exam_results"]
     ]
     other = write_exports(tmp_path, registration=odd_tables["registration"], exam_results=altered)
@@ -123,10 +120,12 @@ def test_suggestions_beat_the_most_popular_courses(spark, sample):
 
     suggested = suggestions(spark, sample)
     assert suggested.keys() == held_out.keys()
-    assert all(len(courses) == 5 and not set(courses) & set(remaining[student]) for student, courses in suggested.items())
+    for student, courses in suggested.items():
+        assert len(set(courses) - set(remaining[student])) == len(courses) == 5
     hits = sum(course in suggested[student] for student, course in held_out.items())
     popular_hits = sum(
-        course in [other for other in popular if other not in remaining[student]][:5] for student, course in held_out.items()
+        course in [other for other in popular if other not in remaining[student]][:5]
+        for student, course in held_out.items()
     )
     assert hits >= 1.5 * popular_hits
 
@@ -186,7 +185,8 @@ def clashing_students(folder: str, exams: list[dict], date: str) -> list[int]:
 def test_the_timetable_has_the_fewer_clashes_that_it_claims(spark, request, folder, sweeps, most):
     folder = request.getfixturevalue(folder)
     exams = jobs.plan_exam_timetable(spark, folder, sweeps).toArrow().to_pylist()
-    assert sorted((exam["exam_id"], exam["exam_date"]) for exam in exams) == rows_of(duck(folder, "SELECT id, exam_date FROM exam"))
+    stored = rows_of(duck(folder, "SELECT id, exam_date FROM exam"))
+    assert sorted((exam["exam_id"], exam["exam_date"]) for exam in exams) == stored
     exam_days = {exam["exam_date"].date() for exam in exams}
     for exam in exams:
         shift = exam["proposed_date"] - exam["exam_date"]
@@ -201,7 +201,13 @@ def test_the_timetable_has_the_fewer_clashes_that_it_claims(spark, request, fold
 def test_an_exam_entered_twice_moves_as_one_and_others_stay(spark, exports):
     monday, tuesday, summer = datetime(2025, 1, 13, 9), datetime(2025, 1, 14, 9), datetime(2025, 6, 2, 9)
     source = exports(
-        exam=[(1, 1, monday, "Final"), (2, 1, monday, "Final"), (3, 2, monday, "Final"), (4, None, tuesday, "Oral"), (5, 1, summer, "Resit")],
+        exam=[
+            (1, 1, monday, "Final"),
+            (2, 1, monday, "Final"),
+            (3, 2, monday, "Final"),
+            (4, None, tuesday, "Oral"),
+            (5, 1, summer, "Resit"),
+        ],
         registration=[(1, 1, 1), (2, 1, 2)],
     )
     proposed = dict(rows_of(jobs.plan_exam_timetable(spark, source), "exam_id", "proposed_date"))

@@ -28,7 +28,8 @@ bigints = st.integers(-(2**63), 2**63 - 1)
 
 @pytest.fixture(autouse=True)
 def several_partitions(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "5"}):
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "5"}
+    with settings(spark, unmerged):
         yield
 
 

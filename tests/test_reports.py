@@ -10,7 +10,12 @@ from tests.support import STATEMENTS, assert_same_table, duck, printed, rows_of,
 COURSES = [(1, "db1", 3, None, None), (2, "db2 ", 3, 1, None)]
 RECORDS = {
     "registration": [(1, 1, 1), (2, None, 1), (3, 3, 2)],
-    "exam_results": [(1, 1, 100, "A+", "PASS"), (2, 2, 79, "", "pass"), (3, 1, None, None, None), (4, 3, 1, None, "FAIL")],
+    "exam_results": [
+        (1, 1, 100, "A+", "PASS"),
+        (2, 2, 79, "", "pass"),
+        (3, 1, None, None, None),
+        (4, 3, 1, None, "FAIL"),
+    ],
 }
 EXAMS = [
     (1, 2, datetime(2025, 1, 20, 9), "Final"),

@@ -54,7 +54,8 @@ def test_three_warnings_suspend_and_are_audited_once(spark, exports, out, caplog
 def test_closing_the_term_publishes_all_four_steps_as_one_version(spark, exports, out):
     source = exports(**RECORDS, student_warning=warnings(1, 2, 1), score_updates=[(1, 1, 1, 85), (2, 2, 9, 0)])
     for _ in range(2):
-        assert rows_of(jobs.close_term(spark, source, out, TUESDAY)) == [(1, "Suspended", 3, 1, 1), (2, "Graduate", 0, 1, 0)]
+        standing = jobs.close_term(spark, source, out, TUESDAY)
+        assert rows_of(standing) == [(1, "Suspended", 3, 1, 1), (2, "Graduate", 0, 1, 0)]
     assert len(version_names(spark, out)) == 1
 
     tables = open_tables(spark, out)
@@ -65,7 +66,8 @@ def test_closing_the_term_publishes_all_four_steps_as_one_version(spark, exports
 
 
 def test_daily_runs_go_on_after_a_stop_and_suspend_on_the_third_day(spark, exports, out, monkeypatch):
-    source, days_begun, warn_and_suspend = exports(**RECORDS, student_warning=warnings(2, 3, 1)), [], term.warn_and_suspend
+    source = exports(**RECORDS, student_warning=warnings(2, 3, 1))
+    days_begun, warn_and_suspend = [], term.warn_and_suspend
 
     def stop_once_on_the_second_day(tables, failing, run_time):
         days_begun.append(run_time.day)
@@ -76,7 +78,8 @@ def test_daily_runs_go_on_after_a_stop_and_suspend_on_the_third_day(spark, expor
     monkeypatch.setattr(term, "warn_and_suspend", stop_once_on_the_second_day)
     with pytest.raises(InterruptedError):
         jobs.repeated_standing_runs(spark, source, out)
-    assert rows_of(jobs.repeated_standing_runs(spark, source, out)) == [(1, "Suspended", 3, 1, 3), (2, "Suspended", 3, 3, 1)]
+    standing = jobs.repeated_standing_runs(spark, source, out)
+    assert rows_of(standing) == [(1, "Suspended", 3, 1, 3), (2, "Suspended", 3, 3, 1)]
     assert days_begun == [1, 2, 2, 3]
 
     tables = open_tables(spark, out)

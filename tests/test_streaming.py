@@ -2,6 +2,7 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -67,7 +68,9 @@ def interrupted(spark, odd_tables, tmp_path_factory):
         ThreadPoolExecutor(len(FEEDS)) as pool,
     ):
         patch.setattr(publishing, "save_version", save_or_fail)
-        return {name: pool.submit(Interrupted, spark, name, odd_tables, tmp_path_factory.mktemp(name)) for name in FEEDS}
+        return {
+            name: pool.submit(Interrupted, spark, name, odd_tables, tmp_path_factory.mktemp(name)) for name in FEEDS
+        }
 
 
 @pytest.mark.parametrize("name", sorted(FEEDS.keys() & STATEMENTS.keys()))
@@ -92,7 +95,8 @@ def test_registrations_audit_and_refusals_stay_in_step(spark, interrupted, odd,
         (id, "INSERTING", f"STUDENT ID = {'' if student is None else student} ,COURCE ID = {course}")
         for id, (_, student, course) in enumerate(added, 1)
     ]
-    assert [row[:4] for row in rows_of(tables["refused_requests"])] == [row[:4] for row in outcomes if row[3] != "ACCEPTED"]
+    refused = [row[:4] for row in outcomes if row[3] != "ACCEPTED"]
+    assert [row[:4] for row in rows_of(tables["refused_requests"])] == refused
 
 
 def test_each_suspended_student_is_audited_once(spark, interrupted):
@@ -115,6 +119,15 @@ def test_a_batch_whose_bad_row_comes_last_is_taken_back(spark, exports, out):
     assert rows_of(job(spark, source, out)) == [(1, 10, 55, 5)]
 
 
+def test_an_alert_comes_with_the_second_row_and_never_again(spark, exports, out):
+    one, other = ((1, datetime(2024, 12, 2), sid, 1, "ACTIVE", None, 3 - sid) for sid in (1, 2))
+    source, job, alerts = exports(), JOBS["stream_mutual_waits"], []
+    for part, rows in enumerate([[one], [one, other, other], [other, one]], 1):
+        deliver(source, "session_snapshots", part, rows)
+        alerts.append(job(spark, source, out).count())
+    assert alerts == [0, 1, 1]
+
+
 def test_a_stream_without_files_returns_no_rows_and_leaves_the_session_alone(spark, tmp_path):
     (tmp_path / "register_changes.parquet").mkdir()
     assert JOBS["stream_hourly_changes"](spark, str(tmp_path)).isEmpty()
