@@ -23,14 +23,10 @@ def typo_key(words: Column, place: Column) -> Column:
     return F.xxhash64(F.concat(F.left(words, place), F.substr(words, place + 2)))
 
 
-def is_one_typo(left: Column, right: Column) -> Column:
-    """Whether two names differ by one letter added, lost, changed or swapped with its neighbour."""
-
-    def swapped_at(place: Column) -> Column:
-        return F.overlay(left, F.reverse(F.substr(left, place, F.lit(2))), place) == right
-
-    swapped = F.exists(F.sequence(F.lit(1), F.length(left)), swapped_at)
-    return (left != right) & ((F.levenshtein(left, right, 1) == 1) | swapped)
+def is_one_typo(left: Column, right: Column, place: Column) -> Column:
+    """Whether two names differ by one letter added, lost or changed, or by swapping that at ``place`` with the next."""
+    swapped = F.overlay(left, F.reverse(F.substr(left, place + 1, F.lit(2))), place + 1)
+    return (left != right) & ((F.levenshtein(left, right, 1) == 1) | (swapped == right))
 
 
 @cache

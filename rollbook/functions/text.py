@@ -1,5 +1,7 @@
 """Turning values into text and text into values."""
 
+from string import Formatter
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,9 +10,15 @@ _NUMBER = r"\A *[+-]?[0-9]{1,9}(\.[0-9]+)? *\z"
 _UP_TO_FIRST_DECIMAL = r"[+-]?[0-9]+(\.[0-9])?"
 
 
-def concat_text(*parts: Column | str) -> Column:
-    """Join columns and literal text. Numbers print as text, and a null prints as nothing."""
-    return F.concat_ws("", *(F.lit(part) if isinstance(part, str) else part.cast("string") for part in parts))
+def fill(template: str, **values: Column) -> Column:
+    """A text with each ``{name}`` replaced by that value, or else by that column. A null prints as nothing."""
+    parts = []
+    for text, name, _, _ in Formatter().parse(template):
+        if text:
+            parts.append(F.lit(text))
+        if name:
+            parts.append((values[name] if name in values else F.col(name)).cast("string"))
+    return F.concat_ws("", *parts)
 
 
 def empty_as_null(text: Column) -> Column:

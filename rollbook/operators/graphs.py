@@ -1,4 +1,4 @@
-"""Following links over any distance, in a number of passes that is logarithmic in that distance.
+"""Following links over any distance. The passes that a chain needs grow with the logarithm of its length.
 
 Links are rows of ``source`` and ``target``. They connect only within equal values of the columns
 ``by``, which are part of every join key; no group is ever gathered in one place.
@@ -84,8 +84,8 @@ def circle_members(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def transitive_closure(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every ``source`` with each ``target`` that it reaches, and the fewest links between them as ``distance``.
 
-    A node may have many links, and circles do no harm. Once all paths up to some length are known,
-    each longer shortest path is one of exactly that length followed by another known path.
+    Once all paths up to some length are known, each longer shortest path is one of exactly that length
+    followed by another known path. Circles do no harm.
     """
     pair = [*by, "source", "target"]
     paths, reach = materialize(links.select(*pair, F.lit(1).alias("distance")).distinct()), 1
@@ -99,3 +99,42 @@ def transitive_closure(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         paths, counts = materialize_measured(shortest, unfinished=F.count_if(F.col("distance") == reach))
         if not counts["unfinished"]:
             return paths
+
+
+def inherit_labels(links: DataFrame, labels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Give each ``source`` the labels of all nodes that it reaches, with the fewest links to each as ``distance``.
+
+    A label is the other columns of a row of ``labels``. Labels travel back along the links until none
+    comes closer, so the pairs of connected nodes are never listed. Links never multiply either: one jumps
+    over its target only if that has no more than one link itself, which still halves every chain in each pass.
+    """
+    is_link = F.col("target").isNotNull()
+    rows = labels.unionByName(links, allowMissingColumns=True).distinct()
+    known, given = materialize_measured(rows.withColumn("distance", is_link.cast("bigint")), links=F.count_if(is_link))
+    while True:
+        links, held = known.where(is_link), known.where(~is_link).select(*rows.columns, "distance")
+        offers = held.unionByName(_shortcuts(links, by), allowMissingColumns=True).withColumnRenamed("source", "via")
+        steps = links.selectExpr(*by, "source", "target AS via", "distance AS step")
+        # A path longer than all links together can only have run in a circle.
+        received = (
+            lookup(steps, offers, [*by, "via"], "inner")
+            .select(*rows.columns, (F.col("step") + F.col("distance")).alias("distance"))
+            .where(F.col("distance") <= given["links"])
+        )
+        known, counts = materialize_measured(
+            received.unionByName(held.withColumn("before", F.col("distance")), allowMissingColumns=True)
+            .groupBy(rows.columns)
+            .agg(F.min("distance").alias("distance"), F.min("before").alias("before")),
+            closer=F.count_if(~is_link & ~F.col("distance").eqNullSafe(F.col("before"))),
+        )
+        if not counts["closer"]:
+            return known.where(~is_link).select(*labels.columns, "distance")
+
+
+def _shortcuts(links: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Where a link to each node should lead instead: along its only link, or to the node itself if it has several."""
+    only = F.count("*") == 1
+    return links.groupBy(*by, "source").agg(
+        F.when(only, F.min("target")).otherwise(F.col("source")).alias("target"),
+        F.when(only, F.min("distance")).otherwise(0).alias("distance"),
+    )

@@ -7,7 +7,7 @@ from rollbook.functions.names import is_one_typo, name_words, sorted_words, typo
 from rollbook.operators.joins import lookup
 from rollbook.plans.intake.lines import targets, uploaded
 from rollbook.sources.schemas import STUDENT
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize, materialize_measured
 
 # How two spellings of a name can differ, from the most to the least certain match.
 DIFFERENCES = ("FORMATTING", "WORD_ORDER", "TYPO")
@@ -41,14 +41,15 @@ def probable_duplicates(intake_rows: DataFrame, student: DataFrame) -> DataFrame
     grow with the square of the people who share a name.
     """
     new = materialize(_uploaded_names(intake_rows).withColumn("words", name_words(F.col("name")))).where("words <> ''")
-    spellings = materialize(
+    spellings, stored = materialize_measured(
         student.groupBy("name")
         .agg(F.count("*").alias("students"), F.min("id").alias("student_id"))
-        .withColumn("words", name_words(F.col("name")))
+        .withColumn("words", name_words(F.col("name"))),
+        longest=F.zeroifnull(F.max(F.length("words"))),
     )
     names = new.select("name", "words").distinct()
     groups = spellings.groupBy(F.col("words").alias("stored_words")).agg(F.sum("students").alias("students"))
-    alike = _alike(new.select("words").distinct(), groups)
+    alike = _alike(new.select("words").distinct(), groups, stored["longest"])
     # If a group's first spelling is the uploaded one itself, its second is the best other one.
     place = F.row_number().over(Window.partitionBy("words").orderBy("student_id"))
     leaders = (
@@ -76,16 +77,16 @@ def probable_duplicates(intake_rows: DataFrame, student: DataFrame) -> DataFrame
     )
 
 
-def _alike(new: DataFrame, stored: DataFrame) -> DataFrame:
+def _alike(new: DataFrame, stored: DataFrame, longest_stored: int) -> DataFrame:
     """Pairs of ``words`` and ``stored_words``, with the ``rank`` of their difference in ``DIFFERENCES``."""
     words, stored_words = F.col("words"), F.col("stored_words")
     rank = F.when(words == stored_words, DIFFERENCES.index("FORMATTING")).otherwise(DIFFERENCES.index("WORD_ORDER"))
     same_words = new.join(stored, sorted_words(words) == sorted_words(stored_words)).withColumn("rank", rank)
     # The names under one key are at most one for each letter of the alphabet and place in the name.
     typos = (
-        _with_typo_keys(new.where(F.length(words) >= MIN_LENGTH_FOR_TYPO), words)
-        .join(_with_typo_keys(stored, stored_words), "key")
-        .where(is_one_typo(words, stored_words) & (sorted_words(words) != sorted_words(stored_words)))
+        _with_typo_keys(new.where(F.length(words).between(MIN_LENGTH_FOR_TYPO, longest_stored + 1)), words)
+        .join(_with_typo_keys(stored, stored_words).drop("place"), "key")
+        .where(is_one_typo(words, stored_words, F.col("place")) & (sorted_words(words) != sorted_words(stored_words)))
         .select(*new.columns, *stored.columns, F.lit(DIFFERENCES.index("TYPO")).alias("rank"))
         .distinct()
     )
@@ -93,9 +94,9 @@ def _alike(new: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _with_typo_keys(names: DataFrame, words: Column) -> DataFrame:
-    """Each name with a ``key`` for each letter left out, and one for the whole name."""
+    """Each name with a ``key`` for each ``place`` left out, and one for the whole name."""
     places = names.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(words))))
-    return places.select(*names.columns, typo_key(words, F.col("place")).alias("key"))
+    return places.withColumn("key", typo_key(words, F.col("place")))
 
 
 def _uploaded_names(intake_rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.graphs import transitive_closure
+from rollbook.operators.graphs import inherit_labels
 from rollbook.operators.joins import lookup
 
 ACCOUNT = ["server_id", "username"]
@@ -52,17 +52,17 @@ def effective_privileges(accounts: DataFrame) -> DataFrame:
     Nested roles are resolved among the roles alone, which are few; the users join only the outcome.
     """
     users, roles = (accounts.where(F.col("account_type") == kind) for kind in (USER, ROLE))
-    nested = transitive_closure(_role_links(roles), ["server_id"])
-    itself = roles.selectExpr("server_id", "username AS source", "username AS target", "0 AS distance")
-    role_privileges = _nearest_grants(
-        nested.unionByName(itself)
-        .join(direct_grants(roles).withColumnRenamed("username", "target"), ["server_id", "target"])
-        .withColumnRenamed("source", "username")
-    ).withColumnRenamed("username", "target")
+    role_privileges = inherit_labels(
+        _role_links(roles), direct_grants(roles).withColumnRenamed("username", "source"), ["server_id"]
+    ).withColumnRenamed("source", "target")
     inherited = lookup(_role_links(users), role_privileges, ["server_id", "target"], "inner").selectExpr(
-        "server_id", "source AS username", "privilege", "can_pass_on", "distance + 1 AS distance"
+        "server_id", "source AS username", "privilege", "can_pass_on", "int(distance + 1) AS distance"
+    )
+    return (
+        inherited.unionByName(direct_grants(users).withColumn("distance", F.lit(0)))
+        .groupBy(*ACCOUNT, "privilege")
+        .agg(F.min("distance").alias("distance"), F.bool_or("can_pass_on").alias("can_pass_on"))
     )
-    return _nearest_grants(direct_grants(users).withColumn("distance", F.lit(0)).unionByName(inherited))
 
 
 def sessions_without_open_account(snapshots: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -85,9 +85,3 @@ def _role_links(accounts: DataFrame) -> DataFrame:
     """A link from each account to each name among its granted roles."""
     links = accounts.select("server_id", F.col("username").alias("source"), F.explode("granted_roles").alias("target"))
     return links.where("target IS NOT NULL")
-
-
-def _nearest_grants(grants: DataFrame) -> DataFrame:
-    return grants.groupBy(*ACCOUNT, "privilege").agg(
-        F.min("distance").alias("distance"), F.bool_or("can_pass_on").alias("can_pass_on")
-    )

@@ -51,3 +51,9 @@ def prerequisite_violations(spark: SparkSession, input_dir: str) -> DataFrame:
 def result_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find results whose score, letter and status disagree, before they are graded or lead to warnings."""
     return stored.result_conflicts(open_tables(spark, input_dir)["exam_results"])
+
+
+def standing_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find students whose status disagrees with their warnings, or spells a suspension so that no job sees it."""
+    tables = open_tables(spark, input_dir)
+    return stored.standing_conflicts(tables["student"], tables["student_warning"])

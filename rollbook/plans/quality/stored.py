@@ -13,6 +13,7 @@ from rollbook.operators.constraints import any_too_long, check_foreign_key, is_m
 from rollbook.operators.joins import keyed, lookup
 from rollbook.plans.registration.gate import prerequisite_attempts
 from rollbook.plans.results import ENROLMENT, complete, with_result_summary
+from rollbook.plans.standing.sanctions import SUSPENDED, WARNINGS_TO_SUSPEND, with_warning_count
 from rollbook.sources.schemas import STORED_TABLES, TableSpec
 from rollbook.sources.tables import TableMap
 
@@ -87,6 +88,19 @@ def result_conflicts(exam_results: DataFrame) -> DataFrame:
     return exam_results.select(F.col("id").alias("result_id"), finding.alias("finding"))
 
 
+def standing_conflicts(student: DataFrame, student_warning: DataFrame) -> DataFrame:
+    """Each student whose status and warnings disagree about whether they are suspended."""
+    status, due = F.col("academic_status"), F.col("warning_count") >= WARNINGS_TO_SUSPEND
+    finding = first_label(
+        {
+            "MISSPELLED_STATUS": (status != SUSPENDED) & status.rlike(rf"(?i)\A *{SUSPENDED} *\z"),
+            "NOT_YET_SUSPENDED": (status != SUSPENDED) & due,
+            "TOO_FEW_WARNINGS": (status == SUSPENDED) & ~due,
+        }
+    )
+    return with_warning_count(student, student_warning).withColumn("finding", finding).where("finding IS NOT NULL")
+
+
 def _violation_counts(tables: TableMap, spec: TableSpec) -> Iterator[DataFrame]:
     def line(constraint: str, column: str, count: Column) -> Column:
         names = {"table_name": spec.name, "constraint_type": constraint, "column_name": column}

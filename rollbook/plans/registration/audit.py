@@ -1,13 +1,12 @@
 """The audit trail of the registration table. Inserts and deletes are audited; updates are not."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import concat_text
+from rollbook.functions.text import fill
 from rollbook.operators.ordering import assign_ids, next_id
 from rollbook.plans.registration.gate import submitted
 from rollbook.sources.publishing import Append, Outputs
-from rollbook.sources.schemas import AUDIT_TRAIL
 from rollbook.sources.tables import TableMap
 
 AUDITED_OPS = ("INSERT", "DELETE")
@@ -15,12 +14,7 @@ AUDITED_OPS = ("INSERT", "DELETE")
 # The wording of audit rows. Readers of the existing trail match on it, spelling included.
 AUDITED_TABLE = "Register"
 INSERTING, DELETING = "INSERTING", "DELETING"
-STUDENT_LABEL, COURSE_LABEL = "STUDENT ID = ", " ,COURCE ID = "
-
-
-def payload() -> Column:
-    """The text that records a row's ``student_id`` and ``course_id``."""
-    return concat_text(STUDENT_LABEL, F.col("student_id"), COURSE_LABEL, F.col("course_id"))
+PAYLOAD = "STUDENT ID = {student_id} ,COURCE ID = {course_id}"
 
 
 def audit_columns(is_insert: Column, audit_ts: Column) -> list[Column]:
@@ -28,24 +22,22 @@ def audit_columns(is_insert: Column, audit_ts: Column) -> list[Column]:
     return [
         F.lit(AUDITED_TABLE).alias("table_name"),
         F.when(is_insert, INSERTING).otherwise(DELETING).alias("operation"),
-        F.when(~is_insert, payload()).alias("old_data"),
-        F.when(is_insert, payload()).alias("new_data"),
+        F.when(~is_insert, fill(PAYLOAD)).alias("old_data"),
+        F.when(is_insert, fill(PAYLOAD)).alias("new_data"),
         audit_ts.alias("audit_ts"),
     ]
 
 
-def change_entries(changes: DataFrame) -> DataFrame:
-    """An audit row, by ``change_id``, for each of these inserts and deletes, at the client's time."""
-    return changes.select("change_id", *audit_columns(F.col("op") == "INSERT", F.col("change_ts")))
+def change_columns() -> list[Column]:
+    """``audit_columns`` for a submitted insert or delete, from its own values and at the client's time."""
+    return audit_columns(F.col("op") == "INSERT", F.col("change_ts"))
 
 
 def audit_feed(tables: TableMap) -> Outputs:
     """Append the changes that no earlier run has audited, and remember them in ``audited_changes``."""
-    changes = submitted(tables["register_changes"], *AUDITED_OPS)
+    changes = submitted(tables["register_changes"], *AUDITED_OPS).drop("txn_id", "registration_id")
     if "audited_changes" in tables:
         changes = changes.join(tables["audited_changes"], "change_id", "left_anti")
-    entries = assign_ids(change_entries(changes), ["change_id"], start=next_id(tables["audit_trail"]))
-    return {
-        "audit_trail": Append(entries.select(AUDIT_TRAIL.columns)),
-        "audited_changes": Append(entries.select("change_id", *AUDIT_TRAIL.columns)),
-    }
+    numbered = assign_ids(changes, ["change_id"], start=next_id(tables["audit_trail"]))
+    entries = numbered.select("change_id", "id", *change_columns())
+    return {"audit_trail": Append(entries.drop("change_id")), "audited_changes": Append(entries)}

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.clock import timestamp
 from rollbook.functions.labels import first_label
+from rollbook.functions.text import fill
 from rollbook.operators.changes import delete_rows, insert_rows, union_all, update_rows
 from rollbook.operators.constraints import is_dangling, require_none
 from rollbook.operators.joins import lookup, mark_stored
 from rollbook.operators.ordering import assign_ids, next_id
 from rollbook.plans.registration import gate
-from rollbook.plans.registration.audit import audit_columns, payload
+from rollbook.plans.registration.audit import PAYLOAD, audit_columns
 from rollbook.plans.results import ENROLMENT
 from rollbook.sources.publishing import Append, Outputs
 from rollbook.sources.scratch import materialize
@@ -69,7 +70,8 @@ def drop_registrations(tables: TableMap, run_time: datetime) -> Outputs:
     deleted = F.col("outcome") == DELETED
     requests = number_accepted(_judge_edits(tables, "DELETE").drop("txn_id", "op"), deleted)
     audit_id = (F.col("position") + next_id(tables["audit_trail"])).alias("id")
-    outcomes = requests.select("change_id", "registration_id", "outcome", F.when(deleted, payload()).alias("old_data"))
+    old_data = F.when(deleted, fill(PAYLOAD)).alias("old_data")
+    outcomes = requests.select("change_id", "registration_id", "outcome", old_data)
     return {
         "registration": delete_rows(tables["registration"], requests.where(deleted).select("registration_id")),
         "audit_trail": Append(

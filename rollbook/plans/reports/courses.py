@@ -44,13 +44,11 @@ def totals(course_ids: DataFrame, report: DataFrame) -> DataFrame:
 def report_lines(course_ids: DataFrame, report: DataFrame) -> DataFrame:
     """The text of each course's report. Detail lines keep their ``result_id``, by which they are ordered."""
     mark = F.coalesce(empty_as_null(F.col("grade")), F.col("score").cast("string"))
-    detail = layout.report_line(
-        layout.DETAILS, F.col("student_id"), layout.AFTER_STUDENT, mark, layout.AFTER_GRADE, F.col("status")
-    )
+    detail = layout.report_line(layout.DETAILS, layout.RESULT_LINE, mark=mark)
     frame = F.array(
-        F.struct(*layout.report_line(layout.HEADER, F.col("course_id"), layout.COURSE_HEADING)),
-        F.struct(*layout.report_line(layout.PASS_TOTAL, layout.PASS_LABEL, F.col("pass_n"))),
-        F.struct(*layout.report_line(layout.FAIL_TOTAL, layout.FAIL_LABEL, F.col("fail_n"))),
+        F.struct(*layout.report_line(layout.HEADER, layout.COURSE_HEADING)),
+        F.struct(*layout.report_line(layout.PASS_TOTAL, layout.PASS_LINE)),
+        F.struct(*layout.report_line(layout.FAIL_TOTAL, layout.FAIL_LINE)),
     )
     details = report.join(course_ids, "course_id", "left_semi").select("course_id", *detail, "result_id")
     frames = totals(course_ids, report).select("course_id", F.inline(frame))

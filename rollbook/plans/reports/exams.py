@@ -84,11 +84,9 @@ def _course_times(exam: DataFrame) -> DataFrame:
 
 
 def _heading(has_exams: Column) -> list[Column]:
-    return layout.report_line(layout.HEADER, F.when(has_exams, layout.SCHEDULE_HEADING).otherwise(layout.NO_EXAMS))
+    line = F.when(has_exams, layout.SCHEDULE_HEADING).otherwise(layout.NO_EXAMS)
+    return [F.lit(layout.HEADER).alias("section"), line.alias("line")]
 
 
 def _detail() -> list[Column]:
-    day = date_text(F.col("exam_date"))
-    return layout.report_line(
-        layout.DETAILS, F.col("course_name"), layout.AFTER_COURSE, day, layout.AFTER_DATE, F.col("exam_type")
-    )
+    return layout.report_line(layout.DETAILS, layout.EXAM_LINE, day=date_text(F.col("exam_date")))

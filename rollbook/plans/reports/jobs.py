@@ -3,10 +3,9 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollbook.functions.clock import DEFAULT_RUN_TIME
-from rollbook.functions.text import concat_text
+from rollbook.functions.text import fill
 from rollbook.operators.joins import keyed
 from rollbook.plans.reports import courses, exams, students
 from rollbook.sources.publishing import Report, Run
@@ -119,7 +118,7 @@ def student_exam_schedules(
         lines = exams.student_schedule_lines(
             tables["student"], tables["registration"], tables["exam"], tables["course"], run_time
         )
-        addressed = concat_text(F.col("student_id"), "\t", F.col("line"))
+        addressed = fill("{student_id}\t{line}")
         run.publish({"student_schedules": Report(lines, ["student_id", "section", "exam_date", "exam_id"], addressed)})
     return run.outputs["student_schedules"].select("student_id", "section", "line")
 

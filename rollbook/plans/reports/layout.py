@@ -3,20 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import concat_text
+from rollbook.functions.text import fill
 
 HEADER, DETAILS, PASS_TOTAL, FAIL_TOTAL = range(4)
 
 # The fixed wording and spacing of the printed reports. Their readers match on it, spelling included.
-COURSE_HEADING = "STUDENT_ID GRADE STATE"
-AFTER_STUDENT, AFTER_GRADE = " " * 9, " " * 6
-PASS_LABEL = "THE NUMBER OF STUDENTS HOW PASS = "
-FAIL_LABEL = "THE NUMBER OF STUDENTS HOW FAIL = "
+COURSE_HEADING = "{course_id}STUDENT_ID GRADE STATE"
+RESULT_LINE = "{student_id}         {mark}      {status}"
+PASS_LINE = "THE NUMBER OF STUDENTS HOW PASS = {pass_n}"
+FAIL_LINE = "THE NUMBER OF STUDENTS HOW FAIL = {fail_n}"
 NO_EXAMS = "NO EXAMS SCHEDUALED"
 SCHEDULE_HEADING = "CourseName ExamDate ExamType"
-AFTER_COURSE, AFTER_DATE = " " * 9, " " * 4
+EXAM_LINE = "{course_name}         {day}    {exam_type}"
 
 
-def report_line(section: int, *parts: Column | str) -> list[Column]:
-    """The two columns of a line that is made of ``parts``."""
-    return [F.lit(section).alias("section"), concat_text(*parts).alias("line")]
+def report_line(section: int, template: str, **values: Column) -> list[Column]:
+    """The two columns of a line that is filled in from a row."""
+    return [F.lit(section).alias("section"), fill(template, **values).alias("line")]

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.clock import timestamp, timestamp_text, whole_seconds
 from rollbook.functions.grades import is_fail
-from rollbook.functions.text import concat_text, date_text
+from rollbook.functions.text import date_text, fill
 from rollbook.operators.changes import update_rows
-from rollbook.operators.joins import keyed
+from rollbook.operators.joins import count_by, keyed
 from rollbook.operators.ordering import assign_ids, next_id
 from rollbook.plans.results import registered_results
 from rollbook.sources.publishing import Append, Outputs
@@ -23,7 +23,7 @@ FAILS_TO_WARN = 2
 WARNINGS_TO_SUSPEND = 3
 
 # The wording of warnings and suspensions in the stored records, and where their audit ids begin.
-REASON_BEFORE_COUNT, REASON_AFTER_COUNT = "fail in", "course"
+WARNING_REASON = "fail in{fail_count}course"
 SUSPENDED = "Suspended"
 AUDITED_TABLE, AUDITED_OPERATION = "Student", "UPDATE"
 SUSPENSION_COMPLETED = "Student suspension process completed."
@@ -46,12 +46,21 @@ def issue_warnings(student_warning: DataFrame, failing: DataFrame, run_time: dat
     warnings = numbered.select(
         "id",
         "student_id",
-        concat_text(REASON_BEFORE_COUNT, F.col("fail_count"), REASON_AFTER_COUNT).alias("warning_reason"),
+        fill(WARNING_REASON).alias("warning_reason"),
         whole_seconds(run_time).alias("warning_date"),
     )
     return {"student_warning": Append(warnings)}
 
 
+def with_warning_count(student: DataFrame, student_warning: DataFrame) -> DataFrame:
+    """Every student's ``academic_status`` and ``warning_count``."""
+    return (
+        keyed(student, "student_id", "academic_status")
+        .join(count_by(student_warning, "student_id", "warning_count"), "student_id", "left")
+        .fillna({"warning_count": 0})
+    )
+
+
 def suspension_candidates(
     student: DataFrame, student_warning: DataFrame, min_warnings: int = WARNINGS_TO_SUSPEND
 ) -> DataFrame:

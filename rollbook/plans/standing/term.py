@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.grades import FAILING_LETTER
 from rollbook.operators.changes import union_all
-from rollbook.operators.joins import count_by, keyed
 from rollbook.plans.grading import corrections, letters
 from rollbook.plans.results import registered_results
 from rollbook.plans.standing import sanctions
@@ -53,8 +52,4 @@ def runs_summary(tables: TableMap, audits: Sequence[DataFrame]) -> DataFrame:
 
 
 def _standing(tables: TableMap) -> DataFrame:
-    return (
-        keyed(tables["student"], "student_id", "academic_status")
-        .join(count_by(tables["student_warning"], "student_id", "warning_count"), "student_id", "left")
-        .fillna({"warning_count": 0})
-    )
+    return sanctions.with_warning_count(tables["student"], tables["student_warning"])

@@ -39,7 +39,7 @@ def requests(feed: DataFrame) -> DataFrame:
 def audit_entries(feed: DataFrame) -> DataFrame:
     """The audit row of each insert and delete, the first time that it arrives."""
     audited = feed.where(F.col("op").isin(*audit.AUDITED_OPS)).select(*_REQUEST, "op", "change_ts")
-    return audit.change_entries(first_deliveries(audited))
+    return first_deliveries(audited).select("change_id", *audit.change_columns())
 
 
 def timed_changes(feed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.functions import clock, names
 from rollbook.functions.grades import CONVENTIONAL_BANDS, create_letter_grade_function, letter_grade
 from rollbook.functions.labels import any_of, each_label, first_label
-from rollbook.functions.text import concat_text, date_text, empty_as_null, parse_date, parse_whole_number
+from rollbook.functions.text import date_text, empty_as_null, fill, parse_date, parse_whole_number
 from tests.support import frame, rows_of, settings
 
 RECORD_LETTERS = {
@@ -55,7 +55,7 @@ def test_dates_must_be_real_and_spelled_exactly(spark):
 
 
 def test_null_prints_as_nothing(spark):
-    assert evaluate(spark, lambda value: concat_text("<", value, ">"), [4, None], "int") == {4: "<4>", None: "<>"}
+    assert evaluate(spark, lambda _: fill("<{value}>"), [4, None], "int") == {4: "<4>", None: "<>"}
 
 
 def test_only_empty_text_is_null(spark):

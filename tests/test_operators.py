@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators import constraints
 from rollbook.operators.changes import delete_rows, insert_rows, rows_affected, update_rows
-from rollbook.operators.graphs import circle_members, follow_chains, transitive_closure
+from rollbook.operators.graphs import circle_members, follow_chains, inherit_labels, transitive_closure
 from rollbook.operators.joins import lookup, matching
 from rollbook.operators.ordering import OrderedGroups, Running, assign_ids, even_spans, nearest, next_id
 from rollbook.operators.overlap import overlapping_sets
@@ -130,19 +130,45 @@ def test_circle_members_are_those_whose_walk_returns(spark):
     assert rows_of(members, "graph", "node", "cycle_id", "cycle_length", "tail_count") == sorted(expected)
 
 
-def test_closure_has_the_distances_of_a_breadth_first_search(spark):
+def branching_links() -> list[tuple[int, int, int]]:
+    """Random graphs with repeated links, a long circle, and a ladder whose every node has two links."""
     rng = random.Random(5)
     links = [(graph, rng.randrange(25), rng.randrange(25)) for graph in range(5) for _ in range(35)]
-    links += [(9, node, (node + 1) % 33) for node in range(33)] + links[:10]
-    expected = []
+    circle = [(8, node, (node + 1) % 33) for node in range(33)]
+    ladder = [(9, node, node - step) for node in range(2, 14) for step in (1, 2)]
+    return links + links[:10] + circle + ladder
+
+
+def shortest_paths(links: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
+    paths = []
     for graph, source in {link[:2] for link in links}:
         distances, frontier, distance = {}, {source}, 0
         while frontier := {to for g, origin, to in links if g == graph and origin in frontier} - distances.keys():
             distance += 1
             distances |= dict.fromkeys(frontier, distance)
-        expected += [(graph, source, *reached) for reached in distances.items()]
+        paths += [(graph, source, *reached) for reached in distances.items()]
+    return sorted(paths)
+
+
+def test_closure_has_the_distances_of_a_breadth_first_search(spark):
+    links = branching_links()
     closure = transitive_closure(frame(spark, links, "graph int, source int, target int"), ["graph"])
-    assert rows_of(closure) == sorted(expected)
+    assert rows_of(closure) == shortest_paths(links)
+
+
+def test_labels_come_from_the_nearest_node_that_has_them(spark):
+    links, label_of = branching_links(), {0: "rare", 1: "common", 7: "common", 20: "common"}
+    labels = [(graph, *labelled) for graph in range(10) for labelled in label_of.items()]
+    expected = dict.fromkeys(labels, 0)
+    for graph, source, target, distance in sorted(shortest_paths(links), key=lambda path: path[3]):
+        if target in label_of:
+            expected.setdefault((graph, source, label_of[target]), distance)
+    inherited = inherit_labels(
+        frame(spark, links, "graph int, source int, target int"),
+        frame(spark, labels * 2, "graph int, source int, label string"),
+        ["graph"],
+    )
+    assert rows_of(inherited) == sorted((*row, distance) for row, distance in expected.items())
 
 
 @pytest.mark.parametrize(("min_shared", "tile_size"), [(1, 4), (3, 4), (5, 100)])

@@ -1,11 +1,11 @@
-"""Every job returns what its SQL statement does, on the sample exports and on odd ones."""
+"""Every job returns what its SQL statement does, on sample, odd and empty exports."""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from rollbook.jobs import JOBS
-from tests.support import STATEMENTS, assert_same_table, duck, settings
+from tests.support import STATEMENTS, assert_same_table, duck, settings, write_exports
 
 # Far from a laptop's: no broadcast, no merging of small partitions, and a zone whose clocks change.
 CLUSTER_LIKE = {
@@ -52,3 +52,23 @@ class TestOddRecords:
         expected = duck(odd, STATEMENTS[name])
         assert expected.num_rows > 0
         assert_same_table(results[name].result(), expected)
+
+
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def empty(tmp_path_factory):
+        return write_exports(tmp_path_factory.mktemp("empty"))
+
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(spark, empty, request):
+        with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+            return run_all(spark, empty, request)
+
+    @pytest.mark.parametrize("name", sorted(JOBS.keys() - {"compact_tables", "constraint_summary"}))
+    def test_job_has_only_its_fixed_rows(self, results, empty, name):
+        if name in STATEMENTS:
+            assert_same_table(results[name].result(), duck(empty, STATEMENTS[name]))
+        else:
+            assert results[name].result().num_rows == 0

@@ -1,6 +1,7 @@
 """However a stream is cut, ordered and interrupted, it ends with what the whole feed gives at once."""
 
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
@@ -16,6 +17,7 @@ from rollbook.sources.schemas import BIGINT, struct
 from rollbook.sources.tables import TableFiles, version_names, version_number
 from rollbook.streaming.keyed import KeyedTable
 from rollbook.streaming.runner import STATE_SETTINGS, MicroBatch, Pace
+from rollbook.streaming.standing import FAILING_STUDENTS
 from tests.support import STATEMENTS, assert_same_table, duck, frame, rows_of, settings, write_exports, write_rows
 
 FEEDS = {
@@ -31,7 +33,10 @@ FEEDS = {
 
 
 def deliver(source: str, feed: str, part: int, rows: list) -> None:
-    write_rows(Path(source) / f"{feed}.parquet" / f"part-{part}.parquet", feed, rows)
+    """Add a file to a feed, under a hidden name until it is complete."""
+    draft = Path(source) / f"{feed}.parquet" / f".part-{part}.parquet"
+    write_rows(draft, feed, rows)
+    draft.rename(draft.with_name(draft.name[1:]))
 
 
 class Interrupted:
@@ -128,6 +133,27 @@ def test_an_alert_comes_with_the_second_row_and_never_again(spark, exports, out)
     assert alerts == [0, 1, 1]
 
 
+def test_a_following_stream_takes_files_that_come_while_it_runs(spark, exports, out):
+    source = exports(registration=[(1, 7, 1)], exam_results=[(1, 1, 10, None, "FAIL")])
+
+    def wait_for_version(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while not version_names(spark, out, number):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(JOBS["stream_failing_students"], spark, source, out, Pace(follow_seconds=1))
+        try:
+            wait_for_version(1)
+            deliver(source, "exam_results", 1, [(2, 1, 20, None, "FAIL")])
+            wait_for_version(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(FAILING_STUDENTS.read(open_tables(spark, out))) == [(7, 2)]
+
+
 def test_a_stream_without_files_returns_no_rows_and_leaves_the_session_alone(spark, tmp_path):
     (tmp_path / "register_changes.parquet").mkdir()
     assert JOBS["stream_hourly_changes"](spark, str(tmp_path)).isEmpty()
