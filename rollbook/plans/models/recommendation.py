@@ -33,7 +33,7 @@ def recommend(registration: DataFrame, course: DataFrame, count: int, hold_out:
     """
     history = materialize(_history(registration, course, hold_out))
     advised = history.where("advised")
-    offers = _offers(advised, _pages(history, course), count)
+    offers = _offers(advised, *_ranked_lists(history, course), count)
     best_first = Window.partitionBy("student_id").orderBy(F.desc("worth"), "course_id")
     return (
         offers.groupBy(ENROLMENT)
@@ -74,44 +74,48 @@ def _history(registration: DataFrame, course: DataFrame, hold_out: bool) -> Data
     ).where("age >= 0")
 
 
-def _pages(history: DataFrame, course: DataFrame) -> DataFrame:
-    """Each list, best first, cut into pages of ``courses`` with their ``shares`` of the list."""
+def _ranked_lists(history: DataFrame, course: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``length`` of each list, and the lists cut into pages of ``courses`` with their ``shares``, best first."""
     votes = history.select("course_id", _lists(F.col("one_back"), F.col("two_back"), SKIP_WEIGHT)).dropna()
     untaken = course.selectExpr("id AS course_id", "true AS popular", "0L AS leader_id", "0D AS weight")
     weights = votes.unionByName(untaken).groupBy(*LIST, "course_id").agg(F.sum("weight").alias("weight"))
     weights = assign_ids(weights, [*LIST, F.desc("weight"), "course_id"], name="position")
-    lists = weights.groupBy(LIST).agg(F.min("position").alias("first"), F.sum("weight").alias("total"))
+    lists = weights.groupBy(LIST).agg(
+        F.min("position").alias("first"), F.sum("weight").alias("total"), F.count("*").alias("length")
+    )
     entry = F.struct("position", "course_id", (F.col("weight") / (F.col("total") + SMOOTHING)).alias("share"))
-    return (
+    pages = (
         lookup(weights, lists, LIST)
         .groupBy(*LIST, F.expr(f"(position - first) DIV {PAGE}").alias("page"))
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .selectExpr(*LIST, "page", "entries.course_id AS courses", "entries.share AS shares")
     )
+    return lists.select(*LIST, "length"), pages
 
 
-def _offers(history: DataFrame, pages: DataFrame, count: int) -> DataFrame:
+def _offers(history: DataFrame, lengths: DataFrame, pages: DataFrame, count: int) -> DataFrame:
     """Every course that could be among a student's best, with its ``worth``; some may be old courses of theirs.
 
-    A student's own courses can knock out only that many entries of a list, so no deeper entry can win.
+    A student's own courses can knock out only that many entries of a list, so none below a certain ``depth``
+    can win. Nor can a merely popular course, if the student's last course has that many followers.
     """
     students = (
         history.where(F.col("age") < PAGE)
         .groupBy("student_id")
         .agg(
             F.collect_list("course_id").alias("recent"),
-            F.max("taken").alias("taken"),
+            (F.max("taken") + count).alias("depth"),
             F.min_by("course_id", "age").alias("last"),
             F.min_by("one_back", "age").alias("before_last"),
         )
     )
-    depth = F.col("taken") + count
     readers = (
-        students.select("student_id", "recent", "taken", _lists(F.col("last"), F.col("before_last"), PREVIOUS_WEIGHT))
-        .dropna()
-        .withColumn("page", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((depth - 1) / PAGE))))
+        lookup(students, lengths.where("NOT popular").selectExpr("leader_id AS last", "length"), "last")
+        .select("*", _lists(F.col("last"), F.col("before_last"), PREVIOUS_WEIGHT))
+        .where("NOT popular OR coalesce(length, 0) < depth")
+        .withColumn("page", F.expr(f"explode(sequence(0L, (depth - 1) DIV {PAGE}))"))
     )
-    needed = F.least(depth - F.size("recent"), F.lit(PAGE)).cast("int")
+    needed = F.least(F.col("depth") - F.size("recent"), F.lit(PAGE)).cast("int")
     return (
         lookup(readers, pages, [*LIST, "page"], "inner")
         .withColumn("course_id", F.explode(F.slice(F.array_except("courses", "recent"), 1, needed)))

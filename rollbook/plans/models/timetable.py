@@ -5,6 +5,7 @@ same free day, so a paper moves only by chance, the more likely the more it woul
 load balancing (Berenbrink and others, SODA 2006). The chances are hashes, so every run gives the same plan.
 """
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 import pyarrow as pa
@@ -45,26 +46,10 @@ def plan_timetable(exam: DataFrame, registration: DataFrame, course: DataFrame,
     # With each student's sittings side by side, every sweep sums them up before it shuffles.
     sittings = materialize(sittings.repartitionByRange(*DIARY, "course_id"))
 
-    plan, plans = papers.select("paper_id", *OFFERING, "slot", "slot_count", F.lit(0).alias("sweep")), []
-    move = {"slot": _next_slot(), "sweep": F.col("sweep") + 1}
-    for _ in range(sweeps + 1):
-        rated = materialize(_with_clashes(plan, sittings, day_count))
-        plans.append(rated.selectExpr("paper_id", "period", "slot", "sweep", "clashes[slot] AS clashing"))
-        plan = rated.withColumns(move).drop("clashes")
-
-    best_sweeps = (
-        union_all(plans)
-        .groupBy("period", "sweep")
-        .agg(F.sum("clashing").alias("clashing"))
-        .groupBy("period")
-        .agg(F.min(F.struct("clashing", "sweep"))["sweep"].alias("sweep"))
-    )
     chosen = (
-        lookup(union_all(plans), best_sweeps, ["period", "sweep"], "left_semi")
+        _best_plan(_search(papers, sittings, day_count, sweeps))
         .join(calendar.selectExpr("period", "slot", "day AS proposed_day"), ["period", "slot"])
-        .selectExpr("paper_id", "proposed_day", "clashing AS clashing_students_after")
-        .join(plans[0].selectExpr("paper_id", "clashing AS clashing_students_before"), "paper_id")
-        .join(papers, "paper_id")
+        .join(papers.select("paper_id", "day", *PAPER), "paper_id")
     )
     shift = F.make_dt_interval(F.zeroifnull(F.datediff("proposed_day", "day")))
     return (
@@ -101,45 +86,84 @@ def _calendar(exam: DataFrame) -> tuple[DataFrame, int]:
     return exam.sparkSession.createDataFrame(pa.Table.from_pylist(slots, schema)), max(map(len, periods), default=1)
 
 
+def _search(papers: DataFrame, sittings: DataFrame, day_count: int, sweeps: int) -> DataFrame:
+    """Each paper's ``slot`` and ``clashing`` students after each ``sweep``. Sweep 0 is the present timetable."""
+    plan, plans = papers.select("paper_id", *OFFERING, "slot", "slot_count", F.lit(0).alias("sweep")), []
+    offer = _offer()
+    next_slot = F.when(_chance(F.lit(-1)) < MOVE_CHANCE * F.col("offer.gain"), F.col("offer.slot"))
+    move = {"slot": next_slot.otherwise(F.col("slot")), "sweep": F.col("sweep") + 1}
+    for _ in range(sweeps + 1):
+        rated = _with_clashes(plan, sittings, day_count)
+        plans.append(materialize(rated.select(*plan.columns, F.get("clashes", "slot").alias("clashing"), offer)))
+        plan = plans[-1].withColumns(move).select(plan.columns)
+    return union_all(plans)
+
+
+def _best_plan(plans: DataFrame) -> DataFrame:
+    """Each paper's place in the best sweep of its period, with its clashing students then and at the start."""
+    best_sweeps = (
+        plans.groupBy("period", "sweep")
+        .agg(F.sum("clashing").alias("clashing"))
+        .groupBy("period")
+        .agg(F.min(F.struct("clashing", "sweep"))["sweep"].alias("sweep"))
+    )
+    return (
+        lookup(plans, best_sweeps, ["period", "sweep"], "left_semi")
+        .selectExpr("paper_id", "period", "slot", "clashing AS clashing_students_after")
+        .join(plans.where("sweep = 0").selectExpr("paper_id", "clashing AS clashing_students_before"), "paper_id")
+    )
+
+
 def _with_clashes(plan: DataFrame, sittings: DataFrame, day_count: int) -> DataFrame:
     """Add ``clashes``: for each slot, how many of the paper's students have another paper in it.
 
-    The slots of a course or a student are two bit masks: those that are ``busy``, and those that are busy
-    more than once. The work is thus linear in the enrolments, and no two papers are ever paired.
+    The slots of a course or a student are two bit masks: those that are ``busy``, and those that are
+    ``doubled``. The work is thus linear in the enrolments, and no two papers are ever paired.
     """
     slots = range(day_count)
-    offerings = plan.groupBy(OFFERING).agg(*_overlay("shiftleft(1, slot)", slots, "course"))
-    seated = lookup(sittings, offerings, OFFERING, "inner")
-    diaries = seated.groupBy(DIARY).agg(*_overlay("course_busy", slots, "student"))
-    elsewhere = (f"sum(getbit(student_busy & ~course_busy | student_doubled, {slot}))" for slot in slots)
-    rated = (
-        lookup(seated, diaries, DIARY, "inner")
-        .groupBy(offerings.columns)
-        .agg(F.count("*").alias("students"), F.expr(f"array({', '.join(elsewhere)}) AS elsewhere"))
+    offerings = plan.groupBy(OFFERING).agg(*_overlay("shiftleft(1, slot)", slots))
+    diaries = materialize(lookup(sittings, offerings, OFFERING).groupBy(DIARY).agg(*_overlay("busy", slots)))
+    students = (
+        sittings.join(diaries, DIARY)
+        .groupBy(OFFERING)
+        .agg(*(_array(_slot_counts(mask, slots)).alias(f"{mask}_students") for mask in ("busy", "doubled")))
     )
-    # Another paper of the same course clashes for all of its students.
-    siblings = "course_busy & ~shiftleft(1, slot) | course_doubled"
-    clashes = (f"coalesce(if(getbit({siblings}, {slot}) = 1, students, elsewhere[{slot}]), 0)" for slot in slots)
-    return lookup(plan, rated, OFFERING).selectExpr(*plan.columns, f"array({', '.join(clashes)}) AS clashes")
+    # In a slot with another paper of the same course, all students are busy anyway. But in the paper's own
+    # slot they are busy with the paper itself, so unless it has company there, only the doubled ones clash.
+    clashes = (
+        f"coalesce(if(slot = {slot} AND getbit(doubled, slot) = 0, doubled_students[slot], busy_students[{slot}]), 0)"
+        for slot in slots
+    )
+    rated = lookup(lookup(plan, offerings, OFFERING), students, OFFERING)
+    return rated.select(*plan.columns, _array(clashes).alias("clashes"))
 
 
-def _overlay(mask: str, slots: range, owner: str) -> list[Column]:
-    """Aggregates of a group's masks: the slots that are set in any of them, and those set in several."""
-    doubled = " + ".join(f"if(sum(getbit({mask}, {slot})) > 1, {1 << slot}, 0)" for slot in slots)
-    return [F.expr(f"bit_or({mask}) AS {owner}_busy"), F.expr(f"{doubled} AS {owner}_doubled")]
+def _slot_counts(mask: str, slots: range) -> list[str]:
+    """SQL that counts, for each slot, the masks of a group in which it is set."""
+    return [f"sum(getbit({mask}, {slot}))" for slot in slots]
 
 
-def _next_slot() -> Column:
-    """Where a paper goes next: perhaps to a better slot, most likely the best, and otherwise nowhere."""
+def _array(elements: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(elements)})")
 
-    def chance(draw: Column) -> Column:
-        return F.pmod(F.xxhash64("paper_id", "sweep", draw), F.lit(1 << 24)) / (1 << 24)
 
+def _overlay(mask: str, slots: range) -> list[Column]:
+    """Aggregates of a group's masks: the slots that are set in any of them, and those set in several."""
+    doubled = " + ".join(f"if({count} > 1, {1 << slot}, 0)" for slot, count in enumerate(_slot_counts(mask, slots)))
+    return [F.expr(f"bit_or({mask}) AS busy"), F.expr(f"{doubled} AS doubled")]
+
+
+def _offer() -> Column:
+    """A ``slot`` to move to, most likely the best, and the share of the paper's clashes that it would ``gain``."""
     now = F.get("clashes", "slot")
 
-    def offer(clashing: Column, slot: Column) -> Column:
+    def bid(clashing: Column, slot: Column) -> Column:
         gain = (now - clashing) / F.greatest(now, F.lit(1))
-        return F.struct(gain * F.sqrt(chance(slot)), gain.alias("gain"), slot.alias("slot"))
+        return F.struct((gain * F.sqrt(_chance(slot))).alias("appeal"), gain.alias("gain"), slot.alias("slot"))
+
+    return F.array_max(F.transform(F.slice("clashes", 1, F.col("slot_count")), bid)).alias("offer")
+
 
-    pick = F.array_max(F.transform(F.slice("clashes", 1, F.col("slot_count")), offer))
-    return F.when(chance(F.lit(-1)) < MOVE_CHANCE * pick["gain"], pick["slot"]).otherwise(F.col("slot"))
+def _chance(draw: Column) -> Column:
+    """A number from 0 to 1 that looks random, but is fixed for each paper, sweep and ``draw``."""
+    return F.pmod(F.xxhash64("paper_id", "sweep", draw), F.lit(1 << 24)) / (1 << 24)

@@ -87,7 +87,7 @@ def department_rollup(
     taught = keyed(course, "course_id", "professor_id").join(
         keyed(professor, "professor_id", "department"), "professor_id"
     )
-    by_student = (
+    by_professor = (
         registered_results(exam_results, registration)
         .join(taught, "course_id")
         .groupBy("department", "professor_id", "student_id")
@@ -98,17 +98,22 @@ def department_rollup(
             F.sum("score").alias("points"),
         )
     )
+    sums = [F.sum(name).alias(name) for name in ("results", "passes", "scores", "points")]
+    # A student counts once at each grain, so the rows are folded by student before they are summed up.
+    by_department = by_professor.groupBy("department", "student_id").agg(*sums)
+    overall = by_department.groupBy("student_id").agg(*sums)
     measures = (
         F.zeroifnull(F.sum("results")).alias("result_count"),
         F.zeroifnull(F.sum("passes")).alias("pass_count"),
-        F.count_distinct("student_id").alias("student_count"),
+        F.count("student_id").alias("student_count"),
         F.try_divide(F.sum("points"), F.sum("scores")).alias("mean_score"),
     )
-    groups = (
-        by_student.groupingSets([["department", "professor_id"], ["department"]], "department", "professor_id")
-        .agg(*measures)
-        .select(F.when(F.col("professor_id").isNull(), "DEPARTMENT").otherwise("PROFESSOR").alias("grain"), "*")
+
+    def summed_up(grain: str, rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(*measures).select(F.lit(grain).alias("grain"), "*")
+
+    return (
+        summed_up("PROFESSOR", by_professor, "department", "professor_id")
+        .unionByName(summed_up("DEPARTMENT", by_department, "department"), allowMissingColumns=True)
+        .unionByName(summed_up("TOTAL", overall), allowMissingColumns=True)
     )
-    # The total is no third grouping set, since that would give no row where there are no results.
-    total = by_student.agg(F.lit("TOTAL").alias("grain"), *measures)
-    return groups.unionByName(total, allowMissingColumns=True)
