@@ -19,7 +19,8 @@ class ConstraintViolation(ValueError):
 
 def is_missing(column: str) -> Column:
     """Whether a value is null or empty text."""
-    return F.col(column).isNull() | (F.col(column).cast("string") == "")
+    value = F.col(column)
+    return value.isNull() | ((F.typeof(value) == "string") & (value.cast("string") == ""))
 
 
 def any_missing(columns: Iterable[str]) -> Column:
