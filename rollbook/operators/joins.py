@@ -9,6 +9,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.sources.scratch import materialize
+
+# Spark broadcasts a table of up to this size by default.
+SMALL_BYTES = 10 << 20
+
 # The lowest value of each common key type. A key restated against it is known not to be null, so the join adds no
 # filter of its own below it, and a shuffle that both sides derive from is still computed only once.
 _LOWEST = {"bigint": f"{-(2**63)}L", "int": f"{-(2**31)}", "string": "''"}
@@ -42,7 +47,18 @@ def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
     Narrowing a large table like this comes first wherever few of its rows are needed: if the keys are few
     enough to broadcast, the table is only scanned and never shuffled.
     """
-    return lookup(table, keys.dropna().distinct(), keys.columns, "left_semi")
+    return lookup(table, with_true_size(keys.dropna().distinct(), table), keys.columns, "left_semi")
+
+
+def with_true_size(rows: DataFrame, partner: DataFrame) -> DataFrame:
+    """``rows``, written out first if Spark would otherwise plan to shuffle both them and their join ``partner``.
+
+    Spark expects no filter or join to make a table smaller, and by the time that it sees how few the rows are,
+    the partner's shuffle is under way. A written table has a known size, and is broadcast only if that is small.
+    """
+    if all(_estimated_bytes(side) > SMALL_BYTES for side in (partner, rows)):
+        return materialize(rows)
+    return rows
 
 
 def keyed(table: DataFrame, key: str, *columns: str) -> DataFrame:
@@ -60,6 +76,10 @@ def count_by(rows: DataFrame, key: str, name: str) -> DataFrame:
     return rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(name))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _restated(columns: Sequence[str], floors: Mapping[str, str]) -> list[str]:
     """SQL that selects ``columns`` unchanged, some as the greater of themselves and a value that is no greater."""
     return [f"greatest(`{name}`, {floors[name]}) AS `{name}`" if name in floors else f"`{name}`" for name in columns]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.grades import PASS_MARK, letter_grade
 from rollbook.operators.changes import update_rows
 from rollbook.operators.constraints import with_error
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, matching
 from rollbook.operators.ordering import OrderedGroups, Running
 from rollbook.plans.results import registered_results
 from rollbook.sources.publishing import Outputs
@@ -20,7 +20,8 @@ ROLLED_BACK = "We are rolling back"
 
 def check_updates(score_updates: DataFrame, exam_results: DataFrame, *stored_columns: str) -> DataFrame:
     """Each update once, with whether its result was ``found`` and the given SQL expressions over that result."""
-    stored = exam_results.selectExpr("id AS result_id", *stored_columns)
+    named = matching(exam_results, score_updates.selectExpr("result_id AS id"))
+    stored = named.selectExpr("id AS result_id", *stored_columns)
     return lookup(score_updates.dropDuplicates(["seq"]), stored, "result_id", found="found")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.grades import letter_grade
 from rollbook.operators.changes import update_rows
 from rollbook.operators.constraints import require_none
-from rollbook.operators.joins import keyed
+from rollbook.operators.joins import keyed, matching
 from rollbook.sources.publishing import Outputs
 from rollbook.sources.scratch import materialize
 
@@ -21,12 +21,10 @@ def grade_all(exam_results: DataFrame) -> DataFrame:
 def grade_selected(exam_results: DataFrame, result_ids: DataFrame, strict: bool = False) -> Outputs:
     """Grade the results whose ids are in the only column of ``result_ids``; ``strict`` fails on an unknown one."""
     exists = F.col("result_exists")
-    stored = keyed(exam_results, "result_id", "score", "grade").withColumn("result_exists", F.lit(True))
+    wanted = result_ids.toDF("result_id").dropna().distinct()
+    stored = matching(keyed(exam_results, "result_id", "score", "grade"), wanted)
     chosen = materialize(
-        result_ids.toDF("result_id")
-        .dropna()
-        .distinct()
-        .join(stored, "result_id", "left")
+        wanted.join(stored.withColumn("result_exists", F.lit(True)), "result_id", "left")
         .fillna({"result_exists": False})
         .select(
             "result_id",

@@ -9,7 +9,7 @@ from rollbook.functions.clock import whole_seconds
 from rollbook.functions.labels import first_label
 from rollbook.functions.text import empty_as_null, parse_date, parse_whole_number
 from rollbook.operators.constraints import any_missing, any_too_long, check_primary_key, is_dangling
-from rollbook.operators.joins import keyed, lookup, mark_stored
+from rollbook.operators.joins import keyed, lookup, mark_stored, matching
 from rollbook.operators.ordering import assign_ids, next_id
 from rollbook.plans.intake import lines
 from rollbook.plans.intake.lines import is_accepted, targets, uploaded
@@ -104,8 +104,9 @@ def load_exam_results(tables: TableMap) -> Outputs:
     """A line is a mark sheet: two parallel lists with one place for each result, the scores as text."""
     sheets = _inserts(tables, EXAM_RESULTS, "registration_id", "scores", "statuses")
     places = F.arrays_zip(*(F.coalesce(name, F.array()).alias(name) for name in ("scores", "statuses")))
+    named = matching(tables["registration"], tables["intake_rows"].selectExpr("registration_id AS id"))
     marks = (
-        mark_stored(sheets, "registration_id", tables["registration"], "known")
+        mark_stored(sheets, "registration_id", named, "known")
         .select("line_id", "load_id", "registration_id", "known", F.posexplode(places))
         .withColumns(
             {

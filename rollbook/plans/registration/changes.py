@@ -10,7 +10,7 @@ from rollbook.functions.labels import first_label
 from rollbook.functions.text import fill
 from rollbook.operators.changes import delete_rows, insert_rows, union_all, update_rows
 from rollbook.operators.constraints import is_dangling, require_none
-from rollbook.operators.joins import lookup, mark_stored
+from rollbook.operators.joins import lookup, mark_stored, with_true_size
 from rollbook.operators.ordering import assign_ids, next_id
 from rollbook.plans.registration import gate
 from rollbook.plans.registration.audit import PAYLOAD, audit_columns
@@ -161,6 +161,7 @@ def _judge_edits(tables: TableMap, *ops: str) -> DataFrame:
         .groupBy("registration_id")
         .agg(F.min(F.when(is_delete, F.col("change_id"))).alias("first_delete"))
     )
+    named = with_true_size(named, tables["registration"])
     examined = (
         lookup(tables["exam_results"], named.where("first_delete IS NOT NULL"), "registration_id", "left_semi")
         .groupBy("registration_id")

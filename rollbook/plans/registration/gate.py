@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.labels import first_label
 from rollbook.operators.constraints import is_dangling, with_error
-from rollbook.operators.joins import keyed, lookup, mark_stored, matching
+from rollbook.operators.joins import keyed, lookup, mark_stored, matching, with_true_size
 from rollbook.plans.results import passed_courses
 from rollbook.sources.tables import TableMap
 
@@ -38,7 +38,7 @@ def passed_prerequisites(tables: TableMap) -> DataFrame:
     """The passes that the requests in the feed depend on, which are few among all passes."""
     requests = tables["register_changes"].where("op = 'INSERT'")
     attempts = prerequisite_attempts(requests, tables["course"], tables["registration"])
-    return passed_courses(attempts, tables["exam_results"])
+    return passed_courses(with_true_size(attempts, tables["exam_results"]), tables["exam_results"])
 
 
 def with_verdict(requests: DataFrame, course: DataFrame, passed: DataFrame) -> DataFrame:

@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.grades import is_pass
 from rollbook.functions.text import empty_as_null
-from rollbook.operators.joins import keyed, lookup
+from rollbook.operators.joins import keyed, lookup, with_true_size
 from rollbook.plans.reports import layout
 from rollbook.plans.results import complete, registered_results
 
 
 def course_report(exam_results: DataFrame, registration: DataFrame, course_id: int | None = None) -> DataFrame:
     """Each result with its student and course: those of one course, or of all."""
-    wanted = F.col("course_id").isNotNull() if course_id is None else F.col("course_id") == course_id
-    return registered_results(exam_results, registration.where(wanted)).select(
+    if course_id is None:
+        registration = registration.where("course_id IS NOT NULL")
+    else:
+        registration = with_true_size(registration.where(F.col("course_id") == course_id), exam_results)
+    return registered_results(exam_results, registration).select(
         "course_id", F.col("id").alias("result_id"), "student_id", "score", "grade", "status"
     )
 

@@ -31,8 +31,7 @@ CORRECTION_TABLES = {
 def correct_scores(exam_results: DataFrame, batch: MicroBatch) -> Outputs:
     """Take in a micro-batch of updates. One that is delivered again only repeats what is known."""
     kept, failed_before = batch.tables["candidate_updates"], batch.tables["failed_batches"]
-    named = matching(exam_results, batch.rows.selectExpr("result_id AS id"))
-    checked = corrections.check_updates(batch.rows, named, "score AS old_score")
+    checked = corrections.check_updates(batch.rows, exam_results, "score AS old_score")
     checked = materialize(checked.join(failed_before, "batch_id", "left_anti"))
     failed_now = corrections.failed_batches(checked)
     arrived = corrections.committed_updates(checked).select(kept.columns)

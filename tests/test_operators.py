@@ -210,6 +210,14 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark):
         assert not is_split(rows.join(table, "key", "left"))
 
 
+def test_a_large_table_is_not_shuffled_for_a_few_keys_that_look_like_many(spark, capsys):
+    few = spark.range(5_000_000).where("id % 1000000 = 0")
+    found = matching(spark.range(3_000_000), few)
+    found.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert rows_of(found) == [(0,), (1_000_000,), (2_000_000,)]
+
+
 def test_null_keys_match_nothing(spark):
     rows = frame(spark, [(1,), (2,), (None,)], "key int")
     keys = frame(spark, [(1,), (None,)], "key int")

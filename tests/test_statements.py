@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from rollbook.jobs import JOBS
+from rollbook.operators import joins
 from tests.support import STATEMENTS, assert_same_table, duck, settings, write_exports
 
 # Far from a laptop's: no broadcast, no merging of small partitions, and a zone whose clocks change.
@@ -44,7 +45,8 @@ class TestOddRecords:
     @pytest.fixture(scope="class")
     @staticmethod
     def results(spark, odd, request):
-        with settings(spark, CLUSTER_LIKE):
+        with settings(spark, CLUSTER_LIKE), pytest.MonkeyPatch.context() as patch:
+            patch.setattr(joins, "SMALL_BYTES", 0)
             return run_all(spark, odd, request)
 
     @pytest.mark.parametrize("name", sorted(STATEMENTS))
