@@ -56,7 +56,7 @@ def with_true_size(rows: DataFrame, partner: DataFrame) -> DataFrame:
     Spark expects no filter or join to make a table smaller, and by the time that it sees how few the rows are,
     the partner's shuffle is under way. A written table has a known size, and is broadcast only if that is small.
     """
-    if all(_estimated_bytes(side) > SMALL_BYTES for side in (partner, rows)):
+    if all(estimated_bytes(side) > SMALL_BYTES for side in (partner, rows)):
         return materialize(rows)
     return rows
 
@@ -76,7 +76,8 @@ def count_by(rows: DataFrame, key: str, name: str) -> DataFrame:
     return rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(name))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the optimizer expects ``rows`` to have."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 

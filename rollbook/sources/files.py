@@ -35,11 +35,14 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file under a hidden name and rename it, so that nobody sees a part of it."""
         draft = SharedPath(self._spark, f"{self._path.getParent().toString()}/.{uuid4().hex}")._path
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
@@ -53,6 +56,18 @@ class TemporaryFolder(SharedPath):
         super().__init__(spark, f"{parent}/rollbook-{uuid4().hex}")
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+        self._handed_out: set[str] = set()
+
+    def new_path(self, label: str) -> str:
+        """An unused path in this folder."""
+        path = f"{self}/{label}-{uuid4().hex}"
+        self._handed_out.add(path)
+        return path
+
+    def discard_path(self, path: str) -> None:
+        """Remove what was written to a path from ``new_path``. Any other path is a ``KeyError``."""
+        self._handed_out.remove(path)
+        self._fs.delete(SharedPath(self._spark, path)._path, True)
 
     def discard(self) -> None:
         self._fs.delete(self._path, True)

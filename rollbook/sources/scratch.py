@@ -4,23 +4,34 @@ Nothing here lives on an executor, so losing one costs only the tasks that it wa
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import Any
-from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from rollbook.session import temporary_defaults
 from rollbook.sources.files import TemporaryFolder
 
+# Nothing reads the shuffles behind a table again once it is written, so they need not wait for garbage collection.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_written: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
 _application_folders: dict[str, TemporaryFolder] = {}
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach. It lasts until the application or ``scratch_scope`` ends."""
-    return f"{_scoped_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+    return _current_folder(spark).new_path(label)
+
+
+def application_path(spark: SparkSession, label: str) -> str:
+    """A ``scratch_path`` that outlasts any scope."""
+    return _application_folder(spark).new_path(label)
 
 
 @contextmanager
@@ -35,16 +46,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, for data that several steps read.
 
     A written table, unlike ``checkpoint()``, tells the optimizer its true size, and lets each
-    reader skip the columns and rows that it does not need.
+    reader skip the columns and rows that it does not need. ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _current_folder(spark)
+    path = folder.new_path("table")
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").options(**options or {})
+    with temporary_defaults(spark, _DROP_SHUFFLES):
+        writer.parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _written[table] = folder, path
+    return table
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -54,6 +70,14 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return written, observation.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove results of ``materialize`` that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if table in _written:
+            folder, path = _written.pop(table)
+            folder.discard_path(path)
+
+
 def _checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -61,8 +85,11 @@ def _checkpoint_dir(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
+
+
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scoped_folder.get() or _application_folder(spark)
 
 
 def _application_folder(spark: SparkSession) -> TemporaryFolder:

@@ -89,16 +89,7 @@ class Tables(TableMap):
     def verify(self, name: str, exact_types: bool = True) -> None:
         """Fail unless a table's files have all its declared columns. A folder without files is an empty table."""
         for path in self.paths(name):
-            try:
-                found = dict(self.spark.read.parquet(path).dtypes)
-            except AnalysisException as error:
-                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                    raise
-                continue
-            for column in DECLARED[name].schema:
-                declared, actual = column.dataType.simpleString(), found.get(column.name)
-                if actual is None or (exact_types and actual != declared):
-                    raise SchemaMismatch(f"{path}: {column.name} should be {declared} but is {actual or 'missing'}")
+            verify_columns(self.spark, path, DECLARED[name].schema, exact_types)
 
     def create_views(self, *names: str) -> None:
         """Make tables available to SQL under their own names."""
@@ -120,6 +111,20 @@ def open_tables(spark: SparkSession, folder: str, version: int | None = None) ->
     return load_version(spark, folder, names[-1]) if names else Tables(spark, str(SharedPath(spark, folder)), {})
 
 
+def verify_columns(spark: SparkSession, path: str, schema: StructType, exact_types: bool) -> None:
+    """Fail unless the files at ``path`` have all columns of ``schema``, which a scan would fill with nulls."""
+    try:
+        found = dict(spark.read.parquet(path).dtypes)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return
+    for column in schema:
+        declared, actual = column.dataType.simpleString(), found.get(column.name)
+        if actual is None or (exact_types and actual != declared):
+            raise SchemaMismatch(f"{path}: {column.name} should be {declared} but is {actual or 'missing'}")
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, in a form that the optimizer knows to be empty."""
     return spark.range(1).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema)).limit(0)
