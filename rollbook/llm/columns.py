@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_LAST_ID = 2**63 - 1
 _SUMS_PER_CHUNK = 256
 
 
@@ -19,15 +18,9 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(_WORD), 0)
 
 
-def document_key() -> list[Column]:
-    """``doc_id`` and ``edition``, by which a result finds its row again even if ids are null or repeated.
-
-    A null id becomes the highest of all. The edition tells different texts with one id apart.
-    """
-    return [
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("doc_id"),
-        F.hash("text").alias("edition"),
-    ]
+def edition() -> Column:
+    """Tells different texts with the same id apart, so that a result finds its row again even if ids repeat."""
+    return F.hash("text").alias("edition")
 
 
 def in_fold(fold: int, folds: int) -> Column:

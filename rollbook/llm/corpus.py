@@ -10,6 +10,7 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
     "benchmark": "item_id bigint, text string",
 }
+DOCUMENT_COLUMNS = [column.split()[0] for column in SCHEMAS["documents"].split(",")]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

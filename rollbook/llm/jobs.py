@@ -5,13 +5,21 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm import language_model, packing, secret_scan
+from rollbook.llm import (
+    decontamination,
+    language_id,
+    language_model,
+    line_dedup,
+    ngram_join,
+    packing,
+    personal_data,
+    secret_scan,
+    site_templates,
+)
 from rollbook.llm.columns import in_fold, span_list
 from rollbook.llm.corpus import read_table
-from rollbook.llm.tokenizing import WordEncoder, vocabulary_file
-
-TRAINING_TOKENIZER = "word_bpe_49k.json"
-END_OF_DOCUMENT = 2
+from rollbook.llm.personal_data_examples import example_table
+from rollbook.llm.vocabularies import END_OF_DOCUMENT, language_pieces, training_encoder
 
 
 def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -21,19 +29,56 @@ def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens, and list each piece with a checksum of its ids."""
-    encoder = WordEncoder(vocabulary_file(TRAINING_TOKENIZER, tokenizer_dir))
-    pieces = packing.pack_documents(read_table(spark, input_dir, "documents"), encoder, END_OF_DOCUMENT)
+    docs = read_table(spark, input_dir, "documents")
+    pieces = packing.pack_documents(docs, training_encoder(tokenizer_dir), END_OF_DOCUMENT)
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "cost"
     )
 
 
+def near_duplicate_components(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Group the documents whose three-word shingles agree to 90%, directly or through others."""
+    return ngram_join.near_duplicate_groups(read_table(spark, input_dir, "documents"), words=3, similarity=0.9)
+
+
+def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Return every document without the lines that resemble an earlier line of the corpus."""
+    docs = line_dedup.remove_repeated_lines(read_table(spark, input_dir, "documents"))
+    return docs.select("doc_id", "text", "n_lines", F.size("removed_lines").alias("n_removed"), "removed_lines")
+
+
+def predicted_languages(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Predict the language of every document, after learning from the labels of all but a quarter of them."""
+    docs = read_table(spark, input_dir, "documents").withColumn("held_out", in_fold(2, 4))
+    model = language_id.train_identifier(docs.where("NOT held_out"), language_pieces(tokenizer_dir))
+    return language_id.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List each document that holds a benchmark item, with how much of its question and answer it repeats."""
+    items = decontamination.split_items(read_table(spark, input_dir, "benchmark"))
+    return decontamination.find_leaks(read_table(spark, input_dir, "documents"), items)
+
+
 def secret_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """List where each document holds secrets, with counts and a digest of those that the fixed rules find."""
     found = secret_scan.find_secrets(read_table(spark, input_dir, "documents"))
     return _span_report(found, F.filter("spans", lambda span: span.kind != secret_scan.RANDOM), secret_scan.RULES)
 
 
+def personal_data_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List where each document holds personal data, with counts and a digest of what the fixed rules find."""
+    tagger = personal_data.train_tagger(example_table(spark))
+    found = personal_data.find_personal_data(read_table(spark, input_dir, "documents"), tagger)
+    return _span_report(found, F.filter("spans", lambda span: span.by_rule), personal_data.KINDS)
+
+
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Extract the main text of every web page, without the template of its site."""
+    pages = site_templates.extract_main_text(read_table(spark, input_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "n_template_subtrees")
+
+
 def _span_report(found: DataFrame, ruled: Column, kinds: Iterable[str]) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(ruled, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")

@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 import rollbook
 from rollbook.llm.arrays import slices_within
@@ -49,16 +51,22 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def text_function(
-    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str, block_bytes: int = BLOCK_BYTES
-) -> Callable[[Column | str], Column]:
-    """A column function that hands ``compute`` a block of texts at a time, and expects one value for each."""
+    spark: SparkSession, compute: Callable[..., pa.Array | list], result_type: str
+) -> Callable[..., Column]:
+    """A column function that hands ``compute`` a block of texts at a time, and expects one value for each.
+
+    Further columns are cut alike. The function is marked as not deterministic only to keep Spark from running it
+    twice, once in a filter and once more for the rows that pass.
+    """
     ship_package(spark)
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)
-    def in_blocks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slices_within(_weights(texts), block_bytes)])
+    def in_blocks(*columns: pa.Array) -> pa.Array:
+        parts = slices_within(_weights(columns[0]), BLOCK_BYTES)
+        return pa.concat_arrays([pa.array(compute(*(each[part] for each in columns)), arrow_type) for part in parts])
 
-    return in_blocks
+    return in_blocks.asNondeterministic()
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

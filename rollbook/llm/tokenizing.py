@@ -1,6 +1,5 @@
 """Turning texts into token ids with a public tokenizer file."""
 
-import os
 from itertools import chain
 from pathlib import Path
 
@@ -18,14 +17,6 @@ _BYTES_PER_CALL = 2000
 _MARK = "~"
 
 
-def vocabulary_file(name: str, folder: str | None = None) -> Path:
-    """A tokenizer's file in ``folder``, by default the one that ``TOKENIZER_DIR`` names. Only the driver reads it."""
-    folder = folder or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise ValueError(f"Pass the folder that holds {name}, or set TOKENIZER_DIR.")
-    return Path(folder) / name
-
-
 class TextEncoder:
     """Encodes each text whole, which is right for any tokenizer."""
 
