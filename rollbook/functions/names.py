@@ -6,11 +6,28 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Unicode composes a Hangul syllable by arithmetic, from a leading consonant, a vowel and perhaps a trailing consonant.
+_SYLLABLE_BASE, _LEAD_BASE, _VOWEL_BASE, _TRAIL_BASE = 0xAC00, 0x1100, 0x1161, 0x11A7
+_VOWELS, _TRAILS = 21, 28
+_LEAD_AND_VOWEL, _TRAIL = r"[\x{1100}-\x{1112}][\x{1161}-\x{1175}]", r"[\x{11A8}-\x{11C2}]"
+
 
 def name_words(name: Column) -> Column:
-    """A name's words in lower case, without accents or punctuation and one space apart, in any script."""
-    letters = F.regexp_replace(F.translate(name, *_letter_forms()), r"[\p{Mn}\p{Cf}'’]", "")
-    return F.trim(F.regexp_replace(letters, r"[^\p{L}\p{M}\p{N}]+", " "))
+    """A name's words in lower case, without accents or punctuation and one space apart, in any script.
+
+    Letters that stand for several, such as ``ß`` and ``ﬁ``, are spelled out, and Hangul is composed.
+    """
+    single, several = _letter_forms()
+    letters = F.translate(name, "".join(single), "".join(single.values()))
+    spellings = F.str_to_map(F.lit(";".join(map(":".join, several.items()))), F.lit(";"), F.lit(":"))
+
+    def spell(unit: Column) -> Column:
+        return F.coalesce(F.when(F.length(unit) > 1, _syllable(unit)), F.try_element_at(spellings, unit), unit)
+
+    units = F.regexp_extract_all(letters, F.lit(f"(?s){_LEAD_AND_VOWEL}{_TRAIL}?|."), 0)
+    is_plain = F.octet_length(name) == F.length(name)
+    letters = F.when(is_plain, letters).otherwise(F.array_join(F.transform(units, spell), ""))
+    return F.trim(F.regexp_replace(F.regexp_replace(letters, r"[\p{Mn}\p{Cf}'’]", ""), r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
 def sorted_words(words: Column) -> Column:
@@ -29,13 +46,19 @@ def is_one_typo(left: Column, right: Column, place: Column) -> Column:
     return (left != right) & ((F.levenshtein(left, right, 1) == 1) | (swapped == right))
 
 
+def _syllable(letters: Column) -> Column:
+    lead, vowel, trail = (F.ascii(F.substring(letters, place, 1)) for place in (1, 2, 3))
+    number = ((lead - _LEAD_BASE) * _VOWELS + vowel - _VOWEL_BASE) * _TRAILS + F.greatest(trail - _TRAIL_BASE, F.lit(0))
+    return F.decode(F.unhex(F.hex(number + _SYLLABLE_BASE)), "UTF-16BE")
+
+
 @cache
-def _letter_forms() -> tuple[str, str]:
-    """Every letter that Unicode knows as a capital, accented or variant form of one other letter, and that letter."""
-    forms = {}
+def _letter_forms() -> tuple[dict[str, str], dict[str, str]]:
+    """Every letter that Unicode knows as a capital, accented or variant form of one other letter, or of several."""
+    single, several = {}, {}
     for letter in filter(str.isalpha, map(chr, range(0x10000))):
-        parts = unicodedata.normalize("NFKD", letter).casefold()
-        base = "".join(part for part in parts if unicodedata.category(part) != "Mn")
-        if len(base) == 1 and base != letter and ord(base) < 0x10000:
-            forms[letter] = base
-    return "".join(forms), "".join(forms.values())
+        parts = unicodedata.normalize("NFKD", unicodedata.normalize("NFKD", letter).casefold())
+        base = unicodedata.normalize("NFC", "".join(part for part in parts if unicodedata.category(part) != "Mn"))
+        if base and base != letter:
+            (single if len(base) == 1 and ord(base) < 0x10000 else several)[letter] = base
+    return single, several

@@ -1,10 +1,10 @@
-"""Looking for uploaded students among the stored ones."""
+"""Looking for people among the stored students, by name."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.names import is_one_typo, name_words, sorted_words, typo_key
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import keyed, lookup
 from rollbook.plans.intake.lines import targets, uploaded
 from rollbook.sources.schemas import STUDENT
 from rollbook.sources.scratch import materialize, materialize_measured
@@ -12,9 +12,6 @@ from rollbook.sources.scratch import materialize, materialize_measured
 # How two spellings of a name can differ, from the most to the least certain match.
 DIFFERENCES = ("FORMATTING", "WORD_ORDER", "TYPO")
 
-# In a shorter name, one different letter is more likely another name than a slip.
-MIN_LENGTH_FOR_TYPO = 8
-
 
 def exact_matches(intake_rows: DataFrame, student: DataFrame) -> DataFrame:
     """For each uploaded student, how many stored ones have exactly their name, and the first of those."""
@@ -34,13 +31,51 @@ def exact_matches(intake_rows: DataFrame, student: DataFrame) -> DataFrame:
     )
 
 
+def commonest_name(student: DataFrame) -> str | None:
+    """The name that most students bear; among tied ones, that of the lowest id."""
+    bearers = student.where("name <> ''").groupBy("name").agg(F.count("*").alias("students"), F.min("id").alias("id"))
+    commonest = bearers.orderBy(F.desc("students"), "id").first()
+    return commonest["name"] if commonest else None
+
+
+def applicants_on_file(applications: DataFrame, student: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each application once, with the likeliest student who is on file under that name or one like it, if any.
+
+    The smallest difference wins, then a student's own name over an alias, then the lowest id.
+    """
+    new = _with_words(applications.dropDuplicates(["line_id"]))
+    known = lookup(aliases, keyed(student, "student_id"), "student_id", "left_semi")
+    names = student.selectExpr("false AS is_alias", "id AS student_id", "name AS stored_name").union(
+        known.selectExpr("true", "student_id", "name")
+    )
+    groups, stored = materialize_measured(
+        names.groupBy(name_words(F.col("stored_name")).alias("stored_words")).agg(
+            F.min(F.struct(*names.columns)).alias("first"), F.count_distinct("student_id").alias("namesake_count")
+        ),
+        longest=F.zeroifnull(F.max(F.length("stored_words"))),
+    )
+    best = (
+        _alike(new.where("words <> ''").select("words").distinct(), groups, stored["longest"])
+        .groupBy("words")
+        .agg(F.min(F.struct("rank", "first", "similarity", "namesake_count")).alias("best"))
+    )
+    return lookup(new, best, "words").select(
+        "line_id",
+        "name",
+        *(f"best.first.{name}" for name in ("student_id", "stored_name", "is_alias")),
+        F.get(F.lit(list(DIFFERENCES)), "best.rank").alias("difference"),
+        "best.similarity",
+        "best.namesake_count",
+    )
+
+
 def probable_duplicates(intake_rows: DataFrame, student: DataFrame) -> DataFrame:
     """For each uploaded student whose name is stored under another spelling, the likeliest stored student.
 
     Everything is matched between distinct names and only then joined to the lines, so the work does not
     grow with the square of the people who share a name.
     """
-    new = materialize(_uploaded_names(intake_rows).withColumn("words", name_words(F.col("name")))).where("words <> ''")
+    new = _with_words(_uploaded_names(intake_rows)).where("words <> ''")
     spellings, stored = materialize_measured(
         student.groupBy("name")
         .agg(F.count("*").alias("students"), F.min("id").alias("student_id"))
@@ -57,7 +92,7 @@ def probable_duplicates(intake_rows: DataFrame, student: DataFrame) -> DataFrame
         .where("place <= 2")
         .selectExpr("words AS stored_words", "name AS stored_name", "student_id", "place")
     )
-    other = F.when(F.col("stored_name") != F.col("name"), F.struct("rank", "student_id", "stored_name"))
+    other = F.when(F.col("stored_name") != F.col("name"), F.struct("rank", "student_id", "stored_name", "similarity"))
     matches = (
         lookup(names, alike.join(leaders, "stored_words"), "words", "inner")
         .groupBy("name")
@@ -74,23 +109,33 @@ def probable_duplicates(intake_rows: DataFrame, student: DataFrame) -> DataFrame
         F.get(F.lit(list(DIFFERENCES)), "best.rank").alias("difference"),
         (F.col("students") - F.col("same_spelling_count")).alias("candidate_count"),
         "same_spelling_count",
+        "best.similarity",
     )
 
 
 def _alike(new: DataFrame, stored: DataFrame, longest_stored: int) -> DataFrame:
-    """Pairs of ``words`` and ``stored_words``, with the ``rank`` of their difference in ``DIFFERENCES``."""
+    """Pairs of ``words`` and ``stored_words``, with the ``rank`` of their difference in ``DIFFERENCES``.
+
+    Their ``similarity`` is the share of the longer name that needs no correction. One slip says less about a short
+    name, which therefore scores lower, and names with nothing in common are no pair.
+    """
     words, stored_words = F.col("words"), F.col("stored_words")
     rank = F.when(words == stored_words, DIFFERENCES.index("FORMATTING")).otherwise(DIFFERENCES.index("WORD_ORDER"))
     same_words = new.join(stored, sorted_words(words) == sorted_words(stored_words)).withColumn("rank", rank)
     # The names under one key are at most one for each letter of the alphabet and place in the name.
     typos = (
-        _with_typo_keys(new.where(F.length(words).between(MIN_LENGTH_FOR_TYPO, longest_stored + 1)), words)
+        _with_typo_keys(new.where(F.length(words) <= longest_stored + 1), words)
         .join(_with_typo_keys(stored, stored_words).drop("place"), "key")
         .where(is_one_typo(words, stored_words, F.col("place")) & (sorted_words(words) != sorted_words(stored_words)))
         .select(*new.columns, *stored.columns, F.lit(DIFFERENCES.index("TYPO")).alias("rank"))
         .distinct()
     )
-    return same_words.unionByName(typos)
+    typos = typos.withColumn("similarity", 1 - 1 / F.greatest(F.length(words), F.length(stored_words)))
+    return same_words.withColumn("similarity", F.lit(1.0)).unionByName(typos.where("similarity > 0"))
+
+
+def _with_words(lines: DataFrame) -> DataFrame:
+    return materialize(lines.withColumn("words", name_words(F.col("name"))))
 
 
 def _with_typo_keys(names: DataFrame, words: Column) -> DataFrame:
