@@ -39,14 +39,15 @@ def recommend_courses(spark: SparkSession, input_dir: str, count: int = 5, hold_
 
 
 def plan_exam_timetable(
-    spark: SparkSession, input_dir: str, sweeps: int = 7, not_before: datetime | None = None
+    spark: SparkSession, input_dir: str, tolerance: float = 0.02, patience: int = 5, not_before: datetime | None = None
 ) -> DataFrame:
     """Propose exam dates under which few students have two exams on one day.
 
     Returns every exam with a proposed date in its own exam period, and the number of its students who
-    have another exam on the same day before and after. More ``sweeps`` give a better plan, and
-    ``not_before`` leaves out the exams that have been held by then.
+    have another exam on the same day before and after. A period is searched until ``patience`` sweeps in a row
+    have removed no more than ``tolerance`` of its clashes. ``not_before`` leaves out the exams held by then.
     """
     tables = open_tables(spark, input_dir)
     exam = tables["exam"].where(F.col("exam_date") >= timestamp(not_before)) if not_before else tables["exam"]
-    return timetable.plan_timetable(exam, tables["registration"], tables["course"], sweeps)
+    until = timetable.Convergence(tolerance, patience)
+    return timetable.plan_timetable(exam, tables["registration"], tables["course"], until)

@@ -5,7 +5,9 @@ same free day, so a paper moves only by chance, the more likely the more it woul
 load balancing (Berenbrink and others, SODA 2006). The chances are hashes, so every run gives the same plan.
 """
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 import pyarrow as pa
@@ -15,11 +17,13 @@ from pyspark.sql import functions as F
 from rollbook.operators.changes import union_all
 from rollbook.operators.joins import lookup
 from rollbook.plans.results import enrolments
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize, release
 
-# An exam period ends at a break longer than this, or when it has this many exam days.
+# An exam period ends at a break longer than this.
 LONGEST_BREAK = timedelta(days=7)
-MAX_PERIOD_DAYS = 30
+
+# A period's slots are held as bit masks, one for each ``word`` of this many.
+SLOTS_PER_WORD = 30
 
 # The chance that a paper moves if that would free all of its clashing students.
 MOVE_CHANCE = 0.7
@@ -30,11 +34,27 @@ OFFERING = ["course_id", "period"]
 DIARY = ["student_id", "period"]
 
 
-def plan_timetable(exam: DataFrame, registration: DataFrame, course: DataFrame, sweeps: int) -> DataFrame:
+@dataclass(frozen=True)
+class Convergence:
+    """A search ends without clashes, or once ``patience`` sweeps have removed at most ``tolerance`` of them."""
+
+    tolerance: float
+    patience: int
+
+    def __post_init__(self) -> None:
+        if self.tolerance < 0 or self.patience < 1:
+            raise ValueError("The search needs a tolerance of at least 0 and a patience of at least 1.")
+
+    def reached(self, totals: Sequence[int]) -> bool:
+        earlier = totals[: -self.patience]
+        return min(totals) == 0 or (len(earlier) > 0 and min(totals) >= (1 - self.tolerance) * min(earlier))
+
+
+def plan_timetable(exam: DataFrame, registration: DataFrame, course: DataFrame, until: Convergence) -> DataFrame:
     """Each exam with a ``proposed_date``, and how many of its students have another exam that day, now and then.
 
     An exam keeps its time of day, and moves only to days on which its period has exams already. Each period
-    gets the best of its plans over all ``sweeps``, which is never worse than its present timetable.
+    gets the best of its plans over all sweeps, which is never worse than its present timetable.
     """
     calendar, day_count = _calendar(exam)
     papers = materialize(
@@ -46,10 +66,10 @@ def plan_timetable(exam: DataFrame, registration: DataFrame, course: DataFrame,
     # With each student's sittings side by side, every sweep sums them up before it shuffles.
     sittings = materialize(sittings.repartitionByRange(*DIARY, "course_id"))
 
-    chosen = (
-        _best_plan(_search(papers, sittings, day_count, sweeps))
-        .join(calendar.selectExpr("period", "slot", "day AS proposed_day"), ["period", "slot"])
-        .join(papers.select("paper_id", "day", *PAPER), "paper_id")
+    best = _search(papers, sittings, day_count, until)
+    release(sittings)
+    chosen = best.join(calendar.selectExpr("period", "slot", "day AS proposed_day"), ["period", "slot"]).join(
+        papers.select("paper_id", "day", *PAPER), "paper_id"
     )
     shift = F.make_dt_interval(F.zeroifnull(F.datediff("proposed_day", "day")))
     return (
@@ -74,7 +94,7 @@ def _calendar(exam: DataFrame) -> tuple[DataFrame, int]:
     """
     periods: list[list[date]] = []
     for (day,) in sorted(exam.select(F.col("exam_date").cast("date")).distinct().collect()):
-        if not periods or day - periods[-1][-1] > LONGEST_BREAK or len(periods[-1]) == MAX_PERIOD_DAYS:
+        if not periods or day - periods[-1][-1] > LONGEST_BREAK:
             periods.append([])
         periods[-1].append(day)
     slots = [
@@ -86,56 +106,78 @@ def _calendar(exam: DataFrame) -> tuple[DataFrame, int]:
     return exam.sparkSession.createDataFrame(pa.Table.from_pylist(slots, schema)), max(map(len, periods), default=1)
 
 
-def _search(papers: DataFrame, sittings: DataFrame, day_count: int, sweeps: int) -> DataFrame:
-    """Each paper's ``slot`` and ``clashing`` students after each ``sweep``. Sweep 0 is the present timetable."""
-    plan, plans = papers.select("paper_id", *OFFERING, "slot", "slot_count", F.lit(0).alias("sweep")), []
-    offer = _offer()
-    next_slot = F.when(_chance(F.lit(-1)) < MOVE_CHANCE * F.col("offer.gain"), F.col("offer.slot"))
-    move = {"slot": next_slot.otherwise(F.col("slot")), "sweep": F.col("sweep") + 1}
-    for _ in range(sweeps + 1):
-        rated = _with_clashes(plan, sittings, day_count)
-        plans.append(materialize(rated.select(*plan.columns, F.get("clashes", "slot").alias("clashing"), offer)))
-        plan = plans[-1].withColumns(move).select(plan.columns)
-    return union_all(plans)
-
-
-def _best_plan(plans: DataFrame) -> DataFrame:
-    """Each paper's place in the best sweep of its period, with its clashing students then and at the start."""
-    best_sweeps = (
-        plans.groupBy("period", "sweep")
-        .agg(F.sum("clashing").alias("clashing"))
-        .groupBy("period")
-        .agg(F.min(F.struct("clashing", "sweep"))["sweep"].alias("sweep"))
-    )
-    return (
-        lookup(plans, best_sweeps, ["period", "sweep"], "left_semi")
-        .selectExpr("paper_id", "period", "slot", "clashing AS clashing_students_after")
-        .join(plans.where("sweep = 0").selectExpr("paper_id", "clashing AS clashing_students_before"), "paper_id")
-    )
-
-
-def _with_clashes(plan: DataFrame, sittings: DataFrame, day_count: int) -> DataFrame:
-    """Add ``clashes``: for each slot, how many of the paper's students have another paper in it.
+def _search(papers: DataFrame, sittings: DataFrame, day_count: int, until: Convergence) -> DataFrame:
+    """Each paper's ``slot`` in the best sweep of its period, with its clashing students then and in sweep 0.
 
-    The slots of a course or a student are two bit masks: those that are ``busy``, and those that are
-    ``doubled``. The work is thus linear in the enrolments, and no two papers are ever paired.
+    Only one total for each period leaves the executors, and only the latest sweep is kept.
     """
-    slots = range(day_count)
-    offerings = plan.groupBy(OFFERING).agg(*_overlay("shiftleft(1, slot)", slots))
-    diaries = materialize(lookup(sittings, offerings, OFFERING).groupBy(DIARY).agg(*_overlay("busy", slots)))
+    records = "0L AS at_first", "0L AS at_best", "slot AS best_slot"
+    plan = papers.selectExpr("paper_id", *OFFERING, "slot", "slot_count", "0 AS sweep", *records)
+    moves = _chance(F.lit(-1)) < MOVE_CHANCE * F.col("offer.gain")
+    totals: dict[int, list[int]] = defaultdict(list)
+    settled, spent = [], plan
+    while True:
+        rated = _rate(plan, sittings, range(min(day_count, SLOTS_PER_WORD)))
+        release(spent)
+        now = dict(rated.groupBy("period").sum("clashing").collect())
+        improved = F.col("period").isin([period for period in now if all(now[period] < old for old in totals[period])])
+        for period, total in now.items():
+            totals[period].append(total)
+        searching = [period for period in now if not until.reached(totals[period])]
+
+        plan = rated.withColumns(
+            {
+                "at_first": F.when(F.col("sweep") == 0, F.col("clashing")).otherwise(F.col("at_first")),
+                "at_best": F.when(improved, F.col("clashing")).otherwise(F.col("at_best")),
+                "best_slot": F.when(improved, F.col("slot")).otherwise(F.col("best_slot")),
+                "slot": F.when(moves, F.col("offer.slot")).otherwise(F.col("slot")),
+                "sweep": F.col("sweep") + 1,
+            }
+        ).select(plan.columns)
+        goes_on = F.col("period").isin(searching)
+        if not searching:
+            return union_all([*settled, plan]).selectExpr(
+                "paper_id",
+                "period",
+                "best_slot AS slot",
+                "at_first AS clashing_students_before",
+                "at_best AS clashing_students_after",
+            )
+        if len(searching) < len(now):
+            settled.append(materialize(plan.where(~goes_on)))
+            plan, sittings = plan.where(goes_on), sittings.where(goes_on)
+        spent = rated
+
+
+def _rate(plan: DataFrame, sittings: DataFrame, bits: range) -> DataFrame:
+    """Write the plan with each paper's ``clashing`` students, who have another paper in its slot, and an ``offer``.
+
+    The slots of a course or a student are bit masks: those that are ``busy``, and those that are ``doubled``.
+    The work is thus linear in the enrolments, and no two papers are ever paired.
+    """
+    placed = plan.selectExpr("*", f"int(slot DIV {SLOTS_PER_WORD}) AS word", f"slot % {SLOTS_PER_WORD} AS bit")
+    offerings = placed.groupBy(*OFFERING, "word").agg(*_overlay("shiftleft(1, bit)", bits))
+    diaries = materialize(lookup(sittings, offerings, OFFERING).groupBy(*DIARY, "word").agg(*_overlay("busy", bits)))
     students = (
         sittings.join(diaries, DIARY)
+        .groupBy(*OFFERING, "word")
+        .agg(F.struct(*(_array(_slot_counts(mask, bits)).alias(mask) for mask in ("busy", "doubled"))).alias("counts"))
         .groupBy(OFFERING)
-        .agg(*(_array(_slot_counts(mask, slots)).alias(f"{mask}_students") for mask in ("busy", "doubled")))
-    )
-    # In a slot with another paper of the same course, all students are busy anyway. But in the paper's own
-    # slot they are busy with the paper itself, so unless it has company there, only the doubled ones clash.
-    clashes = (
-        f"coalesce(if(slot = {slot} AND getbit(doubled, slot) = 0, doubled_students[slot], busy_students[{slot}]), 0)"
-        for slot in slots
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "counts"))).alias("students"))
     )
-    rated = lookup(lookup(plan, offerings, OFFERING), students, OFFERING)
-    return rated.select(*plan.columns, _array(clashes).alias("clashes"))
+
+    def clashes_in(slot: Column) -> Column:
+        # In a slot with another paper of the same course, all students are busy anyway. But in the paper's own
+        # slot they are busy with the paper itself, so unless it has company there, only the doubled ones clash.
+        alone_there = (slot == F.col("slot")) & (F.getbit("doubled", "bit") == 0)
+        counts, bit = F.try_element_at("students", (slot / SLOTS_PER_WORD).cast("int")), slot % SLOTS_PER_WORD
+        return F.coalesce(F.when(alone_there, counts.doubled[bit]).otherwise(counts.busy[bit]), F.lit(0))
+
+    clashes = F.transform(F.sequence(F.lit(0), F.col("slot_count") - 1), clashes_in)
+    rated = lookup(lookup(placed, offerings, [*OFFERING, "word"]), students, OFFERING).withColumn("clashes", clashes)
+    rated = materialize(rated.select(*plan.columns, F.get("clashes", "slot").alias("clashing"), _offer()))
+    release(diaries)
+    return rated
 
 
 def _slot_counts(mask: str, slots: range) -> list[str]:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 import rollbook
 from rollbook.sources.schemas import DECLARED
+from rollbook.sources.scratch import scratch_path
 from rollbook.sources.tables import Tables
 
 # The DuckDB statement of each job's result, by job name.
@@ -49,6 +50,11 @@ def printed(tables: Tables, name: str) -> list[str]:
     return [line for part in sorted(folder.glob("part-*")) for line in part.read_text("utf-8").split("\n")[:-1]]
 
 
+def scratch_tables(spark: SparkSession) -> list[Path]:
+    """The intermediate tables that exist in the present scratch scope."""
+    return list(Path(urlparse(scratch_path(spark, "unused")).path).parent.iterdir())
+
+
 def duck(folder: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over a folder of exports."""
     with duckdb.connect() as connection:

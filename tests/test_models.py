@@ -2,13 +2,15 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 
 from rollbook.plans.models import jobs, recommendation
-from tests.support import duck, rows_of, write_exports
+from rollbook.plans.models.timetable import Convergence
+from rollbook.sources.scratch import scratch_scope
+from tests.support import duck, rows_of, scratch_tables, write_exports
 
 LABELLED = """
     SELECT registration.id, student_id, course_id, count(*) FILTER (status = 'PASS') = 0 AS failed
@@ -181,10 +183,10 @@ def clashing_students(folder: str, exams: list[dict], date: str) -> list[int]:
     return [sum(load[student, exam[date].date()] > 1 for student in students[exam["course_id"]]) for exam in exams]
 
 
-@pytest.mark.parametrize(("folder", "sweeps", "most"), [("sample", 7, 0.75), ("odd", 2, 1.0)])
-def test_the_timetable_has_the_fewer_clashes_that_it_claims(spark, request, folder, sweeps, most):
+@pytest.mark.parametrize(("folder", "most"), [("sample", 0.63), ("odd", 1.0)])
+def test_the_timetable_has_the_fewer_clashes_that_it_claims(spark, request, folder, most):
     folder = request.getfixturevalue(folder)
-    exams = jobs.plan_exam_timetable(spark, folder, sweeps).toArrow().to_pylist()
+    exams = jobs.plan_exam_timetable(spark, folder).toArrow().to_pylist()
     stored = rows_of(duck(folder, "SELECT id, exam_date FROM exam"))
     assert sorted((exam["exam_id"], exam["exam_date"]) for exam in exams) == stored
     exam_days = {exam["exam_date"].date() for exam in exams}
@@ -213,3 +215,30 @@ def test_an_exam_entered_twice_moves_as_one_and_others_stay(spark, exports):
     proposed = dict(rows_of(jobs.plan_exam_timetable(spark, source), "exam_id", "proposed_date"))
     assert proposed[1] == proposed[2] and {proposed[1], proposed[3]} == {monday, tuesday}
     assert (proposed[4], proposed[5]) == (tuesday, summer)
+
+
+def test_long_periods_stay_whole_and_lose_their_clashes(spark, exports):
+    periods = [
+        [datetime(year, 1, 1, 9) + timedelta(day) for day in range(days)] for year, days in [(2024, 31), (2025, 70)]
+    ]
+    unattended = [(None, day) for days in periods for day in days]
+    last_day = [(course_id, days[-1]) for days in periods for course_id in range(4)]
+    source = exports(
+        exam=[(id, course_id, day, "Final") for id, (course_id, day) in enumerate(unattended + last_day)],
+        registration=[(4 * student + course_id, student, course_id) for student in range(10) for course_id in range(4)],
+    )
+    with scratch_scope(spark):
+        exams = jobs.plan_exam_timetable(spark, source).toArrow().to_pylist()
+        assert len(scratch_tables(spark)) <= 3
+    assert sum(clashing_students(source, exams, "exam_date")) == 80
+    assert sum(clashing_students(source, exams, "proposed_date")) == 0
+    assert all(exam["proposed_date"] in periods[exam["exam_date"].year - 2024] for exam in exams)
+
+
+def test_the_search_goes_on_for_as_long_as_it_improves():
+    until = Convergence(tolerance=0.02, patience=3)
+    falling = [1000 - 10 * sweep for sweep in range(60)]
+    assert not any(until.reached(falling[:sweeps]) for sweeps in range(1, 61))
+    assert not until.reached([*falling, 409, 500])
+    assert until.reached([*falling, 409, 500, 408])
+    assert until.reached([7, 0])
