@@ -9,9 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.changes import union_all
 from rollbook.operators.joins import lookup
-from rollbook.sources.scratch import materialize, materialize_measured
+from rollbook.sources.scratch import materialize, materialize_measured, release
 
 # Joins between two writes. All of them read the same shuffled or broadcast table.
 _JUMPS_PER_PASS = 3
@@ -27,7 +26,7 @@ def follow_chains(links: DataFrame, by: Sequence[str] = (), weight: Column | Non
     stretch that begins where its own stops. Two successive stretches with the same lowest node have
     met that node twice, so they contain the whole circle.
     """
-    walking = materialize(
+    stretches = materialize(
         links.select(
             *by,
             "source",
@@ -39,9 +38,8 @@ def follow_chains(links: DataFrame, by: Sequence[str] = (), weight: Column | Non
             F.lit(False).alias("ended"),
         )
     )
-    ended: list[DataFrame] = []
     while True:
-        stretches = union_all([walking, *ended])
+        walking = stretches.where("NOT ended")
         ahead = stretches.select(
             *by,
             F.col("source").alias("target"),
@@ -58,11 +56,33 @@ def follow_chains(links: DataFrame, by: Sequence[str] = (), weight: Column | Non
                 "coalesce(cycle_id, next_cycle_id, CASE WHEN lowest = next_lowest THEN lowest END) AS cycle_id",
                 "coalesce(next_ended, true) AS ended",
             )
-        walked, counts = materialize_measured(walking, undecided=F.expr("count_if(NOT ended AND cycle_id IS NULL)"))
+        walked, counts = materialize_measured(
+            walking.unionByName(stretches.where("ended")), undecided=F.expr("count_if(NOT ended AND cycle_id IS NULL)")
+        )
+        release(stretches)
+        stretches = walked
         if not counts["undecided"]:
-            return union_all([walked, *ended]).drop("lowest", "ended")
-        ended.append(walked.where("ended"))
-        walking = walked.where("NOT ended")
+            return stretches.drop("lowest", "ended")
+
+
+def advance(walkers: DataFrame, links: DataFrame) -> DataFrame:
+    """Move each row's ``node`` on by its ``steps`` links; it becomes null if its chain ends sooner.
+
+    Each ``source`` has one link. Pass k knows where 2^k links lead from every node, and moves the rows whose number of
+    steps has that bit. No table is ever longer than the links or the walkers.
+    """
+    walkers, measured = materialize_measured(walkers, farthest=F.zeroifnull(F.max("steps")))
+    leaps = links.selectExpr("source AS node", "target AS landing")
+    for bit in range(measured["farthest"].bit_length()):
+        spent = leaps, walkers
+        if bit:
+            twice = lookup(leaps.toDF("start", "node"), leaps, "node", "inner")
+            leaps = materialize(twice.selectExpr("start AS node", "landing"))
+        moved = F.when(F.getbit("steps", F.lit(bit)) == 1, F.col("landing")).otherwise(F.col("node"))
+        walkers = materialize(lookup(walkers, leaps, "node").withColumn("node", moved).select(walkers.columns))
+        release(*spent)
+    release(leaps)
+    return walkers
 
 
 def circle_members(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -96,7 +116,9 @@ def transitive_closure(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         )
         reach *= 2
         shortest = paths.unionByName(extended).groupBy(pair).agg(F.min("distance").alias("distance"))
+        spent = paths
         paths, counts = materialize_measured(shortest, unfinished=F.count_if(F.col("distance") == reach))
+        release(spent)
         if not counts["unfinished"]:
             return paths
 
@@ -121,12 +143,14 @@ def inherit_labels(links: DataFrame, labels: DataFrame, by: Sequence[str] = ())
             .select(*rows.columns, (F.col("step") + F.col("distance")).alias("distance"))
             .where(F.col("distance") <= given["links"])
         )
+        spent = known
         known, counts = materialize_measured(
             received.unionByName(held.withColumn("before", F.col("distance")), allowMissingColumns=True)
             .groupBy(rows.columns)
             .agg(F.min("distance").alias("distance"), F.min("before").alias("before")),
             closer=F.count_if(~is_link & ~F.col("distance").eqNullSafe(F.col("before"))),
         )
+        release(spent)
         if not counts["closer"]:
             return known.where(~is_link).select(*labels.columns, "distance")
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.labels import first_label
-from rollbook.operators.graphs import circle_members, follow_chains, transitive_closure
+from rollbook.operators.graphs import advance, circle_members, follow_chains, transitive_closure
 from rollbook.operators.joins import keyed, lookup, mark_stored
+from rollbook.sources.scratch import materialize
 
 
 def closure(course: DataFrame) -> DataFrame:
@@ -40,26 +41,54 @@ def cycles(course: DataFrame) -> DataFrame:
 def remaining(unmet_requests: DataFrame, course: DataFrame, passed: DataFrame) -> DataFrame:
     """For each request, how many courses of the chain lie before the nearest one passed, and the last of them.
 
-    There is no course to start with where the chain breaks off or runs in a circle before any pass.
+    There is no course to start with where the chain breaks off or runs in a circle before any pass. Chains are never
+    listed: the places of the wanted and a passed course tell how far apart they would be, and one leap checks it.
     """
-    required = transitive_closure(_links(course)).toDF("course_id", "required_id", "distance")
-    entry_courses = course.where("prerequisite_course_id IS NULL")
-    whole_chains = required.groupBy("course_id").agg(F.max("distance").alias("chain_length"))
+    places = materialize(_places(course))
+    wanted = lookup(unmet_requests.select("student_id", "course_id").distinct(), places, "course_id", "inner")
+    passes = lookup(passed, places, "course_id", "inner").selectExpr(
+        "student_id", "family", "course_id AS passed_id", "depth AS passed_depth", "turn AS passed_turn"
+    )
+    # On the circle itself the way goes on round it, and from a course back to itself it is a whole turn.
+    round_trip = F.expr("IF(depth = 0, pmod(turn - passed_turn - 1, circle) + 1, pmod(turn - passed_turn, circle))")
+    distance = F.col("depth") - F.col("passed_depth") + F.zeroifnull(F.when(F.col("passed_depth") == 0, round_trip))
+    guesses = wanted.join(passes, ["student_id", "family"]).select(
+        "student_id", "course_id", "passed_id", F.col("course_id").alias("node"), (distance - 1).alias("steps")
+    )
+    links = _links(course)
+    landed = advance(guesses.where("steps > 0"), links)
     nearest_passes = (
-        unmet_requests.select("student_id", "course_id")
-        .distinct()
-        .join(required, "course_id")
-        .join(passed.withColumnRenamed("course_id", "required_id"), ["student_id", "required_id"], "left_semi")
+        lookup(landed, links.toDF("node", "passed_id"), ["node", "passed_id"], "inner")
         .groupBy("student_id", "course_id")
-        .agg(F.min("distance").alias("pass_distance"))
+        .agg(F.min("steps").alias("steps"), F.min_by("node", "steps").alias("node"))
     )
-    walks = lookup(lookup(unmet_requests, nearest_passes, ["student_id", "course_id"]), whole_chains, "course_id")
-    walks = walks.withColumn("distance", F.coalesce(F.col("pass_distance") - 1, "chain_length"))
-    walks = lookup(walks, mark_stored(required, "required_id", entry_courses, "is_entry"), ["course_id", "distance"])
-    return walks.selectExpr(
+    return lookup(lookup(unmet_requests, nearest_passes, ["student_id", "course_id"]), places, "course_id").selectExpr(
         "change_id",
-        "distance AS missing_count",
-        "CASE WHEN pass_distance IS NOT NULL OR is_entry THEN required_id END AS start_course_id",
+        "int(coalesce(steps, greatest(depth - 1, 0) + circle, depth)) AS missing_count",
+        "coalesce(node, IF(is_open, family, NULL)) AS start_course_id",
+    )
+
+
+def _places(course: DataFrame) -> DataFrame:
+    """Each id on a chain, with its ``depth`` in links from the chain's last id or from its circle.
+
+    Its ``family`` is that last id or the circle's lowest, and it ``is_open`` if that is a course without prerequisite.
+    A chain enters a ``circle`` of some length at a ``turn``, which counts the links from there to the lowest id.
+    """
+    links = _links(course)
+    circles = materialize(circle_members(links).selectExpr("node AS source", "cycle_id", "cycle_length AS circle"))
+    opened = lookup(links, circles, "source", found="on_circle").where("NOT source <=> cycle_id")
+    chains = follow_chains(opened, ["on_circle"])
+    turns = lookup(circles, chains.where("on_circle").select("source", "length"), "source").selectExpr(
+        "source AS target", "cycle_id", "circle", "coalesce(length, 0) AS turn"
+    )
+    ids = links.select(F.explode(F.array("source", "target")).alias("source")).distinct()
+    tails = lookup(ids, chains.where("NOT on_circle").select("source", "target", "length"), "source").selectExpr(
+        "source AS course_id", "coalesce(target, source) AS target", "coalesce(length, 0) AS depth"
+    )
+    entry_courses = course.where("prerequisite_course_id IS NULL")
+    return mark_stored(lookup(tails, turns, "target"), "target", entry_courses, "is_open").selectExpr(
+        "course_id", "coalesce(cycle_id, target) AS family", "depth", "is_open", "circle", "turn"
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup
 from rollbook.plans.results import ENROLMENT, complete, registered_results
-from rollbook.sources.scratch import materialize, materialize_measured
+from rollbook.sources.scratch import materialize, materialize_measured, release
 
 
 def course_difficulty(exam_results: DataFrame, registration: DataFrame, penalty: float, tolerance: float) -> DataFrame:
@@ -41,6 +41,7 @@ def course_difficulty(exam_results: DataFrame, registration: DataFrame, penalty:
         )
     )
     solved = _solve(cells, materialize(equations), penalty, tolerance)
+    release(cells)
     return solved.select("course_id", "result_count", "mean_score", (F.col("effect") + mean).alias("adjusted_score"))
 
 
@@ -54,6 +55,7 @@ def _solve(cells: DataFrame, equations: DataFrame, penalty: float, tolerance: fl
     effect, residual, direction, image = map(F.col, ("effect", "residual", "direction", "image"))
     diagonal = F.col("result_count") + penalty
     state = equations.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
+    spent = equations
     while True:
         state, sums = materialize_measured(
             state.join(_coupling(cells, state, penalty), "course_id").select(
@@ -65,6 +67,8 @@ def _solve(cells: DataFrame, equations: DataFrame, penalty: float, tolerance: fl
             mixed=F.sum(residual * image / diagonal),
             image_norm=F.sum(image * image / diagonal),
         )
+        release(spent)
+        spent = state
         if sums["error"] is None or sums["error"] <= tolerance:
             return state
         step = sums["residual_norm"] / sums["curvature"]
