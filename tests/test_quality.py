@@ -1,4 +1,5 @@
-from rollbook.plans.quality.jobs import constraint_summary
+from rollbook.plans.quality import jobs
+from tests.odd_records import NEW_YEAR
 from tests.support import rows_of
 
 
@@ -7,7 +8,7 @@ def test_the_summary_counts_each_kind_of_violation(spark, exports):
         professor=[(1, "P1", "é" * 128), (1, "", "Law"), (None, None, "Law")],
         course=[(1, "C1", 3, 1, 1), (2, "C2", 3, 7, None)],
     )
-    summary = rows_of(constraint_summary(spark, source))
+    summary = rows_of(jobs.constraint_summary(spark, source))
     assert [row for row in summary if row[3]] == [
         ("course", "FOREIGN_KEY", "prerequisite_course_id", 1),
         ("professor", "MAX_LENGTH", "department", 1),
@@ -16,3 +17,46 @@ def test_the_summary_counts_each_kind_of_violation(spark, exports):
     ]
     assert [kind for _, kind, _, _ in summary].count("FOREIGN_KEY") == 7
     assert ("audit_trail", "PRIMARY_KEY", "id", 0) in summary
+
+
+def test_each_defect_of_an_upload_is_named(spark, exports):
+    student = {"target_table": "student", "op": "INSERT", "name": "S", "academic_status": " ", "total_credits": 0}
+    course = {"target_table": "course", "op": "INSERT", "name": "é" * 128, "credit_hours": None}
+    lines = [
+        {**student, "line_id": 1, "student_id": 1},
+        {**student, "line_id": 2, "student_id": 2, "name": ""},
+        {**student, "line_id": 3, "student_id": 2, "name": "x" * 255},
+        {**student, "line_id": 4},
+        {**course, "line_id": 5},
+    ]
+    source = exports(student=[(1, "S1", "Enrolled", 0)], intake_rows=lines * 2)
+    assert rows_of(jobs.check_primary_keys(spark, source)) == [
+        ("course", None, False, 1, 5),
+        ("student", 1, True, 1, 1),
+        ("student", 2, False, 2, 2),
+    ]
+    assert rows_of(jobs.check_not_null(spark, source)) == [(2, "student", "name"), (5, "course", "credit_hours")]
+    assert rows_of(jobs.check_lengths(spark, source)) == [(5, "name", 256, 255)]
+
+
+def test_only_references_that_are_set_need_a_parent(spark, exports):
+    source = exports(course=[(1, "C1", 3, 1, None)], registration=[(5, 8, 9), (6, None, 1)])
+    assert rows_of(jobs.check_foreign_keys(spark, source)) == [
+        ("registration", "course_id", 5, "course", 9),
+        ("registration", "student_id", 5, "student", 8),
+    ]
+
+
+def test_statuses_are_held_against_warnings(spark, exports):
+    standings = [("Suspended", 3), ("Suspended", 2), ("suspended ", 3), ("Enrolled", 3), ("Enrolled", 2)]
+    source = exports(
+        student=[(id, "S", status, 0) for id, (status, _) in enumerate(standings)],
+        student_warning=[
+            (10 * id + number, id, None, NEW_YEAR) for id, (_, count) in enumerate(standings) for number in range(count)
+        ],
+    )
+    assert rows_of(jobs.standing_conflicts(spark, source), "student_id", "finding") == [
+        (1, "TOO_FEW_WARNINGS"),
+        (2, "MISSPELLED_STATUS"),
+        (3, "NOT_YET_SUSPENDED"),
+    ]
