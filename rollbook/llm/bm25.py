@@ -90,7 +90,9 @@ class BlockMaxIndex:
             cells, segments, cursors = cells[going], segments[going], cursors[going]
 
 
-def _weakest_stretches(weights: np.ndarray, posting_at: np.ndarray, lengths: np.ndarray, runs: np.ndarray) -> np.ndarray:
+def _weakest_stretches(
+    weights: np.ndarray, posting_at: np.ndarray, lengths: np.ndarray, runs: np.ndarray
+) -> np.ndarray:
     """For each entry, the least summed weight of the distinct terms of any ``runs`` successive ones."""
     by_posting = np.argsort(posting_at, kind="stable")
     repeated = np.diff(posting_at[by_posting]) == 0

@@ -76,7 +76,8 @@ def span_list(spans: Column) -> Column:
 
 def redacted(text: Column, spans: Column) -> Column:
     """``text`` with ``[kind]`` in place of each span. Overlapping spans become one, of the kind that starts first."""
-    ordered = F.sort_array(F.transform(spans, lambda span: F.struct(*(span[n].alias(n) for n in ("start", "end", "kind")))))
+    by_start = ("start", "end", "kind")
+    ordered = F.sort_array(F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in by_start))))
 
     def step(state: Column, span: Column) -> Column:
         kept = F.concat(F.substring(text, state.at + 1, span.start - state.at), F.lit("["), span.kind, F.lit("]"))

@@ -38,7 +38,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     rooted = _relabel(nodes.withColumn("component", F.col("node")), "component", roots)
     labels = materialize(_relabel(rooted, "component", contracted).select("node", "component"))
-    release(links, chains, contracted)
+    release(links, contracted)
     return labels
 
 

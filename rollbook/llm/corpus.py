@@ -1,9 +1,8 @@
 """The tables that the jobs read: ``<name>.parquet`` in one folder, each a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from rollbook.sources.tables import verify_columns
+from rollbook.sources.tables import with_all_columns
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -15,6 +14,4 @@ DOCUMENT_COLUMNS = [column.split()[0] for column in SCHEMAS["documents"].split("
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The declared columns of a table. A missing column is an error, and a folder without files an empty table."""
-    path, schema = f"{folder}/{name}.parquet", StructType.fromDDL(SCHEMAS[name])
-    verify_columns(spark, path, schema, exact_types=False)
-    return spark.read.schema(schema).parquet(path)
+    return with_all_columns(spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet"))

@@ -142,8 +142,8 @@ class _ItemIndex:
             margin = self._bounds[item + 1] - self._bounds[item]
             first = max(starts[passages[hits]].min() - margin, words.bounds[text])
             last = passages[hits].max()
-            leak = self._verify(item, hashes[first : min(starts[last] + lengths[last] + margin, words.bounds[text + 1])])
-            if leak:
+            stop = min(starts[last] + lengths[last] + margin, words.bounds[text + 1])
+            if leak := self._verify(item, hashes[first:stop]):
                 found[text].append({"item_id": self._ids[item], "bm25": scores[hits].max(), **leak})
         return found
 
@@ -160,7 +160,8 @@ class _ItemIndex:
         quoted = bool(shared_runs(min(self._rule.quote_words, len(words))).any())
         if not quoted and repeated.sum() < self._needed[item]:
             return None
-        question, answer = (part.mean() if len(part) else None for part in np.split(repeated, [self._question_words[item]]))
+        parts = np.split(repeated, [self._question_words[item]])
+        question, answer = (part.mean() if len(part) else None for part in parts)
         return {"question_overlap": question, "answer_overlap": answer, "quoted": quoted}
 
     def _windows(self, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

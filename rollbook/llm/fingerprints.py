@@ -95,7 +95,7 @@ class OrderMinHash:
 
 
 def fingerprint_documents(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """Add the ``fingerprint`` of each whole text. Equal texts get equal ones, and a null text that of the empty text."""
+    """Add the ``fingerprint`` of each whole text. Equal texts get equal ones; a null text counts as empty."""
     return docs.withColumn("fingerprint", method.fingerprint(F.col("text")))
 
 

@@ -9,9 +9,9 @@ from xxhash import xxh3_64_hexdigest
 
 # Elements that begin and end a block of text.
 _BLOCKS = frozenset(
-    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
-    "form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr "
-    "ul".split()
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table tbody td tfoot th "
+    "thead tr ul".split()
 )
 _WITHOUT_END = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NOT_TEXT = frozenset(
@@ -20,7 +20,14 @@ _NOT_TEXT = frozenset(
 )
 
 # The open elements that a start tag ends, if one of them is the innermost block.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # How pages label what surrounds their content: by tag, by ARIA role, and by a word in a class or id.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())

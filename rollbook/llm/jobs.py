@@ -76,7 +76,8 @@ def personal_data_report(spark: SparkSession, input_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Extract the main text of every web page, without the template of its site."""
     pages = site_templates.extract_main_text(read_table(spark, input_dir, "pages"))
-    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "n_template_subtrees")
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return pages.select("page_id", "url", "text", n_chars, "n_template_subtrees")
 
 
 def _span_report(found: DataFrame, ruled: Column, kinds: Iterable[str]) -> DataFrame:

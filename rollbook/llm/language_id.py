@@ -86,7 +86,8 @@ def train_identifier(
             counts = _expected_counts(words, vocabulary, _log_shares(counts + _PSEUDO_COUNT))
         release(words)
     log_priors = _log_shares(np.array(list(sizes.values()), float))
-    return LanguageIdentifier(vocabulary, tuple(sizes), log_priors, _log_shares(counts + _PSEUDO_COUNT).astype(np.float32))
+    log_probabilities = _log_shares(counts + _PSEUDO_COUNT).astype(np.float32)
+    return LanguageIdentifier(vocabulary, tuple(sizes), log_priors, log_probabilities)
 
 
 def identify_languages(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:

@@ -28,7 +28,7 @@ _LANE_TOKENS = 64
 
 @dataclass(frozen=True)
 class Smoothing:
-    """Two-stage smoothing (Zhai and Lafferty, 2002), a Dirichlet prior whose weight also grows with the history's count.
+    """Two-stage smoothing (Zhai and Lafferty, 2002), a Dirichlet prior that also grows with the history's count.
 
     ``P(w | h) = (c(hw) + m P(w | shorter h)) / (c(h) + m)`` with ``m = prior + ratio * c(h)``. The empty history adds
     one to the count of each known token and of "unknown". The probabilities after any history add up to 1.

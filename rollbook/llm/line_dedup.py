@@ -23,7 +23,7 @@ from rollbook.operators.changes import union_all
 from rollbook.operators.joins import lookup
 from rollbook.sources.scratch import materialize, materialize_measured, release
 
-# The lines that hold a word up to this frequent are compared in one task. Commoner words go to a join that can be split.
+# Up to this many lines with one word are compared in one task. Commoner words go to a join that Spark can split.
 CROWDED_ABOVE = 10_000
 
 # A line's place in the corpus. ``line`` has the text's edition in its high half and the line's number in its low half.
@@ -57,7 +57,8 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, crowded_abov
         ),
         1,
         partial(_describe, limit=limit, crowded_above=crowded_above),
-        "fingerprint binary, size bigint, n_private int, n_rare int, prefix array<int>, low_bits bigint, high_bits bigint",
+        "fingerprint binary, size bigint, n_private int, n_rare int, prefix array<int>, "
+        "low_bits bigint, high_bits bigint",
     )
     copies = materialize(_later_copies(sets))
     postings = _promising_postings(sets.where("size(prefix) > 0").join(copies, _LINE, "left_anti"), limit)
@@ -144,8 +145,8 @@ def _promising_postings(sets: DataFrame, limit: Jaccard) -> DataFrame:
         .mapInArrow(partial(_screen_all, limit=limit), f"{_POSTING}, earlier_doc_id bigint, earlier_line bigint")
         .withColumn("seeks", F.col("earlier_line").isNotNull())
     )
-    crowded = postings(F.slice("prefix", n_rare + 1, F.size("prefix")), n_private + n_rare).withColumn("seeks", F.lit(True))
-    written = materialize(screened.unionByName(crowded, allowMissingColumns=True))
+    crowded = postings(F.slice("prefix", n_rare + 1, F.size("prefix")), n_private + n_rare)
+    written = materialize(screened.unionByName(crowded.withColumn("seeks", F.lit(True)), allowMissingColumns=True))
     release(lines)
     return written
 
@@ -174,9 +175,8 @@ def _screen(postings: pa.RecordBatch, limit: Jaccard) -> pa.RecordBatch:
     closest, serves = np.full(len(postings), nobody), np.zeros(len(postings), bool)
     for part in slices_within(n_partners, _PAIRS_AT_ONCE):
         small, large = owners(n_partners[part]) + part.start, ranges(following[part], n_partners[part])
-        differing = sum(
-            np.bitwise_count((bits[small] ^ bits[large]).view(np.uint64)).astype(np.int64) for bits in (low_bits, high_bits)
-        )
+        flipped = ((bits[small] ^ bits[large]).view(np.uint64) for bits in (low_bits, high_bits))
+        differing = sum(map(np.bitwise_count, flipped)).astype(np.int64)
         most_overlap = np.minimum(rest[large], (size[small] + size[large] - differing) // 2)
         passed = limit.reached(most_overlap, size[small], size[large])
         small, large, differing = small[passed], large[passed], differing[passed]

@@ -34,7 +34,7 @@ _SET_WEIGHT = 250
 
 
 class SimilarPairs(NamedTuple):
-    """``links``: ``class_id``, ``other_class_id``, ``similarity``. ``members``: ``doc_id``, ``class_id``, ``n_links``."""
+    """Rows of ``class_id``, ``other_class_id``, ``similarity``, and rows of ``doc_id``, ``class_id``, ``n_links``."""
 
     links: DataFrame
     members: DataFrame
@@ -152,7 +152,8 @@ class _ShingleJoin:
         postings = materialize(prefixes.select(F.col("node").alias("source"), F.explode("prefix").alias("shingle")))
         holders = postings.groupBy("shingle").agg(F.min("source").alias("target"), F.count("*").alias("holders"))
         neighbourhoods = connected_components(lookup(postings, holders.where("holders > 1"), "shingle", "inner"))
-        placed = lookup(neighbourhoods.toDF("node", "neighbourhood"), self.classes.select("node", "size", "weight"), "node")
+        weights = self.classes.select("node", "size", "weight")
+        placed = lookup(neighbourhoods.toDF("node", "neighbourhood"), weights, "node")
         parts = placed.groupBy("neighbourhood").agg(self._parts())
         result = materialize_measured(
             lookup(placed, parts, "neighbourhood"), weight=F.sum("weight"), large=F.count_if(F.col("parts") > 1)
@@ -180,11 +181,12 @@ class _ShingleJoin:
                 self._parts(), F.min("size").alias("smallest"), F.max("size").alias("largest")
             )
         )
+        smaller, larger = F.least("a.largest", "b.largest"), F.greatest("a.smallest", "b.smallest")
         tiles = (
             groups.alias("a")
             .join(groups.alias("b"), "neighbourhood")
             .where("a.group <= b.group AND coalesce(a.kin <> b.kin, true)")
-            .where(F.least("a.largest", "b.largest") * self._limit.of >= F.greatest("a.smallest", "b.smallest") * self._limit.shared)
+            .where(self._limit.reached(smaller, smaller, larger))
             .selectExpr("a.group AS one", "b.group AS other", "b.parts", "explode(sequence(0, a.parts - 1)) AS part")
             .repartition("one", "other", "part")
             .selectExpr("*", "explode(sequence(IF(one = other, part, 0), parts - 1)) AS other_part")
@@ -194,9 +196,10 @@ class _ShingleJoin:
                 "stack(2, one, part, true, other, other_part, false) AS (group, part, probes)",
             )
             .where("probes OR NOT alone")
+            .withColumn("indexed", F.expr("alone OR NOT probes"))
         )
-        members = lookup(members, groups.select("group", "parts"), "group").select("node", "group", _part(0).alias("part"))
-        return members.join(tiles, ["group", "part"]).selectExpr("node", "cell", "probes", "alone OR NOT probes AS indexed")
+        members = lookup(members, groups.select("group", "parts"), "group").withColumn("part", _part(0))
+        return members.join(tiles, ["group", "part"]).select("node", "cell", "probes", "indexed")
 
     def _compare(self, cells: DataFrame, every_pair: bool) -> DataFrame:
         limit = self._limit
@@ -260,6 +263,5 @@ def _join_cell(sets: pa.Table, limit: Jaccard, every_pair: bool) -> pa.Table:
         sources += [nodes[probe]] * len(similar)
         targets += nodes[others[similar]].tolist()
         similarities += (overlaps / (sizes[probe] + sizes[others] - overlaps))[similar].tolist()
-    return pa.table(
-        {"source": np.array(sources, np.int64), "target": np.array(targets, np.int64), "similarity": np.array(similarities)}
-    )
+    ends = np.array([sources, targets], np.int64)
+    return pa.table({"source": ends[0], "target": ends[1], "similarity": np.array(similarities)})

@@ -89,8 +89,8 @@ def train_tagger(examples: DataFrame, max_examples: int = 20_000) -> crf.LinearC
 def find_personal_data(docs: DataFrame, tagger: crf.LinearChain) -> DataFrame:
     """Add each row's ``spans``: ``kind``, ``start`` and ``end`` in code points (the end exclusive), and ``by_rule``.
 
-    Spans are ordered by kind as in ``RULES`` and then by start. All matches of the rules are kept, and every span of the
-    tagger that does not lie within one of the same kind. A null or empty text has none. A row's result depends on
+    Spans are ordered by kind as in ``RULES`` and then by start. All matches of the rules are kept, and every span of
+    the tagger that does not lie within one of the same kind. A null or empty text has none. A row's result depends on
     nothing but its own text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)

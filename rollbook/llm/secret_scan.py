@@ -151,7 +151,8 @@ def _rule_spans(text: Column) -> Column:
 
     def spans(rank: int, kind: str) -> Column:
         found = _matches(text, RULES[kind])
-        return F.transform(F.filter(found, long_enough) if kind == "assign" else found, lambda match: _span(rank, match))
+        found = F.filter(found, long_enough) if kind == "assign" else found
+        return F.transform(found, lambda match: _span(rank, match))
 
     return F.concat(*(spans(rank, kind) for rank, kind in enumerate(RULES)))
 
@@ -193,7 +194,8 @@ def _dismissal_cutoffs(candidates: DataFrame, rate: float) -> Column:
 
 def _symbol_test(symbols: Column, size: Column) -> Column:
     length = F.size(symbols)
-    squares = _total(F.array_distinct(symbols), lambda symbol: F.pow(length - F.size(F.array_remove(symbols, symbol)), 2))
+    counts = F.transform(F.array_distinct(symbols), lambda symbol: length - F.size(F.array_remove(symbols, symbol)))
+    squares = _total(counts, lambda count: F.pow(count, 2))
     return _chi_squared_tail(squares * size / length - length, size - 1)
 
 
@@ -207,7 +209,8 @@ def _class_test(token: Column, classes: Column, size: Column) -> Column:
 
 def _runs_test(symbols: Column, size: Column) -> Column:
     """Each step of a random token crosses the middle of the alphabet, and so begins a run, with probability 1/2."""
-    return _neighbour_test(symbols, lambda one, other: F.signum(one - (size - 1) / 2) * F.signum(other - (size - 1) / 2))
+    middle = (size - 1) / 2
+    return _neighbour_test(symbols, lambda one, other: F.signum(one - middle) * F.signum(other - middle))
 
 
 def _serial_test(symbols: Column, size: Column) -> Column:

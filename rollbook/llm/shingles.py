@@ -75,9 +75,10 @@ def describe_sets(
         raise ValueError("A shingle needs at least one word.")
     blocks = WordBlocks(rows)
     counts = blocks.count(partial(_tally, words=words))
-    described = materialize(blocks.apply(lambda block, totals: describe(_rank(block, words, totals)), [counts], columns))
+    described = blocks.apply(lambda block, totals: describe(_rank(block, words, totals)), [counts], columns)
+    written = materialize(described)
     release(blocks.table, counts)
-    return described
+    return written
 
 
 def _shingles(block: Block, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
