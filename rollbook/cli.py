@@ -4,8 +4,11 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from types import EllipsisType
+
+from pyspark.sql import DataFrame
 
 from rollbook.functions.clock import as_utc, now
 from rollbook.functions.grades import Bands
@@ -22,7 +25,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     argv = list(sys.argv[1:] if argv is None else argv)
     if argv and argv[0].startswith("--") and argv[0] != "--help":
         argv.insert(0, DEFAULT_JOB)
-    options = vars(_parser().parse_args(argv))
+    run_command("rollbook", JOBS, argv)
+
+
+def run_command(program: str, jobs: Mapping[str, Callable[..., DataFrame]], argv: Sequence[str] | None = None) -> None:
+    """Run the one of ``jobs`` that the arguments name."""
+    options = vars(_parser(program, jobs).parse_args(argv))
     name, master, save, show = (options.pop(option) for option in ("job", "master", "save", "show"))
     if "files_per_batch" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("follow_seconds"))
@@ -31,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("rollbook").setLevel(logging.INFO)
     if "run_time" in options:
         log.info("To restart this run, give --run-time %s", options["run_time"].isoformat())
-    result = JOBS[name](build_session(master), **options)
+    result = jobs[name](build_session(master), **options)
     if save:
         result.write.parquet(save)
     else:
@@ -55,15 +63,17 @@ _VALUE_PARSERS = {
     float: float,
     str: str,
     str | None: str,
+    str | None | EllipsisType: str,
+    Sequence[int] | None: lambda text: [int(number) for number in text.split(",")],
     datetime | None: parse_time,
     Bands: parse_bands,
 }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rollbook", description=f"Run a job; {DEFAULT_JOB} if none is named.")
+def _parser(program: str, jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:

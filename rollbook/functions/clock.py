@@ -5,8 +5,9 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Batch jobs never read the clock themselves, so that a restart writes what the first attempt would have.
-DEFAULT_RUN_TIME = datetime(2025, 1, 1)
+# Batch jobs never read the clock themselves, so that a restart writes what the first attempt would have. This stands in
+# for the time of a trial run; one that publishes to a folder of the caller's must be told its own.
+TRIAL_RUN_TIME = datetime(2025, 1, 1)
 
 
 def as_utc(moment: datetime) -> datetime:

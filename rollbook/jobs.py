@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -33,9 +34,14 @@ SUBJECTS = (
     streaming,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for subject in SUBJECTS
-    for name, job in vars(subject).items()
-    if inspect.isfunction(job) and job.__module__ == subject.__name__ and not name.startswith("_")
-}
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_of(*SUBJECTS)

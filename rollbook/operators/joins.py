@@ -14,6 +14,8 @@ from rollbook.sources.scratch import materialize
 # Spark broadcasts a table of up to this size by default.
 SMALL_BYTES = 10 << 20
 
+PUSHED_KEYS = 2000
+
 # The lowest value of each common key type. A key restated against it is known not to be null, so the join adds no
 # filter of its own below it, and a shuffle that both sides derive from is still computed only once.
 _LOWEST = {"bigint": f"{-(2**63)}L", "int": f"{-(2**31)}", "string": "''"}
@@ -50,6 +52,20 @@ def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(table, with_true_size(keys.dropna().distinct(), table), keys.columns, "left_semi")
 
 
+def fetch(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """``matching`` on one column, for the small batches of a stream.
+
+    Up to ``PUSHED_KEYS`` keys go into the scan of a large table, which then skips every file and row group whose range
+    holds none of them.
+    """
+    (name,) = keys.columns
+    if estimated_bytes(table) > SMALL_BYTES:
+        values = [value for (value,) in keys.dropna().distinct().limit(PUSHED_KEYS + 1).collect()]
+        if len(values) <= PUSHED_KEYS:
+            return materialize(table.where(F.col(name).isin(values)))
+    return matching(table, keys)
+
+
 def with_true_size(rows: DataFrame, partner: DataFrame) -> DataFrame:
     """``rows``, written out first if Spark would otherwise plan to shuffle both them and their join ``partner``.
 

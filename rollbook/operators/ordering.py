@@ -52,6 +52,16 @@ def assign_ids(
     return placed.withColumn(name, F.when(numbered, position * step + start)).drop("_skipped", "_place")
 
 
+def with_loose_ids(rows: DataFrame, start: int) -> DataFrame:
+    """Add a unique ``id`` from ``start`` on, without a shuffle. Write the result once, since it is not repeatable.
+
+    The partitions take turns, so there are gaps only to the extent that their sizes differ.
+    """
+    turns = shuffle_partitions(rows.sparkSession)
+    place = F.monotonically_increasing_id() % (1 << _PLACE_BITS)
+    return rows.coalesce(turns).withColumn("id", place * turns + F.spark_partition_id() + start)
+
+
 def nearest(value: Column) -> Column:
     """As a ``Running`` aggregate: the closest value that is not null."""
     return F.last(value, ignorenulls=True)

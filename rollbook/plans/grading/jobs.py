@@ -1,19 +1,22 @@
 """Jobs that grade results and correct their scores."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.clock import DEFAULT_RUN_TIME
+from rollbook.functions.clock import TRIAL_RUN_TIME
 from rollbook.functions.grades import CONVENTIONAL_BANDS, Bands, create_letter_grade_function, letter_grade
 from rollbook.plans.grading import corrections, letters
-from rollbook.sources.publishing import Run
+from rollbook.plans.intake.loads import load_exam_results
+from rollbook.sources.publishing import Append, Run
 from rollbook.sources.tables import open_tables
 
 
 def apply_grades(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
     """Store on every exam result the letter grade of its score.
 
@@ -29,21 +32,40 @@ def grade_selected_results(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime = TRIAL_RUN_TIME,
     strict: bool = False,
+    result_ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Grade only the results that the feed of corrections names, from their stored scores.
+    """Grade only the results with the given ids, by default those that the feed of corrections names.
 
-    Rewrites ``exam_results`` and lists unknown ids in ``grading_errors``; with ``strict``, one unknown
-    id fails the run instead. Returns the old and new grade for each id.
+    Rewrites ``exam_results`` from the stored scores and lists unknown ids in ``grading_errors``; with ``strict``,
+    one unknown id fails the run instead. Returns the old and new grade for each id.
     """
-    run = Run(spark, "grade_selected_results", input_dir, output_dir, run_time)
+    run = Run(spark, "grade_selected_results", input_dir, output_dir, run_time, result_ids=result_ids)
     if not run.finished:
-        result_ids = run.inputs["score_updates"].select("result_id")
-        run.publish(letters.grade_selected(run.inputs["exam_results"], result_ids, strict))
+        if result_ids is None:
+            chosen = run.inputs["score_updates"].select("result_id")
+        else:
+            chosen = spark.createDataFrame(pa.table({"result_id": pa.array(result_ids, pa.int64())}))
+        run.publish(letters.grade_selected(run.inputs["exam_results"], chosen, strict))
     return run.outputs["grading_outcomes"]
 
 
+def post_and_grade_results(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = TRIAL_RUN_TIME
+) -> DataFrame:
+    """Post mark sheets in one run: store the new results, and grade exactly those.
+
+    Appends to ``exam_results`` and sets the rest aside in ``refused_marks``. The new rows are graded on their way in,
+    so no stored result is rewritten. Returns the whole table, with the new rows marked.
+    """
+    run = Run(spark, "post_and_grade_results", input_dir, output_dir, run_time)
+    if not run.finished:
+        loaded = load_exam_results(run.inputs)
+        run.publish({**loaded, "exam_results": Append(letters.grade_all(loaded["exam_results"].rows))})
+    return run.outputs.with_last_append_marked("exam_results")
+
+
 def regrade_with_bands(
     spark: SparkSession, input_dir: str, bands: Bands = CONVENTIONAL_BANDS, null_grade: str | None = None
 ) -> DataFrame:
@@ -74,7 +96,7 @@ def batch_update_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def batch_update_scores(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
     """Apply batches of score corrections, each one wholly or not at all.
 
@@ -94,7 +116,7 @@ def correction_impact(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def score_history(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
     """Keep every version of each corrected score, so that earlier values can be looked up.
 

@@ -1,17 +1,19 @@
 """Jobs on the lines that offices upload."""
 
 from datetime import datetime
+from types import EllipsisType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rollbook.functions.clock import DEFAULT_RUN_TIME
+from rollbook.functions.clock import TRIAL_RUN_TIME
 from rollbook.plans.intake import edits, loads, matching
 from rollbook.sources.publishing import Run
 from rollbook.sources.tables import open_tables
 
 
 def load_students(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
     """Load new students, checking required values, lengths and keys and generating missing ids.
 
@@ -24,7 +26,7 @@ def load_students(
 
 
 def load_courses(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
     """Load new courses, each upload wholly or not at all.
 
@@ -38,7 +40,7 @@ def load_courses(
 
 
 def load_exams(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
     """Load newly scheduled exams, whose dates must be spelled yyyy-MM-dd.
 
@@ -51,7 +53,7 @@ def load_exams(
 
 
 def load_exam_results(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
     """Load mark sheets, pairing their scores and statuses and turning the scores into whole numbers.
 
@@ -65,7 +67,7 @@ def load_exam_results(
 
 
 def load_warnings(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
     """Load the warnings that staff issue by hand, dated at the run time.
 
@@ -78,7 +80,7 @@ def load_warnings(
 
 
 def update_courses(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
     """Apply updates that set only the listed columns of a course, even to null.
 
@@ -92,7 +94,7 @@ def update_courses(
 
 
 def delete_courses(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
     """Delete courses on request, unless registrations, exams or other courses still depend on them.
 
@@ -105,7 +107,7 @@ def delete_courses(
 
 
 def merge_student_intake(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
     """Merge inserts, partial updates and deletes into the student table, in the order of their lines.
 
@@ -128,8 +130,28 @@ def match_duplicate_students(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find uploaded students who are probably stored already under another spelling of their name.
 
     Returns one row for each such line: the likeliest stored student, how the spellings differ
-    (FORMATTING: case, spaces, accents or punctuation; WORD_ORDER; or one TYPO), and how many stored
-    students have another spelling of the name and how many the very same.
+    (FORMATTING: case, spaces, accents or punctuation; WORD_ORDER; or one TYPO), how many stored
+    students have another spelling of the name and how many the very same, and a similarity up to 1.
     """
     tables = open_tables(spark, input_dir)
     return matching.probable_duplicates(tables["intake_rows"], tables["student"])
+
+
+def match_applicants(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Tell for each application which student is probably on file already, under their name or an alias.
+
+    Names may differ as in ``match_duplicate_students``, or not at all, which counts as FORMATTING. ``namesake_count``
+    tells how many students share the name that was found; only where it is 1 does the name identify anybody.
+    """
+    tables = open_tables(spark, input_dir)
+    return matching.applicants_on_file(tables["student_applications"], tables["student"], tables["student_aliases"])
+
+
+def student_rows_by_name(spark: SparkSession, input_dir: str, name: str | None | EllipsisType = ...) -> DataFrame:
+    """Return the whole record of every student with exactly this name, by default the commonest one.
+
+    A null, empty or unknown name gives no rows.
+    """
+    student = open_tables(spark, input_dir)["student"]
+    name = matching.commonest_name(student) if name is ... else name
+    return student.where(F.col("name") == F.lit(name or None))

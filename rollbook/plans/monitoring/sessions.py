@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.clock import seconds_between, timestamp
@@ -32,8 +32,8 @@ def blockers(snapshots: DataFrame) -> DataFrame:
     return waiters.join(details, [*SNAPSHOT, "sid"], "left")
 
 
-def mutual_waits(snapshots: DataFrame, *details: Column) -> DataFrame:
-    """Pairs of sessions that wait for each other, with their usernames and any aggregate ``details``.
+def mutual_waits(snapshots: DataFrame) -> DataFrame:
+    """Pairs of sessions that wait for each other, with their usernames.
 
     Both rows of a pair fall into one group, so this needs no join, and ``snapshots`` may be a stream.
     """
@@ -46,7 +46,6 @@ def mutual_waits(snapshots: DataFrame, *details: Column) -> DataFrame:
             F.max(F.when(is_lower, F.col("username"))).alias("username_a"),
             F.max(F.when(~is_lower, F.col("username"))).alias("username_b"),
             (F.min("sid") < F.max("sid")).alias("both_wait"),
-            *details,
         )
         .where("both_wait")
         .drop("both_wait")

@@ -1,13 +1,13 @@
 """The audit trail of the registration table. Inserts and deletes are audited; updates are not."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import fill
-from rollbook.operators.ordering import assign_ids, next_id
+from rollbook.operators.ordering import OrderedGroups, Running, assign_ids, nearest, next_id
 from rollbook.plans.registration.gate import submitted
 from rollbook.sources.publishing import Append, Outputs
-from rollbook.sources.tables import TableMap
+from rollbook.sources.tables import Tables
 
 AUDITED_OPS = ("INSERT", "DELETE")
 
@@ -33,11 +33,48 @@ def change_columns() -> list[Column]:
     return audit_columns(F.col("op") == "INSERT", F.col("change_ts"))
 
 
-def audit_feed(tables: TableMap) -> Outputs:
-    """Append the changes that no earlier run has audited, and remember them in ``audited_changes``."""
+def audited_changes(tables: Tables) -> DataFrame:
+    """The audit rows that record submitted changes, each with its ``change_id``."""
+    return tables.annotated("audit_trail").where("change_id IS NOT NULL")
+
+
+def audit_feed(tables: Tables) -> Outputs:
+    """Append the changes that no earlier run has audited."""
     changes = submitted(tables["register_changes"], *AUDITED_OPS).drop("txn_id", "registration_id")
-    if "audited_changes" in tables:
-        changes = changes.join(tables["audited_changes"], "change_id", "left_anti")
-    numbered = assign_ids(changes, ["change_id"], start=next_id(tables["audit_trail"]))
-    entries = numbered.select("change_id", "id", *change_columns())
-    return {"audit_trail": Append(entries.drop("change_id")), "audited_changes": Append(entries)}
+    new = changes.join(audited_changes(tables).select("change_id"), "change_id", "left_anti")
+    numbered = assign_ids(new, ["change_id"], start=next_id(tables["audit_trail"]))
+    return {"audit_trail": Append(numbered.select("change_id", "id", *change_columns()))}
+
+
+def spells(audit_trail: DataFrame) -> DataFrame:
+    """The times during which each student was registered for each course, as the trail's text tells them.
+
+    A pair's rows count in order of time and id, and only where they change whether it is registered. A delete that
+    comes first ends a spell from before the trail. Rows without a student, a course or a time are ignored.
+    """
+    pair, opens = ["student_id", "course_id"], F.col("opens")
+    payload = F.when(opens, F.col("new_data")).otherwise(F.col("old_data"))
+    pattern = "^" + PAYLOAD.format(student_id="(-?[0-9]+)", course_id="(-?[0-9]+)") + r"\z"
+    ids = (F.regexp_extract(payload, pattern, n).try_cast("bigint").alias(name) for n, name in enumerate(pair, 1))
+    events = (
+        audit_trail.where((F.col("table_name") == AUDITED_TABLE) & F.col("operation").isin(INSERTING, DELETING))
+        .withColumn("opens", F.col("operation") == INSERTING)
+        .select(*ids, "opens", "audit_ts", "id")
+        .dropna()
+    )
+    events = assign_ids(events, ["audit_ts", "id"], name="place")
+    groups = OrderedGroups(events, pair, "place")
+    turns = groups.with_running(events, was_open=Running(nearest, opens)).where("NOT opens <=> was_open")
+    begins = opens | F.col("was_open").isNull()
+    return (
+        groups.with_running(
+            turns, earlier=Running(F.sum, begins.cast("int")), next_ts=Running(F.min, F.col("audit_ts"), after=True)
+        )
+        .where(begins)
+        .selectExpr(
+            *pair,
+            "int(coalesce(earlier, 0) + 1) AS spell_no",
+            "IF(opens, audit_ts, NULL) AS from_ts",
+            "IF(opens, next_ts, audit_ts) AS to_ts",
+        )
+    )

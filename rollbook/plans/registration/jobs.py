@@ -4,9 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.functions.clock import DEFAULT_RUN_TIME
+from rollbook.functions.clock import TRIAL_RUN_TIME
 from rollbook.plans.registration import audit, changes, feed, gate
-from rollbook.sources.publishing import Run
+from rollbook.sources.publishing import Run, with_outputs
 from rollbook.sources.tables import open_tables
 
 
@@ -25,7 +25,7 @@ def register_students(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime = TRIAL_RUN_TIME,
     strict: bool = False,
 ) -> DataFrame:
     """Register the students whose requests pass the prerequisite and key checks.
@@ -40,7 +40,7 @@ def register_students(
 
 
 def register_students_strict(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
     """Register students by transaction: one bad request undoes all that were submitted with it.
 
@@ -54,7 +54,7 @@ def register_students_strict(
 
 
 def drop_registrations(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
     """Delete registrations on request, unless exam results depend on them.
 
@@ -68,7 +68,7 @@ def drop_registrations(
 
 
 def apply_register_changes(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
     """Merge all inserts, deletes and updates of the feed into the registration table.
 
@@ -82,7 +82,7 @@ def apply_register_changes(
 
 
 def audit_register_changes(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
     """Record every submitted insert and delete in the audit trail, granted or not.
 
@@ -91,7 +91,17 @@ def audit_register_changes(
     run = Run(spark, "audit_register_changes", input_dir, output_dir, run_time)
     if not run.finished:
         run.publish(audit.audit_feed(run.inputs))
-    return run.outputs["audited_changes"]
+    return audit.audited_changes(run.outputs)
+
+
+def replay_audit_trail(spark: SparkSession, input_dir: str, with_feed: bool = True) -> DataFrame:
+    """Read the audit trail back into the spells during which each student was registered for each course.
+
+    Changes in the feed that have not been audited yet count as if they had; without ``with_feed``, only the
+    folder's stored trail does. Nothing is changed.
+    """
+    tables = open_tables(spark, input_dir)
+    return audit.spells(with_outputs(tables, audit.audit_feed(tables) if with_feed else {})["audit_trail"])
 
 
 def daily_enrolment_changes(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -4,12 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.functions.clock import DEFAULT_RUN_TIME
+from rollbook.functions.clock import TRIAL_RUN_TIME
 from rollbook.functions.text import fill
 from rollbook.operators.joins import keyed
 from rollbook.plans.reports import courses, exams, students
 from rollbook.sources.publishing import Report, Run
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize, release
 from rollbook.sources.tables import open_tables
 
 # The course that every student takes, and so the one to report on unless another is named.
@@ -40,7 +40,7 @@ def course_report_lines(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime = TRIAL_RUN_TIME,
     course_id: int = COMPULSORY_COURSE,
 ) -> DataFrame:
     """Write one course's report as text: a header, a line for each result, and the two totals.
@@ -56,7 +56,7 @@ def course_report_lines(
 
 
 def all_course_reports(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
     """Write the text report of every course in one run, one course after another.
 
@@ -64,9 +64,10 @@ def all_course_reports(
     """
     run = Run(spark, "all_course_reports", input_dir, output_dir, run_time)
     if not run.finished:
-        report = courses.course_report(run.inputs["exam_results"], run.inputs["registration"])
+        report = materialize(courses.course_report(run.inputs["exam_results"], run.inputs["registration"]))
         lines = courses.report_lines(keyed(run.inputs["course"], "course_id"), report)
         run.publish({"course_reports": Report(lines, ["course_id", "section", "result_id"])})
+        release(report)
     return run.outputs["course_reports"].select("course_id", "section", "line")
 
 
@@ -91,7 +92,7 @@ def exam_schedule(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def exam_schedule_lines(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
     """Write the exam schedule as text in order of date, or a notice if there is no exam.
 
@@ -105,7 +106,7 @@ def exam_schedule_lines(
 
 
 def student_exam_schedules(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
     """Write every student a schedule of their exams from the run time on, or a notice if they have none.
 

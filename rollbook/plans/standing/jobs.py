@@ -4,11 +4,10 @@ import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rollbook.functions.clock import DEFAULT_RUN_TIME
+from rollbook.functions.clock import TRIAL_RUN_TIME
 from rollbook.plans.standing import sanctions, term
-from rollbook.sources.publishing import Append, Run
+from rollbook.sources.publishing import Append, Run, require_run_time
 from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import open_tables
 
@@ -25,7 +24,7 @@ def failing_students(spark: SparkSession, input_dir: str, min_fails: int = sanct
 
 
 def issue_warnings(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
     """Warn every student who has at least two failed results, even if they were warned before.
 
@@ -35,8 +34,7 @@ def issue_warnings(
     if not run.finished:
         failing = sanctions.failing_students(run.inputs["exam_results"], run.inputs["registration"])
         run.publish(sanctions.issue_warnings(run.inputs["student_warning"], failing, run_time))
-    stored = run.outputs.before_last_append("student_warning").withColumn("is_new", F.lit(False))
-    return stored.unionByName(run.outputs.last_written("student_warning").withColumn("is_new", F.lit(True)))
+    return run.outputs.with_last_append_marked("student_warning")
 
 
 def suspension_candidates(
@@ -48,7 +46,7 @@ def suspension_candidates(
 
 
 def suspend_students(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
     """Suspend every student who has at least three warnings. Nobody is reinstated.
 
@@ -62,7 +60,7 @@ def suspend_students(
 
 
 def suspension_audit(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
     """Audit the students who are due for suspension, without changing their status.
 
@@ -75,7 +73,7 @@ def suspension_audit(
 
 
 def close_term(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
     """Close the term in one run: correct scores, grade results, issue warnings and suspend students.
 
@@ -91,7 +89,7 @@ def repeated_standing_runs(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime = TRIAL_RUN_TIME,
     days: int = 3,
 ) -> DataFrame:
     """Warn and suspend on successive days from the run time, each day building on the day before.
@@ -101,6 +99,7 @@ def repeated_standing_runs(
     """
     if days < 1:
         raise ValueError("There must be at least one day.")
+    require_run_time(output_dir, run_time)
     failing, audits = None, []
     for day in range(days):
         moment = run_time + timedelta(days=day)

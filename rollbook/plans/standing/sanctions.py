@@ -31,7 +31,7 @@ FIRST_AUDIT_ID = 5
 
 
 def failing_students(exam_results: DataFrame, registration: DataFrame, min_fails: int = FAILS_TO_WARN) -> DataFrame:
-    """The ``fail_count`` of each student with enough failed results. ``exam_results`` may be a stream."""
+    """The ``fail_count`` of each student with enough failed results."""
     return (
         registered_results(exam_results.where(is_fail()), registration)
         .groupBy("student_id")
@@ -42,7 +42,12 @@ def failing_students(exam_results: DataFrame, registration: DataFrame, min_fails
 
 def issue_warnings(student_warning: DataFrame, failing: DataFrame, run_time: datetime) -> Outputs:
     """Append one warning for each of the ``failing`` students."""
-    numbered = assign_ids(failing, [F.asc_nulls_last("student_id")], start=next_id(student_warning))
+    return warn(failing, next_id(student_warning), run_time)
+
+
+def warn(failing: DataFrame, first_id: int, run_time: datetime) -> Outputs:
+    """``issue_warnings`` for a caller that knows the next free id."""
+    numbered = assign_ids(failing, [F.asc_nulls_last("student_id")], start=first_id)
     warnings = numbered.select(
         "id",
         "student_id",

@@ -4,8 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.functions.clock import DEFAULT_RUN_TIME
-from rollbook.plans.warehouse import upkeep
+from rollbook.functions.clock import TRIAL_RUN_TIME
+from rollbook.plans.warehouse import orphans, upkeep
 from rollbook.sources.publishing import OutputFolder, Run
 from rollbook.sources.schemas import AUDIT_TRAIL, STORED_TABLES
 from rollbook.sources.tables import Tables, empty_table, open_tables
@@ -28,7 +28,7 @@ def bootstrap_tables(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 def compact_tables(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
     """Copy every stored or published table into one folder of its own, changing no row.
 
@@ -38,7 +38,8 @@ def compact_tables(
     run = Run(spark, "compact_tables", input_dir, output_dir, run_time)
     if not run.finished:
         names = sorted({spec.name for spec in STORED_TABLES} | run.inputs.published.keys() - {"compacted_tables"})
-        run.publish({**{name: run.inputs[name] for name in names}, "compacted_tables": upkeep.sizes(run.inputs, names)})
+        copies = {name: run.inputs.annotated(name) for name in names}
+        run.publish({**copies, "compacted_tables": upkeep.sizes(run.inputs, names)})
     return run.outputs["compacted_tables"]
 
 
@@ -46,7 +47,7 @@ def renumber_registrations(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime = TRIAL_RUN_TIME,
     start: int = 1,
     step: int = 1,
 ) -> DataFrame:
@@ -58,3 +59,17 @@ def renumber_registrations(
     if not run.finished:
         run.publish(upkeep.renumber_registrations(run.inputs["registration"], run.inputs["exam_results"], start, step))
     return upkeep.id_changes(run.outputs.last_written("registration"), run.outputs["exam_results"])
+
+
+def quarantine_orphans(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = TRIAL_RUN_TIME
+) -> DataFrame:
+    """Make all foreign keys hold, by setting aside rows without a parent and everything that depends on them.
+
+    Rewrites the stored tables and appends what leaves each to ``quarantined_<table>``, whole. Returns each such row's
+    table and id, and its distance in references from a missing parent.
+    """
+    run = Run(spark, "quarantine_orphans", input_dir, output_dir, run_time)
+    if not run.finished:
+        run.publish(orphans.quarantine(run.inputs))
+    return orphans.last_quarantined(run.outputs)

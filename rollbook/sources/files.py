@@ -27,6 +27,22 @@ class SharedPath:
         wanted = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path, wanted))
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files of this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def parquet_columns(self) -> list[str]:
+        """The column names in this file's footer. Asking Spark for them would start a job."""
+        jvm = self._spark._jvm
+        source = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(self._path, self._fs.getConf())
+        options = getattr(jvm, "org.apache.parquet.HadoopReadOptions").builder(self._fs.getConf()).build()
+        reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(source, options)
+        try:
+            schema = reader.getFileMetaData().getSchema()
+            return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
+        finally:
+            reader.close()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

@@ -19,8 +19,8 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from rollbook.functions.clock import as_utc
-from rollbook.operators.changes import insert_rows
+from rollbook.functions.clock import TRIAL_RUN_TIME, as_utc
+from rollbook.operators.changes import insert_rows, union_all
 from rollbook.sources.files import SharedPath
 from rollbook.sources.scratch import scratch_path
 from rollbook.sources.tables import (
@@ -30,6 +30,7 @@ from rollbook.sources.tables import (
     load_version,
     open_tables,
     save_version,
+    version_label,
     version_name,
     version_names,
     version_number,
@@ -38,9 +39,13 @@ from rollbook.sources.tables import (
 
 @dataclass(frozen=True)
 class Append:
-    """Rows to add to a table. The new version shares the files of the old one instead of copying them."""
+    """Rows to add to a table. The new version shares the files of the old one instead of copying them.
+
+    The rows of the table's last ``folded`` folders are written again with the new ones, which replace those folders.
+    """
 
     rows: DataFrame
+    folded: int = 0
 
 
 @dataclass(frozen=True)
@@ -61,6 +66,10 @@ class ConcurrentPublish(RuntimeError):
     """Another job published to the same folder while this one was running."""
 
 
+class StaleInput(ValueError):
+    """A version built on this input would undo what has been published to the output folder."""
+
+
 class OutputFolder:
     """A folder of versions, as it was when the job that writes to it began."""
 
@@ -68,12 +77,18 @@ class OutputFolder:
         self.spark = spark
         self.job = job
         self.path = scratch_path(spark, job) if path is None else str(SharedPath(spark, path))
-        self.versions = version_names(spark, self.path)
+        names = version_names(spark, self.path)
+        self.newest = names[-1] if names else None
+        self._by_label = {version_label(name): name for name in names}
 
     def version_of(self, run: Mapping[str, str]) -> str | None:
-        """The name of the version that ``run`` published, if it got that far."""
-        label = self._label(run)
-        return next((name for name in self.versions if name == version_name(version_number(name), label)), None)
+        """The name of the version that ``run`` had published, if an earlier attempt got that far."""
+        return self._by_label.get(self._label(run))
+
+    def require_current(self, input_dir: str) -> None:
+        """Fail unless a version that is built on ``input_dir`` would keep everything published here."""
+        if self.newest and str(SharedPath(self.spark, input_dir)) != self.path:
+            raise StaleInput(f"{self.path} has versions already; take it as the input, or publish to a new folder.")
 
     def publish(self, run: Mapping[str, str], base: Tables, outputs: Outputs) -> Tables:
         """Write ``outputs`` side by side and add the version in which they have changed ``base``."""
@@ -86,12 +101,12 @@ class OutputFolder:
             writes = {name: pool.submit(inheritable_thread_target(self.spark)(write), name) for name in outputs}
         version = base.with_files({name: done.result() for name, done in writes.items()})
 
-        number = version_number(self.versions[-1]) + 1 if self.versions else 1
+        number = version_number(self.newest) + 1 if self.newest else 1
         if version_names(self.spark, self.path, number):
             raise ConcurrentPublish(f"{self.path} gained a version during this run; start the run again.")
         name = version_name(number, self._label(run))
         save_version(version, self.path, name, {"job": self.job, **run})
-        self.versions.append(name)
+        self.newest = name
         return version
 
     def _label(self, run: Mapping[str, str]) -> str:
@@ -103,8 +118,9 @@ class Run:
     """One run of a job that writes.
 
     A run is its job, input folder, run time and options. Starting it again with the same ones finds
-    it ``finished``; another run time makes a new run. Without ``output_dir`` it is a trial, whose
-    outputs last until the application ends.
+    it ``finished``; another run time makes a new run. It builds on the newest version of its output
+    folder, or starts an empty one. Without ``output_dir`` it is a trial, whose outputs last until the
+    application ends.
     """
 
     def __init__(
@@ -116,6 +132,7 @@ class Run:
         run_time: datetime,
         **options: object,
     ):
+        require_run_time(output_dir, run_time)
         self.folder = OutputFolder(spark, job, output_dir)
         identity = {"input": SharedPath(spark, input_dir), "run_time": as_utc(run_time), **options}
         self._identity = {name: str(value) for name, value in identity.items()}
@@ -128,13 +145,19 @@ class Run:
 
     @cached_property
     def inputs(self) -> Tables:
-        tables = open_tables(self.folder.spark, self._identity["input"])
-        return Tables(tables.spark, tables.exports, tables.published, guarded=True)
+        self.folder.require_current(self._identity["input"])
+        return open_tables(self.folder.spark, self._identity["input"])
 
     def publish(self, outputs: Outputs) -> None:
         self.outputs = self.folder.publish(self._identity, self.inputs, outputs)
 
 
+def require_run_time(output_dir: str | None, run_time: datetime) -> None:
+    """With the default time, new work on a lasting folder would be taken for the restart of a finished run."""
+    if output_dir is not None and run_time is TRIAL_RUN_TIME:
+        raise ValueError("A run that publishes to a folder needs its own run_time.")
+
+
 def with_outputs(tables: TableMap, outputs: Outputs) -> TableMap:
     """The tables as they will be once ``outputs`` are published, for the next step of the same run."""
     changed = {
@@ -147,9 +170,13 @@ def with_outputs(tables: TableMap, outputs: Outputs) -> TableMap:
 def _write(output: Output, name: str, attempt: str, base: Tables) -> TableFiles:
     rows = output if isinstance(output, DataFrame) else output.rows
     path = f"{attempt}/{name}.parquet"
-    rows.write.parquet(path)
     if isinstance(output, Append):
-        return TableFiles((*base.paths(name), path), rows.schema)
+        paths = base.paths(name)
+        kept = len(paths) - output.folded
+        folded = [rows.sparkSession.read.schema(rows.schema).parquet(*paths[kept:])] if output.folded else []
+        union_all([rows, *folded]).write.parquet(path)
+        return TableFiles((*paths[:kept], path), rows.schema)
+    rows.write.parquet(path)
     if isinstance(output, Report):
         text_path = f"{attempt}/{name}.txt"
         written = rows.sparkSession.read.schema(rows.schema).parquet(path)

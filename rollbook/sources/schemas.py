@@ -24,13 +24,17 @@ def struct(**columns: DataType) -> StructType:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A declared table. Stored tables also have the generated primary key ``id``."""
+    """A declared table. Stored tables also have the generated primary key ``id``.
+
+    ``annotations`` are further columns that some jobs store with their rows, to recognise them later.
+    """
 
     name: str
     schema: StructType
     required: tuple[str, ...] = ()
     byte_limits: Mapping[str, int] = field(default_factory=dict)
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
+    annotations: StructType = field(default_factory=StructType)
 
     @property
     def columns(self) -> list[str]:
@@ -85,6 +89,7 @@ AUDIT_TRAIL = TableSpec(
     "audit_trail",
     struct(id=BIGINT, table_name=TEXT, operation=TEXT, old_data=TEXT, new_data=TEXT, audit_ts=TIMESTAMP),
     byte_limits={"table_name": 255, "operation": 50, "old_data": 255, "new_data": 255},
+    annotations=struct(change_id=BIGINT),
 )
 
 # Feeds hold changes that nobody has checked yet, and may deliver a row more than once.
@@ -151,8 +156,10 @@ DB_ACCOUNTS = TableSpec(
     ),
 )
 
+# Further names on file for a student, and a feed of names as applicants typed them.
+STUDENT_ALIASES = TableSpec("student_aliases", struct(id=BIGINT, student_id=BIGINT, name=TEXT))
+STUDENT_APPLICATIONS = TableSpec("student_applications", struct(line_id=BIGINT, name=TEXT))
+
 STORED_TABLES = (STUDENT, PROFESSOR, COURSE, REGISTRATION, EXAM, EXAM_RESULTS, STUDENT_WARNING, AUDIT_TRAIL)
-DECLARED = {
-    spec.name: spec
-    for spec in (*STORED_TABLES, REGISTER_CHANGES, SCORE_UPDATES, INTAKE_ROWS, SESSION_SNAPSHOTS, DB_ACCOUNTS)
-}
+FEEDS = (REGISTER_CHANGES, SCORE_UPDATES, INTAKE_ROWS, STUDENT_APPLICATIONS)
+DECLARED = {spec.name: spec for spec in (*STORED_TABLES, *FEEDS, SESSION_SNAPSHOTS, DB_ACCOUNTS, STUDENT_ALIASES)}

@@ -9,11 +9,12 @@ import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from rollbook.sources.files import SharedPath
 from rollbook.sources.schemas import AUDIT_TRAIL, DECLARED
@@ -27,6 +28,9 @@ TableMap = Mapping[str, DataFrame]
 class SchemaMismatch(ValueError):
     """An export lacks a declared column or holds it under another type."""
 
+    def __init__(self, path: str, column: StructField, found: str):
+        super().__init__(f"{path}: {column.name} should be {column.dataType.simpleString()} but is {found}")
+
 
 @dataclass(frozen=True)
 class TableFiles:
@@ -41,22 +45,20 @@ class Tables(TableMap):
     """The tables of one version, as DataFrames by name.
 
     A table's files are listed once, so all steps of a job see the same rows even of a feed that is growing.
-    A scan fails on a mistyped column but fills a missing one with nulls; ``guarded`` makes that an error too.
+    An export that lacks a declared column is refused.
     """
 
-    def __init__(self, spark: SparkSession, exports: str, published: Mapping[str, TableFiles], guarded: bool = False):
+    def __init__(self, spark: SparkSession, exports: str, published: Mapping[str, TableFiles]):
         self.spark = spark
         self.exports = exports
         self.published = published
-        self._guarded = guarded
         self._scans: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._scans:
             schema = DECLARED[name].schema if name in DECLARED else self.published[name].schema
-            if self._guarded and name not in self.published:
-                self.verify(name, exact_types=False)
-            self._scans[name] = self._scan(self.paths(name), schema)
+            scan = self._scan(self.paths(name), schema)
+            self._scans[name] = scan if name in self.published else with_all_columns(scan)
         return self._scans[name]
 
     def __contains__(self, name: object) -> bool:
@@ -77,19 +79,34 @@ class Tables(TableMap):
             return ()
         return (path,)
 
+    def annotated(self, name: str) -> DataFrame:
+        """A table with its declared annotations, which are null on the rows that were stored without them."""
+        annotations = DECLARED[name].annotations if name in DECLARED else []
+        return self._scan(self.paths(name), StructType([*annotations, *self[name].schema]))
+
     def last_written(self, name: str) -> DataFrame:
         """The rows last written to a table, with any columns that the job added to explain them."""
         files = self.published[name]
         return self._scan(files.paths[-1:], files.schema)
 
-    def before_last_append(self, name: str) -> DataFrame:
-        """The rows that a declared table held when ``last_written`` was appended to it."""
-        return self._scan(self.published[name].paths[:-1], DECLARED[name].schema)
+    def with_last_append_marked(self, name: str) -> DataFrame:
+        """A declared table, with ``is_new`` on the rows that were last appended to it."""
+        *earlier, last = self.published[name].paths
+        stored = self._scan(earlier, DECLARED[name].schema).withColumn("is_new", F.lit(False))
+        return stored.union(self._scan([last], DECLARED[name].schema).withColumn("is_new", F.lit(True)))
 
-    def verify(self, name: str, exact_types: bool = True) -> None:
-        """Fail unless a table's files have all its declared columns. A folder without files is an empty table."""
+    def verify(self, name: str) -> None:
+        """Fail unless a table has its declared columns under exactly their types. A folder without files is empty."""
         for path in self.paths(name):
-            verify_columns(self.spark, path, DECLARED[name].schema, exact_types)
+            try:
+                found = dict(self.spark.read.parquet(path).dtypes)
+            except AnalysisException as error:
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+                continue
+            for column in DECLARED[name].schema:
+                if found.get(column.name) != column.dataType.simpleString():
+                    raise SchemaMismatch(path, column, found.get(column.name, "missing"))
 
     def create_views(self, *names: str) -> None:
         """Make tables available to SQL under their own names."""
@@ -111,18 +128,15 @@ def open_tables(spark: SparkSession, folder: str, version: int | None = None) ->
     return load_version(spark, folder, names[-1]) if names else Tables(spark, str(SharedPath(spark, folder)), {})
 
 
-def verify_columns(spark: SparkSession, path: str, schema: StructType, exact_types: bool) -> None:
-    """Fail unless the files at ``path`` have all columns of ``schema``, which a scan would fill with nulls."""
-    try:
-        found = dict(spark.read.parquet(path).dtypes)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return
-    for column in schema:
-        declared, actual = column.dataType.simpleString(), found.get(column.name)
-        if actual is None or (exact_types and actual != declared):
-            raise SchemaMismatch(f"{path}: {column.name} should be {declared} but is {actual or 'missing'}")
+def with_all_columns(scan: DataFrame) -> DataFrame:
+    """A Parquet scan, once its first and last files are seen to have every column. Spark would read nulls instead."""
+    files = scan._jdf.inputFiles()
+    for path in {files[0], files[len(files) - 1]} if len(files) else ():
+        found = {name.lower() for name in SharedPath(scan.sparkSession, unquote(path)).parquet_columns()}
+        for column in scan.schema:
+            if column.name not in found:
+                raise SchemaMismatch(path, column, "missing")
+    return scan
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -148,6 +162,10 @@ def version_number(name: str) -> int:
     return int(name.partition("-")[0])
 
 
+def version_label(name: str) -> str:
+    return name.partition("-")[2].removesuffix(".json")
+
+
 def load_version(spark: SparkSession, folder: str, name: str) -> Tables:
     listing = json.loads(SharedPath(spark, f"{folder}/{VERSIONS}/{name}").read_text())
     published = {

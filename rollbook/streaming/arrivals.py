@@ -1,32 +1,28 @@
-"""Telling what is new in a stream that may deliver any row again, any time later.
+"""Telling what is new in a stream that may deliver any row again, any time later."""
 
-``dropDuplicates`` would send every copy of a row to one task. An aggregation folds the copies before it
-shuffles, and its state can remember when a row was first seen: in a stream, ``current_timestamp()`` is the
-time of the micro-batch, which Spark records and uses again if it has to repeat the batch. Read the results
-in update mode.
-"""
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.plans.monitoring import sessions
+from rollbook.operators.joins import fetch, matching
+from rollbook.sources.scratch import materialize
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row, in the micro-batch in which it first arrives."""
-    return _stamped(stream).groupBy(stream.columns).agg(_is_new(F.min("seen"))).where("is_new").drop("is_new")
-
-
-def new_mutual_waits(snapshots: DataFrame) -> DataFrame:
-    """Each pair of sessions that wait for each other, in the micro-batch in which its second row first arrives."""
-    is_lower = F.col("sid") < F.col("blocking_session")
-    both_seen = F.greatest(*(F.min(F.when(side, F.col("seen"))) for side in (is_lower, ~is_lower)))
-    return sessions.mutual_waits(_stamped(snapshots), _is_new(both_seen)).where("is_new").drop("is_new")
-
-
-def _stamped(stream: DataFrame) -> DataFrame:
-    return stream.withColumn("seen", F.current_timestamp())
-
-
-def _is_new(since: Column) -> Column:
-    return (since == F.max("seen")).alias("is_new")
+    """Each distinct row, in the micro-batch in which it first arrives. Read the result in update mode.
+
+    ``dropDuplicates`` would send every copy of a row to one task, while an aggregation folds the copies before it
+    shuffles. In a stream, ``current_timestamp()`` labels the micro-batch, also when Spark repeats it. A row is new as
+    long as it has only one label, so it does not matter whether the clock runs forward.
+    """
+    is_new = (F.min("batch") == F.max("batch")).alias("is_new")
+    labelled = stream.withColumn("batch", F.current_timestamp())
+    return labelled.groupBy(stream.columns).agg(is_new).where("is_new").drop("is_new")
+
+
+def unpublished(rows: DataFrame, published: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a micro-batch whose ``key`` is not ``published`` yet. Its first column narrows the scan."""
+    rows = materialize(rows)
+    known = matching(fetch(published.select(*key), rows.select(key[0])), rows.select(*key))
+    return rows.join(known, list(key), "left_anti").select(rows.columns)

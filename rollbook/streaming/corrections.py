@@ -2,24 +2,26 @@
 
 Nothing marks the end of a batch, so its bad row may come after its good ones have been applied. Every update
 that could still count is therefore kept, and a result's score is worked out again whenever one of its
-batches fails.
+batches fails. Now and then the kept updates are rid of copies and failed batches, and sorted by result,
+so that a small micro-batch reads only the row groups that it needs.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rollbook.operators.joins import lookup, matching
+from rollbook.operators.joins import fetch, lookup
 from rollbook.plans.grading import corrections
-from rollbook.sources.publishing import Append, Outputs
+from rollbook.sources.publishing import Append, Output, Outputs
 from rollbook.sources.schemas import BIGINT, INT, struct
 from rollbook.sources.scratch import materialize
-from rollbook.sources.tables import Tables
 from rollbook.streaming.keyed import KeyedTable
-from rollbook.streaming.runner import MicroBatch
+from rollbook.streaming.runner import MAX_APPEND_FOLDERS, MicroBatch
 
 # A null applied_seq marks a result whose corrections have all been taken back.
 CORRECTED_SCORES = KeyedTable(
-    "corrected_scores", ["result_id"], struct(result_id=BIGINT, old_score=INT, new_score=INT, applied_seq=BIGINT)
+    "corrected_scores",
+    ["result_id"],
+    struct(result_id=BIGINT, old_score=INT, new_score=INT, applied_seq=BIGINT),
+    shown="applied_seq IS NOT NULL",
 )
 CORRECTION_TABLES = {
     **CORRECTED_SCORES.declaration,
@@ -31,22 +33,29 @@ CORRECTION_TABLES = {
 def correct_scores(exam_results: DataFrame, batch: MicroBatch) -> Outputs:
     """Take in a micro-batch of updates. One that is delivered again only repeats what is known."""
     kept, failed_before = batch.tables["candidate_updates"], batch.tables["failed_batches"]
-    checked = corrections.check_updates(batch.rows, exam_results, "score AS old_score")
-    checked = materialize(checked.join(failed_before, "batch_id", "left_anti"))
+    updates = materialize(batch.rows)
+    updates = lookup(updates, fetch(failed_before, updates.select("batch_id")), "batch_id", "left_anti")
+    results = fetch(exam_results.select("id", "score"), updates.selectExpr("result_id AS id"))
+    checked = materialize(corrections.check_updates(updates, results, "score AS old_score"))
     failed_now = corrections.failed_batches(checked)
     arrived = corrections.committed_updates(checked).select(kept.columns)
 
-    touched = arrived.select("result_id").union(matching(kept, failed_now).select("result_id")).distinct()
-    rivals = lookup(matching(kept, touched), failed_before.union(failed_now), "batch_id", "left_anti")
-    winners = corrections.latest_updates(arrived.unionByName(rivals), "old_score")
-    scores = touched.join(winners, "result_id", "left").withColumnRenamed("score", "new_score")
+    taken_back = fetch(kept.select("batch_id", "result_id"), failed_now)
+    touched = materialize(arrived.select("result_id").union(taken_back.select("result_id")).distinct())
+    rivals = fetch(kept, touched)
+    failed = fetch(failed_before, rivals.select("batch_id")).union(failed_now)
+    contenders = arrived.unionByName(lookup(rivals, failed, "batch_id", "left_anti"))
+    scores = touched.join(corrections.latest_updates(contenders, "old_score"), "result_id", "left")
     return {
-        **CORRECTED_SCORES.upsert(batch, scores),
-        "candidate_updates": Append(arrived),
+        **CORRECTED_SCORES.upsert(batch, scores.withColumnRenamed("score", "new_score")),
+        "candidate_updates": _keep(batch, arrived, failed_now),
         "failed_batches": Append(failed_now),
     }
 
 
-def current_scores(tables: Tables) -> DataFrame:
-    """Each result that has a committed update so far."""
-    return CORRECTED_SCORES.read(tables).where(F.col("applied_seq").isNotNull())
+def _keep(batch: MicroBatch, arrived: DataFrame, failed_now: DataFrame) -> Output:
+    if len(batch.tables.paths("candidate_updates")) < MAX_APPEND_FOLDERS:
+        return Append(arrived.sortWithinPartitions("result_id"))
+    updates = batch.tables["candidate_updates"].unionByName(arrived)
+    alive = lookup(updates, batch.tables["failed_batches"].union(failed_now), "batch_id", "left_anti")
+    return alive.select(arrived.columns).distinct().orderBy("result_id")

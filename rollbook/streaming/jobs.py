@@ -1,18 +1,23 @@
 """Streaming jobs.
 
-Each reads the files that have arrived in its export folder, publishes to ``output_dir`` and returns its
+Each reads the rows that have arrived in its input folder, publishes to ``output_dir`` and returns its
 table as it then stands. Started again with the same folders, it goes on where it stopped.
 """
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.plans.standing.sanctions import failing_students
-from rollbook.sources.publishing import Append
+from rollbook.functions.clock import TRIAL_RUN_TIME
+from rollbook.plans.monitoring.sessions import mutual_waits
+from rollbook.plans.registration.audit import audited_changes
+from rollbook.plans.standing.sanctions import suspend_students
+from rollbook.sources.publishing import Append, Outputs, Run
+from rollbook.sources.tables import Tables
 from rollbook.streaming import corrections, registration, standing
-from rollbook.streaming.arrivals import new_mutual_waits
-from rollbook.streaming.runner import Pace, StreamRun
+from rollbook.streaming.arrivals import unpublished
+from rollbook.streaming.runner import MicroBatch, Pace, StreamRun
 
 
 def stream_eligibility(
@@ -45,10 +50,26 @@ def stream_register_students(
 def stream_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Write the audit rows of registration inserts and deletes as they arrive.
 
-    Appends to ``change_audit``.
+    Appends to ``audit_trail``. Returns the audit row of each change.
     """
-    run = StreamRun(spark, "stream_audit", input_dir, output_dir, pace)
-    return _append(run, registration.audit_entries(run.read("register_changes")), "change_audit")
+    return audited_changes(_audit(spark, input_dir, output_dir, pace)).drop("id")
+
+
+def stream_shared_audit_trail(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = TRIAL_RUN_TIME,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Suspend the students who are due, and then audit registration changes as they arrive, in the same trail.
+
+    Rewrites ``student`` once for each run time and appends to ``audit_trail``. Returns the whole trail.
+    """
+    run = Run(spark, "suspend_students", input_dir, output_dir, run_time)
+    if not run.finished:
+        run.publish(suspend_students(run.inputs, run_time))
+    return _audit(spark, run.folder.path, run.folder.path, pace)["audit_trail"]
 
 
 def stream_hourly_changes(
@@ -71,9 +92,8 @@ def stream_failing_students(
     Keeps ``failing_students`` up to date.
     """
     run = StreamRun(spark, "stream_failing_students", input_dir, output_dir, pace)
-    failing = failing_students(run.read("exam_results"), run.inputs["registration"])
-    table = standing.FAILING_STUDENTS
-    return table.read(run.publish(failing, lambda batch: table.upsert(batch, batch.rows), table.declaration))
+    failed, table = standing.failed_results(run.read("exam_results")), standing.FAILING_STUDENTS
+    return table.read(run.publish(failed, partial(standing.count_fails, run.inputs["registration"]), table.declaration))
 
 
 def stream_suspensions(
@@ -81,15 +101,36 @@ def stream_suspensions(
 ) -> DataFrame:
     """Suspend a student as soon as their third warning arrives.
 
-    Keeps ``suspended_students`` up to date, and appends one row for each of them to ``audit_trail``.
+    Keeps ``suspended_students`` up to date. Sets each one's status in ``student`` and appends their row to
+    ``audit_trail``, in the same version.
     """
     run = StreamRun(spark, "stream_suspensions", input_dir, output_dir, pace)
-    warnings = run.read("student_warning").select("student_id", "warning_date").dropna()
+    warnings = standing.dated_warnings(run.read("student_warning"))
     suspender = standing.Suspender(run.inputs, run.tables)
     new_tables = standing.WARNING_TALLIES.declaration | standing.SUSPENDED_STUDENTS.declaration
     return standing.SUSPENDED_STUDENTS.read(run.publish(warnings, suspender, new_tables))
 
 
+def stream_student_standing(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    dated: datetime | None = None,
+) -> DataFrame:
+    """Warn a student once when their second failed result arrives, and suspend them at their third warning.
+
+    Appends to ``student_warning`` and ``audit_trail`` and sets statuses in ``student``. New rows bear the time of their
+    micro-batch, unless all are ``dated`` alike. Returns every student with their warnings and what happened to them.
+    """
+    run = StreamRun(spark, "stream_student_standing", input_dir, output_dir, pace)
+    events = standing.failed_results(run.read("exam_results")).unionByName(
+        standing.dated_warnings(run.read("student_warning")), allowMissingColumns=True
+    )
+    keeper = standing.StandingKeeper(run.inputs, run.tables, dated)
+    return standing.current_standing(run.publish(events, keeper, standing.STANDING_TALLIES.declaration))
+
+
 def stream_score_updates(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -100,7 +141,7 @@ def stream_score_updates(
     run = StreamRun(spark, "stream_score_updates", input_dir, output_dir, pace)
     correct = partial(corrections.correct_scores, run.inputs["exam_results"])
     tables = run.publish(run.read("score_updates"), correct, corrections.CORRECTION_TABLES)
-    return corrections.current_scores(tables)
+    return corrections.CORRECTED_SCORES.read(tables)
 
 
 def stream_mutual_waits(
@@ -111,8 +152,14 @@ def stream_mutual_waits(
     Appends to ``mutual_wait_alerts``.
     """
     run = StreamRun(spark, "stream_mutual_waits", input_dir, output_dir, pace)
-    return _append(run, new_mutual_waits(run.read("session_snapshots")), "mutual_wait_alerts")
+    pairs, name = mutual_waits(run.read("session_snapshots")), "mutual_wait_alerts"
 
+    def raise_alerts(batch: MicroBatch) -> Outputs:
+        return {name: Append(unpublished(batch.rows, batch.tables[name], ["server_id", "snapshot_ts", "sid_a"]))}
 
-def _append(run: StreamRun, stream: DataFrame, name: str) -> DataFrame:
-    return run.publish(stream, lambda batch: {name: Append(batch.rows)}, {name: stream.schema})[name]
+    return run.publish(pairs, raise_alerts, {name: pairs.schema})[name]
+
+
+def _audit(spark: SparkSession, input_dir: str, output_dir: str | None, pace: Pace) -> Tables:
+    run = StreamRun(spark, "stream_audit", input_dir, output_dir, pace)
+    return run.publish(registration.audit_entries(run.read("register_changes")), registration.Auditor(run.tables), {})

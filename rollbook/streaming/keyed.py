@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from rollbook.sources.publishing import Append, Outputs
 from rollbook.sources.tables import TableMap
-from rollbook.streaming.runner import MicroBatch
+from rollbook.streaming.runner import MAX_APPEND_FOLDERS, MicroBatch
 
 
 @dataclass(frozen=True)
@@ -18,13 +18,15 @@ class KeyedTable:
 
     In an ``additive`` table the revisions of a key add up instead. Either way, a batch costs only its own
     size. After ``max_revisions`` of them the table is written afresh, so that readers never merge more.
+    Rows for which the SQL condition ``shown`` fails are only the stream's memory, and readers do not get them.
     """
 
     name: str
     key: Sequence[str]
     schema: StructType
     additive: bool = False
-    max_revisions: int = 32
+    shown: str = "true"
+    max_revisions: int = MAX_APPEND_FOLDERS
 
     @property
     def declaration(self) -> dict[str, StructType]:
@@ -32,7 +34,7 @@ class KeyedTable:
 
     def read(self, tables: TableMap) -> DataFrame:
         """The current row of each key."""
-        return self.merged(tables[self.name])
+        return self.merged(tables[self.name]).where(self.shown)
 
     def merged(self, revisions: DataFrame) -> DataFrame:
         """The current row of each key among some of the table's stored rows."""

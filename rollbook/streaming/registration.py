@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.clock import hour_start, now
 from rollbook.operators.joins import matching
-from rollbook.operators.ordering import next_id
+from rollbook.operators.ordering import next_id, with_loose_ids
 from rollbook.plans.registration import audit, changes, gate
 from rollbook.plans.results import passed_courses
 from rollbook.sources.publishing import Append, Outputs
 from rollbook.sources.schemas import BIGINT, INT, TEXT, TIMESTAMP, struct
 from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import Tables
-from rollbook.streaming.arrivals import first_deliveries
+from rollbook.streaming.arrivals import first_deliveries, unpublished
 from rollbook.streaming.keyed import KeyedTable
 from rollbook.streaming.runner import MicroBatch
 
@@ -56,6 +56,23 @@ def count_hourly(batch: MicroBatch) -> Outputs:
     return HOURLY_CHANGES.upsert(batch, counts)
 
 
+class Auditor:
+    """Appends each micro-batch of audit rows to the trail, under ids above all earlier ones but with gaps."""
+
+    def __init__(self, published: Tables):
+        self._audited_before = audit.audited_changes(published)
+        self._knows_all = self._audited_before.isEmpty()
+        self._next_id = next_id(published["audit_trail"])
+        self._has_appended = False
+
+    def __call__(self, batch: MicroBatch) -> Outputs:
+        if self._has_appended:
+            self._next_id = max(self._next_id, next_id(batch.tables.last_written("audit_trail")))
+        self._has_appended = True
+        entries = batch.rows if self._knows_all else unpublished(batch.rows, self._audited_before, ["change_id"])
+        return {"audit_trail": Append(with_loose_ids(entries, self._next_id))}
+
+
 class Gatekeeper:
     """Gives each micro-batch of requests its verdicts. Who has passed what is worked out once, at the start."""
 

@@ -4,16 +4,21 @@ Spark repeats a micro-batch that it did not finish, with the same rows. If that
 already it is not published again, so all outputs stay in step and no row is lost or doubled.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+import json
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rollbook.session import set_defaults, shuffle_partitions
-from rollbook.sources.publishing import OutputFolder, Outputs
-from rollbook.sources.schemas import DECLARED
+from rollbook.operators.changes import union_all
+from rollbook.session import shuffle_partitions, temporary_defaults
+from rollbook.sources.files import SharedPath
+from rollbook.sources.publishing import Append, Output, OutputFolder, Outputs
 from rollbook.sources.scratch import scratch_scope
 from rollbook.sources.tables import TableFiles, Tables, open_tables
 
@@ -29,6 +34,13 @@ STATE_SETTINGS = {
 # A backlog is worked off in micro-batches of this much input for each shuffle partition.
 BYTES_PER_PARTITION = 32 << 20
 
+# The most folders that a stream's appends to one table take up.
+MAX_APPEND_FOLDERS = 16
+
+
+class SourceRewritten(RuntimeError):
+    """A table that a stream has begun to read was replaced, so that its old rows would arrive again as new ones."""
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -48,24 +60,31 @@ class Pace:
 
 
 class StreamRun:
-    """A streaming job with an output folder of its own, in which a later start finds where this one stopped."""
+    """A streaming job. It starts on an empty output folder or on its input, and a later start goes on from there."""
 
     def __init__(self, spark: SparkSession, job: str, input_dir: str, output_dir: str | None, pace: Pace):
         self.spark = spark
         self.pace = pace
         self.folder = OutputFolder(spark, job, output_dir)
+        self._is_restart = self.folder.version_of({"batch": "0"}) is not None
+        if not self._is_restart:
+            self.folder.require_current(input_dir)
         self.inputs = open_tables(spark, input_dir)
-        self.tables = open_tables(spark, self.folder.path) if self.folder.versions else self.inputs
+        self.tables = open_tables(spark, self.folder.path) if self.folder.newest else self.inputs
 
     def read(self, name: str) -> DataFrame:
-        """The rows of the export ``<name>.parquet`` as they arrive, be it one file or a growing folder."""
-        reader = self.spark.readStream.schema(DECLARED[name].schema).option("maxFileAge", "36500d")
+        """The rows of an input table, apart from those that this stream appends itself.
+
+        Files that are added to an export arrive at once, and what other jobs append arrives with the next start.
+        """
+        paths = [path for path in self.inputs.paths(name) if not self._wrote(path)]
+        self._note_sources(name, paths)
+        reader = self.spark.readStream.schema(self.inputs[name].schema).option("maxFileAge", "36500d")
         if self.pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", BYTES_PER_PARTITION * shuffle_partitions(self.spark))
-        # The file source refuses the path of a single file, but accepts a pattern that matches it.
-        return reader.parquet(f"{self.inputs.exports}/{{{name}.parquet}}")
+        return union_all(reader.parquet(pattern) for pattern in _patterns(paths))
 
     def publish(
         self, stream: DataFrame, step: Callable[[MicroBatch], Outputs], new_tables: Mapping[str, StructType]
@@ -74,7 +93,7 @@ class StreamRun:
 
         ``new_tables`` are those that only this job writes; they start empty.
         """
-        if not self.folder.version_of({"batch": "0"}):
+        if not self._is_restart:
             self.tables = self.tables.with_files({name: TableFiles((), schema) for name, schema in new_tables.items()})
 
         def publish_batch(rows: DataFrame, batch_id: int) -> None:
@@ -84,7 +103,9 @@ class StreamRun:
                 rows.write.format("noop").mode("append").save()
                 return
             with _adaptive(rows.sparkSession), scratch_scope(self.spark):
-                self.tables = self.folder.publish(run, self.tables, step(MicroBatch(batch_id, rows, self.tables)))
+                outputs = step(MicroBatch(batch_id, rows, self.tables))
+                outputs = {name: self._folding(name, output) for name, output in outputs.items()}
+                self.tables = self.folder.publish(run, self.tables, outputs)
 
         follow = self.pace.follow_seconds
         writer = (
@@ -94,18 +115,48 @@ class StreamRun:
             .trigger(**({"processingTime": f"{follow} seconds"} if follow else {"availableNow": True}))
         )
         # A query keeps the settings that it starts with, so the caller's session can have its own back.
-        borrowed = set_defaults(self.spark, STATE_SETTINGS)
-        try:
+        with temporary_defaults(self.spark, STATE_SETTINGS):
             query = writer.start()
-        finally:
-            for name in borrowed:
-                self.spark.conf.unset(name)
         try:
             query.awaitTermination()
         finally:
             query.stop()
         return self.tables
 
+    def _wrote(self, path: str) -> bool:
+        return path.startswith(f"{self.folder.path}/{self.folder.job}-")
+
+    def _note_sources(self, name: str, paths: Sequence[str]) -> None:
+        """Record the folders that a table is read from, and fail if one that was recorded has left the table."""
+        notes = f"{self.folder.path}/_checkpoints/{self.folder.job}-sources/{name}"
+        names = SharedPath(self.spark, notes).names("*.json")
+        before = json.loads(SharedPath(self.spark, f"{notes}/{names[-1]}").read_text()) if names else []
+        if not set(before) <= set(paths):
+            raise SourceRewritten(f"{name} was rewritten after this stream began to read it; publish to a new folder.")
+        if before != paths:
+            SharedPath(self.spark, f"{notes}/{len(names):09d}.json").write_text(json.dumps(paths))
+
+    def _folding(self, name: str, output: Output) -> Output:
+        """Once the stream's folders of a table are at their limit, let an append take in the small, recent ones.
+
+        A folder is taken in when those after it have grown to its own size, so no row is copied often.
+        """
+        own = list(takewhile(self._wrote, reversed(self.tables.paths(name))))
+        if not isinstance(output, Append) or len(own) < MAX_APPEND_FOLDERS:
+            return output
+        sizes = [SharedPath(self.spark, path).size() for path in own]
+        outgrown = [place for place, size in enumerate(sizes) if size <= sum(sizes[:place])]
+        return Append(output.rows, folded=max(outgrown, default=1) + 1)
+
+
+def _patterns(paths: Sequence[str]) -> list[str]:
+    """One pattern for the paths on each file system. The file source takes neither several paths nor that of a file."""
+    alternatives = defaultdict(list)
+    for path in paths:
+        system, rest = re.fullmatch(r"(\w[\w+.-]*:(?://[^/]*)?)/(.*)", path).groups()
+        alternatives[system].append(re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", rest))
+    return [f"{system}/{{{','.join(rests)}}}" for system, rests in alternatives.items()]
+
 
 @contextmanager
 def _adaptive(spark: SparkSession) -> Iterator[None]:

@@ -1,27 +1,44 @@
 """Streams of results and warnings."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from rollbook.functions.clock import now
-from rollbook.operators.joins import keyed, matching
-from rollbook.operators.ordering import assign_ids
+from rollbook.functions.clock import now, whole_seconds
+from rollbook.functions.grades import is_fail
+from rollbook.operators.changes import update_rows
+from rollbook.operators.joins import count_by, fetch, keyed
+from rollbook.operators.ordering import assign_ids, next_id
 from rollbook.plans.standing import sanctions
-from rollbook.plans.standing.sanctions import WARNINGS_TO_SUSPEND
+from rollbook.plans.standing.sanctions import FAILS_TO_WARN, WARNINGS_TO_SUSPEND
 from rollbook.sources.publishing import Append, Outputs
 from rollbook.sources.schemas import BIGINT, TEXT, TIMESTAMP, struct
+from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import Tables
 from rollbook.streaming.keyed import KeyedTable
 from rollbook.streaming.runner import MicroBatch
 
-FAILING_STUDENTS = KeyedTable("failing_students", ["student_id"], struct(student_id=BIGINT, fail_count=BIGINT))
+FAILING_STUDENTS = KeyedTable(
+    "failing_students",
+    ["student_id"],
+    struct(student_id=BIGINT, fail_count=BIGINT),
+    additive=True,
+    shown=f"fail_count >= {FAILS_TO_WARN}",
+)
 
 # All that must be remembered of a student's warnings, however many there are.
 WARNING_TALLIES = KeyedTable(
     "warning_tallies",
     ["student_id"],
-    struct(student_id=BIGINT, warning_count=BIGINT, first_dates=ArrayType(TIMESTAMP), last_warning_date=TIMESTAMP),
+    struct(
+        student_id=BIGINT,
+        old_status=TEXT,
+        warning_count=BIGINT,
+        first_dates=ArrayType(TIMESTAMP),
+        last_warning_date=TIMESTAMP,
+    ),
 )
 SUSPENDED_STUDENTS = KeyedTable(
     "suspended_students",
@@ -36,40 +53,143 @@ SUSPENDED_STUDENTS = KeyedTable(
     ),
 )
 
+# The warnings include the one that the failed results have earned.
+STANDING_TALLIES = KeyedTable(
+    "standing_tallies",
+    ["student_id"],
+    struct(student_id=BIGINT, fail_count=BIGINT, warning_count=BIGINT, last_warning_date=TIMESTAMP),
+)
+
+
+def failed_results(exam_results: DataFrame) -> DataFrame:
+    return exam_results.where(is_fail()).select("registration_id")
+
+
+def dated_warnings(student_warning: DataFrame) -> DataFrame:
+    return student_warning.select("id", "student_id", "warning_date").dropna()
+
+
+def count_fails(registration: DataFrame, batch: MicroBatch) -> Outputs:
+    """Add a micro-batch of failed results to the counts of their students."""
+    return FAILING_STUDENTS.upsert(batch, _fails_by_student(batch.rows, registration))
+
+
+def current_standing(tables: Tables) -> DataFrame:
+    """Every student with their warnings so far, and whether the stream has ``warned`` and ``audited`` them."""
+    tallies = STANDING_TALLIES.read(tables).withColumnRenamed("student_id", "id")
+    return (
+        tables["student"]
+        .join(tallies, "id", "left")
+        .fillna({"fail_count": 0, "warning_count": 0})
+        .select(
+            *tables["student"].columns,
+            "warning_count",
+            (F.col("fail_count") >= FAILS_TO_WARN).alias("warned"),
+            (F.col("warning_count") >= WARNINGS_TO_SUSPEND).alias("audited"),
+        )
+    )
+
+
+class Suspensions:
+    """Suspends and audits students in the micro-batch that brings their warnings up to the limit."""
+
+    def __init__(self, published: Tables):
+        self._next_audit_id = sanctions.next_suspension_audit_id(published["audit_trail"])
+
+    def of(self, batch: MicroBatch, tallies: DataFrame, moment: datetime) -> Outputs:
+        """``student`` is rewritten only if the ``earlier_count`` and ``warning_count`` show that somebody is due."""
+        due = tallies.where(F.lit(WARNINGS_TO_SUSPEND).between(F.col("earlier_count") + 1, F.col("warning_count")))
+        n_due = due.count()
+        if not n_due:
+            return {}
+        audit = assign_ids(due, ["student_id"], self._next_audit_id).select(
+            "student_id", "id", *sanctions.suspension_audit_columns(F.col("last_warning_date"), moment)
+        )
+        self._next_audit_id += n_due
+        statuses = audit.select(F.col("student_id").alias("id"), F.lit(sanctions.SUSPENDED).alias("academic_status"))
+        return {"student": update_rows(batch.tables["student"], statuses), "audit_trail": Append(audit)}
+
 
 class Suspender:
-    """Adds each micro-batch of warnings to the tallies. A student is audited by the batch that suspends them."""
+    """Adds each micro-batch of warnings to the tallies, and suspends the students who are then due."""
 
     def __init__(self, inputs: Tables, published: Tables):
         self._statuses = keyed(inputs["student"], "student_id", "academic_status")
-        self._next_audit_id = sanctions.next_suspension_audit_id(published["audit_trail"])
+        self._suspensions = Suspensions(published)
 
     def __call__(self, batch: MicroBatch) -> Outputs:
         warned = batch.rows.select("student_id")
-        earlier = WARNING_TALLIES.merged(matching(batch.tables[WARNING_TALLIES.name], warned))
-        tallies = _add_warnings(earlier, batch.rows).join(matching(self._statuses, warned), "student_id")
-
-        suspended = F.col("warning_count") >= WARNINGS_TO_SUSPEND
-        newly = suspended & (F.col("earlier_count") < WARNINGS_TO_SUSPEND)
-        tallies = assign_ids(tallies, ["student_id"], self._next_audit_id, only=newly)
-        suspensions = tallies.where(suspended).withColumns(
-            {
-                "old_status": F.col("academic_status"),
-                "new_status": F.lit(sanctions.SUSPENDED),
-                "third_warning_date": F.element_at("first_dates", -1),
-            }
+        earlier = WARNING_TALLIES.merged(fetch(batch.tables[WARNING_TALLIES.name], warned))
+        was_suspended = F.col("earlier_count") >= WARNINGS_TO_SUSPEND
+        tallies = materialize(
+            _add_warnings(earlier, batch.rows)
+            .join(fetch(self._statuses, warned), "student_id")
+            .withColumn("old_status", F.when(was_suspended, F.col("old_status")).otherwise(F.col("academic_status")))
         )
-        audit = tallies.where(newly).select(
-            "student_id", "id", *sanctions.suspension_audit_columns(F.col("last_warning_date"), now())
+        suspended = tallies.where(F.col("warning_count") >= WARNINGS_TO_SUSPEND).withColumns(
+            {"new_status": F.lit(sanctions.SUSPENDED), "third_warning_date": F.element_at("first_dates", -1)}
         )
-        self._next_audit_id += audit.count()
         return {
             **WARNING_TALLIES.upsert(batch, tallies),
-            **SUSPENDED_STUDENTS.upsert(batch, suspensions),
-            "audit_trail": Append(audit),
+            **SUSPENDED_STUDENTS.upsert(batch, suspended),
+            **self._suspensions.of(batch, tallies, now()),
         }
 
 
+class StandingKeeper:
+    """Takes in each micro-batch of failed results and warnings, and warns and suspends those who are then due."""
+
+    def __init__(self, inputs: Tables, published: Tables, run_time: datetime | None):
+        self._registration, self._students = inputs["registration"], keyed(inputs["student"], "student_id")
+        self._next_warning_id = max(next_id(tables["student_warning"]) for tables in (inputs, published))
+        self._suspensions = Suspensions(published)
+        self._run_time = run_time
+
+    def __call__(self, batch: MicroBatch) -> Outputs:
+        moment = self._run_time or now()
+        tallies = materialize(self._tallies(batch, moment))
+        outputs = {**STANDING_TALLIES.upsert(batch, tallies), **self._suspensions.of(batch, tallies, moment)}
+        self._next_warning_id = max(self._next_warning_id, next_id(batch.rows))
+        if n_warned := tallies.where("earns_warning").count():
+            outputs |= sanctions.warn(tallies.where("earns_warning"), self._next_warning_id, moment)
+            self._next_warning_id += n_warned
+        return outputs
+
+    def _tallies(self, batch: MicroBatch, moment: datetime) -> DataFrame:
+        """The new tally of each stored student whom the batch concerns."""
+        warnings = batch.rows.groupBy("student_id").agg(
+            F.count("warning_date").alias("warning_count"), F.max("warning_date").alias("last_warning_date")
+        )
+        fails = _fails_by_student(batch.rows, self._registration)
+        arrived = materialize(warnings.unionByName(fails, allowMissingColumns=True))
+        concerned = arrived.select("student_id")
+        earlier = STANDING_TALLIES.merged(fetch(batch.tables[STANDING_TALLIES.name], concerned)).selectExpr(
+            "*", "fail_count AS earlier_fails", "warning_count AS earlier_count"
+        )
+        counts = ("fail_count", "warning_count", "earlier_fails", "earlier_count")
+        earns = F.lit(FAILS_TO_WARN).between(F.col("earlier_fails") + 1, F.col("fail_count"))
+        return (
+            arrived.unionByName(earlier, allowMissingColumns=True)
+            .groupBy("student_id")
+            .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts), F.max("last_warning_date").alias("last"))
+            .join(fetch(self._students, concerned), "student_id", "left_semi")
+            .withColumns(
+                {
+                    "earns_warning": earns,
+                    "warning_count": F.col("warning_count") + earns.cast("int"),
+                    "last_warning_date": F.greatest("last", F.when(earns, whole_seconds(moment))),
+                }
+            )
+        )
+
+
+def _fails_by_student(failed: DataFrame, registration: DataFrame) -> DataFrame:
+    """Results are counted by registration before the join, so that no number of them can make its key hot."""
+    fails = materialize(count_by(failed, "registration_id", "fail_count"))
+    students = fetch(keyed(registration, "registration_id", "student_id"), fails.select("registration_id"))
+    return fails.join(students, "registration_id").groupBy("student_id").agg(F.sum("fail_count").alias("fail_count"))
+
+
 def _add_warnings(tallies: DataFrame, warnings: DataFrame) -> DataFrame:
     """The new tally, and the ``earlier_count``, of each student who has any of ``warnings``."""
     # Spark keeps only the first few rows of each student before it shuffles for a limited rank.
@@ -88,6 +208,7 @@ def _add_warnings(tallies: DataFrame, warnings: DataFrame) -> DataFrame:
         .join(tallies, "student_id", "left")
         .select(
             "student_id",
+            "old_status",
             F.zeroifnull("warning_count").alias("earlier_count"),
             (F.zeroifnull("warning_count") + F.col("new_count")).alias("warning_count"),
             F.slice(dates, 1, WARNINGS_TO_SUSPEND).alias("first_dates"),

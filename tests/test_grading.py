@@ -3,6 +3,7 @@ import pytest
 from rollbook import open_tables
 from rollbook.operators.constraints import ConstraintViolation
 from rollbook.plans.grading import jobs
+from tests.odd_records import NEW_YEAR
 from tests.support import rows_of
 
 RESULTS = [(1, 1, 100, None, "PASS"), (2, 2, 79, "W", "PASS")]
@@ -10,15 +11,15 @@ RESULTS = [(1, 1, 100, None, "PASS"), (2, 2, 79, "W", "PASS")]
 
 def test_grading_twice_equals_grading_once(spark, exports, out):
     graded = [(1, 1, 100, "A+", "PASS"), (2, 2, 79, "B", "PASS")]
-    assert rows_of(jobs.apply_grades(spark, exports(exam_results=RESULTS), out)) == graded
-    assert rows_of(jobs.apply_grades(spark, out, out)) == graded
+    assert rows_of(jobs.apply_grades(spark, exports(exam_results=RESULTS), out, NEW_YEAR)) == graded
+    assert rows_of(jobs.apply_grades(spark, out, out, NEW_YEAR)) == graded
 
 
 def test_only_selected_results_are_graded_and_unknown_ids_are_errors(spark, exports, out):
     source = exports(exam_results=RESULTS, score_updates=[(1, 1, 2, 0), (2, 1, 2, 0), (3, 1, 7, 0), (4, 1, None, 0)])
     with pytest.raises(ConstraintViolation, match="No exam result"):
-        jobs.grade_selected_results(spark, source, out, strict=True)
-    jobs.grade_selected_results(spark, source, out)
+        jobs.grade_selected_results(spark, source, out, NEW_YEAR, strict=True)
+    jobs.grade_selected_results(spark, source, out, NEW_YEAR)
     tables = open_tables(spark, out)
     assert rows_of(tables["exam_results"]) == [(1, 1, 100, None, "PASS"), (2, 2, 79, "B", "PASS")]
     assert rows_of(tables["grading_errors"], "result_id") == [(7,)]
@@ -26,7 +27,7 @@ def test_only_selected_results_are_graded_and_unknown_ids_are_errors(spark, expo
 
 def test_a_batch_with_an_unknown_result_changes_nothing(spark, exports, out):
     batch = [(seq, 1, result_id, score) for seq, (result_id, score) in enumerate(zip([1, 2, 3], [99, 98, 80]))]
-    jobs.batch_update_scores(spark, exports(exam_results=RESULTS, score_updates=batch), out)
+    jobs.batch_update_scores(spark, exports(exam_results=RESULTS, score_updates=batch), out, NEW_YEAR)
     tables = open_tables(spark, out)
     assert rows_of(tables["exam_results"]) == RESULTS
     assert rows_of(tables["batch_outcomes"]) == [(1, 3, 1, 2, False, "We are rolling back")]
@@ -41,10 +42,30 @@ def test_the_last_committed_update_wins_and_applying_again_changes_nothing(spark
     updates = [(5, 1, 1, None), (1, 1, 1, 99), (2, 2, 2, 98), (8, 3, 2, 0), (9, 3, None, 0)]
     corrected = [(1, 1, None, None, "PASS", 5), (2, 2, 98, "W", "PASS", 2)]
     source = exports(exam_results=RESULTS, score_updates=updates)
-    assert rows_of(jobs.batch_update_scores(spark, source, out)) == corrected
-    assert rows_of(jobs.batch_update_scores(spark, out, out)) == corrected
+    assert rows_of(jobs.batch_update_scores(spark, source, out, NEW_YEAR)) == corrected
+    assert rows_of(jobs.batch_update_scores(spark, out, out, NEW_YEAR)) == corrected
     assert rows_of(open_tables(spark, out)["batch_outcomes"], "batch_id", "message") == [
         (1, "committed successfully"),
         (2, "committed successfully"),
         (3, "We are rolling back"),
     ]
+
+
+def test_results_can_be_graded_by_their_ids(spark, exports, out):
+    source = exports(exam_results=[(1, 1, 100, None, "PASS"), (2, 1, 79, None, "PASS"), (3, 1, 10, None, "FAIL")])
+    jobs.grade_selected_results(spark, source, out, NEW_YEAR, result_ids=[1, 2, 404])
+    tables = open_tables(spark, out)
+    assert rows_of(tables["exam_results"], "id", "grade") == [(1, "A+"), (2, "B"), (3, None)]
+    assert rows_of(tables["grading_errors"], "result_id") == [(404,)]
+
+
+def test_posted_marks_are_graded_once_and_stored_ones_are_not(spark, exports, out):
+    sheet = {"line_id": 1, "target_table": "exam_results", "op": "INSERT", "scores": ["100", "absent", "79.4"]}
+    source = exports(exam_results=[(7, None, 10, None, "FAIL")], intake_rows=[sheet, sheet])
+    for _ in range(2):
+        assert rows_of(jobs.post_and_grade_results(spark, source, out, NEW_YEAR), "id", "score", "grade", "is_new") == [
+            (7, 10, None, False),
+            (8, 100, "A+", True),
+            (9, 79, "B", True),
+        ]
+    assert rows_of(open_tables(spark, out)["refused_marks"], "score_text", "outcome") == [("absent", "BAD_NUMBER")]

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from rollbook import open_tables
 from rollbook.plans.intake import jobs
+from tests.odd_records import NEW_YEAR
 from tests.support import rows_of
 
 
@@ -26,7 +27,7 @@ def test_generated_student_ids_lie_above_the_given_ones(spark, exports, out):
     lines = numbered(
         "student", student(None, "S5 "), student(20, ""), student(20, "S20"), student(20, "Late"), student(1, "Again")
     )
-    jobs.load_students(spark, exports(student=[(1, "S1", "Graduate", 9)], intake_rows=lines), out)
+    jobs.load_students(spark, exports(student=[(1, "S1", "Graduate", 9)], intake_rows=lines), out, NEW_YEAR)
     tables = open_tables(spark, out)
     assert rows_of(tables["student"]) == [
         (1, "S1", "Graduate", 9),
@@ -48,7 +49,7 @@ def test_an_upload_of_courses_may_depend_on_itself_but_not_on_another(spark, exp
         course(3, load_id=2),
         course(4, load_id=2, prerequisite_course_id=1),
     )
-    jobs.load_courses(spark, exports(intake_rows=lines), out)
+    jobs.load_courses(spark, exports(intake_rows=lines), out, NEW_YEAR)
     tables = open_tables(spark, out)
     assert rows_of(tables["course"]) == [(1, "C1", 3, None, None), (2, "C2", 3, 1, None)]
     assert rows_of(tables["refused_courses"], "course_id", "defect") == [(3, None), (4, "PREREQUISITE_NOT_FOUND")]
@@ -56,7 +57,7 @@ def test_an_upload_of_courses_may_depend_on_itself_but_not_on_another(spark, exp
 
 def test_refused_exams_keep_their_date_text(spark, exports, out):
     lines = numbered("exam", *({"exam_date": text, "exam_type": "MID"} for text in ("15/12/2024", "2024-12-15")))
-    jobs.load_exams(spark, exports(intake_rows=lines), out)
+    jobs.load_exams(spark, exports(intake_rows=lines), out, NEW_YEAR)
     tables = open_tables(spark, out)
     assert rows_of(tables["exam"]) == [(1, None, datetime(2024, 12, 15), "MID")]
     assert rows_of(tables["refused_exams"], "exam_date", "outcome") == [("15/12/2024", "BAD_DATE")]
@@ -67,7 +68,7 @@ def test_marks_are_paired_by_place_and_stored_ungraded(spark, exports, out):
     source = exports(
         registration=[(1, 1, 1)], exam_results=[(7, 1, 1, "F", "FAIL")], intake_rows=numbered("exam_results", sheet)
     )
-    jobs.load_exam_results(spark, source, out)
+    jobs.load_exam_results(spark, source, out, NEW_YEAR)
     tables = open_tables(spark, out)
     assert rows_of(tables["exam_results"]) == [
         (7, 1, 1, "F", "FAIL"),
@@ -96,7 +97,7 @@ def test_course_updates_set_nulls_and_quarantine_only_broken_constraints(spark,
         update(2, "credit_hours"),
         update(10, "credit_hours"),
     )
-    jobs.update_courses(spark, exports(course=[(2, "C2", 3, 2, None)], intake_rows=lines), out)
+    jobs.update_courses(spark, exports(course=[(2, "C2", 3, 2, None)], intake_rows=lines), out, NEW_YEAR)
     tables = open_tables(spark, out)
     assert rows_of(tables["course"]) == [(2, "Physics", 3, None, None)]
     assert rows_of(tables["refused_course_updates"], "line_id", "outcome") == [
@@ -108,7 +109,7 @@ def test_course_updates_set_nulls_and_quarantine_only_broken_constraints(spark,
 def test_deleting_courses_never_cascades(spark, exports, out):
     courses = [(1, "C1", 3, None, None), (2, "C2", 3, 1, None), (3, "C3", 3, 3, None), (4, "C4", 3, None, None)]
     lines = numbered("course", *({"op": "DELETE", "course_id": id} for id in range(1, 6)))
-    jobs.delete_courses(spark, exports(course=courses, registration=[(1, 1, 4)], intake_rows=lines), out)
+    jobs.delete_courses(spark, exports(course=courses, registration=[(1, 1, 4)], intake_rows=lines), out, NEW_YEAR)
     assert rows_of(open_tables(spark, out)["course"]) == [courses[0], courses[3]]
 
 
@@ -125,7 +126,7 @@ def test_student_lines_take_effect_in_order(spark, exports, out):
     )
     stored = [(1, "S1", "Graduate", 9), (2, "S2", "Graduate", 9)]
     source = exports(student=stored, registration=[(1, 2, 1)], intake_rows=lines)
-    assert rows_of(jobs.merge_student_intake(spark, source, out)) == [(1, "Back", "Enrolled", 30), stored[1]]
+    assert rows_of(jobs.merge_student_intake(spark, source, out, NEW_YEAR)) == [(1, "Back", "Enrolled", 30), stored[1]]
     assert rows_of(open_tables(spark, out)["refused_student_lines"], "line_id", "outcome") == [
         (1, "DUPLICATE_KEY"),
         (6, "MISSING_VALUE"),

@@ -4,7 +4,7 @@ import random
 import re
 import unicodedata
 
-from rollbook.plans.intake.jobs import match_duplicate_students
+from rollbook.plans.intake.jobs import match_applicants, match_duplicate_students
 from tests.support import rows_of
 
 
@@ -21,16 +21,42 @@ def match(spark, exports, stored, uploaded):
 
 
 def test_each_kind_of_difference_is_found_and_strangers_are_not(spark, exports):
-    stored = ["Renée Okafor", "Tomas Lindqvist", "Al Wu", "---"]
+    stored = ["Renée Okafor", "Tomas Lindqvist", "Al Wu", "---", "Anna Lee", "Hans Strauß", "김민준", "Sofia Ek", "李"]
     uploaded = {
         " RENÉE  OKAFOR": (0, "FORMATTING"),
         "Lindqvist, Tomas": (1, "WORD_ORDER"),
         "Thomas Lindqvist": (1, "TYPO"),
         "Tomas Lindqvsit": (1, "TYPO"),
+        "Al Xu": (2, "TYPO"),
+        "Ana Lee": (4, "TYPO"),
+        "HANS STRAUSS": (5, "FORMATTING"),
+        unicodedata.normalize("NFD", "김민준"): (6, "FORMATTING"),
+        "김민주": (6, "TYPO"),
+        "Ｓoﬁa Ｅk": (7, "FORMATTING"),
     }
-    strangers = ["Renée Okafor", "Tomas Okafor", "Al Xu", "?", "", None]
+    strangers = ["Renée Okafor", "Tomas Okafor", "Ed Xu", "王", "?", "", None]
     found = match(spark, exports, stored, [*uploaded, *strangers])
-    assert {name: (student_id, difference) for _, name, student_id, _, difference, _, _ in found} == uploaded
+    assert {name: (student_id, difference) for _, name, student_id, _, difference, *_ in found} == uploaded
+    similarity = {row[1]: row[-1] for row in found}
+    assert [similarity[name] for name in ("HANS STRAUSS", "Ana Lee", "김민주")] == [1, 1 - 1 / 8, 1 - 1 / 3]
+
+
+def test_applicants_are_found_by_name_before_alias_and_by_alias_before_typo(spark, exports):
+    source = exports(
+        student=[
+            (id, name, "Enrolled", 0) for id, name in enumerate(["Mia Berg", "Lena Roth", "lena roth", "Mia Holt"])
+        ],
+        student_aliases=[(1, 0, "Lena Roth"), (2, 0, "Mia Holm"), (3, 404, "Ute Falk"), (4, 1, None), (5, 1, "-")],
+        student_applications=list(enumerate(["Lena Roth", "Holm, Mia", "Mia Bergh", "Ute Falk", None, "-"])) * 2,
+    )
+    assert rows_of(
+        match_applicants(spark, source), "line_id", "student_id", "is_alias", "difference", "namesake_count"
+    ) == [
+        (0, 1, False, "FORMATTING", 3),
+        (1, 0, True, "WORD_ORDER", 1),
+        (2, 0, False, "TYPO", 1),
+        *((line_id, None, None, None, None) for line_id in (3, 4, 5)),
+    ]
 
 
 def words(name: str) -> str:
@@ -47,7 +73,7 @@ def difference(uploaded: str, stored: str) -> int | None:
     cuts = [(new[:place], new[place:]) for place in range(len(new) + 1)]
     typos = {head + letter + tail[skip:] for head, tail in cuts for letter in ["", *old] for skip in (0, 1)}
     typos |= {head + tail[:2][::-1] + tail[2:] for head, tail in cuts}
-    return 2 if len(new) >= 8 and old in typos else None
+    return 2 if old in typos else None
 
 
 def test_matches_equal_a_comparison_of_all_pairs(spark, exports):
@@ -69,6 +95,7 @@ def test_matches_equal_a_comparison_of_all_pairs(spark, exports):
         if alike:
             rank, id = min(alike)
             kind = ["FORMATTING", "WORD_ORDER", "TYPO"][rank]
-            expected.append((line_id, text, id, stored[id], kind, len(alike), stored.count(text)))
+            similarity = 1 - (kind == "TYPO") / max(len(words(text)), len(words(stored[id])))
+            expected.append((line_id, text, id, stored[id], kind, len(alike), stored.count(text), similarity))
     assert {row[4] for row in expected} == {"FORMATTING", "WORD_ORDER", "TYPO"}
     assert match(spark, exports, stored, uploaded) == expected

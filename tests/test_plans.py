@@ -1,11 +1,14 @@
-"""The plans of the read-only jobs are the ones that hold up on a cluster."""
+"""The plans of the jobs are the ones that hold up on a cluster."""
 
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from rollbook import open_tables
 from rollbook.jobs import JOBS
-from tests.support import settings
+from rollbook.operators import joins
+from tests.support import frame, settings
 
 LAZY_JOBS = [
     "eligibility_check",
@@ -24,6 +27,31 @@ LAZY_JOBS = [
     "sql_letter_grade",
     "sql_course_report",
 ]
+WRITING_JOBS = [
+    "register_students",
+    "drop_registrations",
+    "audit_register_changes",
+    "batch_update_scores",
+    "post_and_grade_results",
+    "close_term",
+    "all_course_reports",
+    "load_students",
+    "renumber_registrations",
+]
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plan of every table that is written while broadcasts are off."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
 
 
 @pytest.fixture
@@ -76,3 +104,26 @@ def test_a_join_that_two_branches_need_is_computed_once(spark, small_sample, cap
         result.explain()
     final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
     assert len(re.findall(r"FileScan parquet \[registration_id", final_plan)) == 1
+
+
+@pytest.mark.parametrize("name", WRITING_JOBS)
+def test_nothing_is_written_by_way_of_python_a_product_or_a_single_task(spark, small_sample, written_plans, name):
+    JOBS[name](spark, small_sample)
+    assert written_plans and re.findall("EvalPython|Cartesian|Broadcast|SinglePartition", "".join(written_plans)) == []
+
+
+@pytest.mark.parametrize(
+    ("name", "work"), [("all_course_reports", "/exam_results.parquet"), ("audit_register_changes", "AS new_data")]
+)
+def test_a_job_that_writes_does_its_dearest_work_once(spark, small_sample, written_plans, name, work):
+    JOBS[name](spark, small_sample)
+    assert "".join(written_plans).count(work) == 1
+
+
+def test_the_few_keys_of_a_micro_batch_reach_the_scan_of_a_large_table(spark, small_sample, written_plans, monkeypatch):
+    monkeypatch.setattr(joins, "SMALL_BYTES", 0)
+    registration = open_tables(spark, small_sample)["registration"]
+    keys = [*registration.select("id").take(20), (None,), (-1,)]
+    assert joins.fetch(registration, frame(spark, keys * 2, "id bigint")).count() == 20
+    (plan,) = written_plans
+    assert "PushedFilters: [In(id" in plan and "Exchange" not in plan

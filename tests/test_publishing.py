@@ -10,16 +10,19 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rollbook import open_tables
-from rollbook.plans.standing.jobs import issue_warnings
-from rollbook.plans.warehouse.jobs import bootstrap_tables, compact_tables, renumber_registrations
+from rollbook.plans.grading.jobs import apply_grades
+from rollbook.plans.standing.jobs import failing_students, issue_warnings, repeated_standing_runs
+from rollbook.plans.warehouse.jobs import bootstrap_tables, compact_tables, quarantine_orphans, renumber_registrations
 from rollbook.sources.files import SharedPath
-from rollbook.sources.publishing import Append, ConcurrentPublish, Run
+from rollbook.sources.publishing import Append, ConcurrentPublish, Run, StaleInput
 from rollbook.sources.schemas import STORED_TABLES
-from rollbook.sources.scratch import materialize, scratch_scope
+from rollbook.sources.scratch import materialize, release, scratch_scope
 from rollbook.sources.tables import SchemaMismatch, version_names
+from rollbook.streaming.jobs import stream_register_students
 from tests.support import frame, rows_of
 
 MONDAY, TUESDAY = datetime(2025, 1, 6), datetime(2025, 1, 7)
+FAILED_TWICE = {"registration": [(1, 1, 1)], "exam_results": [(1, 1, 10, None, "FAIL"), (2, 1, 10, None, "FAIL")]}
 
 
 def contents(folder: str) -> dict[Path, bytes]:
@@ -77,8 +80,38 @@ def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(spark, exp
 
 def test_intermediate_data_goes_to_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert files and all(shared.removeprefix("file:") in file for file in files)
+    assert files and all(file.startswith(spark.conf.get("spark.checkpoint.dir")) for file in files)
+
+
+def test_only_written_intermediate_tables_can_be_released(spark, exports):
+    stored = open_tables(spark, exports(registration=[(1, 1, 1)]))["registration"]
+    kept, spent = materialize(stored), materialize(stored)
+    files = spent.inputFiles()
+    release(stored, kept.select("id"), spent, spent)
+    assert not any(SharedPath(spark, file).exists() for file in files)
+    assert rows_of(kept) == rows_of(stored) == [(1, 1, 1)]
+
+
+def test_a_run_from_a_stale_input_is_refused_and_a_restart_is_not(spark, exports, out):
+    source = exports(**FAILED_TWICE)
+    warnings = rows_of(issue_warnings(spark, source, out, MONDAY))
+    before = contents(out)
+    for job, run_time in [(apply_grades, MONDAY), (issue_warnings, TUESDAY)]:
+        with pytest.raises(StaleInput):
+            job(spark, source, out, run_time)
+    with pytest.raises(StaleInput):
+        stream_register_students(spark, source, out)
+    assert rows_of(issue_warnings(spark, source, out, MONDAY)) == warnings
+    assert contents(out) == before
+
+    apply_grades(spark, out, out, MONDAY)
+    assert open_tables(spark, out)["student_warning"].count() == 1
+
+
+@pytest.mark.parametrize("job", [issue_warnings, repeated_standing_runs])
+def test_a_lasting_output_needs_a_run_time(spark, exports, out, job):
+    with pytest.raises(ValueError, match="run_time"):
+        job(spark, exports(), out)
 
 
 def test_a_scope_discards_only_its_own_intermediate_data(spark):
@@ -89,17 +122,27 @@ def test_a_scope_discards_only_its_own_intermediate_data(spark):
     assert kept.count() == 3
 
 
-def test_a_job_that_writes_does_not_take_a_missing_column_for_nulls(spark, exports, out):
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (issue_warnings, "registration"),
+        (failing_students, "registration"),
+        (stream_register_students, "registration"),
+        (stream_register_students, "register_changes"),
+    ],
+)
+def test_no_job_takes_a_missing_column_for_nulls(spark, exports, job, table):
     source = exports()
-    pq.write_table(pa.table({"id": [1], "student_id": [1]}), f"{source}/registration.parquet/part-0.parquet")
+    file = f"{source}/{table}.parquet/part-0.parquet"
+    pq.write_table(pq.read_table(file).drop_columns("course_id"), file)
     with pytest.raises(SchemaMismatch, match="course_id should be bigint but is missing"):
-        issue_warnings(spark, source, out)
+        job(spark, source)
 
 
 def test_bootstrap_creates_views_and_resets_the_tables(spark, exports, out):
-    source = exports(registration=[(1, 1, 1)], exam_results=[(1, 1, 10, None, "FAIL"), (2, 1, 10, None, "FAIL")])
+    source = exports(**FAILED_TWICE)
     first = rows_of(bootstrap_tables(spark, source, out))
-    assert issue_warnings(spark, out, out).count() == 1
+    assert issue_warnings(spark, out, out, MONDAY).count() == 1
     assert rows_of(bootstrap_tables(spark, source, out)) == first
     assert {spec.name: spark.table(spec.name).dtypes for spec in STORED_TABLES} == {
         spec.name: [(column.name, column.dataType.simpleString()) for column in spec.schema] for spec in STORED_TABLES
@@ -125,7 +168,7 @@ def test_bootstrap_refuses_an_export_of_another_shape(spark, exports, out, colum
 def test_compaction_keeps_the_rows_and_needs_no_older_file(spark, exports, out):
     source = exports(registration=[(1, 1, 1)])
     Run(spark, "job", source, out, MONDAY).publish({"registration": Append(one_registration(spark, 2))})
-    assert ("registration", 2, 2) in rows_of(compact_tables(spark, out, out))
+    assert ("registration", 2, 2) in rows_of(compact_tables(spark, out, out, MONDAY))
     tables = open_tables(spark, out)
     assert rows_of(tables["registration"], "id") == [(1,), (2,)]
     assert all(["/compact_tables-" in path for path in tables.paths(spec.name)] == [True] for spec in STORED_TABLES)
@@ -136,7 +179,7 @@ def test_renumbering_carries_the_new_ids_into_the_results(spark, exports, out):
         registration=[(70, 1, 1), (4, 2, 1), (2**40, None, 2)],
         exam_results=[{"id": id, "registration_id": key} for id, key in enumerate([70, 70, 2**40, 10, None])],
     )
-    assert rows_of(renumber_registrations(spark, source, out, start=10, step=5)) == [
+    assert rows_of(renumber_registrations(spark, source, out, MONDAY, start=10, step=5)) == [
         (4, 10, 0),
         (70, 15, 2),
         (2**40, 20, 1),
@@ -144,3 +187,23 @@ def test_renumbering_carries_the_new_ids_into_the_results(spark, exports, out):
     tables = open_tables(spark, out)
     assert rows_of(tables["registration"]) == [(10, 2, 1), (15, 1, 1), (20, None, 2)]
     assert rows_of(tables["exam_results"], "id", "registration_id") == list(enumerate([15, 15, 20, None, None]))
+
+
+def test_orphans_leave_with_all_that_depends_on_them_and_a_second_run_finds_none(spark, exports, out):
+    needs = {1: None, 2: 404, 3: 2, 4: 5, 5: 4, 6: 7, 7: 6}
+    source = exports(
+        student=[(1, "S1", "Enrolled", 0)],
+        course=[(id, f"C{id}", 3, prerequisite, 404 if id == 6 else None) for id, prerequisite in needs.items()],
+        registration=[(1, 1, 3), (2, 404, 3), (3, None, 4)],
+        exam_results=[(1, 1, 55, None, "PASS"), (2, 3, 66, None, "PASS")],
+    )
+    assert rows_of(quarantine_orphans(spark, source, out, MONDAY)) == [
+        *(("course", id, distance) for id, distance in [(2, 0), (3, 1), (6, 0), (7, 1)]),
+        ("exam_results", 1, 3),
+        ("registration", 1, 2),
+        ("registration", 2, 0),
+    ]
+    assert quarantine_orphans(spark, out, out, TUESDAY).isEmpty()
+    tables = open_tables(spark, out)
+    assert rows_of(tables["course"], "id") == [(1,), (4,), (5,)]
+    assert rows_of(tables["quarantined_exam_results"]) == [(1, 1, 55, None, "PASS", 3)]

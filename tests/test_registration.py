@@ -7,6 +7,7 @@ from rollbook import open_tables
 from rollbook.operators.constraints import ConstraintViolation
 from rollbook.plans.registration import jobs
 from rollbook.sources.tables import version_names
+from tests.odd_records import NEW_YEAR
 from tests.support import rows_of, write_rows
 
 NOON = datetime(2025, 3, 1, 12, 0, 0, 500)
@@ -65,13 +66,15 @@ def test_registering_stores_audits_and_quarantines_once(spark, exports, out):
 def test_a_strict_run_fails_on_a_refusal_and_changes_nothing(spark, exports, out):
     source = exports(student=STUDENTS, course=COURSES, register_changes=[insert(1, 1, 1), insert(2, 1, 2)])
     with pytest.raises(ConstraintViolation, match="-20001.*Prerequisite not met for the course"):
-        jobs.register_students(spark, source, out, strict=True)
+        jobs.register_students(spark, source, out, NEW_YEAR, strict=True)
     assert version_names(spark, out) == []
 
 
 def test_an_undone_transaction_leaves_no_row_and_no_audit(spark, exports, out):
     requests = [insert(1, 1, 1, txn_id=7), insert(2, 2, 1, txn_id=8), insert(3, 1, 2, txn_id=7)]
-    jobs.register_students_strict(spark, exports(student=STUDENTS, course=COURSES, register_changes=requests), out)
+    jobs.register_students_strict(
+        spark, exports(student=STUDENTS, course=COURSES, register_changes=requests), out, NEW_YEAR
+    )
     tables = open_tables(spark, out)
     assert rows_of(tables["registration"]) == [(1, 2, 1)]
     assert rows_of(tables["audit_trail"], "id", "new_data") == [(1, "STUDENT ID = 2 ,COURCE ID = 1")]
@@ -111,7 +114,9 @@ def test_merging_audits_no_update_and_gives_every_refusal_a_reason(spark, export
         edit(7, "delete", 2),
     ]
     source = exports(student=STUDENTS, course=COURSES, registration=[(1, 1, 1), (2, 2, 1)], register_changes=changes)
-    assert rows_of(jobs.apply_register_changes(spark, source, out)) == [(2, 5, 3, "UPDATED"), (3, 4, 1, "INSERTED")]
+    assert rows_of(jobs.apply_register_changes(spark, source, out, NEW_YEAR)) == [
+        (2, 5, 3, "UPDATED"), (3, 4, 1, "INSERTED")
+    ]
     tables = open_tables(spark, out)
     assert tables["registration"].columns == ["id", "student_id", "course_id"]
     assert rows_of(tables["audit_trail"], "id", "operation", "old_data", "new_data") == [
@@ -128,7 +133,7 @@ def test_merging_audits_no_update_and_gives_every_refusal_a_reason(spark, export
 
 def test_a_later_run_audits_only_the_changes_that_came_since(spark, exports, out):
     source = exports(register_changes=[insert(5, 1, 1), edit(6, "UPDATE", 1)])
-    jobs.audit_register_changes(spark, source, out)
+    jobs.audit_register_changes(spark, source, out, NEW_YEAR)
     late = [insert(5, 1, 1), edit(2, "DELETE", 1, None, 4)]
     write_rows(Path(source) / "register_changes.parquet" / "part-1.parquet", "register_changes", late)
     assert rows_of(jobs.audit_register_changes(spark, out, out, NOON), "change_id", "id") == [(2, 2), (5, 1)]
@@ -136,3 +141,20 @@ def test_a_later_run_audits_only_the_changes_that_came_since(spark, exports, out
         (1, "Register", "INSERTING", None, "STUDENT ID = 1 ,COURCE ID = 1", None),
         (2, "Register", "DELETING", "STUDENT ID =  ,COURCE ID = 4", None, None),
     ]
+
+
+def test_a_stored_trail_is_read_back_into_spells(spark, exports):
+    payload = "STUDENT ID = -7 ,COURCE ID = 3"
+    days = [datetime(2024, 12, day) for day in range(1, 8)]
+    operations = ["DELETING", "DELETING", "INSERTING", "INSERTING", "DELETING", "DELETING", "INSERTING"]
+    trail = [(9 - day.day, "Register", operation, payload, payload, day) for day, operation in zip(days, operations)]
+    ignored = [
+        (20, "Student", "DELETING", payload, None, NOON),
+        (21, "Register", "DELETING", payload, None, None),
+        (22, "Register", "INSERTING", None, "STUDENT ID =  ,COURCE ID = 3", NOON),
+    ]
+    assert rows_of(jobs.replay_audit_trail(spark, exports(audit_trail=trail + ignored), with_feed=False)) == [
+        (-7, 3, 1, None, days[0]),
+        (-7, 3, 2, days[2], days[4]),
+        (-7, 3, 3, days[6], None),
+    ]

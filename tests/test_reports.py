@@ -5,6 +5,7 @@ import pytest
 
 from rollbook import open_tables
 from rollbook.plans.reports import jobs
+from tests.odd_records import NEW_YEAR
 from tests.support import STATEMENTS, assert_same_table, duck, printed, rows_of, settings
 
 COURSES = [(1, "db1", 3, None, None), (2, "db2 ", 3, 1, None)]
@@ -32,7 +33,7 @@ def several_files(spark):
 
 
 def test_a_course_report_reads_in_section_order(spark, exports, out):
-    jobs.course_report_lines(spark, exports(**RECORDS), out, course_id=1)
+    jobs.course_report_lines(spark, exports(**RECORDS), out, NEW_YEAR, course_id=1)
     assert printed(open_tables(spark, out), "course_report") == [
         "1STUDENT_ID GRADE STATE",
         "1         A+      PASS",
@@ -59,7 +60,7 @@ def test_sql_users_get_only_the_course_that_they_ask_for(spark, exports):
 
 
 def test_all_reports_keep_each_course_together_across_files(spark, small_sample, out):
-    rows = rows_of(jobs.all_course_reports(spark, small_sample, out))
+    rows = rows_of(jobs.all_course_reports(spark, small_sample, out, NEW_YEAR))
     text = iter(printed(open_tables(spark, out), "course_reports"))
     for _, section in groupby(rows, key=lambda row: row[:2]):
         lines = [line for _, _, line in section]
@@ -68,7 +69,7 @@ def test_all_reports_keep_each_course_together_across_files(spark, small_sample,
 
 
 def test_the_schedule_lists_exams_by_date_under_its_header(spark, exports, out):
-    jobs.exam_schedule_lines(spark, exports(course=COURSES, exam=EXAMS), out)
+    jobs.exam_schedule_lines(spark, exports(course=COURSES, exam=EXAMS), out, NEW_YEAR)
     assert printed(open_tables(spark, out), "exam_schedule") == [
         "CourseName ExamDate ExamType",
         "db1         2024-12-15    MID",
@@ -78,14 +79,14 @@ def test_the_schedule_lists_exams_by_date_under_its_header(spark, exports, out):
 
 
 def test_an_empty_schedule_is_a_notice(spark, exports, out):
-    jobs.exam_schedule_lines(spark, exports(course=COURSES, exam=EXAMS[3:]), out)
+    jobs.exam_schedule_lines(spark, exports(course=COURSES, exam=EXAMS[3:]), out, NEW_YEAR)
     assert printed(open_tables(spark, out), "exam_schedule") == ["NO EXAMS SCHEDUALED"]
 
 
 def test_each_student_gets_their_coming_exams_or_a_notice(spark, exports, out):
     students = [(id, f"S{id}", "active", 0) for id in (1, 2)]
     source = exports(student=students, course=COURSES, exam=EXAMS, registration=[(1, 2, 1), (2, 2, 1), (3, 2, 2)])
-    jobs.student_exam_schedules(spark, source, out)
+    jobs.student_exam_schedules(spark, source, out, NEW_YEAR)
     assert printed(open_tables(spark, out), "student_schedules") == [
         "1\tNO EXAMS SCHEDUALED",
         "2\tCourseName ExamDate ExamType",
@@ -100,3 +101,21 @@ def test_clashes_are_found_on_a_day_with_hundreds_of_exam_times(spark, exports):
     expected = duck(source, STATEMENTS["exam_clashes"])
     assert set(expected["same_time"].to_pylist()) == {True, False}
     assert_same_table(jobs.exam_clashes(spark, source), expected)
+
+
+def test_ranks_and_transcripts_go_by_the_best_attempt(spark, exports):
+    source = exports(
+        student=[(id, f"S{id}", "Enrolled", 0) for id in (1, 2, 3, 4)],
+        course=COURSES,
+        registration=[(1, 1, 1), (2, 1, 1), (3, 2, 1), (4, 3, 1), (5, 4, 1)],
+        exam_results=[
+            (1, 1, 40, None, "FAIL"), (2, 2, 79, "W", "PASS"), (3, 3, 79, None, "pass"), (4, 4, 55, None, "PASS")
+        ],
+    )
+    assert rows_of(jobs.course_rankings(spark, source)) == [(1, 1, 79, 1, 3), (1, 2, 79, 1, 3), (1, 3, 55, 3, 3)]
+    assert rows_of(jobs.student_transcripts(spark, source)) == [
+        (1, 1, "db1", 3, 2, 2, 79, "B", True),
+        (2, 1, "db1", 3, 1, 1, 79, "B", False),
+        (3, 1, "db1", 3, 1, 1, 55, "C", True),
+        (4, 1, "db1", 3, 1, 0, None, None, False),
+    ]

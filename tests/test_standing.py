@@ -6,6 +6,7 @@ import pytest
 from rollbook import open_tables
 from rollbook.plans.standing import jobs, term
 from rollbook.sources.tables import version_names
+from tests.odd_records import NEW_YEAR
 from tests.support import rows_of
 
 MONDAY, TUESDAY = datetime(2025, 1, 6, 8, 0, 0, 250), datetime(2025, 1, 7)
@@ -77,8 +78,8 @@ def test_daily_runs_go_on_after_a_stop_and_suspend_on_the_third_day(spark, expor
 
     monkeypatch.setattr(term, "warn_and_suspend", stop_once_on_the_second_day)
     with pytest.raises(InterruptedError):
-        jobs.repeated_standing_runs(spark, source, out)
-    standing = jobs.repeated_standing_runs(spark, source, out)
+        jobs.repeated_standing_runs(spark, source, out, NEW_YEAR)
+    standing = jobs.repeated_standing_runs(spark, source, out, NEW_YEAR)
     assert rows_of(standing) == [(1, "Suspended", 3, 1, 3), (2, "Suspended", 3, 3, 1)]
     assert days_begun == [1, 2, 2, 3]
 

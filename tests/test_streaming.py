@@ -1,7 +1,9 @@
 """However a stream is cut, ordered and interrupted, it ends with what the whole feed gives at once."""
 
 import random
+import re
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
@@ -11,15 +13,20 @@ from pyspark.errors import StreamingQueryException
 
 from rollbook import open_tables
 from rollbook.jobs import JOBS
+from rollbook.operators import joins
 from rollbook.sources import publishing
-from rollbook.sources.publishing import OutputFolder
+from rollbook.sources.publishing import Append, OutputFolder
 from rollbook.sources.schemas import BIGINT, struct
 from rollbook.sources.tables import TableFiles, version_names, version_number
+from rollbook.streaming import corrections
 from rollbook.streaming.keyed import KeyedTable
-from rollbook.streaming.runner import STATE_SETTINGS, MicroBatch, Pace
+from rollbook.streaming.runner import MAX_APPEND_FOLDERS, STATE_SETTINGS, MicroBatch, Pace, SourceRewritten, StreamRun
 from rollbook.streaming.standing import FAILING_STUDENTS
+from tests.odd_records import NEW_YEAR
 from tests.support import STATEMENTS, assert_same_table, duck, frame, rows_of, settings, write_exports, write_rows
 
+MONDAY, TUESDAY = datetime(2025, 1, 6), datetime(2025, 1, 7)
+
 FEEDS = {
     "stream_audit": "register_changes",
     "stream_eligibility": "register_changes",
@@ -27,6 +34,7 @@ FEEDS = {
     "stream_hourly_changes": "register_changes",
     "stream_failing_students": "exam_results",
     "stream_suspensions": "student_warning",
+    "stream_student_standing": "exam_results",
     "stream_score_updates": "score_updates",
     "stream_mutual_waits": "session_snapshots",
 }
@@ -104,13 +112,108 @@ def test_registrations_audit_and_refusals_stay_in_step(spark, interrupted, odd,
     assert [row[:4] for row in rows_of(tables["refused_requests"])] == refused
 
 
-def test_each_suspended_student_is_audited_once(spark, interrupted):
+def test_each_suspended_student_is_audited_once(spark, interrupted, odd_tables):
     run = interrupted["stream_suspensions"].result()
     audit = spark.read.parquet(*open_tables(spark, run.out).paths("audit_trail"))
     assert rows_of(audit, "student_id") == rows_of(run.final, "student_id")
     assert rows_of(audit, "id", "table_name", "operation") == [
         (5 + place, "Student", "UPDATE") for place in range(run.final.num_rows)
     ]
+    suspended = set(run.final["student_id"].to_pylist())
+    assert rows_of(open_tables(spark, run.out)["student"]) == [
+        (id, name, "Suspended" if id in suspended else status, credits)
+        for id, name, status, credits in odd_tables["student"]
+    ]
+
+
+def test_each_failing_student_is_warned_and_audited_once(spark, interrupted, odd_tables):
+    run = interrupted["stream_student_standing"].result()
+    standing, tables = rows_of(run.final, "id", "warned", "audited"), open_tables(spark, run.out)
+    stored, warnings = odd_tables["student_warning"], rows_of(tables["student_warning"])
+    assert warnings[: len(stored)] == stored and len({row[0] for row in warnings}) == len(warnings)
+    assert sorted(row[1] for row in warnings[len(stored) :]) == [id for id, warned, _ in standing if warned]
+    assert all(re.fullmatch(r"fail in\d+course", row[2]) for row in warnings[len(stored) :])
+    audit = spark.read.parquet(*tables.paths("audit_trail"))
+    assert rows_of(audit, "student_id") == [(id,) for id, _, audited in standing if audited]
+
+
+def test_a_stream_does_not_take_its_own_warnings_for_arrivals(spark, exports, out):
+    source = exports(
+        student=[(7, "S7", "Enrolled", 0)],
+        registration=[(1, 7, 1)],
+        exam_results=[(id, 1, 10, None, "FAIL") for id in range(3)],
+    )
+    JOBS["issue_warnings"](spark, source, out, MONDAY)
+    for _ in range(2):
+        assert rows_of(JOBS["stream_student_standing"](spark, out, out)) == [(7, "S7", "Enrolled", 0, 2, True, False)]
+    JOBS["issue_warnings"](spark, out, out, TUESDAY)
+    assert rows_of(JOBS["stream_student_standing"](spark, out, out)) == [(7, "S7", "Suspended", 0, 3, True, True)]
+    assert rows_of(open_tables(spark, out)["student_warning"], "id") == [(1,), (2,), (3,)]
+
+
+def test_suspensions_follow_published_warnings(spark, sample, out):
+    JOBS["issue_warnings"](spark, sample, out, MONDAY)
+    due = rows_of(JOBS["suspension_candidates"](spark, out))
+    assert len(due) > JOBS["suspension_candidates"](spark, sample).count()
+    assert rows_of(JOBS["stream_suspensions"](spark, out), "student_id", "old_status", "last_warning_date") == due
+
+
+def test_a_restart_takes_what_was_appended_and_refuses_what_was_rewritten(spark, sample, tmp_path):
+    records, out, stream = str(tmp_path / "the records, 2025"), str(tmp_path / "out"), JOBS["stream_failing_students"]
+    JOBS["issue_warnings"](spark, sample, records, MONDAY)
+    before = rows_of(stream(spark, records, out))
+    JOBS["load_exam_results"](spark, records, records, MONDAY)
+    assert before != rows_of(stream(spark, records, out)) == rows_of(JOBS["failing_students"](spark, records))
+
+    JOBS["renumber_registrations"](spark, records, records, MONDAY)
+    with pytest.raises(SourceRewritten):
+        stream(spark, records, out)
+    assert rows_of(stream(spark, records)) == rows_of(JOBS["failing_students"](spark, records))
+
+
+def test_batch_and_streamed_rows_share_one_audit_trail(spark, odd, odd_tables, exports, out):
+    changes, job = odd_tables["register_changes"], JOBS["stream_shared_audit_trail"]
+    source = exports(**{**odd_tables, "register_changes": changes[::2]})
+    early = rows_of(job(spark, source, out, NEW_YEAR))
+    JOBS["compact_tables"](spark, out, out, NEW_YEAR)
+    for part, rows in enumerate([changes[1::4], changes], 1):
+        deliver(source, "register_changes", part, rows)
+    trail = rows_of(job(spark, source, out, NEW_YEAR, Pace(files_per_batch=1)))
+
+    suspensions = [row[1:] for row in rows_of(duck(odd, STATEMENTS["suspension_audit"]))]
+    streamed = Counter(row[1:] for row in rows_of(duck(odd, STATEMENTS["stream_audit"])))
+    assert trail[: len(suspensions)] == suspensions
+    assert Counter(row[1:] for row in trail[len(suspensions) :]) == streamed
+    assert set(early) < set(trail) and len({row[0] for row in trail}) == len(trail)
+    JOBS["audit_register_changes"](spark, out, out, MONDAY)
+    assert rows_of(open_tables(spark, out)["audit_trail"]) == trail
+
+
+def test_a_hundred_micro_batches_leave_few_folders(spark, exports, out):
+    source = exports()
+    for seq in range(1, 101):
+        deliver(source, "score_updates", seq, [(seq, 1, 1, 1)])
+    run, folders = StreamRun(spark, "copy", source, out, Pace(files_per_batch=1)), []
+
+    def copy(batch: MicroBatch):
+        folders.append(len(batch.tables.paths("copied")))
+        return {"copied": Append(batch.rows)}
+
+    updates = run.read("score_updates").select("seq")
+    assert rows_of(run.publish(updates, copy, {"copied": updates.schema})["copied"]) == [
+        (seq,) for seq in range(1, 101)
+    ]
+    assert len(folders) > 100 and max(folders) == MAX_APPEND_FOLDERS
+
+
+def test_dead_corrections_are_dropped_when_the_kept_ones_are_rewritten(spark, exports, out, monkeypatch):
+    monkeypatch.setattr(corrections, "MAX_APPEND_FOLDERS", 1)
+    monkeypatch.setattr(joins, "SMALL_BYTES", -1)
+    source = exports(exam_results=[(1, 1, 10, None, None)], score_updates=[(5, 1, 1, 55), (8, 2, 1, 88)])
+    JOBS["stream_score_updates"](spark, source, out)
+    deliver(source, "score_updates", 1, [(5, 1, 1, 55), (9, 2, None, 0)])
+    assert rows_of(JOBS["stream_score_updates"](spark, source, out)) == [(1, 10, 55, 5)]
+    assert rows_of(open_tables(spark, out)["candidate_updates"], "seq") == [(5,)]
 
 
 def test_a_batch_whose_bad_row_comes_last_is_taken_back(spark, exports, out):
