@@ -77,14 +77,14 @@ class Subtree:
 def outline(html: str | None) -> tuple[list[str], list[Subtree]]:
     """The runs of a page, with a space at each block's edge, and its blocks and labelled elements that have text.
 
-    On a page that declares no article, the element with the most prose counts as ``in_article``.
+    On a page that declares no article, the outermost element with the most prose counts as ``in_article``.
     """
     reader = _Reader()
     reader.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", _MARKED_SECTION.sub("<! [", html or "")))
     reader.close()
     subtrees = reader.subtrees
     if subtrees and not any(each.in_article for each in subtrees):
-        densest = max(subtrees, key=lambda each: each.n_prose_chars)
+        densest = max(reversed(subtrees), key=lambda each: each.n_prose_chars)
         for each in subtrees:
             each.in_article = densest.first <= each.first and each.stop <= densest.stop
     return reader.runs, subtrees
