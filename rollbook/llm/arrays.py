@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
+from numpy.typing import DTypeLike
 
 # The constants of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -85,12 +86,12 @@ def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(bounds_of(lengths), pa.int32()), values)
 
 
-def pack(values: np.ndarray, kind: type) -> bytes:
-    """Compress whole numbers by byte plane, so that the high bytes of small or sorted ones cost almost nothing."""
+def pack(values: np.ndarray, kind: DTypeLike) -> bytes:
+    """Compress numbers or records by byte plane, so that the high bytes of small or sorted ones cost little."""
     planes = np.ascontiguousarray(values, kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T
     return zstandard.compress(planes.tobytes(), 1)
 
 
-def unpack(packed: bytes, kind: type) -> np.ndarray:
+def unpack(packed: bytes, kind: DTypeLike) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return planes.T.ravel().view(kind)

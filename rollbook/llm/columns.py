@@ -1,12 +1,10 @@
 """Column expressions that several operators share. All of them run in the JVM."""
 
-import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_WORD = r"[^\x20\x09-\x0D]+"
 _SUMS_PER_CHUNK = 256
 
 
@@ -14,10 +12,6 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-def words_of(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(_WORD), 0)
-
-
 def edition() -> Column:
     """Tells different texts with the same id apart, so that a result finds its row again even if ids repeat."""
     return F.hash("text").alias("edition")

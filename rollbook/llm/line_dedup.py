@@ -2,25 +2,24 @@
 
 This is an exact set-similarity join in the manner of PPJoin (Xiao and others, 2008). A line is the set of its words,
 ordered by rarity. Similar lines share a word of their prefixes, have similar lengths, and have enough words left from
-that position on. The pairs that pass those filters are verified on the words themselves.
+that position on. The pairs that pass those filters are verified on the words themselves. Rarity is estimated with
+a fixed number of counters; any order that all tasks agree on gives the same result.
 
 One earlier match is enough to remove a line, so the pairs within a crowd of similar lines are never listed: equal sets
 are folded first, each line then tries its likeliest partners, and only one that is still unmatched tries them all.
 """
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import owners, ranges, run_bounds, slices_within
-from rollbook.llm.columns import edition, let, unnested, words_of
-from rollbook.llm.shingles import Jaccard, RankedSets, describe_sets
+from rollbook.llm.columns import edition, let, unnested
+from rollbook.llm.line_postings import COPY, CROWDED, screened_postings
+from rollbook.llm.shingles import Jaccard
+from rollbook.llm.tasks import in_few_files, spread, text_function
 from rollbook.operators.changes import union_all
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, matching
 from rollbook.sources.scratch import materialize, materialize_measured, release
 
 # Up to this many lines with one word are compared in one task. Commoner words go to a join that Spark can split.
@@ -29,14 +28,12 @@ CROWDED_ABOVE = 10_000
 # A line's place in the corpus. ``line`` has the text's edition in its high half and the line's number in its low half.
 _LINE = ["doc_id", "line"]
 _EARLIER = ["earlier_doc_id", "earlier_line"]
-_POSTING = "word int, doc_id bigint, line bigint, size bigint, rest bigint, low_bits bigint, high_bits bigint"
+_FILTERED = [*_LINE, "size", "rest", "low_bits", "high_bits"]
 
 # How many holders of a word an unmatched line tries at first, and by what factor that grows in each round.
 _FIRST_TRIES = 16
 _GROWTH = 256
 
-_PAIRS_AT_ONCE = 500_000
-
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
     """Take out of ``text`` every line whose words have a Jaccard similarity of ``similarity`` with an earlier line's.
@@ -51,21 +48,13 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, crowded_abov
     ordered_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1))
     rows = docs.select(ordered_id.alias("doc_id"), edition(), F.struct("*").alias("row"))
     lines = F.split("row.text", "\n")
-    sets = describe_sets(
-        rows.select("doc_id", "edition", F.posexplode(lines).alias("number", "text")).select(
-            "doc_id", _line_id(F.col("number")), "text"
-        ),
-        1,
-        partial(_describe, limit=limit, crowded_above=crowded_above),
-        "fingerprint binary, size bigint, n_private int, n_rare int, prefix array<int>, "
-        "low_bits bigint, high_bits bigint",
-    )
-    copies = materialize(_later_copies(sets))
-    postings = _promising_postings(sets.where("size(prefix) > 0").join(copies, _LINE, "left_anti"), limit)
-    release(sets)
-    matched = _similar_to_earlier(postings, _words_of_lines(rows, lines, postings), limit)
-    removed = materialize(_numbers_by_document(union_all([copies, *matched])))
-    release(copies, postings, *matched)
+    texts = spread(rows.select("doc_id", _line_id(F.lit(0)).alias("first_line"), "row.text"))
+    postings = _write(screened_postings(texts, limit, crowded_above))
+    is_copy = F.col("kind") == COPY
+    wording = _write(_texts_of_lines(rows, lines, postings.where(~is_copy)))
+    matched = _with_earlier_match(postings.where(is_copy).select(_LINE), postings.where(~is_copy), wording, limit)
+    removed = _write(_numbers_by_document(union_all(matched)))
+    release(postings, wording, *matched)
 
     def without_removed(all_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.array_size(all_lines) - 1), F.col("numbers"))
@@ -90,150 +79,59 @@ def _numbers_by_document(lines: DataFrame) -> DataFrame:
     )
 
 
-def _describe(sets: RankedSets, limit: Jaccard, crowded_above: int) -> dict[str, np.ndarray | pa.Array]:
-    """The ``prefix`` without private words, of which the first ``n_rare`` are not crowded, and 128 bits of parity.
-
-    Each word flips one of the bits, so two sets differ in at least as many words as they do in bits.
-    """
-    sizes = sets.sizes
-    has_near_sets = limit.reached(sizes, sizes, sizes + 1)
-    n_prefix = np.maximum(limit.prefix_length(sizes) - sets.n_private, 0) * has_near_sets
-    rare_before = np.append(0, np.cumsum(sets.frequencies <= crowded_above))
-    flips = np.uint64(1) << (sets.keys >> np.uint64(58))
-    is_high = (sets.keys >> np.uint64(57)) & np.uint64(1)
-
-    def parity(bits: np.ndarray) -> np.ndarray:
-        before = np.append(np.uint64(0), np.bitwise_xor.accumulate(bits))[sets.bounds]
-        return (before[1:] ^ before[:-1]).view(np.int64)
-
-    return {
-        "fingerprint": sets.fingerprints(),
-        "size": sizes,
-        "n_private": sets.n_private.astype(np.int32),
-        "n_rare": (np.diff(rare_before[sets.bounds]) - sets.n_private).astype(np.int32),
-        "prefix": sets.after_private(sets.keys.astype(np.int32), n_prefix),
-        "low_bits": parity(flips * (1 - is_high)),
-        "high_bits": parity(flips * is_high),
-    }
-
-
-def _later_copies(sets: DataFrame) -> DataFrame:
-    """The lines whose set is equal to an earlier line's."""
-    lines = sets.where("fingerprint IS NOT NULL").select("fingerprint", F.struct(*_LINE).alias("place"))
-    firsts = lines.groupBy("fingerprint").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    return lookup(lines, firsts.where("first < last"), "fingerprint", "inner").where("place > first").select("place.*")
-
-
-def _promising_postings(sets: DataFrame, limit: Jaccard) -> DataFrame:
-    """Write each line once for every prefix word that may join it to another line; ``rest`` counts from that word on.
-
-    The posting of a rare word names the likeliest earlier partner, or none if it only serves later lines. ``seeks``
-    tells whether there may be an earlier partner at all.
-    """
-    lines = materialize(sets.drop("fingerprint"))
-
-    def postings(words: Column, skipped: Column) -> DataFrame:
-        return lines.select("*", F.posexplode(words).alias("position", "word")).select(
-            "word", *_LINE, "size", (F.col("size") - skipped - F.col("position")).alias("rest"), "low_bits", "high_bits"
-        )
-
-    n_private, n_rare = F.col("n_private"), F.col("n_rare")
-    screened = (
-        postings(F.slice("prefix", 1, n_rare), n_private)
-        .repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(partial(_screen_all, limit=limit), f"{_POSTING}, earlier_doc_id bigint, earlier_line bigint")
-        .withColumn("seeks", F.col("earlier_line").isNotNull())
-    )
-    crowded = postings(F.slice("prefix", n_rare + 1, F.size("prefix")), n_private + n_rare)
-    written = materialize(screened.unionByName(crowded.withColumn("seeks", F.lit(True)), allowMissingColumns=True))
-    release(lines)
-    return written
-
-
-def _screen_all(batches: Iterator[pa.RecordBatch], limit: Jaccard) -> Iterator[pa.RecordBatch]:
-    """Screen postings that arrive in order of their word, never parting those of one word."""
-    unfinished: list[pa.RecordBatch] = []
-    for batch in batches:
-        postings = pa.concat_batches([*unfinished, batch])
-        last_word = run_bounds(postings["word"].to_numpy())[-2]
-        yield _screen(postings[:last_word], limit)
-        unfinished = [postings[last_word:]]
-    yield from (_screen(postings, limit) for postings in unfinished)
-
-
-def _screen(postings: pa.RecordBatch, limit: Jaccard) -> pa.RecordBatch:
-    """Keep the postings that are in a pair which passes the length, positional and parity filters."""
-    group = owners(np.diff(run_bounds(postings["word"].to_numpy()))) << 40
-    postings = postings.take(np.argsort(group + postings["size"].to_numpy()))
-    _, doc_id, line, size, rest, low_bits, high_bits = (column.to_numpy() for column in postings.columns)
-    following = np.arange(1, len(postings) + 1)
-    reach = np.searchsorted(group + size, group + limit.largest_partner(rest, size), "right")
-    n_partners = np.maximum(reach - following, 0)
-
-    nobody = np.iinfo(np.int64).max
-    closest, serves = np.full(len(postings), nobody), np.zeros(len(postings), bool)
-    for part in slices_within(n_partners, _PAIRS_AT_ONCE):
-        small, large = owners(n_partners[part]) + part.start, ranges(following[part], n_partners[part])
-        flipped = ((bits[small] ^ bits[large]).view(np.uint64) for bits in (low_bits, high_bits))
-        differing = sum(map(np.bitwise_count, flipped)).astype(np.int64)
-        most_overlap = np.minimum(rest[large], (size[small] + size[large] - differing) // 2)
-        passed = limit.reached(most_overlap, size[small], size[large])
-        small, large, differing = small[passed], large[passed], differing[passed]
-        in_order = (doc_id[small] < doc_id[large]) | ((doc_id[small] == doc_id[large]) & (line[small] < line[large]))
-        earlier, later = np.where(in_order, small, large), np.where(in_order, large, small)
-        np.minimum.at(closest, later, differing << 32 | earlier)
-        serves[earlier] = True
-
-    partner = pa.array(closest & 0xFFFFFFFF, mask=closest == nobody)
-    for name, column in zip(_EARLIER, _LINE):
-        postings = postings.append_column(name, postings[column].take(partner))
-    return postings.filter(serves | (closest != nobody))
-
-
-def _words_of_lines(rows: DataFrame, lines: Column, wanted: DataFrame) -> DataFrame:
-    """The distinct ``words`` of some lines."""
-    numbers = materialize(_numbers_by_document(wanted.select(_LINE).distinct()))
+def _texts_of_lines(rows: DataFrame, lines: Column, wanted: DataFrame) -> DataFrame:
     chosen = let(lines, lambda all_lines: F.transform("numbers", lambda n: F.struct(n, all_lines[n])))
     return (
-        lookup(rows, numbers, ["doc_id", "edition"], "inner")
+        lookup(rows, _write(_numbers_by_document(wanted.select(_LINE).distinct())), ["doc_id", "edition"], "inner")
         .select("doc_id", "edition", F.inline(chosen).alias("number", "text"))
-        .select("doc_id", _line_id(F.col("number")), F.array_distinct(words_of(F.col("text"))).alias("words"))
-        .dropDuplicates(_LINE)
+        .select("doc_id", _line_id(F.col("number")), "text")
+        .distinct()
     )
 
 
-def _similar_to_earlier(postings: DataFrame, words: DataFrame, limit: Jaccard) -> list[DataFrame]:
-    """Write the lines that have an earlier match, one table for each round of the search."""
-    words = materialize(words)
+def _with_earlier_match(copies: DataFrame, postings: DataFrame, wording: DataFrame, limit: Jaccard) -> list[DataFrame]:
+    """The lines that have an earlier match: the ``copies``, and a written table for each round of the search."""
+    are_similar = text_function(postings.sparkSession, lambda one, other: _are_similar(one, other, limit), "boolean")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.where(F.expr("(earlier_doc_id, earlier_line) < (doc_id, line)")).select(*_LINE, *_EARLIER)
-        pairs = lookup(pairs.distinct(), words, _LINE, "inner")
-        pairs = lookup(pairs, words.toDF(*_EARLIER, "earlier_words"), _EARLIER, "inner")
-        sets = F.array_intersect("words", "earlier_words"), "words", "earlier_words"
-        return materialize(pairs.where(limit.reached(*(F.size(each).cast("bigint") for each in sets))).select(_LINE))
-
-    matched = [verified(postings.where("earlier_line IS NOT NULL"))]
-    unmatched = postings.where("seeks").drop(*_EARLIER)
-    sought = unmatched.join(matched[0], _LINE, "left_anti").select("word").distinct()
-    holders = lookup(postings.drop(*_EARLIER, "seeks"), sought, "word", "left_semi")
-    holders = lookup(holders, holders.groupBy("word").count(), "word")
-    turn = F.pmod(F.xxhash64(*_LINE), F.col("count")).alias("turn")
-    holders, measured = materialize_measured(
-        holders.select("word", turn, *(F.col(name).alias(f"earlier_{name}") for name in holders.columns[1:-1])),
-        last_turn=F.coalesce(F.max("turn"), F.lit(-1)),
+        in_order = pairs.where("(earlier_doc_id, earlier_line) < (doc_id, line)")
+        pairs = _write(in_order.select(*_LINE, *_EARLIER).distinct())
+        earlier = wording.toDF(*_EARLIER, "earlier").join(pairs, _EARLIER)
+        worded = wording.join(pairs, _LINE).join(earlier, pairs.columns)
+        similar = _write(worded.where(are_similar("text", "earlier")).select(_LINE))
+        release(pairs)
+        return similar
+
+    matched = [copies, verified(postings)]
+    seeking = postings.where(F.col("earlier_line").isNotNull() | (F.col("kind") == CROWDED)).select("word", *_FILTERED)
+    unmatched = _write(seeking.join(union_all(matched), _LINE, "left_anti"))
+    holders = matching(postings, unmatched.select("word"))
+    holders = lookup(holders, holders.groupBy("word").count(), "word").select(
+        "word",
+        F.pmod(F.xxhash64(*_LINE), F.col("count")).alias("turn"),
+        *(F.col(name).alias(f"earlier_{name}") for name in _FILTERED),
     )
+    holders, measured = materialize_measured(in_few_files(holders), last_turn=F.coalesce(F.max("turn"), F.lit(-1)))
 
     differing = sum(F.bit_count(F.expr(f"{bits} ^ earlier_{bits}")) for bits in ("low_bits", "high_bits"))
-    size, earlier_size = F.col("size"), F.col("earlier_size")
+    size, earlier_size = F.col("size").cast("bigint"), F.col("earlier_size")
     most_overlap = F.least("rest", "earlier_rest", F.shiftright(size + earlier_size - differing, 1))
-    tried, tries = 0, _FIRST_TRIES
+    tried, tries, seeking = 0, _FIRST_TRIES, unmatched
     while tried <= measured["last_turn"]:
-        pairs = unmatched.join(union_all(matched), _LINE, "left_anti").join(
-            holders.where(F.col("turn").between(tried, tries - 1)), "word"
-        )
+        pairs = seeking.join(holders.where(F.col("turn").between(tried, tries - 1)), "word")
         matched.append(verified(pairs.where(limit.reached(most_overlap, size, earlier_size))))
-        tried, tries = tries, tries * _GROWTH
-    release(words, holders)
+        tried, tries, seeking = tries, tries * _GROWTH, seeking.join(matched[-1], _LINE, "left_anti")
+    release(unmatched, holders)
     return matched
+
+
+def _are_similar(texts: pa.Array, others: pa.Array, limit: Jaccard) -> np.ndarray:
+    counts = []
+    for pair in zip(*(each.cast(pa.binary()).to_pylist() for each in (texts, others))):
+        one, other = (set(text.lower().split()) for text in pair)
+        counts.append((len(one & other), len(one), len(other)))
+    return limit.reached(*np.array(counts).T)
+
+
+def _write(rows: DataFrame) -> DataFrame:
+    return materialize(in_few_files(rows))

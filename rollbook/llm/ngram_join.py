@@ -223,14 +223,13 @@ def _part(seed: int) -> Column:
 
 def _describe(sets: RankedSets, limit: Jaccard) -> dict[str, np.ndarray | pa.Array]:
     """Shingles are kept only for sets that may have a partner, and only once for equal sets of a block."""
-    fingerprints = sets.fingerprints()
-    n_prefix = np.maximum(limit.prefix_length(sets.sizes) - sets.n_private, 0)
-    n_prefix[fingerprints.to_pandas().duplicated().to_numpy()] = 0
+    fingerprints = pa.array(sets.fingerprints.view("S16").ravel(), pa.binary(16), mask=sets.sizes == 0)
+    n_prefix = np.maximum(limit.prefix_length(sets.sizes) - sets.n_private, 0) * ~sets.repeated
     n_shared = np.where(n_prefix > 0, sets.sizes - sets.n_private, 0)
     keys = sets.keys.view(np.int64)
     return {
         "n_shingles": sets.sizes,
-        "fingerprint": fingerprints,
+        "fingerprint": fingerprints.cast(pa.binary()),
         "n_shared": n_shared,
         "prefix": sets.after_private(keys, n_prefix),
         "shared": sets.after_private(keys, n_shared),

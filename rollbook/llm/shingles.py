@@ -7,6 +7,7 @@ from functools import cached_property, partial
 from typing import TypeVar
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
@@ -39,7 +40,7 @@ class Jaccard:
 
 @dataclass(frozen=True)
 class RankedSets:
-    """The set of row ``i`` is ``keys[bounds[i]:bounds[i + 1]]``; ``frequencies`` counts the rows that hold each key."""
+    """The set of row ``i`` is ``keys[bounds[i]:bounds[i + 1]]``; no more rows than its frequency hold a key."""
 
     keys: np.ndarray
     frequencies: np.ndarray
@@ -54,16 +55,31 @@ class RankedSets:
         """How many members of each set occur in no other row. They come first, and can be in no overlap."""
         return sums(self.frequencies == 1, self.bounds)
 
-    def fingerprints(self) -> pa.Array:
-        """128 bits that are equal for equal sets; null for an empty one."""
-        halves = np.stack([sums(self.keys, self.bounds), sums(mix(self.keys), self.bounds)], axis=1)
-        return pa.array(halves.view("S16").ravel(), pa.binary(16), mask=self.sizes == 0).cast(pa.binary())
+    @cached_property
+    def repeated(self) -> np.ndarray:
+        """Whether an earlier one of these rows has an equal set."""
+        return pd.DataFrame(self.fingerprints).duplicated().to_numpy()
+
+    @cached_property
+    def fingerprints(self) -> np.ndarray:
+        """Two 64-bit numbers for each set, which are equal for equal sets."""
+        return np.stack([sums(self.keys, self.bounds), sums(mix(self.keys), self.bounds)], axis=1)
 
     def after_private(self, values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
         """For each set, the ``values`` of as many of its first members as are asked for, skipping the private ones."""
         return list_array(values[ranges(self.bounds[:-1] + self.n_private, lengths)], lengths)
 
 
+def rank_sets(keys: np.ndarray, frequencies: np.ndarray, numbers: np.ndarray, lengths: np.ndarray) -> RankedSets:
+    """The sets of rows that have ``lengths`` items each, given end to end as ``numbers`` of the ascending ``keys``."""
+    by_rarity = np.argsort(frequencies, kind="stable")
+    rank_of = np.empty_like(by_rarity)
+    rank_of[by_rarity] = np.arange(len(keys))
+    rows, ranks = _members(rank_of[numbers], lengths)
+    members = by_rarity[ranks]
+    return RankedSets(keys[members], frequencies[members], np.searchsorted(rows, np.arange(len(lengths) + 1)))
+
+
 def describe_sets(
     rows: DataFrame, words: int, describe: Callable[[RankedSets], dict[str, np.ndarray | pa.Array]], columns: str
 ) -> DataFrame:
@@ -75,43 +91,33 @@ def describe_sets(
         raise ValueError("A shingle needs at least one word.")
     blocks = WordBlocks(rows)
     counts = blocks.count(partial(_tally, words=words))
-    described = blocks.apply(lambda block, totals: describe(_rank(block, words, totals)), [counts], columns)
-    written = materialize(described)
+
+    def describe_block(block: Block, totals: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+        keys, numbers, lengths = _shingles(block, words)
+        return describe(rank_sets(keys, totals, numbers, lengths))
+
+    described = materialize(blocks.apply(describe_block, [counts], columns))
     release(blocks.table, counts)
-    return written
+    return described
 
 
 def _shingles(block: Block, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct shingles of a block in order, and for each occurrence its row and the number of its shingle."""
+    """The distinct shingles of a block in order, the number of each occurrence, and how many each row has."""
     lengths = np.diff(block.bounds)
-    if words == 1:
-        return block.vocabulary, owners(lengths), block.words
     counts = np.maximum(lengths - words + 1, np.minimum(lengths, 1))
-    starts, rows = ranges(block.bounds[:-1], counts), owners(counts)
+    starts, available = ranges(block.bounds[:-1], counts), np.repeat(lengths, counts)
     hashes, keys = block.vocabulary[block.words], np.zeros(len(starts), np.uint64)
-    available = lengths[rows]
     for offset in range(words):
         keys = np.where(offset < available, extend_hashes(keys, hashes.take(starts + offset, mode="clip")), keys)
-    distinct, numbers = np.unique(keys, return_inverse=True)
-    return distinct, rows, numbers
+    return *np.unique(keys, return_inverse=True), counts
 
 
-def _members(rows: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _members(numbers: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a row and a number, in order."""
-    pairs = sorted_distinct(rows << 32 | numbers)
+    pairs = sorted_distinct(owners(lengths) << 32 | numbers)
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _tally(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
-    keys, rows, numbers = _shingles(block, words)
-    return keys, np.bincount(_members(rows, numbers)[1], minlength=len(keys))
-
-
-def _rank(block: Block, words: int, totals: np.ndarray) -> RankedSets:
-    keys, rows, numbers = _shingles(block, words)
-    by_rarity = np.argsort(totals, kind="stable")
-    rank_of = np.empty_like(by_rarity)
-    rank_of[by_rarity] = np.arange(len(keys))
-    rows, ranks = _members(rows, rank_of[numbers])
-    members = by_rarity[ranks]
-    return RankedSets(keys[members], totals[members], np.searchsorted(rows, np.arange(len(block.bounds))))
+    keys, numbers, lengths = _shingles(block, words)
+    return keys, np.bincount(_members(numbers, lengths)[1], minlength=len(keys))

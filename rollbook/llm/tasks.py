@@ -50,6 +50,18 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores * BLOCK_BYTES else rows
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Prepare a table that is far smaller than the corpus for writing, so that it takes at most a file for each core.
+
+    Adaptive execution sees to that by itself, unless it is kept from merging partitions.
+    """
+    spark = rows.sparkSession
+    switches = "spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled"
+    if all(spark.conf.get(name).lower() == "true" for name in switches):
+        return rows
+    return rows.repartition(spark.sparkContext.defaultParallelism)
+
+
 def text_function(
     spark: SparkSession, compute: Callable[..., pa.Array | list], result_type: str
 ) -> Callable[..., Column]:
