@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from rollbook.llm.arrays import bounds_of, pack, unpack
-from rollbook.llm.tasks import ship_package, spread, text_blocks
+from rollbook.llm.tasks import in_few_files, ship_package, spread, text_blocks
 from rollbook.llm.words import split_words
 from rollbook.operators.changes import union_all
 from rollbook.session import shuffle_partitions
@@ -88,12 +88,12 @@ class WordBlocks:
                         }
                     )
 
-        return materialize(
+        answers = (
             self.table.mapInArrow(send, "block bigint, shard bigint, keys binary, counts binary")
             .groupBy("shard")
-            .applyInArrow(_answer, "block bigint, shard bigint, totals binary, added bigint, counted bigint"),
-            _LARGE_ROWS,
+            .applyInArrow(_answer, "block bigint, shard bigint, totals binary, added bigint, counted bigint")
         )
+        return materialize(in_few_files(answers), _LARGE_ROWS)
 
     def apply(
         self, compute: Callable[..., dict[str, np.ndarray | pa.Array]], counts: Sequence[DataFrame], columns: str

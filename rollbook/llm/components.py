@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.tasks import ship_package
+from rollbook.llm.tasks import in_few_files, ship_package
 from rollbook.operators.graphs import follow_chains
 from rollbook.operators.joins import lookup
 from rollbook.sources.scratch import materialize, materialize_measured, release
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     downward = links.where("source <> target").selectExpr(
         "greatest(source, target) AS source", "least(source, target) AS target"
     )
-    links, measured = materialize_measured(downward.distinct(), links=F.count("*"))
+    links, measured = materialize_measured(in_few_files(downward.distinct()), links=F.count("*"))
     if measured["links"] <= links_per_task:
         labels = materialize(links.coalesce(1).mapInArrow(_label_in_memory, "node bigint, component bigint"))
         release(links)

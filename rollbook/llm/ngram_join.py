@@ -24,6 +24,7 @@ from rollbook.llm.columns import edition
 from rollbook.llm.components import connected_components
 from rollbook.llm.count_tree import CountTree, count_vectors
 from rollbook.llm.shingles import Jaccard, RankedSets, describe_sets
+from rollbook.llm.tasks import in_few_files
 from rollbook.operators.joins import lookup
 from rollbook.session import shuffle_partitions
 from rollbook.sources.scratch import materialize, materialize_measured, release
@@ -61,7 +62,7 @@ def drop_near_duplicates(
     Texts without words are each a group of their own. Rows that are equal in id and text are kept once.
     """
     grouped = _ShingleJoin(docs, words, similarity, tile_weight).grouped_rows()
-    followers = materialize(grouped.where("document <> leader").select("document"))
+    followers = materialize(in_few_files(grouped.where("document <> leader").select("document")))
     rows = docs.select(_document(), F.struct("*").alias("row")).dropDuplicates(["document"])
     return rows.join(followers, "document", "left_anti").select("row.*")
 
@@ -107,7 +108,7 @@ class _ShingleJoin:
             "n_shingles bigint, fingerprint binary, n_shared bigint, prefix array<bigint>, shared array<bigint>",
         )
         self.rows = self._sets.select("document", "n_shingles", "fingerprint")
-        self.classes = materialize(
+        classes = (
             self._sets.where("fingerprint IS NOT NULL")
             .groupBy("fingerprint")
             .agg(
@@ -118,6 +119,7 @@ class _ShingleJoin:
                 (F.max("n_shared") + _SET_WEIGHT).alias("weight"),
             )
         )
+        self.classes = materialize(in_few_files(classes))
         self._placed, self._loads = self._place_in_neighbourhoods()
 
     def grouped_rows(self) -> DataFrame:
@@ -126,7 +128,7 @@ class _ShingleJoin:
         Only connections matter here. Two random cuts of a large neighbourhood connect its dense parts in linear time,
         and after that only tiles of different components have to meet.
         """
-        links = materialize(self._compare(self._own_cells(self._placed), every_pair=False))
+        links = materialize(in_few_files(self._compare(self._own_cells(self._placed), every_pair=False)))
         components = connected_components(links)
         if self._loads["large"]:
             large = lookup(self._placed.where("parts > 1"), components, "node")
@@ -149,15 +151,13 @@ class _ShingleJoin:
     def _place_in_neighbourhoods(self) -> tuple[DataFrame, dict[str, int]]:
         """The classes that have a ``neighbourhood``, with the number of ``parts`` that it needs."""
         prefixes = lookup(self._sets.where("n_shared > 0"), self.classes.select("node"), "node", "left_semi")
-        postings = materialize(prefixes.select(F.col("node").alias("source"), F.explode("prefix").alias("shingle")))
+        postings = materialize(in_few_files(prefixes.selectExpr("node AS source", "explode(prefix) AS shingle")))
         holders = postings.groupBy("shingle").agg(F.min("source").alias("target"), F.count("*").alias("holders"))
         neighbourhoods = connected_components(lookup(postings, holders.where("holders > 1"), "shingle", "inner"))
         weights = self.classes.select("node", "size", "weight")
         placed = lookup(neighbourhoods.toDF("node", "neighbourhood"), weights, "node")
-        parts = placed.groupBy("neighbourhood").agg(self._parts())
-        result = materialize_measured(
-            lookup(placed, parts, "neighbourhood"), weight=F.sum("weight"), large=F.count_if(F.col("parts") > 1)
-        )
+        placed = lookup(placed, placed.groupBy("neighbourhood").agg(self._parts()), "neighbourhood")
+        result = materialize_measured(in_few_files(placed), weight=F.sum("weight"), large=F.expr("count_if(parts > 1)"))
         release(postings, neighbourhoods)
         return result
 
@@ -176,11 +176,8 @@ class _ShingleJoin:
         """A cell for each two tiles of a neighbourhood whose sizes allow a link, unless they are of one ``kin``."""
         size_band = F.floor(F.log2("size") * 4)
         members = placed.drop("parts").withColumn("group", F.xxhash64("neighbourhood", size_band, "kin"))
-        groups = materialize(
-            members.groupBy("neighbourhood", "kin", "group").agg(
-                self._parts(), F.min("size").alias("smallest"), F.max("size").alias("largest")
-            )
-        )
+        sizes = F.min("size").alias("smallest"), F.max("size").alias("largest")
+        groups = materialize(in_few_files(members.groupBy("neighbourhood", "kin", "group").agg(self._parts(), *sizes)))
         smaller, larger = F.least("a.largest", "b.largest"), F.greatest("a.smallest", "b.smallest")
         tiles = (
             groups.alias("a")
