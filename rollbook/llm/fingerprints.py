@@ -67,8 +67,8 @@ class OrderMinHash:
         def digest(slot: Column, ranked: Column) -> Column:
             lowest = F.slice(ranked, _count_below(ranked, F.shiftleft(slot, slot_shift)) + 1, self.picks)
             own = F.filter(lowest, lambda throw: F.shiftright(throw, slot_shift) == slot)
-            places = F.sort_array(F.transform(own, lambda throw: throw.bitwiseAND(_PLACE_MASK).cast("int")))
-            picked = F.transform(places, lambda place: kmers[place])
+            by_place = F.transform(own, lambda throw: F.array(throw.bitwiseAND(_PLACE_MASK), _without_place(throw)))
+            picked = F.transform(F.sort_array(by_place), lambda pick: pick[1])
             # A slot that no throw reached agrees only between equal texts.
             hashed = let(picked, lambda some: F.hash(slot, F.when(F.size(some) > 0, some).otherwise(kmers)))
             return F.lpad(F.hex(hashed.cast("bigint").bitwiseAND(0xFFFFFFFF)), _HEX_DIGITS, "0")
