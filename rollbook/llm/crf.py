@@ -13,7 +13,7 @@ OUTSIDE = 0
 
 _SEQUENCES_PER_STEP = 32
 _LEARNING_RATE = 0.5
-_HIDDEN_SHARE = 0.3
+_HIDDEN_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ class LinearChain:
 
 
 def fit(
-    features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, n_features: int, n_labels: int, epochs: int = 4
+    features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, n_features: int, n_labels: int, epochs: int = 3
 ) -> LinearChain:
     """Maximise the likelihood of the labels by AdaGrad. The result is repeatable.
 

@@ -21,7 +21,7 @@ FORMATS = {
     ),
     "card": (
         "################", "#### #### #### ####", "####-####-####-####", "####.####.####.####",
-        "3### ###### #####", "3###-######-#####", "3##############",
+        "4###############", "5###############", "3### ###### #####", "3###-######-#####", "3##############",
     ),
     "phone": (
         "+# (###) ###-####", "+# ### ### ####", "+#-###-###-####", "(###) ###-####", "###-###-####", "###.###.####",
@@ -38,7 +38,7 @@ LOOKALIKES = (
     "isbn ###-#-##-######-#", "isbn #############", "doi ##.####/W.####", "order ########", "invoice ####-######",
     "id ##########", "timestamp #############", "########", "##########", "#, #, ##, ##", "W = ###", "W_W(#)", "@W",
     "XXXXXXX#", "X#" * 16, f'W = "{"X#" * 20}"', "XXXXXXX#-XXX#-XXX#-XXX#-XXXXXXXXXXX#", "#" * 24,
-    "https://W.W.D/W/###", "W.D", "at W.D", "at ##", "W @ ##", "W@@@", "W::W", "W W-W #.#.",
+    "https://W.W.D/W/###", "W.D", "W.W", "at W.D", "at ##", "W @ ##", "W@@@", "W::W", "W W-W #.#.",
 )
 
 # What may stand just before a value of each kind.
@@ -57,7 +57,7 @@ _NOISE = ("!!", "***", "%%%", " |", "...", "@@", "+++", "--", "_", " /")
 _BRACKETS = ("{}",) * 12 + ("({})", "<{}>", '"{}"', "“{}”")
 
 
-def example_table(spark: SparkSession, rows: int = 2500, seed: int = 0) -> DataFrame:
+def example_table(spark: SparkSession, rows: int = 4000, seed: int = 0) -> DataFrame:
     """Sentences as ``text``, with the ``spans`` of their personal data: ``kind``, ``start`` and ``end``."""
     chance = random.Random(seed)
     span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
@@ -68,9 +68,10 @@ def example_table(spark: SparkSession, rows: int = 2500, seed: int = 0) -> DataF
 def _sentence(chance: random.Random) -> dict[str, object]:
     noise = chance.choice(_NOISE) if chance.random() < 0.2 else ""
     shouting = chance.random() < 0.1
-    text, spans = "", []
+    text, spans, kind = "", [], None
     for _ in range(chance.randint(1, 14)):
-        kind, role = None, chance.random()
+        # Personal details tend to come in lists.
+        kind, role = None, chance.random() ** (2 if kind else 1)
         if role < 0.14:
             kind = chance.choice(list(FORMATS))
             text += f"{chance.choice(LEADS[kind])} " if chance.random() < 0.3 else ""

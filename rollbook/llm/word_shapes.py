@@ -12,10 +12,10 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rollbook.llm.arrays import mix
+from rollbook.llm.arrays import extend_hashes, mix
 from rollbook.llm.words import Words, split_words, utf8
 
-N_FEATURES = 1 << 17
+N_FEATURES = 1 << 18
 
 # Words that tell what the number or address beside them is.
 CUES = {
@@ -37,6 +37,12 @@ _REACH = 4
 _SHAPE_BITS = 7
 _SPACED = 1 << (_SHAPE_BITS - 1)
 
+# Seen roughly, all words look alike, and so do all numbers of up to three digits.
+_ALIKE = {**dict.fromkeys(["Capital", "UPPER", *CUES], "lower"), 2: 1, 3: 1}
+_ROUGH = np.arange(2 * _SPACED, dtype=np.uint64)
+_ROUGH[[_SHAPES[name] for name in _ALIKE]] = [_SHAPES[name] for name in _ALIKE.values()]
+_ROUGH[_SPACED:] = _ROUGH[:_SPACED] + np.uint64(_SPACED)
+
 _SPACE, _WORD, _OTHER_SCRIPT, _MARK = range(4)
 _KIND_OF_BYTE = bytes(
     _WORD if byte > 127 or chr(byte).isalnum() else _MARK if chr(byte) in string.punctuation + "\n" else _SPACE
@@ -63,13 +69,16 @@ class ShapedTokens:
     text_starts: np.ndarray
 
     def features(self) -> np.ndarray:
-        """For each window, the numbers of its runs of one, two and three shapes, each with its place."""
-        runs = [(first, size) for size in (1, 2, 3) for first in range(2 * _REACH + 2 - size)]
-        features = np.empty((len(self.windows), len(runs)), np.int32)
-        for column, (first, size) in enumerate(runs):
-            shapes = (self.windows >> np.uint64(first * _SHAPE_BITS)) & np.uint64((1 << size * _SHAPE_BITS) - 1)
-            features[:, column] = mix(shapes * np.uint64(len(runs)) + np.uint64(column)) % np.uint64(N_FEATURES)
-        return features
+        """For each window, the numbers of its short runs of shapes and its longer runs of rough shapes, by place."""
+        shifts = np.arange(2 * _REACH + 1, dtype=np.uint64) * np.uint64(_SHAPE_BITS)
+        shapes = (self.windows[:, None] >> shifts) & np.uint64(2 * _SPACED - 1)
+        features = []
+        for seed, (view, sizes) in enumerate([(shapes, (1, 2, 3)), (_ROUGH[shapes], (3, 5, 7))]):
+            runs = mix(shifts + np.uint64(seed))
+            for size in range(1, max(sizes) + 1):
+                runs = extend_hashes(runs[..., : len(shifts) - size + 1], view[:, size - 1 :])
+                features += [runs] if size in sizes else []
+        return (np.hstack(features) % np.uint64(N_FEATURES)).astype(np.int32)
 
     def code_points(self, offsets: np.ndarray, texts: np.ndarray) -> np.ndarray:
         """Byte offsets into the data, as offsets in code points into the given texts."""
