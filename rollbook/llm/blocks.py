@@ -3,7 +3,7 @@
 One row for each n-gram would make a shuffle several times the size of the text. Instead the corpus is written once as
 blocks of numbered words. A block adds up its own keys and sends them, sorted and packed, to the shards that own them;
 each shard answers with the totals in the same order. A key thus reaches its shard once for each block however frequent
-it is, and neither the driver nor any task ever holds more than a block or a shard.
+it is. Nothing is collected, and no task ever holds more than a block or a shard.
 """
 
 from collections.abc import Callable, Iterator, Sequence

@@ -1,4 +1,4 @@
-"""The public tokenizer files that the jobs use. Only the driver reads them, so executors need no copy."""
+"""The public tokenizer files that the jobs use. They are read where the job starts; executors need no copy."""
 
 import os
 from pathlib import Path
