@@ -132,8 +132,9 @@ def even_spans(rows: DataFrame, order: str) -> Column:
     """
     count = shuffle_partitions(rows.sparkSession)
     share = min(1.0, _SAMPLES_PER_SPAN * count / max(rows.count(), 1))
-    sample = sorted(value for (value,) in rows.select(order).sample(share, seed=0).collect())
-    bounds = sorted({sample[len(sample) * index // count] for index in range(1, count) if sample})
+    quantiles = F.expr(f"array({', '.join(f'{index / count}D' for index in range(count))})")
+    sample = rows.select(order).sample(share, seed=0)
+    bounds = sorted(set((sample.agg(F.percentile_approx(order, quantiles, 10 * count)).first()[0] or [])[1:]))
     bound_at = _bigint_array(bounds)
 
     def advance(span: Column, stride: Column) -> Column:
