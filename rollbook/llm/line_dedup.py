@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.columns import edition, let, unnested
 from rollbook.llm.line_postings import COPY, CROWDED, screened_postings
+from rollbook.llm.prefilter import prefiltered_semi_join
 from rollbook.llm.shingles import Jaccard
 from rollbook.llm.tasks import in_few_files, spread, text_function
 from rollbook.operators.changes import union_all
@@ -80,13 +81,9 @@ def _numbers_by_document(lines: DataFrame) -> DataFrame:
 
 
 def _texts_of_lines(rows: DataFrame, lines: Column, wanted: DataFrame) -> DataFrame:
-    chosen = let(lines, lambda all_lines: F.transform("numbers", lambda n: F.struct(n, all_lines[n])))
-    return (
-        lookup(rows, _write(_numbers_by_document(wanted.select(_LINE).distinct())), ["doc_id", "edition"], "inner")
-        .select("doc_id", "edition", F.inline(chosen).alias("number", "text"))
-        .select("doc_id", _line_id(F.col("number")), "text")
-        .distinct()
-    )
+    numbered = rows.select("doc_id", "edition", F.posexplode(lines).alias("number", "text"))
+    texts = numbered.select("doc_id", _line_id(F.col("number")), "text")
+    return prefiltered_semi_join(texts, wanted.select(_LINE)).distinct()
 
 
 def _with_earlier_match(copies: DataFrame, postings: DataFrame, wording: DataFrame, limit: Jaccard) -> list[DataFrame]:
