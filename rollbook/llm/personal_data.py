@@ -58,6 +58,14 @@ RULES = {
 }
 KINDS = list(RULES)
 
+# The tagger sees only a few tokens at a time, so a whole span must also have the least that its kind needs.
+_ESSENTIALS = {
+    "email": re.compile(r"(?i)(@|\bat\b).*(\w\.\w|\bdot\b)"),
+    "ip": re.compile(r"([.:]\w*){3}"),
+    "card": re.compile(r"([0-9]\W*){13}"),
+    "phone": re.compile(r"([0-9]\W*){7}"),
+}
+
 # After "outside" come two labels for each kind: one for the first token of a span, and one for its others.
 _N_LABELS = 1 + 2 * len(KINDS)
 _SPANS = "array<struct<kind: string, start: int, end: int, by_rule: boolean>>"
@@ -99,7 +107,7 @@ def find_personal_data(docs: DataFrame, tagger: crf.LinearChain) -> DataFrame:
 
 
 def tagged_spans(texts: pa.Array, tagger: crf.LinearChain) -> Iterator[tuple[int, Span]]:
-    """The spans on the Viterbi path of each whole text, with the number of the text."""
+    """The plausible spans on the Viterbi path of each whole text, with the number of the text."""
     shaped = shape_tokens(texts)
     emissions = tagger.emissions(shaped.features())
     open_tokens = np.flatnonzero(~tagger.surely_outside(emissions)[shaped.window_of])
@@ -114,8 +122,9 @@ def tagged_spans(texts: pa.Array, tagger: crf.LinearChain) -> Iterator[tuple[int
     text_ends = shaped.text_starts[text_of[lasts] + 1] - 1
     offsets = [shaped.tokens.starts[open_tokens[firsts]], np.minimum(shaped.tokens.ends[open_tokens[lasts]], text_ends)]
     starts, ends = shaped.code_points(np.stack(offsets), text_of[firsts]).tolist()
-    for text, kind, start, end in zip(text_of[firsts], kinds[firsts], starts, ends):
-        if start < end:
+    for text, kind, start, end, *place in zip(text_of[firsts], kinds[firsts], starts, ends, *offsets):
+        spelled = shaped.tokens.data[slice(*place)].tobytes().decode(errors="replace")
+        if _ESSENTIALS[KINDS[kind]].search(spelled):
             yield text, Span(KINDS[kind], start, end)
 
 
