@@ -8,7 +8,10 @@ from pyspark.sql import DataFrameWriter
 from rollbook import open_tables
 from rollbook.jobs import JOBS
 from rollbook.operators import joins
-from tests.support import frame, settings
+from rollbook.sources.scratch import materialize
+from rollbook.streaming.runner import MicroBatch
+from rollbook.streaming.standing import count_fails
+from tests.support import frame, rows_of, settings
 
 LAZY_JOBS = [
     "eligibility_check",
@@ -127,3 +130,16 @@ def test_the_few_keys_of_a_micro_batch_reach_the_scan_of_a_large_table(spark, sm
     assert joins.fetch(registration, frame(spark, keys * 2, "id bigint")).count() == 20
     (plan,) = written_plans
     assert "PushedFilters: [In(id" in plan and "Exchange" not in plan
+
+
+def test_a_micro_batch_with_a_hot_registration_joins_one_row_and_shuffles_no_table(
+    spark, small_sample, written_plans, monkeypatch
+):
+    monkeypatch.setattr(joins, "SMALL_BYTES", 0)
+    tables = open_tables(spark, small_sample)
+    id, student_id, _ = tables["registration"].first()
+    batch = MicroBatch(0, frame(spark, [(id,)] * 5000, "registration_id bigint"), tables)
+    counts = materialize(count_fails(tables["registration"], batch)["failing_students"].rows)
+    assert rows_of(counts, "student_id", "fail_count") == [(student_id, 5000)]
+    folded, fetched, joined = written_plans
+    assert "partial_count" in folded and "Exchange" not in fetched and "registration.parquet" not in joined
