@@ -19,13 +19,14 @@ def name_words(name: Column) -> Column:
     """
     single, several = _letter_forms()
     letters = F.translate(name, "".join(single), "".join(single.values()))
-    spellings = F.str_to_map(F.lit(";".join(map(":".join, several.items()))), F.lit(";"), F.lit(":"))
+    spellings = F.split(F.lit(";".join(several.values())), ";")
 
     def spell(unit: Column) -> Column:
-        return F.coalesce(F.when(F.length(unit) > 1, _syllable(unit)), F.try_element_at(spellings, unit), unit)
+        spelled_out = F.get(spellings, F.instr(F.lit("".join(several)), unit) - 1)
+        return F.coalesce(F.when(F.length(unit) > 1, _syllable(unit)).when(F.ascii(unit) > 127, spelled_out), unit)
 
     units = F.regexp_extract_all(letters, F.lit(f"(?s){_LEAD_AND_VOWEL}{_TRAIL}?|."), 0)
-    is_plain = F.octet_length(name) == F.length(name)
+    is_plain = (F.translate(name, "".join(several), "") == name) & ~letters.rlike(_LEAD_AND_VOWEL)
     letters = F.when(is_plain, letters).otherwise(F.array_join(F.transform(units, spell), ""))
     return F.trim(F.regexp_replace(F.regexp_replace(letters, r"[\p{Mn}\p{Cf}'’]", ""), r"[^\p{L}\p{M}\p{N}]+", " "))
 
