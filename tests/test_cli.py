@@ -40,6 +40,15 @@ def test_a_job_that_writes_must_be_told_its_run_time(capsys):
     assert "--run-time" in capsys.readouterr().err
 
 
+def test_the_help_shows_a_summary_with_a_percent_sign(capsys):
+    def job(spark, input_dir: str):
+        """Keep 90%, at most."""
+
+    with pytest.raises(SystemExit):
+        cli.run_command("program", {**JOBS, "job": job}, ["--help"])
+    assert "Keep 90%, at most." in capsys.readouterr().out
+
+
 def test_the_readme_names_every_job():
     readme = (Path(__file__).parent.parent / "README.md").read_text("utf-8")
     assert [name for name in JOBS if f"`{name}`" not in readme] == []
