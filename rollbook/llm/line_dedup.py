@@ -18,9 +18,10 @@ from rollbook.llm.columns import edition, let, unnested
 from rollbook.llm.line_postings import COPY, CROWDED, screened_postings
 from rollbook.llm.prefilter import prefiltered_semi_join
 from rollbook.llm.shingles import Jaccard
-from rollbook.llm.tasks import in_few_files, spread, text_function
+from rollbook.llm.tasks import SMALL_BATCHES, in_few_files, spread, text_function
 from rollbook.operators.changes import union_all
 from rollbook.operators.joins import lookup, matching
+from rollbook.session import temporary_defaults
 from rollbook.sources.scratch import materialize, materialize_measured, release
 
 # Up to this many lines with one word are compared in one task. Commoner words go to a join that Spark can split.
@@ -50,7 +51,8 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, crowded_abov
     rows = docs.select(ordered_id.alias("doc_id"), edition(), F.struct("*").alias("row"))
     lines = F.split("row.text", "\n")
     texts = spread(rows.select("doc_id", _line_id(F.lit(0)).alias("first_line"), "row.text"))
-    postings = _write(screened_postings(texts, limit, crowded_above))
+    with temporary_defaults(docs.sparkSession, SMALL_BATCHES):
+        postings = _write(screened_postings(texts, limit, crowded_above))
     is_copy = F.col("kind") == COPY
     wording = _write(_texts_of_lines(rows, lines, postings.where(~is_copy)))
     matched = _with_earlier_match(postings.where(is_copy).select(_LINE), postings.where(~is_copy), wording, limit)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from rollbook.llm.arrays import extend_hashes, owners, pack, ranges, run_bounds, slices_within, unpack
 from rollbook.llm.shingles import Jaccard, RankedSets, rank_sets
-from rollbook.llm.tasks import text_blocks
+from rollbook.llm.tasks import CACHED_BYTES, text_blocks
 from rollbook.llm.word_counts import WordCounts, count_words
 from rollbook.llm.words import split_words
 from rollbook.session import shuffle_partitions
@@ -54,7 +54,8 @@ def screened_postings(texts: DataFrame, limit: Jaccard, crowded_above: int) -> D
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_blocks(batches):
-            postings = _post(rows, shared.value, limit, crowded_above)
+            parts = text_blocks([rows], CACHED_BYTES)
+            postings = _joined([_post(part, shared.value, limit, crowded_above) for part in parts])
             route = np.where(postings["kind"] <= WHOLE, postings["word"], _hash(postings, "doc_id", "line"))
             order = np.argsort(route % n_shards)
             shards, postings = route[order] % n_shards, postings.take(order)
@@ -62,13 +63,14 @@ def screened_postings(texts: DataFrame, limit: Jaccard, crowded_above: int) -> D
             packed = [pack(postings[start:stop], _POSTING) for start, stop in zip(bounds, bounds[1:])]
             yield pa.record_batch({"shard": shards[bounds[:-1]], "postings": pa.array(packed, pa.binary())})
 
-    messages = texts.mapInArrow(send, "shard bigint, postings binary")
+    # In a fixed order, a task that is run again after a lost executor sends the same postings to the same shards.
+    messages = texts.sortWithinPartitions("doc_id", "first_line").mapInArrow(send, "shard bigint, postings binary")
     return messages.groupBy("shard").applyInArrow(lambda received: _screen(received, limit), _SCREENED)
 
 
 def _post(rows: pa.RecordBatch, counts: WordCounts, limit: Jaccard, crowded_above: int) -> np.ndarray:
-    rows = rows.sort_by([("doc_id", "ascending"), ("first_line", "ascending")])
-    rows = rows.filter(~rows.select(["doc_id", "first_line"]).to_pandas().duplicated().to_numpy())
+    is_another = np.diff([rows["doc_id"].to_numpy(), rows["first_line"].to_numpy()]).any(axis=0)
+    rows = rows.filter(np.append(True, is_another))
     lines = pc.split_pattern(pc.ascii_lower(rows["text"].fill_null("")), "\n")
     n_lines, words = lines.value_lengths().to_numpy(), split_words(lines.flatten())
     numbers, hashes = pd.factorize(words.hashes(), sort=True)

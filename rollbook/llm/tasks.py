@@ -22,6 +22,12 @@ from rollbook.sources.scratch import application_path
 # The text that a task works on at once. Its arrays take up to forty times as much.
 BLOCK_BYTES = 4 << 20
 
+# Work that gains nothing from a large block is quicker on one whose arrays stay in the processor's cache.
+CACHED_BYTES = 1 << 20
+
+# Spark's own batches of text take tens of megabytes, which both sides would allocate afresh each time.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(CACHED_BYTES)}
+
 # Charged for every row, so that a block of empty texts is bounded too.
 ROW_BYTES = 16
 
@@ -81,12 +87,12 @@ def text_function(
     return in_blocks.asNondeterministic()
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut and join batches, so that each has about ``BLOCK_BYTES`` of ``text`` or is a single row."""
+def text_blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut and join batches, so that each has up to ``size`` bytes of ``text`` or is a single row."""
     rest: list[pa.RecordBatch] = []
     for batch in batches:
-        rows = pa.concat_batches([*rest, batch])
-        blocks = [rows[part] for part in slices_within(_weights(rows["text"]), BLOCK_BYTES)]
+        rows = pa.concat_batches([*rest, batch]) if rest else batch
+        blocks = [rows[part] for part in slices_within(_weights(rows["text"]), size)]
         yield from blocks[:-1]
         rest = blocks[-1:]
     yield from rest

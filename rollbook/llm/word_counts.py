@@ -9,12 +9,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from rollbook.llm.arrays import pack, unpack
-from rollbook.llm.tasks import ship_package, text_blocks
+from rollbook.llm.tasks import CACHED_BYTES, ship_package, text_blocks
 from rollbook.llm.words import split_words
 
 # 32 MB of counters, which are added up in this many slices side by side.
 _COUNTER_BITS = 23
 _SLICES = 256
+_SLICE_SIZE = (1 << _COUNTER_BITS) // _SLICES
 
 
 @dataclass(frozen=True)
@@ -34,10 +35,10 @@ class WordCounts:
 def count_words(texts: DataFrame) -> WordCounts:
     """Count the words of the column ``text``."""
     ship_package(texts.sparkSession)
-    columns = "slice bigint, counts binary"
-    slices = texts.select("text").mapInArrow(_count, columns).groupBy("slice").applyInArrow(_add_up, columns)
-    counters = np.zeros((_SLICES, (1 << _COUNTER_BITS) // _SLICES), np.float32)
-    for number, counts in slices.collect():
+    counted = texts.select("text").mapInArrow(_count, "slice bigint, places binary, counts binary")
+    totals = counted.groupBy("slice").applyInArrow(_add_up, "slice bigint, counts binary")
+    counters = np.zeros((_SLICES, _SLICE_SIZE), np.float32)
+    for number, counts in totals.collect():
         counters[number] = unpack(counts, np.float32)
     return WordCounts(counters.ravel())
 
@@ -48,15 +49,17 @@ def _counter_of(hashes: np.ndarray) -> np.ndarray:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counters = np.zeros(1 << _COUNTER_BITS, np.uint32)
-    for rows in text_blocks(batches):
+    for rows in text_blocks(batches, CACHED_BYTES):
         np.add.at(counters, _counter_of(split_words(pc.ascii_lower(rows["text"])).hashes()), np.uint32(1))
-    packed = [pack(part, np.uint32) for part in counters.reshape(_SLICES, -1)]
-    yield pa.record_batch({"slice": np.arange(_SLICES), "counts": packed})
+    for number, counts in enumerate(counters.reshape(_SLICES, -1)):
+        places = np.flatnonzero(counts > 0)
+        packed = {"places": [pack(places, np.int32)], "counts": [pack(counts[places], np.uint32)]}
+        yield pa.record_batch({"slice": [number], **packed})
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros((1 << _COUNTER_BITS) // _SLICES, np.int64)
+    totals = np.zeros(_SLICE_SIZE, np.int64)
     for batch in batches:
-        for counts in batch["counts"]:
-            totals += unpack(counts.as_py(), np.uint32)
+        for places, counts in zip(batch["places"], batch["counts"]):
+            totals[unpack(places.as_py(), np.int32)] += unpack(counts.as_py(), np.uint32)
     yield pa.record_batch({"slice": batch["slice"][:1], "counts": [pack(totals, np.float32)]})

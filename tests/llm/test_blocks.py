@@ -5,10 +5,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rollbook.llm import tasks
+from rollbook.llm import prefilter, tasks
 from rollbook.llm.arrays import pack, unpack
 from rollbook.llm.columns import redacted, running_sums
 from rollbook.llm.components import connected_components
+from rollbook.llm.word_counts import count_words
 from rollbook.llm.words import split_words
 from tests.support import frame, rows_of
 
@@ -28,13 +29,12 @@ def test_packed_numbers_come_back(numbers):
     assert unpack(pack(np.array(numbers, np.uint64), np.uint64), np.uint64).tolist() == numbers
 
 
-def test_blocks_are_bounded_and_keep_every_row(monkeypatch):
-    monkeypatch.setattr(tasks, "BLOCK_BYTES", 100)
+def test_blocks_are_bounded_and_keep_every_row():
     texts = ["x" * 30, None, "", "y" * 500, "z" * 30, "z" * 30, "z" * 30]
     batches = [
         pa.record_batch({"text": pa.array(part, pa.string())}) for part in (texts[:1], [], texts[1:5], texts[5:])
     ]
-    blocks = [block["text"].to_pylist() for block in tasks.text_blocks(batches)]
+    blocks = [block["text"].to_pylist() for block in tasks.text_blocks(batches, 100)]
     assert blocks == [texts[:3], texts[3:4], texts[4:6], texts[6:]]
 
 
@@ -55,6 +55,19 @@ def test_overlapping_spans_are_redacted_as_one(spark):
     ]
 
 
+def test_word_counts_are_never_too_low(spark):
+    counts = count_words(frame(spark, [("The the\nthe once",), (None,), ("THE",)], "text string").repartition(3))
+    assert counts.estimates(split_words(pa.array(["the once never"])).hashes()).tolist() == [4, 1, 0]
+    assert counts.total == 5
+
+
+@pytest.mark.parametrize("masks", [1, 1 << 21])
+def test_a_full_bitmap_only_lets_more_rows_reach_the_join(spark, monkeypatch, masks):
+    monkeypatch.setattr(prefilter, "_MASKS", masks)
+    kept = prefilter.prefiltered_semi_join(spark.range(1000), spark.range(0, 2000, 3))
+    assert rows_of(kept) == [(id,) for id in range(0, 1000, 3)]
+
+
 @pytest.mark.parametrize("links_per_task", [20, 1000])
 def test_components_are_the_same_however_much_a_task_may_hold(spark, links_per_task):
     path = np.random.default_rng(1).permutation(100).tolist()
