@@ -61,8 +61,9 @@ def drop_near_duplicates(
 
     Texts without words are each a group of their own. Rows that are equal in id and text are kept once.
     """
-    grouped = _ShingleJoin(docs, words, similarity, tile_weight).grouped_rows()
-    followers = materialize(in_few_files(grouped.where("document <> leader").select("document")))
+    join = _ShingleJoin(docs, words, similarity, tile_weight)
+    followers = materialize(in_few_files(join.grouped_rows().where("document <> leader").select("document")))
+    release(join.sets, join.classes)
     rows = docs.select(_document(), F.struct("*").alias("row")).dropDuplicates(["document"])
     return rows.join(followers, "document", "left_anti").select("row.*")
 
@@ -101,22 +102,22 @@ class _ShingleJoin:
 
     def __init__(self, docs: DataFrame, words: int, similarity: float, tile_weight: int):
         self._limit, self._tile_weight = Jaccard(similarity), tile_weight
-        self._sets = describe_sets(
+        self.sets = describe_sets(
             docs.select(_document(), F.monotonically_increasing_id().alias("node"), "text"),
             words,
             partial(_describe, limit=self._limit),
             "n_shingles bigint, fingerprint binary, n_shared bigint, prefix array<bigint>, shared array<bigint>",
         )
-        self.rows = self._sets.select("document", "n_shingles", "fingerprint")
+        self.rows = self.sets.select("document", "n_shingles", "fingerprint")
         classes = (
-            self._sets.where("fingerprint IS NOT NULL")
+            self.sets.where("fingerprint IS NOT NULL")
             .groupBy("fingerprint")
             .agg(
                 F.min("document").alias("first"),
                 F.count("*").alias("copies"),
                 F.min(F.when(F.col("n_shared") > 0, F.col("node"))).alias("node"),
                 F.max("n_shingles").alias("size"),
-                (F.max("n_shared") + _SET_WEIGHT).alias("weight"),
+                F.max("n_shared").alias("n_shared"),
             )
         )
         self.classes = materialize(in_few_files(classes))
@@ -135,7 +136,9 @@ class _ShingleJoin:
             dense = large.groupBy("component").agg((F.sum("weight") > self._tile_weight / 2).alias("dense"))
             large = lookup(large, dense, "component").withColumn("kin", F.when(F.col("dense"), F.col("component")))
             more = self._compare(self._tile_pairs(large), every_pair=False)
-            components = connected_components(links.unionByName(more))
+            spent, components = components, connected_components(links.unionByName(more))
+            release(spent)
+        release(links)
 
         linked = lookup(self.classes, components, "node", "inner")
         leaders = lookup(linked, linked.groupBy("component").agg(F.min("first").alias("leader")), "component")
@@ -150,11 +153,11 @@ class _ShingleJoin:
 
     def _place_in_neighbourhoods(self) -> tuple[DataFrame, dict[str, int]]:
         """The classes that have a ``neighbourhood``, with the number of ``parts`` that it needs."""
-        prefixes = lookup(self._sets.where("n_shared > 0"), self.classes.select("node"), "node", "left_semi")
+        prefixes = lookup(self.sets.where("n_shared > 0"), self.classes.select("node"), "node", "left_semi")
         postings = materialize(in_few_files(prefixes.selectExpr("node AS source", "explode(prefix) AS shingle")))
         holders = postings.groupBy("shingle").agg(F.min("source").alias("target"), F.count("*").alias("holders"))
         neighbourhoods = connected_components(lookup(postings, holders.where("holders > 1"), "shingle", "inner"))
-        weights = self.classes.select("node", "size", "weight")
+        weights = self.classes.selectExpr("node", "size", "n_shared", f"n_shared + {_SET_WEIGHT} AS weight")
         placed = lookup(neighbourhoods.toDF("node", "neighbourhood"), weights, "node")
         placed = lookup(placed, placed.groupBy("neighbourhood").agg(self._parts()), "neighbourhood")
         result = materialize_measured(in_few_files(placed), weight=F.sum("weight"), large=F.expr("count_if(parts > 1)"))
@@ -173,16 +176,27 @@ class _ShingleJoin:
         return placed.select("node", cell.alias("cell"), F.lit(True).alias("probes"), F.lit(True).alias("indexed"))
 
     def _tile_pairs(self, placed: DataFrame) -> DataFrame:
-        """A cell for each two tiles of a neighbourhood whose sizes allow a link, unless they are of one ``kin``."""
-        size_band = F.floor(F.log2("size") * 4)
-        members = placed.drop("parts").withColumn("group", F.xxhash64("neighbourhood", size_band, "kin"))
-        sizes = F.min("size").alias("smallest"), F.max("size").alias("largest")
-        groups = materialize(in_few_files(members.groupBy("neighbourhood", "kin", "group").agg(self._parts(), *sizes)))
+        """A cell for each two tiles of a neighbourhood whose boxes allow a link, unless they are of one ``kin``.
+
+        A tile holds sets of similar size with a similar share of private shingles. A set's ``slack`` is by how much its
+        other shingles exceed what a partner of its own size needs. Two sets whose sum is negative cannot link.
+        """
+        limit, size, n_shared = self._limit, F.col("size"), F.col("n_shared")
+        most_private = size * (limit.of - limit.shared) / limit.of + 1
+        bands = F.floor(F.log2(size) * 4), F.floor((size - n_shared) / most_private * 8)
+        members = placed.drop("parts").withColumn("group", F.xxhash64("neighbourhood", *bands, "kin"))
+        boxes = members.groupBy("neighbourhood", "kin", "group").agg(
+            self._parts(),
+            F.min(size).alias("smallest"),
+            F.max(size).alias("largest"),
+            F.max(n_shared * (limit.shared + limit.of) - size * 2 * limit.shared).alias("slack"),
+        )
+        groups = materialize(in_few_files(boxes))
         smaller, larger = F.least("a.largest", "b.largest"), F.greatest("a.smallest", "b.smallest")
         tiles = (
             groups.alias("a")
             .join(groups.alias("b"), "neighbourhood")
-            .where("a.group <= b.group AND coalesce(a.kin <> b.kin, true)")
+            .where("a.group <= b.group AND coalesce(a.kin <> b.kin, true) AND a.slack + b.slack >= 0")
             .where(self._limit.reached(smaller, smaller, larger))
             .selectExpr("a.group AS one", "b.group AS other", "b.parts", "explode(sequence(0, a.parts - 1)) AS part")
             .repartition("one", "other", "part")
@@ -201,7 +215,7 @@ class _ShingleJoin:
     def _compare(self, cells: DataFrame, every_pair: bool) -> DataFrame:
         limit = self._limit
         return (
-            lookup(cells, self._sets.where("n_shared > 0").select("node", "n_shingles", "shared"), "node", "inner")
+            lookup(cells, self.sets.where("n_shared > 0").select("node", "n_shingles", "shared"), "node", "inner")
             .groupBy("cell")
             .applyInArrow(
                 lambda sets: _join_cell(sets, limit, every_pair), "source bigint, target bigint, similarity double"
