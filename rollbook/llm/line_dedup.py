@@ -7,6 +7,7 @@ a fixed number of counters; any order that all tasks agree on gives the same res
 
 One earlier match is enough to remove a line, so the pairs within a crowd of similar lines are never listed: equal sets
 are folded first, each line then tries its likeliest partners, and only one that is still unmatched tries them all.
+The work is therefore quadratic only in lines that pass the filters with many others and yet match few of them.
 """
 
 import numpy as np
