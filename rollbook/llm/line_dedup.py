@@ -10,33 +10,22 @@ are folded first, each line then tries its likeliest partners, and only one that
 The work is therefore quadratic only in lines that pass the filters with many others and yet match few of them.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.columns import edition, let, unnested
-from rollbook.llm.line_postings import COPY, CROWDED, screened_postings
+from rollbook.llm.line_postings import COPY, screened_postings
+from rollbook.llm.line_search import LINE, LineSearch
 from rollbook.llm.prefilter import prefiltered_semi_join
 from rollbook.llm.shingles import Jaccard
-from rollbook.llm.tasks import SMALL_BATCHES, in_few_files, spread, text_function
-from rollbook.operators.changes import union_all
-from rollbook.operators.joins import lookup, matching
+from rollbook.llm.tasks import SMALL_BATCHES, in_few_files, spread
+from rollbook.operators.joins import lookup
 from rollbook.session import temporary_defaults
-from rollbook.sources.scratch import materialize, materialize_measured, release
+from rollbook.sources.scratch import materialize, release
 
 # Up to this many lines with one word are compared in one task. Commoner words go to a join that Spark can split.
 CROWDED_ABOVE = 10_000
 
-# A line's place in the corpus. ``line`` has the text's edition in its high half and the line's number in its low half.
-_LINE = ["doc_id", "line"]
-_EARLIER = ["earlier_doc_id", "earlier_line"]
-_FILTERED = [*_LINE, "size", "rest", "low_bits", "high_bits"]
-
-# How many holders of a word an unmatched line tries at first, and by what factor that grows in each round.
-_FIRST_TRIES = 16
-_GROWTH = 256
-
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
     """Take out of ``text`` every line whose words have a Jaccard similarity of ``similarity`` with an earlier line's.
@@ -54,11 +43,13 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, crowded_abov
     texts = spread(rows.select("doc_id", _line_id(F.lit(0)).alias("first_line"), "row.text"))
     with temporary_defaults(docs.sparkSession, SMALL_BATCHES):
         postings = _write(screened_postings(texts, limit, crowded_above))
-    is_copy = F.col("kind") == COPY
-    wording = _write(_texts_of_lines(rows, lines, postings.where(~is_copy)))
-    matched = _with_earlier_match(postings.where(is_copy).select(_LINE), postings.where(~is_copy), wording, limit)
-    removed = _write(_numbers_by_document(union_all(matched)))
-    release(postings, wording, *matched)
+    copies = postings.where(F.col("kind") == COPY).select(LINE)
+    originals = _write(postings.where(F.col("kind") != COPY).join(copies, LINE, "left_anti"))
+    wording = _write(_texts_of_lines(rows, lines, originals))
+    search = LineSearch(wording, limit)
+    removed = _write(_numbers_by_document(copies.union(search.matched_lines(originals))))
+    search.release()
+    release(postings, originals, wording)
 
     def without_removed(all_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.array_size(all_lines) - 1), F.col("numbers"))
@@ -86,51 +77,7 @@ def _numbers_by_document(lines: DataFrame) -> DataFrame:
 def _texts_of_lines(rows: DataFrame, lines: Column, wanted: DataFrame) -> DataFrame:
     numbered = rows.select("doc_id", "edition", F.posexplode(lines).alias("number", "text"))
     texts = numbered.select("doc_id", _line_id(F.col("number")), "text")
-    return prefiltered_semi_join(texts, wanted.select(_LINE)).distinct()
-
-
-def _with_earlier_match(copies: DataFrame, postings: DataFrame, wording: DataFrame, limit: Jaccard) -> list[DataFrame]:
-    """The lines that have an earlier match: the ``copies``, and a written table for each round of the search."""
-    are_similar = text_function(postings.sparkSession, lambda one, other: _are_similar(one, other, limit), "boolean")
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        in_order = pairs.where("(earlier_doc_id, earlier_line) < (doc_id, line)")
-        pairs = _write(in_order.select(*_LINE, *_EARLIER).distinct())
-        earlier = wording.toDF(*_EARLIER, "earlier").join(pairs, _EARLIER)
-        worded = wording.join(pairs, _LINE).join(earlier, pairs.columns)
-        similar = _write(worded.where(are_similar("text", "earlier")).select(_LINE))
-        release(pairs)
-        return similar
-
-    matched = [copies, verified(postings)]
-    seeking = postings.where(F.col("earlier_line").isNotNull() | (F.col("kind") == CROWDED)).select("word", *_FILTERED)
-    unmatched = _write(seeking.join(union_all(matched), _LINE, "left_anti"))
-    holders = matching(postings, unmatched.select("word"))
-    holders = lookup(holders, holders.groupBy("word").count(), "word").select(
-        "word",
-        F.pmod(F.xxhash64(*_LINE), F.col("count")).alias("turn"),
-        *(F.col(name).alias(f"earlier_{name}") for name in _FILTERED),
-    )
-    holders, measured = materialize_measured(in_few_files(holders), last_turn=F.coalesce(F.max("turn"), F.lit(-1)))
-
-    differing = sum(F.bit_count(F.expr(f"{bits} ^ earlier_{bits}")) for bits in ("low_bits", "high_bits"))
-    size, earlier_size = F.col("size").cast("bigint"), F.col("earlier_size")
-    most_overlap = F.least("rest", "earlier_rest", F.shiftright(size + earlier_size - differing, 1))
-    tried, tries, seeking = 0, _FIRST_TRIES, unmatched
-    while tried <= measured["last_turn"]:
-        pairs = seeking.join(holders.where(F.col("turn").between(tried, tries - 1)), "word")
-        matched.append(verified(pairs.where(limit.reached(most_overlap, size, earlier_size))))
-        tried, tries, seeking = tries, tries * _GROWTH, seeking.join(matched[-1], _LINE, "left_anti")
-    release(unmatched, holders)
-    return matched
-
-
-def _are_similar(texts: pa.Array, others: pa.Array, limit: Jaccard) -> np.ndarray:
-    counts = []
-    for pair in zip(*(each.cast(pa.binary()).to_pylist() for each in (texts, others))):
-        one, other = (set(text.lower().split()) for text in pair)
-        counts.append((len(one & other), len(one), len(other)))
-    return limit.reached(*np.array(counts).T)
+    return prefiltered_semi_join(texts, wanted.select(LINE)).distinct()
 
 
 def _write(rows: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@ from fractions import Fraction
 
 import pytest
 
-from rollbook.llm import jobs
+from rollbook.llm import jobs, line_dedup
 from rollbook.llm.corpus import read_table
 from rollbook.llm.line_dedup import remove_repeated_lines
+from rollbook.llm.line_search import LineSearch
 from tests.llm.support import CLASHING, documents, edited, prose, words
 from tests.support import rows_of
 
@@ -23,6 +24,19 @@ def by_all_pairs(rows, limit: str) -> list[tuple]:
     return result
 
 
+@pytest.fixture
+def searches(monkeypatch) -> list[LineSearch]:
+    """The searches that a test has started."""
+    started = []
+
+    def start(*arguments) -> LineSearch:
+        started.append(LineSearch(*arguments))
+        return started[-1]
+
+    monkeypatch.setattr(line_dedup, "LineSearch", start)
+    return started
+
+
 @pytest.mark.parametrize(("limit", "crowded_above"), [("0.8", 10_000), ("0.8", 12), ("0.5", 1)])
 def test_removed_lines_equal_a_comparison_of_all_pairs(spark, limit, crowded_above):
     chance = random.Random(crowded_above)
@@ -39,6 +53,37 @@ def test_removed_lines_equal_a_comparison_of_all_pairs(spark, limit, crowded_abo
     assert rows_of(found, "doc_id", "text", "removed_lines") == by_all_pairs(rows, limit)
 
 
+def test_a_crowd_of_near_copies_needs_few_verifications_for_each_line(spark, searches):
+    chance = random.Random(3)
+    originals = [prose(chance, length, 10**6) for length in (9, 25, 80)]
+    rows = [
+        (id, "\n".join(" ".join(edited(chance, line, chance.randint(1, 5), 10**9)) for line in originals))
+        for id in range(700)
+    ]
+    found = remove_repeated_lines(documents(spark, rows), crowded_above=50)
+    assert rows_of(found, "doc_id", "text", "removed_lines") == by_all_pairs(rows, "0.8")
+    assert searches[0].n_verified < 2 * len(rows) * len(originals)
+
+
+def test_the_few_matches_among_many_lines_of_one_form_are_found(spark, searches):
+    form = "this entry was posted in news by"
+    texts = {id: f"{form} user{id}" for id in range(30_000)}
+    # Two filled forms share 7 of 9 words and do not match. The bare form has 7 of the 8 words of each.
+    texts[29_990] = form
+    found = remove_repeated_lines(documents(spark, texts.items()))
+    assert rows_of(found.where("text = ''"), "doc_id") == [(id,) for id in range(29_990, 30_000)]
+    assert searches[0].n_verified == 10
+
+
+def test_a_lone_partner_is_found_wherever_it_stands_among_the_holders_of_a_word(spark):
+    chance = random.Random(4)
+    lines = [chance.sample(range(28), 14) for _ in range(2500)]
+    lines += [line[1:] for line in lines[::10]]
+    rows = [(id, " ".join(f"w{word}" for word in line)) for id, line in enumerate(lines)]
+    found = remove_repeated_lines(documents(spark, rows), crowded_above=1)
+    assert rows_of(found, "doc_id", "text", "removed_lines") == by_all_pairs(rows, "0.8")
+
+
 def test_odd_rows_have_their_stated_results(spark):
     cases = [
         ((None, "a b c d e\nlast of all"), "last of all", 2, [0]),
