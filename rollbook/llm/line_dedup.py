@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.columns import edition, let, unnested
-from rollbook.llm.line_postings import COPY, screened_postings
+from rollbook.llm.line_postings import COPY, CROWDED, RARE, screened_postings
 from rollbook.llm.line_search import LINE, LineSearch
 from rollbook.llm.prefilter import prefiltered_semi_join
 from rollbook.llm.shingles import Jaccard
@@ -44,12 +44,14 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, crowded_abov
     with temporary_defaults(docs.sparkSession, SMALL_BATCHES):
         postings = _write(screened_postings(texts, limit, crowded_above))
     copies = postings.where(F.col("kind") == COPY).select(LINE)
-    originals = _write(postings.where(F.col("kind") != COPY).join(copies, LINE, "left_anti"))
+    # The shard of a rare word has seen all its holders, and has left out the copies among them already.
+    crowded = _write(postings.where(F.col("kind") == CROWDED).join(copies, LINE, "left_anti"))
+    originals = postings.where(F.col("kind") == RARE).unionByName(crowded)
     wording = _write(_texts_of_lines(rows, lines, originals))
     search = LineSearch(wording, limit)
     removed = _write(_numbers_by_document(copies.union(search.matched_lines(originals))))
     search.release()
-    release(postings, originals, wording)
+    release(postings, crowded, wording)
 
     def without_removed(all_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.array_size(all_lines) - 1), F.col("numbers"))
