@@ -89,7 +89,7 @@ def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArr
 def pack(values: np.ndarray, kind: DTypeLike) -> bytes:
     """Compress numbers or records by byte plane, so that the high bytes of small or sorted ones cost little."""
     planes = np.ascontiguousarray(values, kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T
-    return zstandard.compress(planes.tobytes(), 1)
+    return zstandard.compress(planes.ravel(), 1)
 
 
 def unpack(packed: bytes, kind: DTypeLike) -> np.ndarray:
