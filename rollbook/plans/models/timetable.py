@@ -6,32 +6,30 @@ load balancing (Berenbrink and others, SODA 2006). The chances are hashes, so ev
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.changes import union_all
-from rollbook.operators.joins import lookup
+from rollbook.operators.rosters import Block, Rosters, course_lists, packed_rosters
+from rollbook.operators.sizing import task_count
 from rollbook.plans.results import enrolments
-from rollbook.sources.scratch import materialize, release
+from rollbook.sources.scratch import materialize, materialize_measured, release
 
 # An exam period ends at a break longer than this.
 LONGEST_BREAK = timedelta(days=7)
 
-# A period's slots are held as bit masks, one for each ``word`` of this many.
-SLOTS_PER_WORD = 30
-
 # The chance that a paper moves if that would free all of its clashing students.
 MOVE_CHANCE = 0.7
 
 # Exams that are equal in these were entered twice. They are one paper and move together.
 PAPER = ["course_id", "exam_date", "exam_type"]
 OFFERING = ["course_id", "period"]
-DIARY = ["student_id", "period"]
 
 
 @dataclass(frozen=True)
@@ -56,18 +54,19 @@ def plan_timetable(exam: DataFrame, registration: DataFrame, course: DataFrame,
     An exam keeps its time of day, and moves only to days on which its period has exams already. Each period
     gets the best of its plans over all sweeps, which is never worse than its present timetable.
     """
-    calendar, day_count = _calendar(exam)
-    papers = materialize(
-        exam.groupBy(PAPER)
+    calendar = _calendar(exam)
+    papers, measured = materialize_measured(
+        exam.where("course_id IS NOT NULL")
+        .groupBy(PAPER)
         .agg(F.min("id").alias("paper_id"))
-        .join(calendar, F.col("exam_date").cast("date") == F.col("day"))
+        .join(calendar, F.col("exam_date").cast("date") == F.col("day")),
+        choices=F.zeroifnull(F.sum("slot_count")),
     )
-    sittings = enrolments(registration).join(papers.select(OFFERING).distinct(), "course_id")
-    # With each student's sittings side by side, every sweep sums them up before it shuffles.
-    sittings = materialize(sittings.repartitionByRange(*DIARY, "course_id"))
-
-    best = _search(papers, sittings, day_count, until)
-    release(sittings)
+    taken = enrolments(registration.repartition(task_count(registration), "student_id"))
+    lists = course_lists(taken.withColumn("weight", F.lit(1)))
+    with packed_rosters(lists, measured["choices"]) as rosters:
+        release(lists)
+        best = _search(papers, rosters, until)
     chosen = best.join(calendar.selectExpr("period", "slot", "day AS proposed_day"), ["period", "slot"]).join(
         papers.select("paper_id", "day", *PAPER), "paper_id"
     )
@@ -87,8 +86,8 @@ def plan_timetable(exam: DataFrame, registration: DataFrame, course: DataFrame,
     )
 
 
-def _calendar(exam: DataFrame) -> tuple[DataFrame, int]:
-    """Each exam ``day`` as a ``slot`` of its ``period``, and the most slots that any period has.
+def _calendar(exam: DataFrame) -> DataFrame:
+    """Each exam ``day`` as a ``slot`` of its ``period``.
 
     The days are collected: there are no more of them than the calendar has, whatever the number of exams.
     """
@@ -103,21 +102,21 @@ def _calendar(exam: DataFrame) -> tuple[DataFrame, int]:
         for slot, day in enumerate(days)
     ]
     schema = pa.schema({"day": pa.date32(), "period": pa.int32(), "slot": pa.int32(), "slot_count": pa.int32()})
-    return exam.sparkSession.createDataFrame(pa.Table.from_pylist(slots, schema)), max(map(len, periods), default=1)
+    return exam.sparkSession.createDataFrame(pa.Table.from_pylist(slots, schema))
 
 
-def _search(papers: DataFrame, sittings: DataFrame, day_count: int, until: Convergence) -> DataFrame:
+def _search(papers: DataFrame, rosters: Rosters, until: Convergence) -> DataFrame:
     """Each paper's ``slot`` in the best sweep of its period, with its clashing students then and in sweep 0.
 
     Only one total for each period leaves the executors, and only the latest sweep is kept.
     """
     records = "0L AS at_first", "0L AS at_best", "slot AS best_slot"
     plan = papers.selectExpr("paper_id", *OFFERING, "slot", "slot_count", "0 AS sweep", *records)
-    moves = _chance(F.lit(-1)) < MOVE_CHANCE * F.col("offer.gain")
+    moves = _moves_for(F.col("offer.gain"))
     totals: dict[int, list[int]] = defaultdict(list)
     settled, spent = [], plan
     while True:
-        rated = _rate(plan, sittings, range(min(day_count, SLOTS_PER_WORD)))
+        rated = _rate(plan, rosters)
         release(spent)
         now = dict(rated.groupBy("period").sum("clashing").collect())
         improved = F.col("period").isin([period for period in now if all(now[period] < old for old in totals[period])])
@@ -145,65 +144,49 @@ def _search(papers: DataFrame, sittings: DataFrame, day_count: int, until: Conve
             )
         if len(searching) < len(now):
             settled.append(materialize(plan.where(~goes_on)))
-            plan, sittings = plan.where(goes_on), sittings.where(goes_on)
+            plan = plan.where(goes_on)
         spent = rated
 
 
-def _rate(plan: DataFrame, sittings: DataFrame, bits: range) -> DataFrame:
+def _rate(plan: DataFrame, rosters: Rosters) -> DataFrame:
     """Write the plan with each paper's ``clashing`` students, who have another paper in its slot, and an ``offer``.
 
-    The slots of a course or a student are bit masks: those that are ``busy``, and those that are ``doubled``.
-    The work is thus linear in the enrolments, and no two papers are ever paired.
+    Each course tells its students how many papers it has in each slot, and hears back how many of them would clash
+    there. The work is thus linear in the enrolments, which stay where they are, and no two papers are ever paired.
     """
-    placed = plan.selectExpr("*", f"int(slot DIV {SLOTS_PER_WORD}) AS word", f"slot % {SLOTS_PER_WORD} AS bit")
-    offerings = placed.groupBy(*OFFERING, "word").agg(*_overlay("shiftleft(1, bit)", bits))
-    diaries = materialize(lookup(sittings, offerings, OFFERING).groupBy(*DIARY, "word").agg(*_overlay("busy", bits)))
-    students = (
-        sittings.join(diaries, DIARY)
-        .groupBy(*OFFERING, "word")
-        .agg(F.struct(*(_array(_slot_counts(mask, bits)).alias(mask) for mask in ("busy", "doubled"))).alias("counts"))
-        .groupBy(OFFERING)
-        .agg(F.map_from_entries(F.collect_list(F.struct("word", "counts"))).alias("students"))
-    )
-
-    def clashes_in(slot: Column) -> Column:
-        # In a slot with another paper of the same course, all students are busy anyway. But in the paper's own
-        # slot they are busy with the paper itself, so unless it has company there, only the doubled ones clash.
-        alone_there = (slot == F.col("slot")) & (F.getbit("doubled", "bit") == 0)
-        counts, bit = F.try_element_at("students", (slot / SLOTS_PER_WORD).cast("int")), slot % SLOTS_PER_WORD
-        return F.coalesce(F.when(alone_there, counts.doubled[bit]).otherwise(counts.busy[bit]), F.lit(0))
-
-    clashes = F.transform(F.sequence(F.lit(0), F.col("slot_count") - 1), clashes_in)
-    rated = lookup(lookup(placed, offerings, [*OFFERING, "word"]), students, OFFERING).withColumn("clashes", clashes)
-    rated = materialize(rated.select(*plan.columns, F.get("clashes", "slot").alias("clashing"), _offer()))
-    release(diaries)
-    return rated
-
-
-def _slot_counts(mask: str, slots: range) -> list[str]:
-    """SQL that counts, for each slot, the masks of a group in which it is set."""
-    return [f"sum(getbit({mask}, {slot}))" for slot in slots]
 
+    def clashing(block: Block, papers: np.ndarray) -> np.ndarray:
+        own = papers.take(block.course)
+        courses = np.bincount(block.student.compress(own > 0), minlength=block.student.max() + 1)
+        # Students of a course with just one paper in the slot are busy with that, and clash only if they have another.
+        clashes = np.minimum(courses, 2).astype(np.int8).take(block.student) > (own == 1)
+        return np.add.reduceat(clashes, block.starts, dtype=np.int32)
 
-def _array(elements: Iterable[str]) -> Column:
-    return F.expr(f"array({', '.join(elements)})")
-
-
-def _overlay(mask: str, slots: range) -> list[Column]:
-    """Aggregates of a group's masks: the slots that are set in any of them, and those set in several."""
-    doubled = " + ".join(f"if({count} > 1, {1 << slot}, 0)" for slot, count in enumerate(_slot_counts(mask, slots)))
-    return [F.expr(f"bit_or({mask}) AS busy"), F.expr(f"{doubled} AS doubled")]
+    placed = plan.selectExpr("*", "period AS topic", "slot AS place", "slot_count AS width", "1 AS value")
+    rated = rosters.exchange(placed, clashing).withColumnsRenamed({"vector": "papers", "answers": "clashes"})
+    return materialize(rated.select(*plan.columns, F.get("clashes", "slot").alias("clashing"), _offer()))
 
 
 def _offer() -> Column:
-    """A ``slot`` to move to, most likely the best, and the share of the paper's clashes that it would ``gain``."""
+    """A ``slot`` to move to, most likely the best, and the share of the paper's clashes that it would ``gain``.
+
+    A paper that would not move in this sweep even for the best slot gets none.
+    """
     now = F.get("clashes", "slot")
 
+    def gain_at(clashing: Column) -> Column:
+        return (now - clashing) / F.greatest(now, F.lit(1))
+
     def bid(clashing: Column, slot: Column) -> Column:
-        gain = (now - clashing) / F.greatest(now, F.lit(1))
+        # Beside another paper of the same course, all students would clash.
+        gain = F.when(F.get("papers", slot) == 0, gain_at(clashing)).otherwise(0.0)
         return F.struct((gain * F.sqrt(_chance(slot))).alias("appeal"), gain.alias("gain"), slot.alias("slot"))
 
-    return F.array_max(F.transform(F.slice("clashes", 1, F.col("slot_count")), bid)).alias("offer")
+    return F.when(_moves_for(gain_at(F.array_min("clashes"))), F.array_max(F.transform("clashes", bid))).alias("offer")
+
+
+def _moves_for(gain: Column) -> Column:
+    return _chance(F.lit(-1)) < MOVE_CHANCE * gain
 
 
 def _chance(draw: Column) -> Column:

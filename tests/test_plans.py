@@ -143,3 +143,9 @@ def test_a_micro_batch_with_a_hot_registration_joins_one_row_and_shuffles_no_tab
     assert rows_of(counts, "student_id", "fail_count") == [(student_id, 5000)]
     folded, fetched, joined = written_plans
     assert "partial_count" in folded and "Exchange" not in fetched and "registration.parquet" not in joined
+
+
+def test_no_sweep_of_the_timetable_joins_the_enrolments_again(spark, small_sample, written_plans):
+    JOBS["plan_exam_timetable"](spark, small_sample, tolerance=1.0, patience=2)
+    sweeps = [plan for plan in written_plans if "AS clashing#" in plan]
+    assert len(sweeps) == 3 and re.findall("student_id|Join", "".join(sweeps)) == []
