@@ -4,7 +4,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
-from rollbook.operators.joins import estimated_bytes
+from rollbook.operators.joins import SMALL_BYTES, estimated_bytes
 from rollbook.session import shuffle_partitions
 
 # The stored bytes that one task is given. Rows of ids take some ten times as much in a hash table or a sort.
@@ -18,3 +18,12 @@ def task_count(*tables: DataFrame, growth: float = 1) -> int:
     """The partitions that stored ``tables`` need once each row has become ``growth`` rows; at least the session's."""
     stored = sum(size for size in map(estimated_bytes, tables) if size <= _LARGEST_BELIEVED)
     return max(shuffle_partitions(tables[0].sparkSession), ceil(stored * growth / TASK_BYTES))
+
+
+def hashed(table: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Let a join over ``tasks`` partitions hash ``table``, so that the other side streams by without being sorted.
+
+    A table that is small enough to broadcast is left to Spark, and so is one whose parts might not fit in memory.
+    """
+    most = 2 * TASK_BYTES * (tasks or shuffle_partitions(table.sparkSession))
+    return table.hint("shuffle_hash") if SMALL_BYTES < estimated_bytes(table) <= most else table

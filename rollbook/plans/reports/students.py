@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.grades import letter_grade
 from rollbook.operators.joins import keyed
-from rollbook.plans.results import ENROLMENT, passed_courses, with_result_summary
+from rollbook.operators.sizing import hashed, task_count
+from rollbook.plans.results import ENROLMENT, complete, passed_courses, with_result_summary
 
 
 def transcripts(student: DataFrame, course: DataFrame, registration: DataFrame, exam_results: DataFrame) -> DataFrame:
     """One row for each course of each student, over all attempts. Without a score there is no letter."""
+    tasks = task_count(student, registration, exam_results)
     taken = (
-        with_result_summary(registration, exam_results)
+        with_result_summary(complete(registration), exam_results, tasks)
+        # Few attempts repeat, so nothing is gained by summing up first. One shuffle serves the sums and the next join.
+        .repartition(tasks, "student_id")
         .groupBy(ENROLMENT)
         .agg(
             F.count("*").alias("attempt_count"),
@@ -21,8 +25,8 @@ def transcripts(student: DataFrame, course: DataFrame, registration: DataFrame,
         )
     )
     return (
-        taken.join(keyed(student, "student_id"), "student_id")
-        .join(keyed(course, "course_id", "name", "credit_hours"), "course_id")
+        taken.join(hashed(keyed(student, "student_id").repartition(tasks, "student_id"), tasks), "student_id")
+        .join(hashed(keyed(course, "course_id", "name", "credit_hours")), "course_id")
         .select(
             *ENROLMENT,
             F.col("name").alias("course_name"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.grades import is_pass
 from rollbook.operators.joins import keyed
+from rollbook.operators.sizing import hashed
 
 ENROLMENT = ["student_id", "course_id"]
 
@@ -33,8 +34,14 @@ def passed_courses(registration: DataFrame, exam_results: DataFrame) -> DataFram
     return enrolments(registered_results(exam_results.where(is_pass()), registration))
 
 
-def with_result_summary(registration: DataFrame, exam_results: DataFrame) -> DataFrame:
-    """Every registration with its ``result_count``, its ``best_score`` and whether it is ``passed``."""
+def with_result_summary(registration: DataFrame, exam_results: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Every registration with its ``result_count``, its ``best_score`` and whether it is ``passed``.
+
+    ``tasks`` sums up and joins in that many partitions instead of the session's.
+    """
+    if tasks:
+        registration = registration.repartition(tasks, "id")
+        exam_results = exam_results.repartition(tasks, "registration_id")
     summary = (
         exam_results.where("registration_id IS NOT NULL")
         .groupBy(F.col("registration_id").alias("id"))
@@ -44,4 +51,5 @@ def with_result_summary(registration: DataFrame, exam_results: DataFrame) -> Dat
             F.bool_or(is_pass()).alias("passed"),
         )
     )
-    return registration.join(summary, "id", "left").fillna({"result_count": 0, "passed": False})
+    joined = registration.join(hashed(summary, tasks) if tasks else summary, "id", "left")
+    return joined.fillna({"result_count": 0, "passed": False})

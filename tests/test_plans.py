@@ -7,11 +7,11 @@ from pyspark.sql import DataFrameWriter
 
 from rollbook import open_tables
 from rollbook.jobs import JOBS
-from rollbook.operators import joins
+from rollbook.operators import joins, sizing
 from rollbook.sources.scratch import materialize
 from rollbook.streaming.runner import MicroBatch
 from rollbook.streaming.standing import count_fails
-from tests.support import frame, rows_of, settings
+from tests.support import STATEMENTS, assert_same_table, duck, frame, rows_of, settings
 
 LAZY_JOBS = [
     "eligibility_check",
@@ -149,3 +149,24 @@ def test_no_sweep_of_the_timetable_joins_the_enrolments_again(spark, small_sampl
     JOBS["plan_exam_timetable"](spark, small_sample, tolerance=1.0, patience=2)
     sweeps = [plan for plan in written_plans if "AS clashing#" in plan]
     assert len(sweeps) == 3 and re.findall("student_id|Join", "".join(sweeps)) == []
+
+
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """Makes the small sample count as tables that are too large for the session's two partitions."""
+    monkeypatch.setattr(sizing, "TASK_BYTES", 6000)
+    monkeypatch.setattr(sizing, "SMALL_BYTES", 0)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
+def fewest_partitions(plan: str, *keys: str) -> int:
+    """Of the shuffles whose first key is one of ``keys``."""
+    return min(map(int, re.findall(rf"hashpartitioning\((?:{'|'.join(keys)})#[^)]*, (\d+)\)", plan)))
+
+
+def test_transcripts_of_large_tables_get_more_tasks_and_no_sort(spark, small_sample, plan, small_tasks):
+    planned = plan("student_transcripts")
+    assert fewest_partitions(planned, "id", "registration_id", "student_id") > 2 and "Sort" not in planned
+    expected = duck(small_sample, STATEMENTS["student_transcripts"])
+    assert_same_table(JOBS["student_transcripts"](spark, small_sample), expected)
