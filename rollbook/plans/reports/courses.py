@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.grades import is_pass
 from rollbook.functions.text import empty_as_null
 from rollbook.operators.joins import keyed, lookup, with_true_size
+from rollbook.operators.sizing import hashed, task_count
 from rollbook.plans.reports import layout
 from rollbook.plans.results import complete, registered_results
 
@@ -86,37 +87,56 @@ def rankings(exam_results: DataFrame, registration: DataFrame) -> DataFrame:
 def department_rollup(
     exam_results: DataFrame, registration: DataFrame, course: DataFrame, professor: DataFrame
 ) -> DataFrame:
-    """Results summed by professor, by department and in total."""
+    """Results summed by professor, by department and in total.
+
+    A student counts once at each grain. Their first result with a professor, in a department and of all is therefore
+    marked, after which students add up like everything else.
+    """
     taught = keyed(course, "course_id", "professor_id").join(
         keyed(professor, "professor_id", "department"), "professor_id"
     )
+    tasks = task_count(exam_results, registration)
+    # Results without a student need not meet, so they are spread by their registration.
+    owner = ["student_id", "unowned"]
+    in_order = Window.partitionBy(owner).orderBy("department", "professor_id")
+    first = F.lag("professor_id").over(in_order).isNull()
+    first_in_department = first | ~F.lag("department").over(in_order).eqNullSafe(F.col("department"))
+    first_with_professor = first_in_department | (F.lag("professor_id").over(in_order) != F.col("professor_id"))
+    marks = {"of_professor": first_with_professor, "of_department": first_in_department, "of_all": first}
     by_professor = (
-        registered_results(exam_results, registration)
-        .join(taught, "course_id")
-        .groupBy("department", "professor_id", "student_id")
+        registered_results(exam_results, registration, tasks)
+        .join(hashed(with_true_size(taught, registration)), "course_id")
+        .withColumns({"passed": is_pass(), "unowned": F.when(F.isnull("student_id"), F.col("registration_id"))})
+        .repartition(tasks, *owner)
+        .withColumns({name: F.isnotnull("student_id") & mark for name, mark in marks.items()})
+        .groupBy("department", "professor_id")
         .agg(
             F.count("*").alias("results"),
-            F.count_if(is_pass()).alias("passes"),
+            F.count_if("passed").alias("passes"),
             F.count("score").alias("scores"),
             F.sum("score").alias("points"),
+            *(F.count_if(name).alias(name) for name in marks),
         )
     )
-    sums = [F.sum(name).alias(name) for name in ("results", "passes", "scores", "points")]
-    # A student counts once at each grain, so the rows are folded by student before they are summed up.
-    by_department = by_professor.groupBy("department", "student_id").agg(*sums)
-    overall = by_department.groupBy("student_id").agg(*sums)
-    measures = (
-        F.zeroifnull(F.sum("results")).alias("result_count"),
-        F.zeroifnull(F.sum("passes")).alias("pass_count"),
-        F.count("student_id").alias("student_count"),
-        F.try_divide(F.sum("points"), F.sum("scores")).alias("mean_score"),
+    grains = by_professor.selectExpr(
+        """
+        stack(3, 'PROFESSOR', department, professor_id, of_professor,
+                 'DEPARTMENT', department, NULL, of_department,
+                 'TOTAL', NULL, NULL, of_all) AS (grain, department, professor_id, students)
+        """,
+        "results",
+        "passes",
+        "scores",
+        "points",
     )
-
-    def summed_up(grain: str, rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(*measures).select(F.lit(grain).alias("grain"), "*")
-
+    empty_total = exam_results.sparkSession.range(1).select(F.lit("TOTAL").alias("grain"))
     return (
-        summed_up("PROFESSOR", by_professor, "department", "professor_id")
-        .unionByName(summed_up("DEPARTMENT", by_department, "department"), allowMissingColumns=True)
-        .unionByName(summed_up("TOTAL", overall), allowMissingColumns=True)
+        grains.unionByName(empty_total, allowMissingColumns=True)
+        .groupBy("grain", "department", "professor_id")
+        .agg(
+            F.zeroifnull(F.sum("results")).alias("result_count"),
+            F.zeroifnull(F.sum("passes")).alias("pass_count"),
+            F.zeroifnull(F.sum("students")).alias("student_count"),
+            F.try_divide(F.sum("points"), F.sum("scores")).alias("mean_score"),
+        )
     )

@@ -14,9 +14,16 @@ from rollbook.operators.sizing import hashed
 ENROLMENT = ["student_id", "course_id"]
 
 
-def registered_results(exam_results: DataFrame, registration: DataFrame) -> DataFrame:
-    """Results with the ``student_id`` and ``course_id`` of their registration; those without one are left out."""
-    return exam_results.join(keyed(registration, "registration_id", *ENROLMENT), "registration_id")
+def registered_results(exam_results: DataFrame, registration: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Results with the ``student_id`` and ``course_id`` of their registration; those without one are left out.
+
+    ``tasks`` joins them in that many partitions instead of the session's.
+    """
+    enrolled = keyed(registration, "registration_id", *ENROLMENT)
+    if tasks:
+        exam_results = exam_results.repartition(tasks, "registration_id")
+        enrolled = hashed(enrolled.repartition(tasks, "registration_id"), tasks)
+    return exam_results.join(enrolled, "registration_id")
 
 
 def complete(registration: DataFrame) -> DataFrame:

@@ -170,3 +170,11 @@ def test_transcripts_of_large_tables_get_more_tasks_and_no_sort(spark, small_sam
     assert fewest_partitions(planned, "id", "registration_id", "student_id") > 2 and "Sort" not in planned
     expected = duck(small_sample, STATEMENTS["student_transcripts"])
     assert_same_table(JOBS["student_transcripts"](spark, small_sample), expected)
+
+
+def test_the_rollup_of_large_tables_gets_more_tasks_and_no_sums_by_student(spark, small_sample, plan, small_tasks):
+    planned = plan("department_results_rollup")
+    assert fewest_partitions(planned, "registration_id", "student_id") > 2
+    assert re.findall("Keys .*student_id", planned) == []
+    expected = duck(small_sample, STATEMENTS["department_results_rollup"])
+    assert_same_table(JOBS["department_results_rollup"](spark, small_sample), expected)
