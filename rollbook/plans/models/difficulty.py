@@ -1,9 +1,11 @@
 """Separating how hard a course is from how strong its students are."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import lookup
+from rollbook.operators.rosters import Block, Rosters, course_lists, packed_rosters
+from rollbook.operators.sizing import task_count
 from rollbook.plans.results import ENROLMENT, complete, registered_results
 from rollbook.sources.scratch import materialize, materialize_measured, release
 
@@ -16,36 +18,33 @@ def course_difficulty(exam_results: DataFrame, registration: DataFrame, penalty:
     """
     if penalty <= 0 or tolerance <= 0:
         raise ValueError("The penalty and the tolerance must be positive.")
-    cells, overall = materialize_measured(
-        registered_results(exam_results.where("score IS NOT NULL"), complete(registration))
+    tasks = task_count(exam_results, registration)
+    lists = course_lists(
+        registered_results(exam_results.where("score IS NOT NULL"), complete(registration), tasks)
+        .repartition(tasks, "student_id")
         .groupBy(ENROLMENT)
-        .agg(F.count("*").alias("n"), F.sum("score").alias("points"))
-        # With each student's cells side by side, every pass sums them up before it shuffles.
-        .repartitionByRange(*ENROLMENT),
-        mean=F.zeroifnull(F.try_divide(F.sum("points"), F.sum("n"))),
+        .agg(F.count("*").alias("weight"), F.sum("score").alias("points"))
     )
-    mean, n = overall["mean"], F.col("n")
-    excess = F.col("points") - n * mean
-    students = cells.groupBy("student_id").agg(
-        (F.sum(excess) / (F.sum(n) + penalty)).alias("student_effect"),
-        (penalty / (F.sum(n) + penalty)).alias("shrinkage"),
-    )
-    equations = (
-        lookup(cells, students, "student_id", "inner")
-        .groupBy("course_id")
-        .agg(
+    totals = (f"aggregate(taken.{name}, 0L, (a, b) -> a + b) AS student_{name}" for name in ("weight", "points"))
+    cells = lists.selectExpr("taken", *totals).select("student_weight", "student_points", F.inline("taken"))
+    n, student_n = F.col("weight"), F.col("student_weight")
+    (mean,) = cells.agg(F.zeroifnull(F.try_divide(F.sum("points"), F.sum(n)))).first()
+    student_effect = (F.col("student_points") - student_n * mean) / (student_n + penalty)
+    equations = materialize(
+        cells.groupBy("course_id").agg(
             F.sum(n).alias("result_count"),
             (F.sum("points") / F.sum(n)).alias("mean_score"),
-            F.sum(excess - n * F.col("student_effect")).alias("residual"),
-            (penalty + F.sum(n * F.col("shrinkage"))).alias("dominance"),
+            F.sum(F.col("points") - n * mean - n * student_effect).alias("residual"),
+            (penalty + F.sum(n * penalty / (student_n + penalty))).alias("dominance"),
         )
     )
-    solved = _solve(cells, materialize(equations), penalty, tolerance)
-    release(cells)
+    with packed_rosters(lists) as rosters:
+        release(lists)
+        solved = _solve(rosters, equations, penalty, tolerance)
     return solved.select("course_id", "result_count", "mean_score", (F.col("effect") + mean).alias("adjusted_score"))
 
 
-def _solve(cells: DataFrame, equations: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+def _solve(rosters: Rosters, equations: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     """Find each course's ``effect`` by preconditioned conjugate gradients, the students' having been eliminated.
 
     All vectors are columns of one table of courses; only a few sums leave the executors in each pass. The
@@ -58,7 +57,7 @@ def _solve(cells: DataFrame, equations: DataFrame, penalty: float, tolerance: fl
     spent = equations
     while True:
         state, sums = materialize_measured(
-            state.join(_coupling(cells, state, penalty), "course_id").select(
+            _coupling(rosters, state, penalty).select(
                 *state.columns, (diagonal * direction - F.col("coupling")).alias("image")
             ),
             error=F.max(F.abs(residual) / F.col("dominance")),
@@ -83,13 +82,13 @@ def _solve(cells: DataFrame, equations: DataFrame, penalty: float, tolerance: fl
         ).drop("image")
 
 
-def _coupling(cells: DataFrame, state: DataFrame, penalty: float) -> DataFrame:
-    """What moving all course effects along ``direction`` takes from each course, by way of its students' effects."""
-    n = F.col("n")
-    students = (
-        cells.join(state.select("course_id", "direction"), "course_id")
-        .groupBy("student_id")
-        .agg((F.sum(n * F.col("direction")) / (F.sum(n) + penalty)).alias("shift"))
-    )
-    shifted = lookup(cells, students, "student_id", "inner")
-    return shifted.groupBy("course_id").agg(F.sum(n * F.col("shift")).alias("coupling"))
+def _coupling(rosters: Rosters, state: DataFrame, penalty: float) -> DataFrame:
+    """Add what moving all course effects along ``direction`` takes from each course, by way of its students."""
+
+    def through_students(block: Block, direction: np.ndarray) -> np.ndarray:
+        pull = np.bincount(block.student, block.weight * direction[block.course])
+        shift = pull / (np.bincount(block.student, block.weight) + penalty)
+        return np.add.reduceat(block.weight * shift[block.student], block.starts)
+
+    asking = state.selectExpr("*", "0 AS topic", "0 AS place", "1 AS width", "direction AS value")
+    return rosters.exchange(asking, through_students).select(*state.columns, F.get("answers", 0).alias("coupling"))

@@ -178,3 +178,9 @@ def test_the_rollup_of_large_tables_gets_more_tasks_and_no_sums_by_student(spark
     assert re.findall("Keys .*student_id", planned) == []
     expected = duck(small_sample, STATEMENTS["department_results_rollup"])
     assert_same_table(JOBS["department_results_rollup"](spark, small_sample), expected)
+
+
+def test_no_pass_of_the_difficulty_model_joins_the_results_again(spark, small_sample, written_plans):
+    JOBS["course_difficulty"](spark, small_sample, tolerance=1.0)
+    passes = [plan for plan in written_plans if "AS image#" in plan]
+    assert len(passes) > 1 and re.findall("student_id|Join", "".join(passes)) == []
