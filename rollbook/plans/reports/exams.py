@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from rollbook.functions.clock import timestamp
 from rollbook.functions.text import date_text
 from rollbook.operators.joins import keyed, lookup, matching
+from rollbook.operators.sizing import hashed, task_count
 from rollbook.plans.reports import layout
-from rollbook.plans.results import enrolments
+from rollbook.plans.results import ENROLMENT, enrolments
 from rollbook.sources.scratch import materialize_measured
 
 
@@ -46,10 +47,16 @@ def clashes(registration: DataFrame, exam: DataFrame) -> DataFrame:
     Each time at which exams begin on a day is one bit. A student has two courses at the same time if they have
     more sittings that day than bits.
     """
-    times, last = materialize_measured(_course_times(exam), word=F.max("word"))
+    times, measured = materialize_measured(
+        _course_times(exam),
+        last_word=F.max("word"),
+        per_course=F.count("*") / F.greatest(F.approx_count_distinct("course_id"), F.lit(1)),
+    )
     days = (
-        enrolments(registration)
-        .join(times, "course_id")
+        enrolments(registration.repartition(task_count(registration), *ENROLMENT))
+        .join(hashed(times), "course_id")
+        # The sittings of a day lie apart until they are shuffled, so summing them up first would only fill the memory.
+        .repartition(task_count(registration, growth=measured["per_course"]), "student_id", "exam_day")
         .groupBy("student_id", "exam_day", "word")
         .agg(
             F.count_if("opens_day").alias("course_count"),
@@ -58,7 +65,7 @@ def clashes(registration: DataFrame, exam: DataFrame) -> DataFrame:
         )
         .drop("word")
     )
-    if last["word"]:
+    if measured["last_word"]:
         # Some day has more than 64 times, and so a row for each 64 of them.
         days = days.groupBy("student_id", "exam_day").agg(
             F.sum("course_count").alias("course_count"),

@@ -184,3 +184,8 @@ def test_no_pass_of_the_difficulty_model_joins_the_results_again(spark, small_sa
     JOBS["course_difficulty"](spark, small_sample, tolerance=1.0)
     passes = [plan for plan in written_plans if "AS image#" in plan]
     assert len(passes) > 1 and re.findall("student_id|Join", "".join(passes)) == []
+
+
+def test_the_sittings_of_large_tables_are_spread_before_they_are_summed(spark, small_sample, plan, small_tasks):
+    assert fewest_partitions(plan("exam_clashes"), "student_id") > 2
+    assert_same_table(JOBS["exam_clashes"](spark, small_sample), duck(small_sample, STATEMENTS["exam_clashes"]))
