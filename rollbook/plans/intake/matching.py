@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.names import is_one_typo, name_words, sorted_words, typo_key
 from rollbook.operators.joins import keyed, lookup
+from rollbook.operators.sizing import task_count
 from rollbook.plans.intake.lines import targets, uploaded
 from rollbook.sources.schemas import STUDENT
 from rollbook.sources.scratch import materialize, materialize_measured
@@ -12,6 +13,9 @@ from rollbook.sources.scratch import materialize, materialize_measured
 # How two spellings of a name can differ, from the most to the least certain match.
 DIFFERENCES = ("FORMATTING", "WORD_ORDER", "TYPO")
 
+# About how many times its own size the typo keys of a name take.
+_KEY_GROWTH = 8
+
 
 def exact_matches(intake_rows: DataFrame, student: DataFrame) -> DataFrame:
     """For each uploaded student, how many stored ones have exactly their name, and the first of those."""
@@ -48,14 +52,12 @@ def applicants_on_file(applications: DataFrame, student: DataFrame, aliases: Dat
     names = student.selectExpr("false AS is_alias", "id AS student_id", "name AS stored_name").union(
         known.selectExpr("true", "student_id", "name")
     )
-    groups, stored = materialize_measured(
-        names.groupBy(name_words(F.col("stored_name")).alias("stored_words")).agg(
-            F.min(F.struct(*names.columns)).alias("first"), F.count_distinct("student_id").alias("namesake_count")
-        ),
-        longest=F.zeroifnull(F.max(F.length("stored_words"))),
+    namesakes = names.groupBy(name_words(F.col("stored_name")).alias("stored_words")).agg(
+        F.min(F.struct(*names.columns)).alias("first"), F.count_distinct("student_id").alias("namesake_count")
     )
+    groups, stored = materialize_measured(_numbered(namesakes), longest=F.zeroifnull(F.max(F.length("stored_words"))))
     best = (
-        _alike(new.where("words <> ''").select("words").distinct(), groups, stored["longest"])
+        _alike(new.where("words <> ''").select("words").distinct(), groups, stored["longest"], closest_only=True)
         .groupBy("words")
         .agg(F.min(F.struct("rank", "first", "similarity", "namesake_count")).alias("best"))
     )
@@ -84,7 +86,7 @@ def probable_duplicates(intake_rows: DataFrame, student: DataFrame) -> DataFrame
     )
     names = new.select("name", "words").distinct()
     groups = spellings.groupBy(F.col("words").alias("stored_words")).agg(F.sum("students").alias("students"))
-    alike = _alike(new.select("words").distinct(), groups, stored["longest"])
+    alike = _alike(new.select("words").distinct(), materialize(_numbered(groups)), stored["longest"])
     # If a group's first spelling is the uploaded one itself, its second is the best other one.
     place = F.row_number().over(Window.partitionBy("words").orderBy("student_id"))
     leaders = (
@@ -113,19 +115,27 @@ def probable_duplicates(intake_rows: DataFrame, student: DataFrame) -> DataFrame
     )
 
 
-def _alike(new: DataFrame, stored: DataFrame, longest_stored: int) -> DataFrame:
+def _alike(new: DataFrame, stored: DataFrame, longest_stored: int, closest_only: bool = False) -> DataFrame:
     """Pairs of ``words`` and ``stored_words``, with the ``rank`` of their difference in ``DIFFERENCES``.
 
     Their ``similarity`` is the share of the longer name that needs no correction. One slip says less about a short
-    name, which therefore scores lower, and names with nothing in common are no pair.
+    name, which therefore scores lower, and names with nothing in common are no pair. ``stored`` is a written table
+    that was ``_numbered``. With ``closest_only``, a name whose very words are stored gets no pairs by typo.
     """
     words, stored_words = F.col("words"), F.col("stored_words")
     rank = F.when(words == stored_words, DIFFERENCES.index("FORMATTING")).otherwise(DIFFERENCES.index("WORD_ORDER"))
     same_words = new.join(stored, sorted_words(words) == sorted_words(stored_words)).withColumn("rank", rank)
+    tasks = task_count(new, stored, growth=_KEY_GROWTH)
+    if closest_only:
+        same_words = materialize(same_words)
+        new = new.join(same_words, "words", "left_anti")
+    # A stored name has a key for each letter and few of them match, so the keys travel with only the name's number.
+    stored_keys = _with_typo_keys(stored, stored_words).select("key", "name_number").repartition(tasks, "key")
+    new_keys = _with_typo_keys(new.where(F.length(words) <= longest_stored + 1), words).repartition(tasks, "key")
     # The names under one key are at most one for each letter of the alphabet and place in the name.
     typos = (
-        _with_typo_keys(new.where(F.length(words) <= longest_stored + 1), words)
-        .join(_with_typo_keys(stored, stored_words).drop("place"), "key")
+        stored_keys.join(new_keys.hint("shuffle_hash"), "key")
+        .join(stored, "name_number")
         .where(is_one_typo(words, stored_words, F.col("place")) & (sorted_words(words) != sorted_words(stored_words)))
         .select(*new.columns, *stored.columns, F.lit(DIFFERENCES.index("TYPO")).alias("rank"))
         .distinct()
@@ -134,6 +144,11 @@ def _alike(new: DataFrame, stored: DataFrame, longest_stored: int) -> DataFrame:
     return same_words.withColumn("similarity", F.lit(1.0)).unionByName(typos.where("similarity > 0"))
 
 
+def _numbered(names: DataFrame) -> DataFrame:
+    """Add a unique ``name_number``, which is stable only once the rows are written."""
+    return names.withColumn("name_number", F.monotonically_increasing_id())
+
+
 def _with_words(lines: DataFrame) -> DataFrame:
     return materialize(lines.withColumn("words", name_words(F.col("name"))))
 

@@ -189,3 +189,9 @@ def test_no_pass_of_the_difficulty_model_joins_the_results_again(spark, small_sa
 def test_the_sittings_of_large_tables_are_spread_before_they_are_summed(spark, small_sample, plan, small_tasks):
     assert fewest_partitions(plan("exam_clashes"), "student_id") > 2
     assert_same_table(JOBS["exam_clashes"](spark, small_sample), duck(small_sample, STATEMENTS["exam_clashes"]))
+
+
+@pytest.mark.parametrize("name", ["match_applicants", "match_duplicate_students"])
+def test_the_typo_keys_of_stored_names_are_shuffled_without_the_names(plan, name):
+    shuffled = re.findall(r"Input \[\d+\]: (.*)\nArguments: hashpartitioning\(key#", plan(name))
+    assert len(shuffled) == 2 and re.findall("stored_words|first|students", "".join(shuffled)) == []
