@@ -1,11 +1,13 @@
 """Sizing shuffles by the tables that they move, so that a task needs no more memory as those grow."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from math import ceil
 
 from pyspark.sql import DataFrame
 
 from rollbook.operators.joins import SMALL_BYTES, estimated_bytes
-from rollbook.session import shuffle_partitions
+from rollbook.session import shuffle_partitions, temporary_defaults
 
 # The stored bytes that one task is given. Rows of ids take some ten times as much in a hash table or a sort.
 TASK_BYTES = 8 << 20
@@ -27,3 +29,14 @@ def hashed(table: DataFrame, tasks: int | None = None) -> DataFrame:
     """
     most = 2 * TASK_BYTES * (tasks or shuffle_partitions(table.sparkSession))
     return table.hint("shuffle_hash") if SMALL_BYTES < estimated_bytes(table) <= most else table
+
+
+@contextmanager
+def sized_shuffles(*tables: DataFrame) -> Iterator[None]:
+    """Cut the shuffles that run in a block finely enough for ``tables``. Spark still merges and splits partitions."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(task_count(*tables)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(2 * TASK_BYTES),
+    }
+    with temporary_defaults(tables[0].sparkSession, settings):
+        yield

@@ -9,6 +9,7 @@ from rollbook.operators.changes import union_all
 from rollbook.operators.constraints import check_foreign_key, is_dangling, require_none
 from rollbook.operators.graphs import inherit_labels
 from rollbook.operators.joins import lookup
+from rollbook.operators.sizing import sized_shuffles
 from rollbook.sources.publishing import Append, Outputs
 from rollbook.sources.schemas import AUDIT_TRAIL, STORED_TABLES, TableSpec
 from rollbook.sources.scratch import materialize
@@ -20,11 +21,13 @@ _SPECS = {spec.name: spec for spec in STORED_TABLES if spec is not AUDIT_TRAIL}
 def quarantine(tables: TableMap) -> Outputs:
     """Split every table into its sound rows and the others, after checking that the sound ones break no reference."""
     parents = {name: set(spec.foreign_keys.values()) - {name} for name, spec in _SPECS.items()}
+    inputs = [tables[name] for name in _SPECS]
     judged: dict[str, DataFrame] = {}
     for name in TopologicalSorter(parents).static_order():
         judged[name] = tables[name].withColumn("distance", F.lit(None).cast("int"))
         if _SPECS[name].foreign_keys:
-            judged[name] = materialize(_with_distance(_SPECS[name], judged))
+            with sized_shuffles(*inputs):
+                judged[name] = materialize(_with_distance(_SPECS[name], judged))
 
     sound = {name: rows.where("distance IS NULL").drop("distance") for name, rows in judged.items()}
     broken = union_all(
@@ -32,7 +35,8 @@ def quarantine(tables: TableMap) -> Outputs:
         for name, spec in _SPECS.items()
         for column, parent in spec.foreign_keys.items()
     )
-    require_none(broken, "A row that was to be kept has no parent.")
+    with sized_shuffles(*inputs):
+        require_none(broken, "A row that was to be kept has no parent.")
     set_aside = {f"quarantined_{name}": Append(judged[name].where("distance IS NOT NULL")) for name in _children()}
     return {**sound, **set_aside}
 

@@ -195,3 +195,9 @@ def test_the_sittings_of_large_tables_are_spread_before_they_are_summed(spark, s
 def test_the_typo_keys_of_stored_names_are_shuffled_without_the_names(plan, name):
     shuffled = re.findall(r"Input \[\d+\]: (.*)\nArguments: hashpartitioning\(key#", plan(name))
     assert len(shuffled) == 2 and re.findall("stored_words|first|students", "".join(shuffled)) == []
+
+
+def test_orphans_of_large_tables_are_sought_in_more_tasks(spark, small_sample, written_plans, small_tasks):
+    JOBS["quarantine_orphans"](spark, small_sample)
+    assert fewest_partitions("".join(written_plans), "registration_id", "student_id") > 2
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
