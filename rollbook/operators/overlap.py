@@ -3,42 +3,92 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import count_by, lookup
+from rollbook.operators.sizing import sized_shuffles, task_count
 from rollbook.session import shuffle_partitions
 from rollbook.sources.scratch import materialize, materialize_measured
 
 
-def overlapping_sets(memberships: DataFrame, min_shared: int, tile_size: int = 256) -> DataFrame:
+def overlapping_sets(
+    memberships: DataFrame, min_shared: int, tile_size: int = 256, with_sizes: bool = False
+) -> DataFrame:
     """From distinct rows of ``set`` and ``member``, the pairs ``set_a`` < ``set_b`` with enough ``shared`` members.
 
-    Only sets that share a member ever meet. A member of more than ``tile_size`` sets is wide, and would
-    still pair them all. But two sets with ``min_shared`` common members have one that is not among the
-    ``min_shared - 1`` widest of either, so each set holds back that many wide members. They make no pairs,
-    and are looked up for the pairs that the others make. This is prefix filtering (Chaudhuri, Ganti and
-    Kaushik, ICDE 2006).
+    ``with_sizes`` adds the number of members of either set, as ``size_a`` and ``size_b``.
+
+    The rows are shuffled once, into a list of sets for each member, and only sets on the same list ever meet.
+    A member of more than ``tile_size`` sets is wide: it has too many pairs for one task to make them all.
     """
     if min_shared < 1:
         raise ValueError("Sets must share at least one member.")
-    widths = memberships.groupBy("member").agg(F.count("*").alias("width")).where("width > 1")
-    is_wide = F.col("width") > tile_size
-    memberships, counts = materialize_measured(lookup(memberships, widths, "member", "inner"), wide=F.count_if(is_wide))
-    if not counts["wide"]:
-        return _count_pairs(memberships, tile_size).where(F.col("shared") >= min_shared)
+    width = F.col("width")
+    is_wide = width > tile_size
+    lists = (
+        memberships.where("member IS NOT NULL")
+        .groupBy("member")
+        .agg(F.sort_array(F.collect_set("set")).alias("sets"))
+        .withColumn("width", F.size("sets").cast("bigint"))
+    )
+    with sized_shuffles(memberships):
+        lists, counts = materialize_measured(
+            lists,
+            wide=F.count_if(is_wide),
+            pairs_per_row=F.try_divide(F.sum(F.when(~is_wide, width * (width - 1) / 2)), F.sum(width)),
+        )
+    listed = lists.select("member", "width", F.explode("sets").alias("set"))
+
+    narrow = _listed_pairs(lists.where(~is_wide), task_count(lists, growth=counts["pairs_per_row"] or 0))
+    if counts["wide"]:
+        pairs = _count_with_wide(narrow, listed.where(is_wide), counts["wide"], min_shared, tile_size)
+    else:
+        pairs = _count_pairs(narrow)
+    pairs = pairs.where(F.col("shared") >= min_shared)
+    if not with_sizes:
+        return pairs
 
+    sizes = count_by(listed, "set", "size")
+    pairs = lookup(pairs, sizes.toDF("set_a", "size_a"), "set_a", "inner")
+    pairs = lookup(pairs, sizes.toDF("set_b", "size_b"), "set_b", "inner")
+    return pairs.select("set_a", "set_b", "shared", "size_a", "size_b")
+
+
+def _count_with_wide(narrow: DataFrame, wide: DataFrame, wide_count: int, min_shared: int, tile_size: int) -> DataFrame:
+    """Count the ``narrow`` members' pairs together with those of the ``wide`` memberships.
+
+    Two sets with ``min_shared`` common members have one that is not among the ``min_shared - 1`` widest of
+    either, so each set holds back that many wide members. They make no pairs, and are looked up for the pairs
+    that the others make, if they could lift those to ``min_shared``. This is prefix filtering (Chaudhuri,
+    Ganti and Kaushik, ICDE 2006).
+    """
     place = F.row_number().over(Window.partitionBy("set").orderBy(F.desc("width"), "member"))
-    wide = memberships.where(is_wide)
     held_back = materialize(wide.select("set", "member", place.alias("place")).where(F.col("place") < min_shared))
-    pairs = materialize(_count_pairs(memberships.join(held_back, ["set", "member"], "left_anti"), tile_size))
+    tiled = _tiled_pairs(wide.join(held_back, ["set", "member"], "left_anti"), tile_size)
+    pairs = materialize(_count_pairs(narrow.unionByName(tiled)).where(F.col("shared") + wide_count >= min_shared))
     return (
         pairs.unionByName(_count_held_back(pairs, held_back, wide))
         .groupBy("set_a", "set_b")
         .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= min_shared)
     )
 
 
-def _count_pairs(memberships: DataFrame, tile_size: int) -> DataFrame:
-    """Count common members. Each member's sets are cut into strips, and a task pairs just two strips."""
+def _count_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("set_a", "set_b").agg(F.count("*").alias("shared"))
+
+
+def _listed_pairs(lists: DataFrame, tasks: int) -> DataFrame:
+    """Pair each set of a sorted list with those after it."""
+    later = F.slice("sets", F.col("place") + 2, F.size("sets"))
+    # Pairing multiplies rows, so it must not be packed into few tasks for the small size of its input.
+    return (
+        lists.where("width > 1")
+        .repartition(tasks, "member")
+        .select("sets", F.posexplode("sets").alias("place", "set_a"))
+        .select("set_a", F.explode(later).alias("set_b"))
+    )
+
+
+def _tiled_pairs(memberships: DataFrame, tile_size: int) -> DataFrame:
+    """Pair the sets of each member. They are cut into strips, and a task pairs just two strips."""
     strips = F.ceil(F.col("width") / tile_size).cast("int")
     tiled = memberships.select(
         "member",
@@ -55,8 +105,7 @@ def _count_pairs(memberships: DataFrame, tile_size: int) -> DataFrame:
         left.repartition(tasks, *tile)
         .join(right.repartition(tasks, *tile).hint("merge"), tile)
         .where("set_a < set_b")
-        .groupBy("set_a", "set_b")
-        .agg(F.count("*").alias("shared"))
+        .select("set_a", "set_b")
     )
 
 

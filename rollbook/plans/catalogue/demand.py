@@ -47,11 +47,8 @@ def worst_blockers(unmet_requests: DataFrame, top: int) -> DataFrame:
 def course_pairs(registration: DataFrame, min_shared: int) -> DataFrame:
     """Pairs of courses with enough common students, and the share that those make up of either course's students."""
     taken = enrolments(registration)
-    pairs = overlapping_sets(taken.selectExpr("course_id AS set", "student_id AS member"), min_shared)
-    pairs = pairs.toDF("course_a", "course_b", "shared_count")
-    sizes = count_by(taken, "course_id", "size")
-    pairs = lookup(pairs, sizes.toDF("course_a", "size_a"), "course_a", "inner")
-    pairs = lookup(pairs, sizes.toDF("course_b", "size_b"), "course_b", "inner")
+    pairs = overlapping_sets(taken.selectExpr("course_id AS set", "student_id AS member"), min_shared, with_sizes=True)
+    pairs = pairs.toDF("course_a", "course_b", "shared_count", "size_a", "size_b")
     return pairs.selectExpr(
         "course_a", "course_b", "shared_count", "shared_count / (size_a + size_b - shared_count) AS overlap"
     )

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from rollbook.operators import graphs
-from rollbook.plans.catalogue import prerequisites
+from rollbook.plans.catalogue import demand, prerequisites
 from rollbook.sources import scratch
 from tests.support import frame, rows_of, scratch_tables
 
@@ -58,3 +58,9 @@ def test_a_long_chain_is_never_listed_pair_by_pair(spark, monkeypatch):
         assert rows_of(prerequisites.remaining(requests, course, passed)) == [(1, length - 1, 0), (2, length - 11, 10)]
         assert len(scratch_tables(spark)) <= 5
     assert max(written) <= length and sum(written) <= 3 * length * length.bit_length()
+
+
+def test_course_pairs_ignore_repeated_and_incomplete_registrations(spark):
+    taken = [(student, id) for student in (1, 2, None) for id in (-7, 8, None)] * 2 + [(3, 8), (1, 9), (1, 9)]
+    assert rows_of(demand.course_pairs(frame(spark, taken, PASS), 2)) == [(-7, 8, 2, 2 / 3)]
+    assert rows_of(demand.course_pairs(frame(spark, [(1, None), (None, 1)], PASS), 1)) == []

@@ -183,6 +183,13 @@ def test_overlaps_are_exact_with_wide_members(spark, min_shared, tile_size):
     )
 
 
+@pytest.mark.parametrize("tile_size", [1, 2, 100])
+def test_overlaps_ignore_nulls_and_sizes_count_members_of_one_set(spark, tile_size):
+    sets_of = {1: [1, 2, 3, None], 2: [1, 2], 3: [1, 2], 4: [2, 3], 5: [1], 6: [None], None: [1, 2, 3]}
+    rows = frame(spark, [(one, member) for member, sets in sets_of.items() for one in sets], "set int, member int")
+    assert rows_of(overlapping_sets(rows, 3, tile_size, with_sizes=True)) == [(1, 2, 3, 4, 4)]
+
+
 def test_a_member_of_every_set_pairs_none_of_them(spark):
     everywhere = spark.range(200_000).selectExpr("id AS set", "0 AS member")
     two_sets = spark.range(2).selectExpr("id AS set", "1 AS member")

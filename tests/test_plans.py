@@ -191,6 +191,17 @@ def test_the_sittings_of_large_tables_are_spread_before_they_are_summed(spark, s
     assert_same_table(JOBS["exam_clashes"](spark, small_sample), duck(small_sample, STATEMENTS["exam_clashes"]))
 
 
+def test_course_pairs_shuffle_the_registrations_once(plan, written_plans):
+    planned = plan("course_pairs")
+    (gathered,) = written_plans
+    assert gathered.count("Exchange") == 1 and "registration.parquet" not in planned
+
+
+def test_the_courses_of_large_tables_are_paired_in_more_tasks(spark, small_sample, plan, small_tasks):
+    assert fewest_partitions(plan("course_pairs"), "member") > 2
+    assert_same_table(JOBS["course_pairs"](spark, small_sample), duck(small_sample, STATEMENTS["course_pairs"]))
+
+
 @pytest.mark.parametrize("name", ["match_applicants", "match_duplicate_students"])
 def test_the_typo_keys_of_stored_names_are_shuffled_without_the_names(plan, name):
     shuffled = re.findall(r"Input \[\d+\]: (.*)\nArguments: hashpartitioning\(key#", plan(name))
