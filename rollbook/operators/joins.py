apply_register_changes: share the passes that inserts and edits repeated

Symptom: apply_register_changes read more than four times as many rows as its tables hold.
Evidence: With 5 million registrations it read 50.1 million rows in 29 scans; inserts and edits each searched registration and exam_results, the highest id took another full scan, and the feed was sorted twice in the same order.
Fix: Narrow registration and exam_results once for all kinds of change, start the search for the highest id from one seen in that pass, and number new rows and audit rows in one sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1072 -> 964 s, shuffle 4.24 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 3.09 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 447 -> 411 MB; at 6 GB of input CPU 4043 -> 3869 s, shuffle 27.65 -> 27.08 GB, spill 2.03 -> 0.00 GB, read 28.07 -> 18.68 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 672 -> 672 MB; with hot keys, at 1 GB of input CPU 1048 -> 1000 s, shuffle 3.89 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 2.93 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 481 -> 411 MB.

@@ -43,13 +43,15 @@ def lookup(
     )
 
 
-def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
+def matching(table: DataFrame, keys: DataFrame, found: str | None = None) -> DataFrame:
     """The rows of ``table`` that equal a row of ``keys`` in all of its columns.
 
     Narrowing a large table like this comes first wherever few of its rows are needed: if the keys are few
-    enough to broadcast, the table is only scanned and never shuffled.
+    enough to broadcast, the table is only scanned and never shuffled. With ``found``, all rows stay and a flag
+    of that name marks the matches, so that one scan can be narrowed by several kinds of key.
     """
-    return lookup(table, with_true_size(keys.dropna().distinct(), table), keys.columns, "left_semi")
+    how = "left" if found else "left_semi"
+    return lookup(table, with_true_size(keys.dropna().distinct(), table), keys.columns, how, found)
 
 
 def fetch(table: DataFrame, keys: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Numbering and running aggregates in a given order, without gathering the rows in one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -29,27 +29,39 @@ def assign_ids(
     step: int = 1,
     name: str = "id",
     only: Column | None = None,
+    subsets: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Number ``rows`` without gaps in an order that has no ties. Rows outside ``only`` get null.
 
     The rows are sorted into ranges of even size and written once, since Spark samples the ranges
     anew each time that it sorts. A row's number is then its place in its range plus the sizes of
     the ranges before it, of which there is one for each shuffle partition.
+
+    ``subsets`` adds further numberings from the same sort, each of the numbered rows that meet its condition.
     """
     if step == 0:
         raise ValueError("Ids need a step other than 0.")
+    # Under a condition, the counter advances only on the rows that meet it.
+    subset_places = {each: F.when(wanted, F.monotonically_increasing_id()) for each, wanted in (subsets or {}).items()}
     placed = materialize(
         rows.withColumn("_skipped", F.lit(False) if only is None else ~only.eqNullSafe(True))
         .repartitionByRange(*order_by)
         .sortWithinPartitions("_skipped", *order_by)
-        .withColumn("_place", F.monotonically_increasing_id())
+        .withColumns({"_place": F.monotonically_increasing_id(), **subset_places})
     )
     numbered = ~F.col("_skipped")
     block = F.shiftright("_place", _PLACE_BITS).cast("int")
-    sizes = dict(placed.where(numbered).groupBy(block).count().collect())
-    offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    position = F.get(_bigint_array(list(offsets)), block) + F.col("_place") % (1 << _PLACE_BITS)
-    return placed.withColumn(name, F.when(numbered, position * step + start)).drop("_skipped", "_place")
+    places = {name: "_place"} | {each: each for each in subset_places}
+    counts = [F.count(place).alias(place) for place in places.values()]
+    ranges = placed.where(numbered).groupBy(block.alias("_block")).agg(*counts).collect()
+
+    def number(place: str) -> Column:
+        sizes = {row["_block"]: row[place] for row in ranges}
+        offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+        position = F.get(_bigint_array(list(offsets)), block) + F.col(place) % (1 << _PLACE_BITS)
+        return F.when(numbered, position * step + start)
+
+    return placed.withColumns({each: number(place) for each, place in places.items()}).drop("_skipped", "_place")
 
 
 def with_loose_ids(rows: DataFrame, start: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Applying the feed of inserts, deletes and updates to the registration table."""
 
+from collections import ChainMap
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,13 +11,14 @@ from rollbook.functions.labels import first_label
 from rollbook.functions.text import fill
 from rollbook.operators.changes import delete_rows, insert_rows, union_all, update_rows
 from rollbook.operators.constraints import is_dangling, require_none
-from rollbook.operators.joins import lookup, mark_stored, with_true_size
+from rollbook.operators.joins import keyed, lookup, mark_stored, with_true_size
 from rollbook.operators.ordering import assign_ids, next_id
 from rollbook.plans.registration import gate
-from rollbook.plans.registration.audit import PAYLOAD, audit_columns
+from rollbook.plans.registration.audit import AUDITED_OPS, PAYLOAD, audit_columns
 from rollbook.plans.results import ENROLMENT
+from rollbook.session import TUNING, temporary_defaults
 from rollbook.sources.publishing import Append, Outputs
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize, materialize_measured
 from rollbook.sources.tables import TableMap
 
 OPS = ("INSERT", "DELETE", "UPDATE")
@@ -68,7 +70,7 @@ def register_transactions(tables: TableMap, run_time: datetime) -> Outputs:
 def drop_registrations(tables: TableMap, run_time: datetime) -> Outputs:
     """Delete and audit the requested registrations, apart from those that have results."""
     deleted = F.col("outcome") == DELETED
-    requests = number_accepted(_judge_edits(tables, "DELETE").drop("txn_id", "op"), deleted)
+    requests = number_accepted(_judge_deletes(tables).drop("txn_id", "op"), deleted)
     audit_id = (F.col("position") + next_id(tables["audit_trail"])).alias("id")
     old_data = F.when(deleted, fill(PAYLOAD)).alias("old_data")
     outcomes = requests.select("change_id", "registration_id", "outcome", old_data)
@@ -84,30 +86,38 @@ def drop_registrations(tables: TableMap, run_time: datetime) -> Outputs:
 
 def apply_feed(tables: TableMap, run_time: datetime) -> Outputs:
     """Merge all three kinds of change. The new table tells the ``origin`` of each row."""
-    changes = _judge_feed(tables)
+    concerned, highest = materialize_measured(_concerned_registrations(tables), id=F.max("id"))
     op, applied = F.col("op"), F.col("outcome").isin(gate.ACCEPTED, DELETED)
-    changes = number_accepted(changes, applied & (op == "INSERT"))
-    inserts, deletes, updates = (changes.where(applied & (op == kind)) for kind in OPS)
+    changes = _judge_feed(tables, concerned).withColumn("audited", applied & op.isin(*AUDITED_OPS))
+    changes = number_accepted(changes, F.col("audited"), insert_position=op == "INSERT")
+    # Numbered rows are stored together, so a scan for either half skips the other.
+    audited, others = changes.where("audited"), changes.where("NOT audited")
+    inserts, deletes, updates = audited.where(op == "INSERT"), audited.where(op == "DELETE"), others.where(applied)
 
     latest_updates = updates.groupBy(F.col("registration_id").alias("id")).agg(
         *(F.max_by(column, "change_id").alias(column) for column in ENROLMENT), F.lit("UPDATED").alias("origin")
     )
-    new_id = F.col("position") + next_id(tables["registration"])
+    # An id that is known to be stored lets the search for the highest skip every row group below it.
+    could_be_highest = F.lit(True) if highest["id"] is None else F.col("id") >= highest["id"]
+    new_id = F.col("insert_position") + next_id(tables["registration"].where(could_be_highest))
     merged = delete_rows(tables["registration"], deletes.select("registration_id"))
     merged = update_rows(merged.withColumn("origin", F.lit("KEPT")), latest_updates)
     merged = insert_rows(merged, inserts.withColumns({"id": new_id, "origin": F.lit("INSERTED")}))
 
-    audited = assign_ids(inserts.unionByName(deletes), ["change_id"], start=next_id(tables["audit_trail"]))
+    audit_id = (F.col("position") + next_id(tables["audit_trail"])).alias("id")
     return {
         "registration": merged,
-        "audit_trail": Append(audited.select("id", *audit_columns(op == "INSERT", timestamp(run_time)))),
-        "refused_changes": gate.with_gate_error(changes.where(~applied).drop("position")),
+        "audit_trail": Append(audited.select(audit_id, *audit_columns(op == "INSERT", timestamp(run_time)))),
+        "refused_changes": gate.with_gate_error(others.where(~applied).select(_JUDGED)),
     }
 
 
-def number_accepted(changes: DataFrame, accepted: Column) -> DataFrame:
-    """Count the ``accepted`` changes from 0 in order of arrival, as ``position``; all new ids derive from it."""
-    return assign_ids(changes, ["change_id"], start=0, name="position", only=accepted)
+def number_accepted(changes: DataFrame, accepted: Column, **subsets: Column) -> DataFrame:
+    """Count the ``accepted`` changes from 0 in order of arrival, as ``position``, and likewise any ``subsets`` of them.
+
+    All new ids derive from these counts.
+    """
+    return assign_ids(changes, ["change_id"], start=0, name="position", only=accepted, subsets=subsets)
 
 
 def store_accepted(requests: DataFrame, first_id: int, first_audit_id: int, run_time: datetime) -> Outputs:
@@ -121,9 +131,27 @@ def store_accepted(requests: DataFrame, first_id: int, first_audit_id: int, run_
     }
 
 
-def _judge_feed(tables: TableMap) -> DataFrame:
-    """Every change once, with its ``outcome``."""
-    edits = _judge_edits(tables, "DELETE", "UPDATE")
+def _concerned_registrations(tables: TableMap) -> DataFrame:
+    """In one scan, the rows that are an ``attempt`` at a prerequisite, or ``named`` by a delete or an update."""
+    named = _named_ids(tables, "DELETE", "UPDATE").withColumnRenamed("registration_id", "id")
+    return lookup(gate.feed_attempts(tables, found="attempt"), named, "id", found="named").where("attempt OR named")
+
+
+def _statuses_of(registration: DataFrame, exam_results: DataFrame) -> DataFrame:
+    """Each ``status`` among the results of some registrations, written once for both the gate and the deletes."""
+    results = lookup(exam_results, keyed(registration, "registration_id"), "registration_id", "left_semi")
+    # In any session, Spark may then hash the ids if they fit, and a hot registration's results stream by unsorted.
+    with temporary_defaults(results.sparkSession, TUNING):
+        return materialize(results.select("registration_id", "status").distinct())
+
+
+def _judge_feed(tables: TableMap, concerned: DataFrame) -> DataFrame:
+    """Every change once, with its ``outcome``, which only the ``concerned`` registrations and their results bear on."""
+    results = _statuses_of(concerned, tables["exam_results"])
+    inserts = _judge_inserts(ChainMap({"exam_results": results}, tables), concerned.where("attempt"))
+
+    stored = concerned.where("named").withColumnRenamed("id", "registration_id")
+    edits = _judge_edits(gate.submitted(tables["register_changes"], "DELETE", "UPDATE"), stored, results)
     edits = mark_stored(edits, "student_id", tables["student"], "student_known")
     edits = mark_stored(edits, "course_id", tables["course"], "course_known")
     # An update must keep the keys whole, but does not pass the gate.
@@ -139,46 +167,55 @@ def _judge_feed(tables: TableMap) -> DataFrame:
         .distinct()
         .withColumn("outcome", F.lit(UNKNOWN_OP))
     )
-    parts = (_judge_inserts(tables), edits.withColumn("outcome", checked), unknown)
+    parts = (inserts, edits.withColumn("outcome", checked), unknown)
     return union_all(part.select(_JUDGED) for part in parts)
 
 
-def _judge_inserts(tables: TableMap) -> DataFrame:
+def _judge_inserts(tables: TableMap, attempts: DataFrame | None = None) -> DataFrame:
     requests = gate.submitted(tables["register_changes"], "INSERT")
-    return gate.with_outcome(requests, tables["student"], tables["course"], gate.passed_prerequisites(tables))
+    return gate.with_outcome(requests, tables["student"], tables["course"], gate.passed_prerequisites(tables, attempts))
 
 
-def _judge_edits(tables: TableMap, *ops: str) -> DataFrame:
-    """Each delete or update, with the ``outcome`` of looking for its row.
+def _judge_deletes(tables: TableMap) -> DataFrame:
+    named = _named_ids(tables, "DELETE")
+    stored = named.join(keyed(tables["registration"], "registration_id", *ENROLMENT), "registration_id")
+    results = lookup(tables["exam_results"], named.where("first_delete IS NOT NULL"), "registration_id", "left_semi")
+    return _judge_edits(gate.submitted(tables["register_changes"], "DELETE"), stored, results)
 
-    A delete gets the stored student and course in place of what the client believed. Only the first
-    delete of a row finds it, and no update does if it is deleted.
-    """
-    is_delete = F.col("op") == "DELETE"
+
+def _named_ids(tables: TableMap, *ops: str) -> DataFrame:
+    """Each ``registration_id`` that a change of the given kinds names, with its ``first_delete``."""
     named = (
         tables["register_changes"]
         .where(F.col("op").isin(*ops) & F.col("registration_id").isNotNull())
         .groupBy("registration_id")
-        .agg(F.min(F.when(is_delete, F.col("change_id"))).alias("first_delete"))
-    )
-    named = with_true_size(named, tables["registration"])
-    examined = (
-        lookup(tables["exam_results"], named.where("first_delete IS NOT NULL"), "registration_id", "left_semi")
-        .groupBy("registration_id")
-        .agg(F.lit(True).alias("has_results"))
+        .agg(F.min(F.when(F.col("op") == "DELETE", F.col("change_id"))).alias("first_delete"))
     )
-    stored = tables["registration"].select(F.col("id").alias("registration_id"), F.struct(*ENROLMENT).alias("stored"))
-    targets = named.join(stored, "registration_id").join(examined, "registration_id", "left")
+    return with_true_size(named, tables["registration"])
+
+
+def _judge_edits(edits: DataFrame, stored: DataFrame, results: DataFrame) -> DataFrame:
+    """Each delete or update, with the ``outcome`` of looking for its row.
+
+    ``stored`` has the rows that they name, each with its ``first_delete``, and ``results`` has at least the
+    results of those that are to be deleted.
+
+    A delete gets the stored student and course in place of what the client believed. Only the first
+    delete of a row finds it, and no update does if it is deleted.
+    """
+    is_delete = F.col("op") == "DELETE"
+    examined = results.groupBy("registration_id").agg(F.lit(True).alias("has_results"))
+    stored = stored.select("registration_id", "first_delete", F.struct(*ENROLMENT).alias("stored"))
+    targets = stored.join(examined, "registration_id", "left")
 
     survives = F.col("stored").isNotNull() & (F.col("first_delete").isNull() | F.col("has_results"))
     outcome = first_label(
         {
             gate.ACCEPTED: ~is_delete & survives,
-            HAS_RESULTS: F.col("has_results"),
+            HAS_RESULTS: F.col("first_delete").isNotNull() & F.col("has_results"),
             DELETED: F.col("change_id") == F.col("first_delete"),
         },
         otherwise=NOT_FOUND,
     )
     values = {column: F.when(is_delete, F.col("stored")[column]).otherwise(F.col(column)) for column in ENROLMENT}
-    edits = lookup(gate.submitted(tables["register_changes"], *ops), targets, "registration_id")
-    return edits.withColumns({**values, "outcome": outcome}).select(_JUDGED)
+    return lookup(edits, targets, "registration_id").withColumns({**values, "outcome": outcome}).select(_JUDGED)

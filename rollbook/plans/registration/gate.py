@@ -28,17 +28,31 @@ def submitted(changes: DataFrame, *ops: str) -> DataFrame:
     return changes.where(F.col("op").isin(*ops)).dropDuplicates(["change_id", "op"])
 
 
-def prerequisite_attempts(wanted: DataFrame, course: DataFrame, registration: DataFrame) -> DataFrame:
-    """The registrations of each student of ``wanted`` in the prerequisite of the course that they want."""
+def prerequisite_attempts(
+    wanted: DataFrame, course: DataFrame, registration: DataFrame, found: str | None = None
+) -> DataFrame:
+    """The registrations of each student of ``wanted`` in the prerequisite of the course that they want.
+
+    With ``found``, all registrations stay and a flag of that name marks these.
+    """
     gated = wanted.join(keyed(course, "course_id", "prerequisite_course_id").dropna(), "course_id")
-    return matching(registration, gated.selectExpr("student_id", "prerequisite_course_id AS course_id"))
+    return matching(registration, gated.selectExpr("student_id", "prerequisite_course_id AS course_id"), found)
 
 
-def passed_prerequisites(tables: TableMap) -> DataFrame:
-    """The passes that the requests in the feed depend on, which are few among all passes."""
+def feed_attempts(tables: TableMap, found: str | None = None) -> DataFrame:
+    """The ``prerequisite_attempts`` of the requests in the feed."""
     requests = tables["register_changes"].where("op = 'INSERT'")
-    attempts = prerequisite_attempts(requests, tables["course"], tables["registration"])
-    return passed_courses(with_true_size(attempts, tables["exam_results"]), tables["exam_results"])
+    return prerequisite_attempts(requests, tables["course"], tables["registration"], found)
+
+
+def passed_prerequisites(tables: TableMap, attempts: DataFrame | None = None) -> DataFrame:
+    """The passes that the requests in the feed depend on, which are few among all passes.
+
+    A caller that has the ``feed_attempts`` already gives them as ``attempts``.
+    """
+    if attempts is None:
+        attempts = with_true_size(feed_attempts(tables), tables["exam_results"])
+    return passed_courses(attempts, tables["exam_results"])
 
 
 def with_verdict(requests: DataFrame, course: DataFrame, passed: DataFrame) -> DataFrame:

@@ -44,6 +44,18 @@ def test_ids_are_gapless_and_in_order(spark, wanted, start):
     assert rows_of(numbered, "key", "id") == [(key, ids.get(key)) for key in sorted(wanted)]
 
 
+@pytest.mark.parametrize("compiled", [True, False])
+def test_a_subset_is_numbered_without_gaps_by_the_same_sort(spark, compiled):
+    wanted = {key: None if key % 7 == 0 else key % 3 > 0 and not 20 < key < 70 for key in range(100)}
+    rows = frame(spark, wanted.items(), "key bigint, wanted boolean").repartition(3)
+    interpreted = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+    with settings(spark, {} if compiled else interpreted):
+        numbered = assign_ids(rows, ["key"], only=F.col("key") % 2 == 0, subsets={"wanted_id": F.col("wanted")})
+    even = range(0, 100, 2)
+    ids, wanted_ids = ({key: id for id, key in enumerate(keys, 1)} for keys in (even, filter(wanted.get, even)))
+    assert rows_of(numbered, "key", "id", "wanted_id") == [(key, ids.get(key), wanted_ids.get(key)) for key in wanted]
+
+
 def test_next_id(spark):
     assert [next_id(frame(spark, rows, "id bigint")) for rows in ([], [(-5,)], [(2**40,), (3,)])] == [1, -4, 2**40 + 1]
 

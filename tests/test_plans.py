@@ -123,6 +123,13 @@ def test_a_job_that_writes_does_its_dearest_work_once(spark, small_sample, writt
     assert "".join(written_plans).count(work) == 1
 
 
+def test_a_feed_is_judged_by_one_scan_of_each_large_table_and_sorted_once(spark, small_sample, written_plans):
+    JOBS["apply_register_changes"](spark, small_sample)
+    (rewrite,) = (plan for plan in written_plans if "AS origin#" in plan)
+    rest = "".join(plan for plan in written_plans if plan != rewrite)
+    assert [rest.count(work) for work in ("/registration.parquet", "/exam_results.parquet", "rangepart")] == [1, 1, 1]
+
+
 def test_the_few_keys_of_a_micro_batch_reach_the_scan_of_a_large_table(spark, small_sample, written_plans, monkeypatch):
     monkeypatch.setattr(joins, "SMALL_BYTES", 0)
     registration = open_tables(spark, small_sample)["registration"]

@@ -131,6 +131,56 @@ def test_merging_audits_no_update_and_gives_every_refusal_a_reason(spark, export
     ]
 
 
+def test_merging_copes_with_nulls_and_repeated_rows(spark, exports, out):
+    changes = [
+        edit(1, "DELETE", 1),
+        insert(2, 1, 2),
+        edit(3, "DELETE", 2),
+        insert(4, None, 2),
+        insert(5, None, 1),
+        edit(6, "UPDATE", 3, None, None),
+        edit(7, "DELETE", None),
+        edit(8, None, 1),
+        edit(9, "DELETE", 2),
+        edit(10, "DELETE", 4),
+        edit(11, "UPDATE", 900, 1, 1),
+    ]
+    source = exports(
+        student=STUDENTS,
+        course=COURSES,
+        registration=[(1, 1, 1), (2, None, None), (2, None, None), (3, None, 1), (4, 4, None), (50, 5, 3)],
+        exam_results=[(id, of, 1, None, "PASS") for id, of in enumerate([1, 1, 3, None])] + [(9, 4, None, None, None)],
+        register_changes=changes * 2,
+    )
+    assert rows_of(jobs.apply_register_changes(spark, source, out, NEW_YEAR)) == [
+        (1, 1, 1, "KEPT"),
+        (3, None, None, "UPDATED"),
+        (4, 4, None, "KEPT"),
+        (50, 5, 3, "KEPT"),
+        (51, 1, 2, "INSERTED"),
+        (52, None, 1, "INSERTED"),
+    ]
+    tables = open_tables(spark, out)
+    assert rows_of(tables["audit_trail"], "id", "operation") == [
+        (1, "INSERTING"), (2, "DELETING"), (3, "DELETING"), (4, "INSERTING")
+    ]
+    assert rows_of(tables["refused_changes"], "change_id", "outcome") == [
+        (1, "HAS_RESULTS"),
+        (4, "PREREQUISITE_NOT_MET"),
+        (7, "NOT_FOUND"),
+        (8, "UNKNOWN_OP"),
+        (9, "NOT_FOUND"),
+        (9, "NOT_FOUND"),
+        (10, "HAS_RESULTS"),
+        (11, "NOT_FOUND"),
+    ]
+
+
+def test_a_feed_that_concerns_no_stored_row_still_continues_its_ids(spark, exports):
+    source = exports(course=COURSES, registration=[(-5, 1, 1)], register_changes=[insert(1, None, 1)])
+    assert rows_of(jobs.apply_register_changes(spark, source)) == [(-5, 1, 1, "KEPT"), (-4, None, 1, "INSERTED")]
+
+
 def test_a_later_run_audits_only_the_changes_that_came_since(spark, exports, out):
     source = exports(register_changes=[insert(5, 1, 1), edit(6, "UPDATE", 1)])
     jobs.audit_register_changes(spark, source, out, NEW_YEAR)
