all_course_reports: store the joined results once, as report lines

Symptom: all_course_reports stored every result twice and read it back five times.
Evidence: With 4.2 million results it read 30.4 million rows; the join went to a scratch table that was scanned for the lines and again for the totals, and was then written again as lines.
Fix: Write the detail lines straight to the output and count the totals from them. report_lines now returns a Report that says so, which course_report_lines uses too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 656 -> 548 s, shuffle 2.36 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.94 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2597 -> 2003 s, shuffle 18.79 -> 18.18 GB, spill 0.00 -> 0.00 GB, read 18.74 -> 14.44 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 605 -> 605 MB; with hot keys, at 1 GB of input CPU 648 -> 516 s, shuffle 2.33 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 2.82 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -99,6 +99,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the session would broadcast ``rows`` in a join, going by their expected size."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _restated(columns: Sequence[str], floors: Mapping[str, str]) -> list[str]:
     """SQL that selects ``columns`` unchanged, some as the greater of themselves and a value that is no greater."""
     return [f"greatest(`{name}`, {floors[name]}) AS `{name}`" if name in floors else f"`{name}`" for name in columns]

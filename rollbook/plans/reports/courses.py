@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.grades import is_pass
 from rollbook.functions.text import empty_as_null
-from rollbook.operators.joins import keyed, lookup, with_true_size
+from rollbook.operators.joins import fits_broadcast, keyed, lookup, with_true_size
 from rollbook.operators.sizing import hashed, task_count
 from rollbook.plans.reports import layout
 from rollbook.plans.results import complete, registered_results
+from rollbook.sources.publishing import Report
 
 
 def course_report(exam_results: DataFrame, registration: DataFrame, course_id: int | None = None) -> DataFrame:
@@ -45,8 +46,11 @@ def totals(course_ids: DataFrame, report: DataFrame) -> DataFrame:
     return course_ids.join(counts, "course_id", "left").fillna(0, ["pass_n", "fail_n"])
 
 
-def report_lines(course_ids: DataFrame, report: DataFrame) -> DataFrame:
-    """The text of each course's report. Detail lines keep their ``result_id``, by which they are ordered."""
+def report_lines(course_ids: DataFrame, report: DataFrame) -> Report:
+    """The text of each course's report. Detail lines keep their ``result_id``, by which they are ordered.
+
+    The totals are counted from the written detail lines, so ``report`` is read once.
+    """
     mark = F.coalesce(empty_as_null(F.col("grade")), F.col("score").cast("string"))
     detail = layout.report_line(layout.DETAILS, layout.RESULT_LINE, mark=mark)
     frame = F.array(
@@ -54,9 +58,17 @@ def report_lines(course_ids: DataFrame, report: DataFrame) -> DataFrame:
         F.struct(*layout.report_line(layout.PASS_TOTAL, layout.PASS_LINE)),
         F.struct(*layout.report_line(layout.FAIL_TOTAL, layout.FAIL_LINE)),
     )
-    details = report.join(course_ids, "course_id", "left_semi").select("course_id", *detail, "result_id")
-    frames = totals(course_ids, report).select("course_id", F.inline(frame))
-    return details.unionByName(frames, allowMissingColumns=True)
+    if fits_broadcast(course_ids):
+        listed = report.join(course_ids, "course_id", "left_semi")
+    else:
+        # An inner join stays the last step, and lines that it leaves grouped by course are cheaper to count and sort.
+        listed = lookup(report, course_ids.distinct(), "course_id", "inner")
+    return Report(
+        listed.select("course_id", *detail, "result_id", "status"),
+        order_by=["course_id", "section", "result_id"],
+        summary=lambda details: totals(course_ids, details).select("course_id", F.inline(frame)),
+        hidden=["status"],
+    )
 
 
 def rankings(exam_results: DataFrame, registration: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from rollbook.functions.text import fill
 from rollbook.operators.joins import keyed
 from rollbook.plans.reports import courses, exams, students
 from rollbook.sources.publishing import Report, Run
-from rollbook.sources.scratch import materialize, release
 from rollbook.sources.tables import open_tables
 
 # The course that every student takes, and so the one to report on unless another is named.
@@ -49,9 +48,9 @@ def course_report_lines(
     """
     run = Run(spark, "course_report_lines", input_dir, output_dir, run_time, course_id=course_id)
     if not run.finished:
-        report = materialize(courses.course_report(run.inputs["exam_results"], run.inputs["registration"], course_id))
+        report = courses.course_report(run.inputs["exam_results"], run.inputs["registration"], course_id)
         only_course = spark.sql("SELECT bigint(:course_id) AS course_id", args={"course_id": course_id})
-        run.publish({"course_report": Report(courses.report_lines(only_course, report), ["section", "result_id"])})
+        run.publish({"course_report": courses.report_lines(only_course, report)})
     return run.outputs["course_report"].select("section", "line")
 
 
@@ -64,10 +63,9 @@ def all_course_reports(
     """
     run = Run(spark, "all_course_reports", input_dir, output_dir, run_time)
     if not run.finished:
-        report = materialize(courses.course_report(run.inputs["exam_results"], run.inputs["registration"]))
+        report = courses.course_report(run.inputs["exam_results"], run.inputs["registration"])
         lines = courses.report_lines(keyed(run.inputs["course"], "course_id"), report)
-        run.publish({"course_reports": Report(lines, ["course_id", "section", "result_id"])})
-        release(report)
+        run.publish({"course_reports": lines})
     return run.outputs["course_reports"].select("course_id", "section", "line")
 
 

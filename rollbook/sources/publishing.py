@@ -9,7 +9,7 @@ recognises finished work. One job at a time may publish to a folder.
 import hashlib
 import json
 from collections import ChainMap
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from rollbook.functions.clock import TRIAL_RUN_TIME, as_utc
 from rollbook.operators.changes import insert_rows, union_all
 from rollbook.sources.files import SharedPath
-from rollbook.sources.scratch import scratch_path
+from rollbook.sources.scratch import materialize, scratch_path
 from rollbook.sources.tables import (
     TableFiles,
     TableMap,
@@ -50,11 +50,17 @@ class Append:
 
 @dataclass(frozen=True)
 class Report:
-    """A table that is also printed, as text files that read in ``order_by`` order when taken by name."""
+    """A table that is also printed, as text files that read in ``order_by`` order when taken by name.
+
+    ``summary`` makes further lines, such as totals, from the written ``rows``, which are thus computed and stored
+    only once. The ``hidden`` columns are stored for it alone and are no part of the table.
+    """
 
     rows: DataFrame
     order_by: Sequence[str]
     printed: Column | str = "line"
+    summary: Callable[[DataFrame], DataFrame] | None = None
+    hidden: Sequence[str] = ()
 
 
 # A plain DataFrame replaces the table.
@@ -176,10 +182,19 @@ def _write(output: Output, name: str, attempt: str, base: Tables) -> TableFiles:
         folded = [rows.sparkSession.read.schema(rows.schema).parquet(*paths[kept:])] if output.folded else []
         union_all([rows, *folded]).write.parquet(path)
         return TableFiles((*paths[:kept], path), rows.schema)
-    rows.write.parquet(path)
     if isinstance(output, Report):
-        text_path = f"{attempt}/{name}.txt"
-        written = rows.sparkSession.read.schema(rows.schema).parquet(path)
-        written.orderBy(*output.order_by).select(output.printed).write.text(text_path)
-        return TableFiles((path,), rows.schema, text_path)
+        return _write_report(output, path, f"{attempt}/{name}.txt")
+    rows.write.parquet(path)
     return TableFiles((path,), rows.schema)
+
+
+def _write_report(report: Report, path: str, text_path: str) -> TableFiles:
+    if report.summary:
+        body = materialize(report.rows, keep_at=path)
+        insert_rows(body.limit(0), report.summary(body)).write.mode("append").parquet(path)
+    else:
+        report.rows.write.parquet(path)
+    schema = report.rows.drop(*report.hidden).schema
+    written = report.rows.sparkSession.read.schema(schema).parquet(path)
+    written.orderBy(*report.order_by).select(report.printed).write.text(text_path)
+    return TableFiles((path,), schema, text_path)

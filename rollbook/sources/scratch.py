@@ -46,20 +46,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
-def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None, keep_at: str | None = None) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, for data that several steps read.
 
     A written table, unlike ``checkpoint()``, tells the optimizer its true size, and lets each
     reader skip the columns and rows that it does not need. ``options`` go to the Parquet writer.
+    Rows that are also an output go to the new path ``keep_at``, which ``release`` never removes.
     """
     spark = rows.sparkSession
-    folder = _current_folder(spark)
-    path = folder.new_path("table")
+    path = keep_at or scratch_path(spark, "table")
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").options(**options or {})
     with temporary_defaults(spark, _DROP_SHUFFLES):
         writer.parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
-    _written[table] = folder, path
+    if not keep_at:
+        _written[table] = _current_folder(spark), path
     return table
 
 

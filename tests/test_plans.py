@@ -123,6 +123,16 @@ def test_a_job_that_writes_does_its_dearest_work_once(spark, small_sample, writt
     assert "".join(written_plans).count(work) == 1
 
 
+def test_the_results_of_all_reports_are_written_once_and_counted_from_two_columns(spark, small_sample, written_plans):
+    JOBS["all_course_reports"](spark, small_sample)
+    details, totals = written_plans
+    assert "AS line#" in details
+    assert sorted(re.findall("ReadSchema: (.*)", totals)) == [
+        "struct<course_id:bigint,status:string>",
+        "struct<id:bigint>",
+    ]
+
+
 def test_a_feed_is_judged_by_one_scan_of_each_large_table_and_sorted_once(spark, small_sample, written_plans):
     JOBS["apply_register_changes"](spark, small_sample)
     (rewrite,) = (plan for plan in written_plans if "AS origin#" in plan)

@@ -92,6 +92,15 @@ def test_only_written_intermediate_tables_can_be_released(spark, exports):
     assert rows_of(kept) == rows_of(stored) == [(1, 1, 1)]
 
 
+def test_rows_kept_at_a_given_path_are_neither_released_nor_overwritten(spark, out):
+    with scratch_scope(spark):
+        kept = materialize(spark.range(2), keep_at=out)
+        release(kept)
+    with pytest.raises(PySparkException, match="PATH_ALREADY_EXISTS"):
+        materialize(spark.range(5), keep_at=out)
+    assert rows_of(kept) == [(0,), (1,)]
+
+
 def test_a_run_from_a_stale_input_is_refused_and_a_restart_is_not(spark, exports, out):
     source = exports(**FAILED_TWICE)
     warnings = rows_of(issue_warnings(spark, source, out, MONDAY))

@@ -68,6 +68,30 @@ def test_all_reports_keep_each_course_together_across_files(spark, small_sample,
     assert next(text, None) is None
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_all_reports_keep_repeated_rows_and_leave_out_results_without_a_course(spark, exports, out, broadcast_limit):
+    source = exports(
+        course=[*COURSES, COURSES[0]],
+        registration=[(1, 7, 1), (1, 7, 1), (2, None, 1), (3, 3, 9), (4, 4, None)],
+        exam_results=[*RECORDS["exam_results"], (5, 4, 1, None, "PASS"), (6, None, 1, None, "PASS")],
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        jobs.all_course_reports(spark, source, out, NEW_YEAR)
+    tables = open_tables(spark, out)
+    assert tables["course_reports"].columns == ["course_id", "section", "line", "result_id"]
+    assert printed(tables, "course_reports") == [
+        *["1STUDENT_ID GRADE STATE"] * 2,
+        *["7         A+      PASS"] * 2,
+        "         79      pass",
+        *["7               "] * 2,
+        *["THE NUMBER OF STUDENTS HOW PASS = 2"] * 2,
+        *["THE NUMBER OF STUDENTS HOW FAIL = 3"] * 2,
+        "2STUDENT_ID GRADE STATE",
+        "THE NUMBER OF STUDENTS HOW PASS = 0",
+        "THE NUMBER OF STUDENTS HOW FAIL = 0",
+    ]
+
+
 def test_the_schedule_lists_exams_by_date_under_its_header(spark, exports, out):
     jobs.exam_schedule_lines(spark, exports(course=COURSES, exam=EXAMS), out, NEW_YEAR)
     assert printed(open_tables(spark, out), "exam_schedule") == [
